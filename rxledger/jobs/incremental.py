@@ -1,0 +1,29 @@
+"""Matching sale lines and headers that arrive in separate instalments."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxledger.functions.joins import MAX_BROADCAST_ROWS
+
+
+def on_bills_of(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """A cheap superset of the rows of `history` that share a `sale_id` with `arrivals`.
+
+    The range of ids lets Parquet skip old files. If the arrivals are few, their ids also filter the
+    rest before any shuffle, so the work follows the size of the instalment and not of the history.
+    """
+    ids = arrivals.select("sale_id")
+    lowest, highest, count = ids.agg(F.min("sale_id"), F.max("sale_id"), F.count("*")).first()
+    in_range = history.where(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
+    if count > MAX_BROADCAST_ROWS:
+        return in_range
+    return in_range.join(F.broadcast(ids), "sale_id", "left_semi")
+
+
+def new_pairs(
+    earlier_bills: DataFrame, bills: DataFrame, earlier_headers: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """The matches on `sale_id` in which the bill's lines, its header or both are new."""
+    return bills.join(earlier_headers.unionByName(headers), "sale_id").unionByName(
+        earlier_bills.join(headers, "sale_id")
+    )
