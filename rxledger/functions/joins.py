@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.session import materialize
+
 # The most rows, of a few numbers each, that are ever sent to all executors on purpose.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -30,10 +32,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow `table` for broadcast if its counted rows allow it; otherwise it is shuffled."""
+    """Mark a narrow `table` for broadcast if its row count allows; otherwise it is shuffled."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Compute and count a narrow `table`, so that a small one spares its partner a shuffle."""
+    table = materialize(table)
+    return broadcast_if_small(table, table.count())
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, among which null is a value like any other."""
     other = {key: f"_other_{key}" for key in keys}

@@ -29,7 +29,7 @@ def purchase_value() -> Column:
 
 def added_tax(gross: ColumnOrName, rate: ColumnOrName) -> Column:
     """Tax charged on top of `gross`, at a `rate` from 0 to 100."""
-    return _column(gross) * _column(rate) * F.lit(Decimal("0.01"))
+    return _column(gross) * (_column(rate) * F.lit(Decimal("0.01")))
 
 
 def contained_tax(gross: ColumnOrName, rate: ColumnOrName) -> Column:
@@ -42,6 +42,12 @@ def net(gross: ColumnOrName, discount: ColumnOrName, tax: ColumnOrName) -> Colum
     return _column(gross) - or_zero(discount) + or_zero(tax)
 
 
+def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """`amount` taken `count` times. Once, the usual case, skips a slow multiplication."""
+    amount, count = _column(amount), _column(count)
+    return F.when(count == 1, amount).otherwise(amount * count)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """`value`, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

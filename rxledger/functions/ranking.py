@@ -69,13 +69,19 @@ def numbered(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = (
 def ranked_by(rows: DataFrame, value: str) -> DataFrame:
     """Rank `rows`, which are read twice, from the highest non-null `value` down.
 
-    Adds `rank`, which ties share, and `value_so_far`, the total through the last of the ties.
+    Adds `rank`, which ties share; `value_ahead`, the total of the higher rows; and `value_so_far`,
+    which also counts the row and its ties.
     """
-    tied = F.col("tied")
+    tied_value = F.col(value) * F.col("tied")
     levels = running_totals(
         counted(rows, value, name="tied"),
         [F.desc(value)],
-        {"rows_so_far": tied, "value_so_far": F.col(value) * tied},
+        {"rows_so_far": F.col("tied"), "value_so_far": tied_value},
+    )
+    ranks = levels.select(
+        value,
+        (F.col("rows_so_far") - F.col("tied") + 1).alias("rank"),
+        (F.col("value_so_far") - tied_value).alias("value_ahead"),
+        "value_so_far",
     )
-    ranks = levels.select(value, (F.col("rows_so_far") - tied + 1).alias("rank"), "value_so_far")
     return lookup(rows, ranks, [value])

@@ -1,51 +1,38 @@
 """Training, saving and applying the repeat-purchase model, and the campaign list built on it."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import month_start_before
 from rxledger.functions.joins import counted, lookup, stacked
 from rxledger.functions.ranking import top_per_group
+from rxledger.functions.text import or_unknown
 from rxledger.operators.baskets.itemsets import as_baskets, mine
 from rxledger.operators.baskets.rules import offers_for
+from rxledger.operators.customers.habits import customer_purchases
 from rxledger.operators.customers.preparation import (
     PROFILE_CATEGORIES,
     PROFILE_NUMBERS,
     FeaturePreparation,
 )
-from rxledger.operators.customers.recommendations import customer_purchases
 from rxledger.operators.customers.repeat_purchase import (
     RepeatPurchaseModel,
     customer_examples,
     customer_scores,
-    prediction_quality,
-    predictions,
+    model_and_examples,
+    training_cutoff,
 )
-from rxledger.operators.matching import catalogue, or_unknown
+from rxledger.operators.matching import catalogue
 from rxledger.session import in_parallel, materialize
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
-logger = logging.getLogger(__name__)
-
 # Customers at least this likely to return are worth growing; less likely ones, winning back.
 GROW_FROM_PROBABILITY = 0.5
 WIN_BACK_FROM_PROBABILITY = 0.15
 
 
-def training_cutoff(cutoff: date) -> date:
-    """The start of the month half a year before `cutoff`, whose outcomes are all known by then."""
-    return month_start_before(cutoff, 6)
-
-
-def publish_quality(store: Store, name: str, quality: DataFrame) -> None:
-    """Store and log the one row that says how well a model did."""
-    logger.info("%s: %s", name, store.publish(name, quality).first().asDict())
-
-
 def prepare_profiles(profiles: DataFrame, store: Store) -> DataFrame:
     """Fill and encode the profiles, saving the fit for `FeaturePreparation.load`."""
     preparation = FeaturePreparation.fit(profiles, PROFILE_NUMBERS, PROFILE_CATEGORIES)
@@ -54,17 +41,10 @@ def prepare_profiles(profiles: DataFrame, store: Store) -> DataFrame:
     return preparation.apply(profiles).select("customer_id", *preparation.columns)
 
 
-def evaluate_repeat_purchase_model(tables: Tables, store: Store, cutoff: date) -> DataFrame:
-    """Predictions at `cutoff` by a model that saw nothing later; their quality goes to `store`."""
-    outcomes = materialize(predictions(*_model_and_examples(tables, cutoff)))
-    publish_quality(store, "repeat_purchase_quality", prediction_quality(outcomes))
-    return outcomes
-
-
 def score_customers(tables: Tables, store: Store, today: date, retrain: bool = True) -> DataFrame:
     """Replace the stored scores, using the model in `store`; `retrain` first saves a new one."""
     if retrain:
-        model, examples = _model_and_examples(tables, today)
+        model, examples = model_and_examples(tables, today)
         with store.commit(trained_at=training_cutoff(today).isoformat()) as commit:
             model.save(commit)
     else:
@@ -78,7 +58,7 @@ def explain_repeat_purchases(tables: Tables, today: date) -> DataFrame:
     The rows with a null `customer_id` give the overall picture: there `contribution` is the mean
     absolute contribution over all customers.
     """
-    model, examples = _model_and_examples(tables, today)
+    model, examples = model_and_examples(tables, today)
     individual = materialize(model.contributions(examples))
     strength = F.abs("contribution")
     overall = individual.groupBy("feature").agg(F.avg(strength).alias("contribution"))
@@ -96,7 +76,7 @@ def customer_offer_list(tables: Tables, store: Store, today: date, count: int =
     """
     scores, products = in_parallel(
         store.spark,
-        lambda: customer_scores(*_model_and_examples(tables, today)),
+        lambda: customer_scores(*model_and_examples(tables, today)),
         lambda: _product_ideas(tables, today, count),
     )
     is_loyal = F.col("probability") >= GROW_FROM_PROBABILITY
@@ -118,29 +98,21 @@ def customer_offer_list(tables: Tables, store: Store, today: date, count: int =
     return store.publish("offer_list", named)
 
 
-def _model_and_examples(tables: Tables, cutoff: date) -> tuple[RepeatPurchaseModel, DataFrame]:
-    """The customers at `cutoff`, and a model trained on outcomes that were known by then."""
-    model, examples = in_parallel(
-        tables.sales.sparkSession,
-        lambda: RepeatPurchaseModel.train(customer_examples(tables, training_cutoff(cutoff))),
-        lambda: customer_examples(tables, cutoff),
-    )
-    return model, examples
-
-
 def _product_ideas(tables: Tables, today: date, count: int) -> DataFrame:
     """Up to `count` medicines per customer and `reason`, in order of `place`."""
     bought = materialize(
-        counted(customer_purchases(tables, today), "customer_id", "medicine_id", name="days")
+        counted(customer_purchases(tables, today), "customer_id", "medicine_id", name="lines")
     )
-    refills = top_per_group(bought, ["customer_id"], [F.desc("days"), "medicine_id"], count, "place")
+    most_bought = [F.desc("lines"), "medicine_id"]
+    refills = top_per_group(bought, ["customer_id"], most_bought, count, "place")
     mined = mine(tables)
     baskets = materialize(as_baskets(bought, "customer_id", mined.medicines))
     offers = offers_for(baskets.select("basket").distinct(), mined, count)
-    additions = lookup(baskets, offers.withColumnRenamed("offer_rank", "place"), ["basket"], "inner")
+    placed = offers.withColumnRenamed("offer_rank", "place")
+    additions = lookup(baskets, placed, ["basket"], "inner")
     return stacked(
         [
-            refills.drop("days").withColumn("reason", F.lit("refill")),
+            refills.drop("lines").withColumn("reason", F.lit("refill")),
             additions.drop("basket").withColumn("reason", F.lit("cross_sell")),
         ]
     )

@@ -1,5 +1,6 @@
 """The standard report set, saved as CSV."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -22,6 +23,8 @@ from rxledger.sources.schemas import SOURCE_TABLES
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 def standard_reports(tables: Tables, period: Period, today: date) -> dict[str, DataFrame]:
     """The ten standard reports, by name."""
@@ -51,6 +54,8 @@ def export_reports(tables: Tables, store: Store, period: Period, today: date) ->
             partial(write_csv, rows, commit.new_location(name)) for name, rows in reports.items()
         )
         in_parallel(store.spark, *writes)
+    for name in reports:
+        logger.info("%s: %s", name, store.location(name))
     return stacked(
         read_csv(store.spark, store.location(name), report.schema).agg(
             F.lit(name).alias("report"),

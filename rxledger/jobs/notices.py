@@ -1,8 +1,12 @@
-"""Reorder messages for suppliers. They are put in an outbox; sending them is up to a mailer."""
+"""Reorder messages for suppliers. They are put in an outbox; sending them is up to a mailer.
+
+One supplier may carry much of the catalogue, so a message does not spell out its medicines. They
+are its attachment: the rows of `NOTICE_LINES` with the same day and supplier.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import join_nulls_equal
@@ -11,10 +15,52 @@ from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
 OUTBOX = "outbox"
+NOTICE_LINES = "notice_lines"
+
+# The lines of a digest are first joined up in blocks of 2^12 consecutive medicine ids.
+BLOCK_BITS = 12
 
 
-def shortfalls_by_supplier(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
-    """The low medicines of each supplier, who is whoever delivered them last; null if nobody did."""
+def reorder_notices(
+    tables: Tables, store: Store, today: date, policy: ReorderPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Add a message for each supplier that has none for `today`; returns today's `digest`."""
+    lines = _shortfalls(tables, today, policy).withColumn("notice_date", F.lit(today))
+    is_today = F.col("notice_date") == F.lit(today)
+    if OUTBOX in store:
+        notified = store.read(OUTBOX).where(is_today).select("supplier_id")
+        lines = join_nulls_equal(lines, notified, ["supplier_id"], "left_anti")
+    with store.commit() as commit:
+        commit.append(OUTBOX, _messages(commit.append(NOTICE_LINES, lines)))
+    return digest(store.read(NOTICE_LINES).where(is_today))
+
+
+def digest(lines: DataFrame) -> DataFrame:
+    """One row per supplier, with `items` listing `medicine_id:shortfall` by ascending id."""
+    item = F.concat_ws(":", "medicine_id", "shortfall")
+    blocks = lines.groupBy("supplier_id", F.shiftright("medicine_id", BLOCK_BITS).alias("block"))
+    return (
+        blocks.agg(
+            F.count("*").alias("medicines"),
+            F.sum("shortfall").alias("shortfall"),
+            _joined_in_order(item, "medicine_id").alias("items"),
+        )
+        .groupBy("supplier_id")
+        .agg(
+            F.sum("medicines").alias("medicine_count"),
+            F.sum("shortfall").alias("total_shortfall"),
+            _joined_in_order(F.col("items"), "block").alias("items"),
+        )
+    )
+
+
+def _joined_in_order(text: Column, order: str) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(parts["text"], ",")
+
+
+def _shortfalls(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
+    """Each low medicine with the supplier who delivered it last; null if none is known."""
     days_ago = F.datediff(F.lit(today), "purchase_date")
     latest_suppliers = (
         tables.purchases.where(F.col("purchase_date") < F.lit(today))
@@ -22,42 +68,16 @@ def shortfalls_by_supplier(tables: Tables, today: date, policy: ReorderPolicy) -
         .groupBy("medicine_id")
         .agg(F.min_by("supplier_id", F.struct(days_ago, "supplier_id")).alias("supplier_id"))
     )
-    needs = F.sort_array(F.collect_list(F.struct("medicine_id", "shortfall")))
-    items = F.transform(needs, lambda need: F.concat_ws(":", need["medicine_id"], need["shortfall"]))
     return (
         low_stock_alerts(tables, today, policy)
         .join(latest_suppliers, "medicine_id", "left")
-        .groupBy("supplier_id")
-        .agg(
-            F.count("*").alias("medicine_count"),
-            F.sum("shortfall").alias("total_shortfall"),
-            F.array_join(items, ",").alias("items"),
-        )
+        .select("supplier_id", "medicine_id", "shortfall")
     )
 
 
-def reorder_notices(
-    tables: Tables, store: Store, today: date, policy: ReorderPolicy = STANDARD_POLICY
-) -> DataFrame:
-    """Add a message for each supplier that has none for `today`; returns all of today's figures."""
-    shortfalls = shortfalls_by_supplier(tables, today, policy)
-    notices = shortfalls.withColumns(
-        {
-            "notice_date": F.lit(today),
-            "subject": F.lit(f"Reorder request of {today.isoformat()}"),
-            "body": F.format_string(
-                "We are low on %d of your medicines, by %d units in all.\n"
-                "Units short of the reorder point, by medicine:\n%s",
-                "medicine_count",
-                "total_shortfall",
-                F.translate("items", ",", "\n"),
-            ),
-        }
+def _messages(lines: DataFrame) -> DataFrame:
+    body = "We are low on %d of your medicines, by %d units in all. Please see the attached list."
+    return lines.groupBy("notice_date", "supplier_id").agg(
+        F.concat(F.lit("Reorder request of "), F.col("notice_date")).alias("subject"),
+        F.format_string(body, F.count("*"), F.sum("shortfall")).alias("body"),
     )
-    is_today = F.col("notice_date") == F.lit(today)
-    if OUTBOX in store:
-        notified = store.read(OUTBOX).where(is_today).select("supplier_id")
-        notices = join_nulls_equal(notices, notified, ["supplier_id"], "left_anti")
-    with store.commit() as commit:
-        commit.append(OUTBOX, notices)
-    return store.read(OUTBOX).where(is_today).select(*shortfalls.columns)

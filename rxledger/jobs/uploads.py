@@ -52,8 +52,8 @@ def _ingest(uploads: DataFrame, parse: Parser, commit: Commit) -> DataFrame:
             uploads = uploads.join(commit.store.read(table), "line_id", "left_anti")
     parsed = materialize(parse(uploads))
     is_ok = F.col("status") == OK
-    reason = F.col("status").alias("reason")
-    commit.append(QUARANTINE, parsed.where(~is_ok).select("line_id", "file_name", "raw_line", reason))
+    rejected = parsed.where(~is_ok).withColumnRenamed("status", "reason")
+    commit.append(QUARANTINE, rejected.select("line_id", "file_name", "raw_line", "reason"))
     return commit.append(ACCEPTED, parsed.where(is_ok).drop("file_name", "raw_line", "status"))
 
 

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import counted, lookup
 from rxledger.functions.money import or_zero
-from rxledger.operators.baskets.pairs import (
-    MIN_SHARED_BASKETS,
-    PAIR,
-    both_ways,
-    medicine_members,
-    similar_pairs,
-)
+from rxledger.operators.baskets.pairs import MIN_SHARED_BASKETS, PAIR, both_ways, co_occurrence
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
@@ -20,17 +14,15 @@ def product_families(
     tables: Tables, min_similarity: float = 0.1, min_shared: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Every sold medicine with its family, named after the lowest id in it, and its own links."""
-    members = medicine_members(tables)
-    strong = similar_pairs(members, min_shared).where(F.col("similarity") >= min_similarity)
+    found = co_occurrence(tables.lines, "medicine_id", min_shared)
+    strong = found.with_similarity().where(F.col("similarity") >= min_similarity)
     links = materialize(strong.select(*PAIR))
     components = connected_components(links)
     families = components.groupBy("component").agg(
         F.min("item").alias("family_id"), F.count("*").alias("family_size")
     )
     return (
-        members.select("item")
-        .distinct()
-        .join(lookup(components, families, ["component"]), "item", "left")
+        found.items.join(lookup(components, families, ["component"]), "item", "left")
         .join(counted(both_ways(links), "item", name="link_count"), "item", "left")
         .select(
             F.col("item").alias("medicine_id"),

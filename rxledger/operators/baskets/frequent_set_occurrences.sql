@@ -4,7 +4,8 @@ baskets AS (SELECT count(DISTINCT sale_id) AS total FROM members),
 found (ids, sale_id, basket_count) AS (
     SELECT DISTINCT []::BIGINT[], sale_id, 0::BIGINT FROM members
     UNION ALL
-    SELECT list_append(ids, medicine_id), sale_id, count(*) OVER (PARTITION BY ids, medicine_id) AS n
+    SELECT list_append(ids, medicine_id), sale_id,
+           count(*) OVER (PARTITION BY ids, medicine_id) AS n
     FROM found
     JOIN members USING (sale_id)
     WHERE ids = [] OR medicine_id > ids[-1]

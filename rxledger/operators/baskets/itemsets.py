@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import broadcast_if_small, counted, lookup, stacked
+from rxledger.functions.joins import broadcast_if_small, counted, lookup, measured, stacked
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
@@ -43,7 +43,7 @@ class FrequentSets:
     set_count: int
     # `items` and `basket_count` of every frequent set.
     sets: DataFrame
-    # `medicine_id` of the medicines that are frequent on their own.
+    # `medicine_id` of the common medicines: those on enough lines to be frequent.
     medicines: DataFrame
     # `sale_id` and `basket`, cut down to those medicines.
     baskets: DataFrame
@@ -51,18 +51,18 @@ class FrequentSets:
     patterns: DataFrame
 
 
-def basket_members(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of `sale_id` and `medicine_id`."""
-    return lines.select("sale_id", "medicine_id").dropna().distinct()
+def basket_lines(lines: DataFrame) -> DataFrame:
+    """The `sale_id` and `medicine_id` of the lines that have both."""
+    return lines.select("sale_id", "medicine_id").dropna()
 
 
-def as_baskets(members: DataFrame, owner: str, medicines: DataFrame) -> DataFrame:
-    """Gather distinct `members` into one `basket` per `owner`, keeping only frequent `medicines`.
+def as_baskets(rows: DataFrame, owner: str, medicines: DataFrame) -> DataFrame:
+    """Gather `rows` into one `basket` per `owner`, keeping only the common `medicines`.
 
-    That bounds even the largest basket: at most (mean basket size / support share) are frequent.
+    That bounds even the largest basket: at most (mean lines per bill / support share) are common.
     """
-    frequent = lookup(members, medicines, ["medicine_id"], "left_semi")
-    return frequent.groupBy(owner).agg(F.sort_array(F.collect_list("medicine_id")).alias("basket"))
+    common = lookup(rows, medicines, ["medicine_id"], "left_semi")
+    return common.groupBy(owner).agg(F.sort_array(F.collect_set("medicine_id")).alias("basket"))
 
 
 def as_text(items: str) -> Column:
@@ -71,28 +71,28 @@ def as_text(items: str) -> Column:
 
 
 def mine(tables: Tables, support: Support = STANDARD_SUPPORT) -> FrequentSets:
-    """Find every frequent set, of any size."""
-    members = materialize(basket_members(tables.lines))
-    basket_total = members.select("sale_id").distinct().count()
-    is_frequent = F.col("basket_count") >= support.threshold(basket_total)
-
-    singles = materialize(counted(members, "medicine_id", name="basket_count").where(is_frequent))
-    set_count = singles.count()
-    medicines = broadcast_if_small(singles.select("medicine_id"), set_count)
-    baskets = as_baskets(members, "sale_id", medicines)
+    """Find every frequent set, of any size. Only the distinct baskets are read more than once."""
+    lines = basket_lines(tables.lines)
+    basket_total = lines.select("sale_id").distinct().count()
+    threshold = support.threshold(basket_total)
+
+    common = counted(lines, "medicine_id").where(F.col("copies") >= threshold)
+    medicines = measured(common.select("medicine_id"))
+    baskets = as_baskets(lines, "sale_id", medicines)
     patterns = materialize(counted(baskets, "basket"))
 
-    levels = [singles.select(F.array("medicine_id").alias("items"), "basket_count")]
+    levels, set_count = [], 0
     nothing = F.array().cast("array<bigint>").alias("items")
-    occurrences = _grown(patterns.select(nothing, F.col("basket").alias("rest"), "copies"))
+    occurrences = patterns.select(nothing, F.col("basket").alias("rest"), "copies")
     while True:
         counts = _grown(occurrences).groupBy("items").agg(F.sum("copies").alias("basket_count"))
-        level = materialize(counts.where(is_frequent))
+        level = materialize(counts.where(F.col("basket_count") >= threshold))
         level_count = level.count()
-        if not level_count:
-            break
         levels.append(level)
         set_count += level_count
+        # A frequent set of n + 1 medicines has n + 1 frequent subsets of n.
+        if level_count <= len(levels):
+            break
         occurrences = _grown(_narrowed(occurrences, level, level_count))
     return FrequentSets(basket_total, set_count, stacked(levels), medicines, baskets, patterns)
 

@@ -1,77 +1,130 @@
 """Exact counts of the baskets that two items share, for slow sellers as well as frequent ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import counted, lookup, stacked
-from rxledger.functions.money import or_zero
+from rxledger.functions.joins import counted, lookup, measured, stacked
 from rxledger.functions.ranking import top_per_group
-from rxledger.operators.baskets.itemsets import basket_members
 from rxledger.operators.matching import tidy_category
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 # Items are paired only within groups of about this many, however large their basket is.
-TILE_SIZE = 512
+TILE_SIZE = 1000
 
 MIN_SHARED_BASKETS = 3
 
 PAIR = ["item", "other"]
 
 
-def shared_baskets(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """`item`, a higher `other` and their `shared` baskets, where these are at least `min_shared`.
+@dataclass(frozen=True)
+class CoOccurrence:
+    """The outcome of `co_occurrence`."""
+
+    basket_total: int
+    # Each `item` with the number of `baskets` that hold it.
+    items: DataFrame
+    # `item`, a higher `other`, their `shared` baskets, `item_baskets` and `other_baskets`.
+    pairs: DataFrame
+
+    def with_similarity(self) -> DataFrame:
+        """The pairs with `similarity`: the shared part of the baskets that hold either item."""
+        either = F.col("item_baskets") + F.col("other_baskets") - F.col("shared")
+        return self.pairs.select(*PAIR, "shared", (F.col("shared") / either).alias("similarity"))
+
+
+def co_occurrence(
+    lines: DataFrame, item: str, min_shared: int, tile_size: int = TILE_SIZE
+) -> CoOccurrence:
+    """Count the pairs of values of column `item` that share at least `min_shared` bills."""
+    rows = lines.select("sale_id", F.col(item).alias("item")).dropna()
+    bills = counted(rows, "sale_id", name="lines")
+    is_large = F.col("lines") > tile_size
+    basket_total, large_count = bills.agg(F.count("*"), F.count_if(is_large)).first()
+    if large_count:
+        large = measured(bills.where(is_large).select("sale_id"))
+        meetings = _meetings_with_large_baskets(rows, large, min_shared, tile_size)
+    else:
+        meetings = _meetings_in_small_baskets(rows)
+
+    is_single = F.col("item") == F.col("other")
+    counts = materialize(_summed(meetings).where(is_single | (F.col("shared") >= min_shared)))
+    items = counts.where(is_single).select("item", F.col("shared").alias("baskets"))
+    pairs = counts.where(~is_single)
+    for side in PAIR:
+        pairs = lookup(pairs, items.toDF(side, f"{side}_baskets"), [side])
+    return CoOccurrence(basket_total, items, pairs)
+
+
+def _summed(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _once(meetings: DataFrame) -> DataFrame:
+    return meetings.select(*PAIR, F.lit(1).alias("shared"))
 
-    `members` holds distinct rows of `sale_id` and `item`, and is read several times.
 
-    A basket of more than `tile_size` items would swamp a plain self-join. Two items that share
-    `min_shared` baskets still meet after each has set its `min_shared - 1` largest aside, so the
-    very largest baskets are never paired up; they are only looked up for pairs found elsewhere.
-    The remaining large baskets are cut into tiles that spread over the tasks.
+def _meetings_in_small_baskets(rows: DataFrame) -> DataFrame:
+    """Every item meets the later ones of its basket, and itself, which counts its own baskets."""
+    later = F.slice("basket", F.col("place") + 1, F.size("basket"))
+    return _once(
+        rows.groupBy("sale_id")
+        .agg(F.sort_array(F.collect_set("item")).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("place", "item"))
+        .select("item", F.explode(later).alias("other"))
+    )
+
+
+def _meetings_with_large_baskets(
+    rows: DataFrame, large: DataFrame, min_shared: int, tile_size: int
+) -> DataFrame:
+    """Meetings that add up to the exact count of every pair that can reach `min_shared`.
+
+    Two items that share `min_shared` baskets still meet after each has set its `min_shared - 1`
+    largest aside. So the very largest baskets are never paired up, only looked up for the pairs
+    found elsewhere. The other `large` baskets are cut into tiles that spread over the tasks.
     """
-    enough = F.col("shared") >= min_shared
-    large = materialize(counted(members, "sale_id", name="size").where(F.col("size") > tile_size))
-    if large.isEmpty():
-        return _meetings(members, members, ["sale_id"]).where(enough)
-
-    in_large = materialize(lookup(members, large, ["sale_id"], "inner"))
-    largest_first = [F.desc("size"), "sale_id"]
-    aside = top_per_group(in_large, ["item"], largest_first, min_shared - 1, "place")
-    paired = stacked(
+    members = materialize(lookup(rows, large, ["sale_id"], "left_semi").distinct())
+    sized = lookup(members, counted(members, "sale_id", name="size"), ["sale_id"])
+    largest = top_per_group(sized, ["item"], [F.desc("size"), "sale_id"], min_shared - 1, "place")
+    aside = measured(largest.select("sale_id", "item"))
+    paired = [
+        _meetings_in_small_baskets(lookup(rows, large, ["sale_id"], "left_anti")),
+        _meetings_by_tile(sized.join(aside, ["sale_id", "item"], "left_anti"), tile_size),
+    ]
+    found = materialize(_summed(stacked(paired)))
+
+    candidates = both_ways(found.where(F.col("item") != F.col("other")))
+    to_look_up = lookup(candidates, aside, ["item"], "inner")
+    confirmed = (
+        lookup(to_look_up, members.toDF("sale_id", "other"), ["sale_id", "other"], "left_semi")
+        .withColumns({"item": F.least(*PAIR), "other": F.greatest(*PAIR)})
+        .distinct()
+    )
+    # Most pairs fall short, and matter only if a basket that was set aside adds to them.
+    falls_short = (F.col("item") != F.col("other")) & (F.col("shared") < min_shared)
+    return stacked(
         [
-            lookup(members, large, ["sale_id"], "left_anti"),
-            in_large.join(aside, ["sale_id", "item"], "left_anti"),
+            found.where(~falls_short),
+            confirmed.where(falls_short).drop("sale_id").distinct(),
+            _once(confirmed),
+            _once(members.withColumn("other", F.col("item"))),
         ]
     )
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    own_tile, any_tile = F.pmod(F.hash("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    found = materialize(
-        _meetings(
-            paired.select("sale_id", "item", own_tile.alias("row"), any_tile.alias("column")),
-            paired.select("sale_id", "item", any_tile.alias("row"), own_tile.alias("column")),
-            ["sale_id", "row", "column"],
-        )
-    )
-    return (
-        found.join(_meetings_set_aside(found, aside, in_large), PAIR, "left")
-        .select(*PAIR, (F.col("shared") + or_zero("set_aside")).alias("shared"))
-        .where(enough)
-    )
-
 
-def _meetings(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    pairs = left.join(right.withColumnRenamed("item", "other"), keys)
-    return counted(pairs.where(F.col("item") < F.col("other")), *PAIR, name="shared")
 
-
-def _meetings_set_aside(pairs: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:
-    """Per pair, the number of baskets that hold both items and that either has set `aside`."""
-    candidates = lookup(both_ways(pairs), aside.select("item", "sale_id"), ["item"], "inner")
-    others = members.select("sale_id", F.col("item").alias("other"))
-    meetings = lookup(candidates, others, ["sale_id", "other"], "left_semi").select(
-        F.least(*PAIR).alias("item"), F.greatest(*PAIR).alias("other"), "sale_id"
-    )
-    return counted(meetings.distinct(), *PAIR, name="set_aside")
+def _meetings_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
+    tiles = F.ceil(F.col("size") / tile_size)
+    own, each = F.pmod(F.hash("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tile = ["sale_id", "row", "column"]
+    items = members.select("sale_id", own, each, "item").toDF(*tile, "item")
+    others = members.select("sale_id", each, own, "item").toDF(*tile, "other")
+    # A tile is small to read but large to pair, so it must not be merged with others by its size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = items.repartition(tasks, *tile)
+    return _once(spread.join(others, tile).where(F.col("item") < F.col("other")))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -81,31 +134,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*PAIR), swapped)), *rest)
 
 
-def with_basket_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `item_baskets` and `other_baskets`, the number of baskets that hold each item."""
-    counts = counted(members, "item", name="baskets")
-    for side in PAIR:
-        pairs = lookup(pairs, counts.toDF(side, f"{side}_baskets"), [side])
-    return pairs
-
-
-def medicine_members(tables: Tables) -> DataFrame:
-    """The `members` of `shared_baskets`, with medicines as the items."""
-    return materialize(basket_members(tables.lines).withColumnRenamed("medicine_id", "item"))
-
-
-def similar_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """`shared_baskets` with `similarity`: their share of the baskets that hold either item."""
-    either = F.col("item_baskets") + F.col("other_baskets") - F.col("shared")
-    pairs = with_basket_counts(shared_baskets(members, min_shared), members)
-    return pairs.select(*PAIR, "shared", (F.col("shared") / either).alias("similarity"))
-
-
 def bought_together(
     tables: Tables, count: int = 5, min_shared: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """For every medicine, the `count` partners that most typically share its bills."""
-    partners = both_ways(similar_pairs(medicine_members(tables), min_shared))
+    partners = both_ways(co_occurrence(tables.lines, "medicine_id", min_shared).with_similarity())
     order = [F.desc("similarity"), "other"]
     return top_per_group(partners, ["item"], order, count, "partner_rank").select(
         F.col("item").alias("medicine_id"),
@@ -118,16 +151,17 @@ def bought_together(
 
 def category_affinity(tables: Tables) -> DataFrame:
     """Support, confidence and lift of each ordered pair of categories that share a bill."""
-    categories = tables.medicines.select("medicine_id", tidy_category().alias("item")).distinct()
-    categorised = lookup(tables.lines, categories, ["medicine_id"], "inner")
-    members = materialize(categorised.select("sale_id", "item").dropna().distinct())
-    basket_total = F.lit(members.select("sale_id").distinct().count())
+    categories = tables.medicines.select("medicine_id", tidy_category().alias("category"))
+    lines = lookup(tables.lines, categories.distinct(), ["medicine_id"], "inner")
+    found = co_occurrence(lines, "category", min_shared=1)
+    forward = found.pairs.select("item", "other", "item_baskets", "other_baskets", "shared")
+    backward = forward.select("other", "item", "other_baskets", "item_baskets", "shared")
     confidence = F.col("shared") / F.col("item_baskets")
-    return with_basket_counts(both_ways(shared_baskets(members, 1)), members).select(
+    return forward.union(backward).select(
         F.col("item").alias("category"),
         F.col("other").alias("other_category"),
         F.col("shared").alias("basket_count"),
-        F.try_divide("shared", basket_total).alias("support"),
+        F.try_divide("shared", F.lit(found.basket_total)).alias("support"),
         confidence.alias("confidence"),
-        (confidence * basket_total / F.col("other_baskets")).alias("lift"),
+        (confidence * found.basket_total / F.col("other_baskets")).alias("lift"),
     )

@@ -1,4 +1,6 @@
-WITH RECURSIVE links AS MATERIALIZED (SELECT * FROM ({{medicine_partners}}) WHERE similarity >= 0.1),
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT * FROM ({{medicine_partners}}) WHERE similarity >= 0.1
+),
 reachable (medicine_id, relative_id) AS (
     SELECT medicine_id, medicine_id FROM ({{basket_members}})
     UNION

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of
-from rxledger.functions.joins import counted, lookup
-from rxledger.session import materialize
+from rxledger.functions.joins import counted, lookup, measured
 from rxledger.sources.tables import Tables
 
 HORIZON_DAYS = 180
@@ -40,7 +39,7 @@ def customer_behaviour(tables: Tables, cutoff: date, horizon_days: int = HORIZON
     """
     horizon = timedelta(horizon_days)
     sales = tables.sales.where(F.col("sale_datetime") < F.lit(cutoff + horizon))
-    popularity = materialize(_lines_per_medicine(tables, cutoff))
+    popularity = measured(_lines_per_medicine(tables, cutoff))
     bill_totals = (
         lookup(tables.lines.where(F.col("sale_id").isNotNull()), popularity, ["medicine_id"])
         .groupBy("sale_id")

@@ -47,6 +47,11 @@ class FeaturePreparation:
         """The prepared columns: the numbers, then `NAME_code` for each category."""
         return [*self.means, *(f"{name}_code" for name in self.label_counts)]
 
+    @property
+    def defaults(self) -> list[float]:
+        """What each of `columns` holds for a row of which nothing is known."""
+        return [*self.means.values(), *map(float, self.label_counts.values())]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the numbers and add the codes. A null or unseen label gets the next free code."""
         for name, next_free in self.label_counts.items():

@@ -14,16 +14,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_of, in_days_before
-from rxledger.functions.joins import counted, lookup, stacked
+from rxledger.functions.joins import counted, lookup, side_by_side
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import top_per_group
-from rxledger.operators.baskets.itemsets import basket_members
+from rxledger.operators.baskets.itemsets import basket_lines
 from rxledger.operators.customers.features import HORIZON_DAYS
-from rxledger.session import materialize
+from rxledger.operators.customers.habits import customer_purchases, known_headers
+from rxledger.session import in_parallel, materialize
 from rxledger.sources.tables import Tables
 
-PAIR = ["customer_id", "medicine_id"]
+KEY = ["cutoff", "customer_id", "medicine_id"]
 
 # A purchase counts half as much towards a habit after this many days.
 HABIT_HALF_LIFE_DAYS = 120
@@ -40,66 +40,87 @@ class Recommendations:
     quality: DataFrame
 
 
-def customer_purchases(tables: Tables, end: date) -> DataFrame:
-    """The distinct combinations of customer, medicine and `sale_date` before `end`."""
-    headers = tables.sales.where(
-        F.col("customer_id").isNotNull() & (F.col("sale_datetime") < F.lit(end))
-    ).select("sale_id", "customer_id", day_of("sale_datetime").alias("sale_date"))
-    return basket_members(tables.lines).join(headers.distinct(), "sale_id").drop("sale_id").distinct()
-
-
 def recommend(
     tables: Tables, cutoff: date, count: int = 10, horizon_days: int = HORIZON_DAYS
 ) -> Recommendations:
     """Rank `count` medicines per customer from sales before `cutoff`, and test on those after."""
     horizon = timedelta(horizon_days)
-    purchases = materialize(customer_purchases(tables, cutoff + horizon))
-    score = _learned_score(_candidates(purchases, cutoff - horizon, count, horizon_days))
-    candidates = _candidates(purchases, cutoff, count, horizon_days).withColumn("score", score)
+    cutoffs = [cutoff - horizon, cutoff]
+    purchases = customer_purchases(tables, cutoff + horizon)
+    histories, audience = in_parallel(
+        purchases.sparkSession,
+        lambda: materialize(_histories(purchases, cutoffs, horizon_days)),
+        lambda: materialize(_audience(tables, cutoffs)),
+    )
+    candidates = _candidates(histories, audience, count)
+    score = _learned_score(candidates.where(F.col("cutoff") < F.lit(cutoff)))
+
+    current = materialize(candidates.where(F.col("cutoff") == F.lit(cutoff)))
     order = [F.desc("score"), F.desc("popularity"), "medicine_id"]
-    offers = materialize(top_per_group(candidates, ["customer_id"], order, count, "offer_rank"))
-    baseline_hits = candidates.agg(F.count_if(F.col("is_popular") & F.col("is_bought"))).scalar()
-    quality = offers.agg(F.count("*").alias("offers"), F.count_if("is_bought").alias("hits"))
+    scored = current.withColumn("score", score)
+    offers = materialize(top_per_group(scored, ["customer_id"], order, count, "offer_rank"))
+    popular_hit = F.col("is_popular") & F.col("is_bought")
+    quality = [
+        offers.agg(F.count("*").alias("offers"), F.count_if("is_bought").alias("hits")),
+        current.agg(F.count_if(popular_hit).alias("most_popular_hits")),
+    ]
     return Recommendations(
-        offers.select("customer_id", "offer_rank", "medicine_id", "score"),
-        quality.withColumn("most_popular_hits", baseline_hits),
+        offers.select("customer_id", "offer_rank", "medicine_id", "score"), side_by_side(quality)
     )
 
 
-def _candidates(purchases: DataFrame, cutoff: date, count: int, horizon_days: int) -> DataFrame:
-    """Each customer's own and the `count` most popular medicines, with signals and outcome."""
-    age = F.when(F.col("sale_date") < F.lit(cutoff), F.datediff(F.lit(cutoff), "sale_date"))
-    earlier = purchases.where(age.isNotNull())
-    buyers = materialize(counted(earlier.select(*PAIR).distinct(), "medicine_id", name="buyers"))
-    leaders = buyers.orderBy(F.desc("buyers"), "medicine_id").take(count)
-    popular_ids = F.lit([leader.medicine_id for leader in leaders]).cast("array<bigint>")
-    popular = earlier.select("customer_id").distinct()
-    popular = popular.withColumns({"medicine_id": F.explode(popular_ids), "is_popular": F.lit(True)})
-
-    in_horizon = in_days_before("sale_date", cutoff + timedelta(horizon_days), horizon_days)
-    pairs = (
-        stacked([purchases, popular])
-        .groupBy(*PAIR)
+def _histories(purchases: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
+    """Per `KEY`: `times_bought` before the cutoff, `days_since` the last time, and the outcome."""
+    age = F.datediff("cutoff", "sale_date")
+    return (
+        purchases.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .where(age > -horizon_days)
+        .groupBy(*KEY)
         .agg(
-            F.count(age).alias("days_bought"),
-            F.min(age).alias("days_since"),
-            (F.count("is_popular") > 0).alias("is_popular"),
-            (F.count_if(in_horizon) > 0).alias("is_bought"),
+            F.count_if(age > 0).alias("times_bought"),
+            F.min(F.when(age > 0, age)).alias("days_since"),
+            F.bool_or(age <= 0).alias("is_bought"),
         )
-        .where(F.col("is_popular") | (F.col("days_bought") > 0))
     )
-    most_buyers = leaders[0].buyers if leaders else 1
-    fading = F.pow(0.5, F.col("days_since") / HABIT_HALF_LIFE_DAYS)
-    return materialize(
-        lookup(pairs, buyers, ["medicine_id"]).select(
-            *PAIR,
-            "is_popular",
-            "is_bought",
-            F.log(F.col("buyers") / most_buyers).alias("popularity"),
-            (F.col("days_bought") > 0).cast("double").alias("bought_before"),
-            F.log(F.greatest("days_bought", F.lit(1))).alias("repeats"),
-            or_zero(fading).alias("habit"),
-        )
+
+
+def _audience(tables: Tables, cutoffs: list[date]) -> DataFrame:
+    """At each `cutoff`, every `customer_id` named on an earlier bill that has a medicine."""
+    bills = basket_lines(tables.lines).select("sale_id").distinct()
+    return (
+        lookup(known_headers(tables, max(cutoffs)), bills, ["sale_id"], "left_semi")
+        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .where(F.col("sale_date") < F.col("cutoff"))
+        .select("cutoff", "customer_id")
+        .distinct()
+    )
+
+
+def _candidates(histories: DataFrame, audience: DataFrame, count: int) -> DataFrame:
+    """Each customer's own and the `count` most popular medicines, with signals and outcome."""
+    earlier = histories.where(F.col("times_bought") > 0)
+    buyers = materialize(counted(earlier, "cutoff", "medicine_id", name="buyers"))
+    leaders = top_per_group(buyers, ["cutoff"], [F.desc("buyers"), "medicine_id"], count, "place")
+    # One row per cutoff, of `count` ids.
+    popular = leaders.groupBy("cutoff").agg(F.collect_list("medicine_id").alias("ids"))
+    for_everyone = (
+        audience.join(F.broadcast(popular), "cutoff")
+        .select("cutoff", "customer_id", F.explode("ids").alias("medicine_id"))
+        .withColumn("is_popular", F.lit(True))
+    )
+    pairs = (
+        histories.join(for_everyone, KEY, "full")
+        .fillna({"times_bought": 0, "is_bought": False, "is_popular": False})
+        .where(F.col("is_popular") | (F.col("times_bought") > 0))
+    )
+    return lookup(pairs, buyers, ["cutoff", "medicine_id"]).select(
+        *KEY,
+        "is_popular",
+        "is_bought",
+        F.log("buyers").alias("popularity"),
+        (F.col("times_bought") > 0).cast("double").alias("bought_before"),
+        F.log(F.greatest("times_bought", F.lit(1))).alias("repeats"),
+        or_zero(F.pow(0.5, F.col("days_since") / HABIT_HALF_LIFE_DAYS)).alias("habit"),
     )
 
 

@@ -1,7 +1,6 @@
 """A gradient-boosted classifier of whether a customer buys again within the horizon."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions.dates import month_start_before
 from rxledger.functions.ranking import numbered, running_totals
 from rxledger.operators.customers.features import customer_behaviour
 from rxledger.operators.customers.preparation import (
@@ -17,7 +17,7 @@ from rxledger.operators.customers.preparation import (
     PROFILE_NUMBERS,
     FeaturePreparation,
 )
-from rxledger.session import materialize
+from rxledger.session import in_parallel, materialize
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
@@ -65,7 +65,10 @@ class RepeatPurchaseModel:
             preparation.apply(examples)
             .repartition(math.ceil(size / CUSTOMERS_PER_TASK), "customer_id")
             .sortWithinPartitions("customer_id")
-            .select(_vector(preparation.columns), F.col("buys_again").cast("int").alias("label"))
+            .select(
+                array_to_vector(F.array(*preparation.columns)).alias("features"),
+                F.col("buys_again").cast("int").alias("label"),
+            )
         )
         learner = GBTClassifier(
             maxDepth=TREE_DEPTH,
@@ -79,7 +82,7 @@ class RepeatPurchaseModel:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each customer's `probability` of buying again."""
         prepared = self.preparation.apply(examples.withColumn("given", F.struct("*")))
-        scored = self._with_log_odds(prepared.select("given", _vector(self.features)))
+        scored = self._with_log_odds(prepared, F.array(*self.features), "log_odds")
         return scored.select("given.*", (1 / (1 + F.exp(-F.col("log_odds")))).alias("probability"))
 
     @property
@@ -93,33 +96,26 @@ class RepeatPurchaseModel:
         gap between the two. As features interact at most in pairs, the exact value is the mean of
         just two effects: of learning the feature first, and of learning it last.
         """
-        unknown = [*self.preparation.means.values(), *self.preparation.label_counts.values()]
-        own, default, place = F.col("own"), F.lit([float(x) for x in unknown]), F.col("place")
+        own, default, place = F.col("own"), F.lit(self.preparation.defaults), F.col("place")
 
         def swapped(values: Column, others: Column) -> Column:
             return F.transform(values, lambda x, at: F.when(at == place, others[at]).otherwise(x))
 
-        variants = {
-            "all": own,
-            "all_but_it": swapped(own, default),
-            "only_it": swapped(default, own),
-            "none": default,
-        }
-        rows = self.preparation.apply(examples).select(
-            "customer_id",
-            F.array(*self.features).alias("own"),
-            F.posexplode(F.lit(self.features)).alias("place", "feature"),
+        customers = self.preparation.apply(examples).select(
+            "customer_id", F.array(*self.features).alias("own")
         )
-        for name, values in variants.items():
-            scored = self._with_log_odds(rows.withColumn("features", array_to_vector(values)))
-            rows = scored.withColumnRenamed("log_odds", name)
-        effects = (F.col("only_it") - F.col("none")) + (F.col("all") - F.col("all_but_it"))
+        rows = self._with_log_odds(customers, own, "log_odds")
+        rows = self._with_log_odds(rows, default, "none")
+        rows = rows.select("*", F.posexplode(F.lit(self.features)).alias("place", "feature"))
+        rows = self._with_log_odds(rows, swapped(default, own), "only_it")
+        rows = self._with_log_odds(rows, swapped(own, default), "all_but_it")
+        effects = (F.col("only_it") - F.col("none")) + (F.col("log_odds") - F.col("all_but_it"))
         return rows.select(
             "customer_id",
             "feature",
             own[place].alias("value"),
             (effects / 2).alias("contribution"),
-            F.col("all").alias("log_odds"),
+            "log_odds",
         )
 
     def save(self, commit: Commit) -> None:
@@ -134,17 +130,28 @@ class RepeatPurchaseModel:
         trees = GBTClassificationModel.load(store.location("trees")) if "trees" in store else None
         return cls(FeaturePreparation.load(store), trees)
 
-    def _with_log_odds(self, rows: DataFrame) -> DataFrame:
-        """Replace the `features` vector with the `log_odds` that the trees give it."""
-        kept = [name for name in rows.columns if name != "features"]
+    def _with_log_odds(self, rows: DataFrame, values: Column, name: str) -> DataFrame:
+        """Add the log-odds that the trees give an array of feature `values`, as column `name`."""
         if self.trees is None:
-            return rows.select(*kept, F.lit(0.0).alias("log_odds"))
+            return rows.withColumn(name, F.lit(0.0))
+        scored = self.trees.transform(rows.withColumn("features", array_to_vector(values)))
         margin = vector_to_array(F.col("rawPrediction"))[1]
-        return self.trees.transform(rows).select(*kept, (margin * 2).alias("log_odds"))
+        return scored.select(*rows.columns, (margin * 2).alias(name))
+
 
+def training_cutoff(cutoff: date) -> date:
+    """The start of the month half a year before `cutoff`, whose outcomes are all known by then."""
+    return month_start_before(cutoff, 6)
 
-def _vector(columns: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*columns)).alias("features")
+
+def model_and_examples(tables: Tables, cutoff: date) -> tuple[RepeatPurchaseModel, DataFrame]:
+    """A model trained on outcomes that were known by `cutoff`, and the customers at `cutoff`."""
+    model, examples = in_parallel(
+        tables.sales.sparkSession,
+        lambda: RepeatPurchaseModel.train(customer_examples(tables, training_cutoff(cutoff))),
+        lambda: customer_examples(tables, cutoff),
+    )
+    return model, examples
 
 
 def predictions(model: RepeatPurchaseModel, examples: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from rxledger.functions.dates import in_days_before, month_of
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import or_zero, ratio
 from rxledger.operators.margins.uplift import weekly_trade
-from rxledger.operators.matching import catalogue, or_unknown
+from rxledger.operators.matching import catalogue
 from rxledger.operators.stock.expiry import PACE_DAYS, sales_until_expiry, unexpired_batches
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 OFFER_PERCENTS = [5, 10, 15, 20, 25]
 OFFER_WEEKS = [1, 2, 3, 4]
+MIN_EXTRA_UNITS = 1
 
 # How far a response is expected to stray from the category's, and that from the whole chain's.
 RESPONSE_SPREAD = 1.0
@@ -33,15 +34,12 @@ def discount_offer_plan(tables: Tables, today: date) -> DataFrame:
     """One recommendation for each catalogued medicine that sold in the past year.
 
     `action` is `volume_offer` (the extra sales pay for the discount), `clearance_offer` (it pays
-    by saving units from expiry), `end_discount`, `full_price` or `cost_unknown`. `offer_gain` is
+    by saving units from expiry), `end_discount`, `no_change` or `cost_unknown`. `offer_gain` is
     the offer's profit over selling at full price; `blanket_loss` is what the past year's average
     discount loses per week against full price.
     """
     finished = F.date_add("week_start", 7) <= F.lit(today)
     weeks = materialize(weekly_trade(tables).where(finished))
-    medicines = catalogue(tables.medicines).select(
-        "medicine_id", "name", or_unknown("category").alias("category")
-    )
     trade = (
         weeks.where(in_days_before("week_start", today, PACE_DAYS + today.weekday()))
         .groupBy("medicine_id")
@@ -60,7 +58,7 @@ def discount_offer_plan(tables: Tables, today: date) -> DataFrame:
             F.sum(F.col("expiring") - F.col("sellable")).alias("surplus"),
         )
     )
-    outlook = trade.join(discount_response(weeks, medicines), "medicine_id")
+    outlook = trade.join(discount_response(weeks, catalogue(tables.medicines)), "medicine_id")
     return best_offers(outlook.join(stock, "medicine_id", "left"), today)
 
 
@@ -98,7 +96,7 @@ def best_offers(outlook: DataFrame, today: date) -> DataFrame:
         trading_gain = units * (price * (1 - depth) - cost) - plain * (price - cost)
         rescued = F.least(units - plain, or_zero("surplus")) * cost
         return F.struct(
-            F.when(units > plain, trading_gain + rescued).alias("gain"),
+            F.when(units - plain >= MIN_EXTRA_UNITS, trading_gain + rescued).alias("gain"),
             (trading_gain > 0).alias("pays_alone"),
             percent.alias("percent"),
             weeks.alias("weeks"),
@@ -110,20 +108,21 @@ def best_offers(outlook: DataFrame, today: date) -> DataFrame:
         lambda percent: F.transform(F.lit(OFFER_WEEKS), lambda weeks: offer(percent, weeks)),
     )
     best = F.array_max(F.filter(F.flatten(offers), lambda choice: choice["gain"] > 0))
+    usual_profit = usual_units * (price * (1 - F.col("usual_depth")) - cost)
+    blanket_loss = plain_units * (price - cost) - usual_profit
     action = (
         F.when(cost.isNull(), "cost_unknown")
         .when(F.col("pays_alone"), "volume_offer")
         .when(F.col("gain").isNotNull(), "clearance_offer")
-        .when(F.col("usual_depth") >= BLANKET_DEPTH, "end_discount")
-        .otherwise("full_price")
+        .when((F.col("usual_depth") >= BLANKET_DEPTH) & (blanket_loss > 0), "end_discount")
+        .otherwise("no_change")
     )
-    usual_profit = usual_units * (price * (1 - F.col("usual_depth")) - cost)
     return outlook.select("*", F.inline(F.array(best))).select(
         "medicine_id",
         "name",
         response.alias("discount_response"),
         (F.col("usual_depth") * 100).alias("usual_discount_pct"),
-        (plain_units * (price - cost) - usual_profit).alias("blanket_loss"),
+        blanket_loss.alias("blanket_loss"),
         action.alias("action"),
         F.col("percent").alias("offer_discount_pct"),
         F.when(F.col("weeks").isNotNull(), F.lit(today)).alias("offer_start"),

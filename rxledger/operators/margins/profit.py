@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import counted
-from rxledger.functions.money import as_doubles, or_zero, percentage, total
-from rxledger.operators.matching import bought_batches, or_unknown, sold_batches, times_attached
+from rxledger.functions.joins import counted, lookup
+from rxledger.functions.money import as_doubles, line_gross, or_zero, percentage, times, total
+from rxledger.functions.text import or_unknown
+from rxledger.operators.matching import bought_batches, sold_batches, times_attached
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.tables import Tables
 
@@ -95,3 +96,25 @@ def discount_margin_flags(
     return as_doubles(
         flagged.select("medicine_id", "name", gross, "avg_discount_pct", "margin_pct")
     )
+
+
+def sales_below_cost(tables: Tables) -> DataFrame:
+    """Per medicine, the lines that took less after discount than their batch cost on average.
+
+    `discount_driven_lines` would have covered their cost at full price; the rest are mispriced.
+    """
+    units, bookings = F.col("sold_quantity"), F.col("priced_bookings")
+    taken = line_gross() - or_zero("discount_amount")
+    # Scaled by the number of bookings, the mean cost needs no division and compares exactly.
+    cost = F.col("price_sum") * units
+    return (
+        lookup(tables.lines.where(units > 0), bought_batches(tables.purchases), BATCH_KEY, "inner")
+        .where(times(taken, bookings) < cost)
+        .groupBy("medicine_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(times(line_gross(), bookings) >= cost).alias("discount_driven_lines"),
+            F.sum(units).alias("units"),
+            F.sum(F.col("unit_cost") * units - taken).alias("loss"),
+        )
+    )

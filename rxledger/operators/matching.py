@@ -11,33 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import counted, lookup
-from rxledger.functions.money import line_gross, ratio, total
+from rxledger.functions.money import line_gross, ratio, times, total
+from rxledger.functions.text import UNKNOWN, or_unknown, trimmed
 from rxledger.sources.schemas import BATCH_KEY
 
-UNKNOWN = "UNKNOWN"
-
-
-def or_unknown(name: Column | str) -> Column:
-    """The label shown for a name that is null or has no row."""
-    return F.coalesce(name, F.lit(UNKNOWN))
-
 
 def tidy_category() -> Column:
     """A catalogue row's category without case or outer spaces; null if it is empty."""
-    return F.nullif(F.lower(F.trim("category")), F.lit(""))
+    return trimmed(F.lower("category"))
 
 
 def catalogue(medicines: DataFrame) -> DataFrame:
-    """One row per `medicine_id`: its `listings`, their `rate_sum`, one `name` and `category`."""
+    """One `name` and one `category` per `medicine_id`: the first by code point, or unknown."""
+    category = tidy_category() if "category" in medicines.columns else F.lit(UNKNOWN)
     return (
         medicines.dropna(subset=["medicine_id"])
         .groupBy("medicine_id")
-        .agg(
-            F.count("*").alias("listings"),
-            F.sum("gst_percentage").alias("rate_sum"),
-            or_unknown(F.min("name")).alias("name"),
-            F.min(tidy_category()).alias("category"),
-        )
+        .agg(or_unknown(F.min("name")).alias("name"), or_unknown(F.min(category)).alias("category"))
     )
 
 
@@ -64,7 +54,7 @@ def weighted_sums(pairs: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Total `bill_sums` joined to `header_copies`, per every column but the bill and the sums."""
     groups = [name for name in pairs.columns if name not in {"sale_id", "copies", *measures}]
     return pairs.groupBy(*groups).agg(
-        *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in measures)
+        *(F.sum(times(name, "copies")).alias(name) for name in measures)
     )
 
 

@@ -1,4 +1,4 @@
-"""Weekly demand per catalogued medicine.
+"""Weekly demand per medicine.
 
 Weeks are counted from `today`: week 0 starts then and week -1 ends just before. A week without
 sales has no row but counts as 0, so all statistics are built from sums and the number of weeks.
@@ -23,14 +23,16 @@ def week_number(column: str, today: date) -> Column:
     return F.floor(F.datediff(day_of(column), F.lit(today)) / 7).cast("int")
 
 
-def weekly_demand(tables: Tables, today: date, weeks_back: int, weeks_ahead: int = 0) -> DataFrame:
-    """`units` per medicine, catalogued or not, and `week` in which it has a line."""
+def weekly_demand(
+    tables: Tables, today: date, weeks_back: int, weeks_ahead: int = 0, **other_sums: Column
+) -> DataFrame:
+    """`units` and `other_sums` per medicine, catalogued or not, and `week` with a line of it."""
     end = today + timedelta(weeks=weeks_ahead)
     in_reach = in_days_before("sale_datetime", end, 7 * (weeks_back + weeks_ahead))
     headers = tables.sales.where(in_reach).select(
         "sale_id", week_number("sale_datetime", today).alias("week")
     )
-    measures = {"units": or_zero("sold_quantity")}
+    measures = {"units": or_zero("sold_quantity"), **other_sums}
     return sums_by_header(tables.lines, headers, ["medicine_id"], measures)
 
 
@@ -72,7 +74,7 @@ class Trend:
 
 
 def demand_statistics(tables: Tables, today: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """`history_statistics` of each catalogued medicine with a line in the `weeks` before `today`."""
+    """`history_statistics` of the catalogued medicines that sold in the `weeks` before `today`."""
     history = weekly_demand(tables, today, weeks).groupBy("medicine_id")
     return catalogued(history.agg(*history_statistics(weeks)), tables.medicines)
 

@@ -29,7 +29,7 @@ def units_in_weeks(first: int, last: int) -> Column:
 
 
 def seen_from(demand: DataFrame, origins: list[int], weeks_back: int, horizon: int) -> DataFrame:
-    """Repeat weekly `demand` for each `origin` week that it bears on, counting `week` from there."""
+    """Repeat weekly `demand` for each `origin` week it bears on, counting `week` from there."""
     return (
         demand.withColumn("origin", F.explode(F.lit(origins)))
         .withColumn("week", F.col("week") - F.col("origin"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import total
-from rxledger.operators.matching import catalogue, or_unknown
+from rxledger.operators.matching import catalogue
 from rxledger.operators.planning.demand import weekly_demand
 from rxledger.operators.planning.forecasts import HORIZON_WEEKS, seen_from, units_in_weeks
 from rxledger.session import materialize
@@ -85,11 +85,8 @@ def _examples(tables: Tables, today: date) -> DataFrame:
         )
         .where("is_selling")
     )
-    categories = catalogue(tables.medicines).select(
-        "medicine_id", or_unknown("category").alias("category")
-    )
     own = (
-        materialize(lookup(histories, categories, ["medicine_id"], "inner"))
+        materialize(lookup(histories, catalogue(tables.medicines), ["medicine_id"], "inner"))
         .select("*", F.inline("targets"))
         .drop("targets", "is_selling")
     )

@@ -12,21 +12,24 @@ Medicines are independent of one another, and the windows run over one medicine'
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
-from rxledger.functions.money import or_zero, total
+from rxledger.functions.money import or_zero, ratio, total
 from rxledger.operators.planning.demand import demand_and_stock
 from rxledger.operators.planning.reorder import STANDARD_POLICY, ReorderPolicy, units_on_order
 from rxledger.operators.stock.expiry import batch_balances
 from rxledger.operators.suppliers.performance import order_deliveries
+from rxledger.operators.suppliers.sourcing import RECENT_DAYS
 from rxledger.sources.tables import Tables
 
 WEEKS_PER_YEAR = 52
 COVER_WEEKS = [1, 2, 4, 8, 13, 26, 52]
 SERVICE_FACTORS = [0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0]
+RULES = list(product(COVER_WEEKS, SERVICE_FACTORS))
 
 # Assumed where no purchase from the supplier has an expiry date after its delivery.
 DEFAULT_SHELF_DAYS = 365
@@ -67,7 +70,11 @@ def purchase_order_optimization(
 
 
 def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
-    """Latest `unit_price`, shelf life, lead time and return rate per medicine and past supplier."""
+    """Latest `unit_price`, shelf life, lead time and return rate per medicine and supplier.
+
+    A supplier whose last delivery is over a year older than the medicine's has no current price.
+    """
+    newest = F.max("last_delivery").over(Window.partitionBy("medicine_id"))
     shelf_days = F.datediff("expiry_date", "purchase_date")
     mean_shelf_days = F.avg(F.when(shelf_days > 0, shelf_days))
     latest = F.max(F.struct("purchase_date", "purchase_price"))
@@ -78,7 +85,11 @@ def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFr
         .agg(
             latest["purchase_price"].cast("double").alias("unit_price"),
             (F.coalesce(mean_shelf_days, F.lit(DEFAULT_SHELF_DAYS)) / 7).alias("shelf_weeks"),
+            latest["purchase_date"].alias("last_delivery"),
         )
+        .withColumn("days_behind", F.datediff(newest, "last_delivery"))
+        .where(F.col("days_behind") <= RECENT_DAYS)
+        .drop("last_delivery", "days_behind")
     )
     records = (
         order_deliveries(tables)
@@ -87,7 +98,7 @@ def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFr
         .agg(
             (F.avg("lead_days") / 7).alias("lead_weeks"),
             (F.var_pop("lead_days") / 49).alias("lead_variance"),
-            F.try_divide(total("returned_quantity"), total("ordered_quantity")).alias("return_rate"),
+            ratio(total("returned_quantity"), total("ordered_quantity")).alias("return_rate"),
         )
     )
     unmeasured = {"lead_weeks": policy.lead_days / 7, "lead_variance": 0.0, "return_rate": 0.0}
@@ -114,35 +125,39 @@ def _needs(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
 
 def best_order_rules(options: DataFrame, costs: OrderCosts) -> DataFrame:
     """Add the `order_qty` and `reorder_point` with the lowest `yearly_cost` from that supplier."""
-    mean, sd, price = F.col("mean"), F.col("sd"), F.col("unit_price")
-    lead, shelf = F.col("lead_weeks"), F.col("shelf_weeks")
-    lead_sd = F.sqrt(lead * sd * sd + F.col("lead_variance") * mean * mean)
-    yearly_units = mean * WEEKS_PER_YEAR
-
-    def rule(cover: Column, factor: Column) -> Column:
-        size, safety = F.ceil(mean * cover), factor * lead_sd
-        orders = yearly_units / size
-        missed = orders * _expected_excess(-safety, lead_sd)
-        wasted = orders * _expected_excess(size + safety - mean * shelf, sd * F.sqrt(shelf))
-        units_paid = (
-            yearly_units * (1 + F.greatest("return_rate", F.lit(0.0)))
-            + (size / 2 + safety) * costs.holding_per_year
-            + missed * costs.per_missed_unit
-            + wasted
-        )
-        return F.struct(
-            (units_paid * price + orders * costs.per_order).alias("yearly_cost"),
-            size.alias("order_qty"),
-            F.ceil(mean * lead + safety).alias("reorder_point"),
-            missed.alias("yearly_missed_units"),
-            wasted.alias("yearly_wasted_units"),
-        )
+    tried = options.withColumn("rule", F.explode(F.sequence(F.lit(0), F.lit(len(RULES) - 1))))
+    best = (
+        with_rule_outcome(tried, costs)
+        .groupBy(*options.columns)
+        .agg(F.min_by("rule", "yearly_cost").alias("rule"))
+    )
+    return with_rule_outcome(best, costs).drop("rule")
+
 
-    rules = F.transform(
-        F.lit(COVER_WEEKS),
-        lambda cover: F.transform(F.lit(SERVICE_FACTORS), lambda factor: rule(cover, factor)),
+def with_rule_outcome(options: DataFrame, costs: OrderCosts) -> DataFrame:
+    """Add what following `RULES[rule]` with that supplier would order, miss, waste and cost."""
+    cover, factor = (F.lit(list(values))[F.col("rule")] for values in zip(*RULES))
+    mean, sd = F.col("mean"), F.col("sd")
+    lead, shelf = F.col("lead_weeks"), F.col("shelf_weeks")
+    size, lead_sd = F.col("order_qty"), F.col("lead_sd")
+    safety = factor * lead_sd
+    orders = mean * WEEKS_PER_YEAR / size
+    unsold_at_expiry = _expected_excess(size + safety - mean * shelf, sd * F.sqrt(shelf))
+    units_paid = (
+        mean * WEEKS_PER_YEAR * (1 + F.greatest("return_rate", F.lit(0.0)))
+        + (size / 2 + safety) * costs.holding_per_year
+        + F.col("yearly_missed_units") * costs.per_missed_unit
+        + F.col("yearly_wasted_units")
+    )
+    return (
+        options.withColumn("order_qty", F.ceil(mean * cover))
+        .withColumn("lead_sd", F.sqrt(lead * sd * sd + F.col("lead_variance") * mean * mean))
+        .withColumn("reorder_point", F.ceil(mean * lead + safety))
+        .withColumn("yearly_missed_units", orders * _expected_excess(-safety, lead_sd))
+        .withColumn("yearly_wasted_units", orders * unsold_at_expiry)
+        .withColumn("yearly_cost", units_paid * F.col("unit_price") + orders * costs.per_order)
+        .drop("lead_sd")
     )
-    return options.select("*", F.inline(F.array(F.array_min(F.flatten(rules)))))
 
 
 def _expected_excess(mean: Column, sd: Column) -> Column:
@@ -178,7 +193,8 @@ def _schedule(shares: DataFrame, today: date, horizon_days: int) -> DataFrame:
     # Enough turns for the supplier to cover the horizon alone; the dates drop those not needed.
     most_needed = daily_units * horizon_days + F.col("reorder_point") - F.col("position")
     turns = F.sequence(F.lit(0), F.floor(most_needed / size))
-    in_turn = medicine.orderBy((F.col("turn") + 0.5) * size / F.col("supplier_share"), "supplier_id")
+    due_at_volume = (F.col("turn") + 0.5) * size / F.col("supplier_share")
+    in_turn = medicine.orderBy(due_at_volume, "supplier_id")
     covered = F.col("position") + F.sum(size).over(in_turn) - size
     days_ahead = F.greatest(F.floor((covered - F.col("reorder_point")) / daily_units), F.lit(0))
     order_date = F.date_add(F.lit(today), F.col("days_ahead").cast("int"))

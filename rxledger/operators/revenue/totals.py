@@ -16,9 +16,10 @@ from rxledger.functions.money import (
     line_gross,
     net,
     or_zero,
+    times,
     total,
 )
-from rxledger.operators.matching import catalogue, sums_by_header
+from rxledger.operators.matching import sums_by_header
 from rxledger.sources.tables import Tables
 
 AMOUNTS = ("gross_revenue", "total_discount", "total_gst")
@@ -26,15 +27,17 @@ AMOUNTS = ("gross_revenue", "total_discount", "total_gst")
 
 def with_tax_rates(lines: DataFrame, medicines: DataFrame) -> DataFrame:
     """The catalogued `lines`, with what `line_amounts` needs to know of their medicine."""
-    rates = catalogue(medicines).select("medicine_id", "listings", "rate_sum")
+    rates = medicines.groupBy("medicine_id").agg(
+        F.count("*").alias("listings"), F.sum("gst_percentage").alias("rate_sum")
+    )
     return lookup(lines, rates, ["medicine_id"], "inner")
 
 
 def line_amounts() -> dict[str, Column]:
     """What a line of `with_tax_rates` adds to each of `AMOUNTS`, over all its listings."""
     return {
-        "gross_revenue": line_gross() * F.col("listings"),
-        "total_discount": F.col("discount_amount") * F.col("listings"),
+        "gross_revenue": times(line_gross(), "listings"),
+        "total_discount": times("discount_amount", "listings"),
         "total_gst": added_tax(line_gross(), "rate_sum"),
     }
 
@@ -83,6 +86,20 @@ def monthly_revenue_tax_inclusive(tables: Tables) -> DataFrame:
     return as_doubles(months).orderBy(F.asc_nulls_last("month_start"))
 
 
+def gst_by_rate(tables: Tables) -> DataFrame:
+    """Taxable value and tax per month and rate, as a tax return asks for them.
+
+    Sales of medicines without a rate show under a null rate, with no tax.
+    """
+    by_rate = monthly_amounts_by_rate(tables).select(
+        "month_start",
+        "gst_percentage",
+        or_zero("gross_revenue").alias("taxable_value"),
+        or_zero(added_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
+    )
+    return as_doubles(by_rate).orderBy(*map(F.asc_nulls_last, ["month_start", "gst_percentage"]))
+
+
 def revenue_by_customer_payment(tables: Tables, period: Period) -> DataFrame:
     """Revenue per customer type and payment mode in `period`, highest first.
 

@@ -12,14 +12,9 @@ from rxledger.functions.dates import in_days_before, month_of, within_days_from
 from rxledger.functions.joins import counted, lookup
 from rxledger.functions.money import or_zero, ratio, total
 from rxledger.functions.ranking import numbered, running_totals
+from rxledger.functions.text import or_unknown
 from rxledger.operators.margins.profit import medicine_profit
-from rxledger.operators.matching import (
-    bought_batches,
-    or_unknown,
-    sold_batches,
-    sums_by_header,
-    times_attached,
-)
+from rxledger.operators.matching import bought_batches, sold_batches, sums_by_header, times_attached
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.tables import Tables
 
@@ -138,7 +133,7 @@ def expiry_sell_through(tables: Tables, today: date) -> DataFrame:
     remaining = F.col("remaining_qty")
     batches = unexpired_batches(tables, today).select(*BATCH_KEY, "expiry_date", remaining)
     queued = running_totals(batches, ["batch_no"], {"queued": remaining}, same_expiry)
-    outlook = sales_until_expiry(queued, _yearly_units(tables, today), today)
+    outlook = sales_until_expiry(queued, yearly_pace(tables, today), today)
     unclaimed = F.col("sellable") - (F.col("queued") - remaining)
     sold = F.greatest(F.least(remaining, unclaimed), F.lit(0))
     return lookup(queued, outlook, same_expiry).select(
@@ -172,7 +167,8 @@ def sales_until_expiry(batches: DataFrame, pace: DataFrame, today: date) -> Data
     )
 
 
-def _yearly_units(tables: Tables, today: date) -> DataFrame:
+def yearly_pace(tables: Tables, today: date) -> DataFrame:
+    """The `yearly_units` that each medicine sold in the `PACE_DAYS` before `today`."""
     recent = tables.sales.where(in_days_before("sale_datetime", today, PACE_DAYS))
     measures = {"yearly_units": F.col("sold_quantity")}
     return sums_by_header(tables.lines, recent.select("sale_id"), ["medicine_id"], measures)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import as_doubles, or_zero, percentage, purchase_value, ratio, total
 from rxledger.functions.ranking import ranked_by
-from rxledger.operators.matching import or_unknown
+from rxledger.functions.text import or_unknown
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 

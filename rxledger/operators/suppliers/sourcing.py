@@ -29,8 +29,8 @@ def supplier_price_gaps(tables: Tables, today: date, days: int = RECENT_DAYS) ->
     )
     cheapest = (
         prices.groupBy("medicine_id")
-        .agg(F.min(F.struct("avg_price", "supplier_id")).alias("best"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
+        .agg(F.min(F.struct("avg_price", "supplier_id")).alias("best"), F.count("*").alias("bids"))
+        .where(F.col("bids") > 1)
     )
     gap = F.col("avg_price") - F.col("best.avg_price")
     return lookup(prices, cheapest, ["medicine_id"], "inner").select(

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.jobs import campaigns
-from rxledger.operators.customers import audience, features, recommendations, segments
+from rxledger.jobs import campaigns, evaluation
+from rxledger.operators.customers import audience, features, habits, segments
 from rxledger.plans.defaults import EVALUATION_CUTOFF, TODAY, output_store
 from rxledger.sources.tables import Tables
 
@@ -26,9 +26,9 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = EVALUATION_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
-    """Train on an earlier half year and predict who buys after `cutoff`; scores go to `out_dir`."""
+    """Predict who buys after `cutoff` from earlier sales; the accuracy goes to `out_dir`."""
     tables = Tables.from_folder(spark, data_dir)
-    return campaigns.evaluate_repeat_purchase_model(tables, output_store(spark, out_dir), cutoff)
+    return evaluation.evaluate_repeat_purchase_model(tables, output_store(spark, out_dir), cutoff)
 
 
 def repeat_purchase_scoring(
@@ -65,6 +65,13 @@ def customer_segments(
     return segments.customer_segments(Tables.from_folder(spark, data_dir), today, count)
 
 
+def refills_due(
+    spark: SparkSession, data_dir: str, today: date = TODAY, notice_days: int = 14
+) -> DataFrame:
+    """The regular purchases that customers are about to make again, or are late with."""
+    return habits.refills_due(Tables.from_folder(spark, data_dir), today, notice_days)
+
+
 def customer_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -73,10 +80,8 @@ def customer_recommendations(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The medicines each customer is likeliest to buy next; the hit counts go to `out_dir`."""
-    result = recommendations.recommend(Tables.from_folder(spark, data_dir), cutoff, count)
-    store = output_store(spark, out_dir)
-    campaigns.publish_quality(store, "recommendation_quality", result.quality)
-    return result.offers
+    tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
+    return evaluation.evaluate_recommendations(tables, store, cutoff, count)
 
 
 def customer_offer_list(

@@ -42,6 +42,11 @@ def discount_margin_flags(
     return profit.discount_margin_flags(tables, min_discount_pct, max_margin_pct)
 
 
+def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss on each medicine's lines that took less than they cost."""
+    return profit.sales_below_cost(Tables.from_folder(spark, data_dir))
+
+
 def discount_uplift(
     spark: SparkSession, data_dir: str, offer_discount_pct: float = 5.0
 ) -> DataFrame:

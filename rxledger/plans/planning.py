@@ -4,13 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.jobs import notices
-from rxledger.jobs.campaigns import publish_quality
-from rxledger.operators.planning import forecasts, learned_forecast, order_optimization, reorder
+from rxledger.jobs import evaluation, notices
+from rxledger.operators.planning import classes, forecasts, order_optimization, reorder
 from rxledger.plans.defaults import TODAY, output_store
 from rxledger.sources.tables import Tables
 
 
+def abc_xyz_classes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each selling medicine's class by revenue (A to C) and by steadiness of demand (X to Z)."""
+    return classes.abc_xyz_classes(Tables.from_folder(spark, data_dir), today)
+
+
 def reorder_points(
     spark: SparkSession, data_dir: str, today: date = TODAY, count: int = 10
 ) -> DataFrame:
@@ -52,10 +56,8 @@ def demand_forecast_learned(
     spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
 ) -> DataFrame:
     """Four weeks of demand from one model of all medicines; its errors go to `out_dir`."""
-    forecast = learned_forecast.demand_forecast_learned(Tables.from_folder(spark, data_dir), today)
-    errors = learned_forecast.forecast_errors(forecast)
-    publish_quality(output_store(spark, out_dir), "forecast_quality", errors)
-    return forecast
+    tables = Tables.from_folder(spark, data_dir)
+    return evaluation.evaluate_learned_forecast(tables, output_store(spark, out_dir), today)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

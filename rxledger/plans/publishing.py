@@ -59,6 +59,11 @@ def refresh_monthly_stock_ledger(
     return _catch_up(refresh.MONTHLY_STOCK_LEDGER, tables, store, today)
 
 
+def stored_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    """The current rows of a table that a job keeps in `store_dir`."""
+    return Store(spark, store_dir).read(table)
+
+
 def _catch_up(job: refresh.RefreshJob, tables: Tables, store: Store, today: date) -> DataFrame:
     """Loads end at the start of each of the last three months, and after the newest row."""
     for months in (2, 1, 0):

@@ -20,6 +20,11 @@ def monthly_revenue_tax_inclusive(spark: SparkSession, data_dir: str) -> DataFra
     return totals.monthly_revenue_tax_inclusive(Tables.from_folder(spark, data_dir))
 
 
+def gst_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxable value and tax per month and tax rate."""
+    return totals.gst_by_rate(Tables.from_folder(spark, data_dir))
+
+
 def revenue_by_customer_payment(
     spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:

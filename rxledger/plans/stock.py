@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.dates import Period
-from rxledger.operators.stock import expiry, movement
+from rxledger.operators.stock import capital, expiry, movement
 from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY
 from rxledger.sources.tables import Tables
 
@@ -52,3 +52,22 @@ def expired_stock_losses(spark: SparkSession, data_dir: str, today: date = TODAY
 def expiry_sell_through(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much of each batch will sell before it expires, at the usual pace."""
     return expiry.expiry_sell_through(Tables.from_folder(spark, data_dir), today)
+
+
+def supplier_returns(
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
+) -> DataFrame:
+    """The units to send back to each supplier because they will expire unsold within `days`."""
+    return capital.supplier_returns(Tables.from_folder(spark, data_dir), today, days)
+
+
+def stock_valuation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each medicine's stock at cost, by remaining shelf life."""
+    return capital.stock_valuation(Tables.from_folder(spark, data_dir), today)
+
+
+def slow_moving_stock(
+    spark: SparkSession, data_dir: str, today: date = TODAY, cover_days: int = capital.LONG_DAYS
+) -> DataFrame:
+    """The medicines with more stock than they will sell in `cover_days`."""
+    return capital.slow_moving_stock(Tables.from_folder(spark, data_dir), today, cover_days)

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
+from rxledger.functions.text import has_form
 from rxledger.sources.files import Folder
 from rxledger.sources.schemas import DAY, SCHEMAS, TEXT, TIME, require_columns
 from rxledger.sources.tables import Tables
-from rxledger.sources.uploads import has_form
 
 _DIALECT = {
     "header": True,
@@ -37,9 +37,9 @@ _READING = {
 _DAY_FORM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
     """Write `rows` to a new folder. Read in name order, its files keep the order of the rows."""
-    rows.write.options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

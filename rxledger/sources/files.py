@@ -35,14 +35,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(self.path(name))
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder to a name that is not in use."""
+        if self.has(new_name):
+            raise FileExistsError(self.path(new_name))
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._locate(name), target):
+            raise OSError(f"could not rename {self.path(name)} to {new_name}")
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

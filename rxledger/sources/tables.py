@@ -50,10 +50,10 @@ class Tables:
 
     @classmethod
     def from_inbox(cls, spark: SparkSession, inbox: str, max_files: int | None = None) -> "Tables":
-        """Streams of the Parquet files that arrive in `inbox/NAME`, `max_files` to a batch."""
+        """Streams of the Parquet files that arrive under `inbox/NAME`, `max_files` to a batch."""
 
         def open_table(name: str) -> DataFrame:
-            reader = spark.readStream.schema(SCHEMAS[name])
+            reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
             return reader.parquet(f"{inbox}/{name}")

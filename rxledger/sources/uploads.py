@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import STORE_TIME_ZONE
+from rxledger.functions.text import has_form, trimmed
 from rxledger.sources.schemas import ID, MONEY, SCHEMAS, TIME, UNITS
 
 OK = "ok"
@@ -38,11 +39,6 @@ CLOCK_TIME_FORM = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-
 ZONE_FORM = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 
 
-def has_form(text: Column, form: str) -> Column:
-    """Whether all of `text` matches the regular expression `form`."""
-    return text.rlike(rf"\A(?:{form})\z")
-
-
 def parse_sale_item_uploads(uploads: DataFrame) -> DataFrame:
     """Type uploaded sale lines. Rejected ones are `field_count`, `missing_id` or `bad_number`."""
     types = {name: SCHEMAS["pharmacy_sale_item"][name].dataType for name in SALE_ITEM_FIELDS}
@@ -59,9 +55,9 @@ def parse_sale_item_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def parse_sale_uploads(uploads: DataFrame, store_zone: str = STORE_TIME_ZONE) -> DataFrame:
-    """Type uploaded headers, in store time. Rejected ones are `field_count`, `bad_id` or `bad_time`.
+    """Type uploaded headers. Rejected ones are `field_count`, `bad_id` or `bad_time`.
 
-    A time without `Z` or an offset is in store time already.
+    Times move to store time; one without `Z` or an offset is in it already.
     """
     form = rf"\A({CLOCK_TIME_FORM})({ZONE_FORM})?\z"
     clock_time = F.regexp_extract("sale_datetime", form, 1).try_cast(TIME)
@@ -78,10 +74,7 @@ def parse_sale_uploads(uploads: DataFrame, store_zone: str = STORE_TIME_ZONE) ->
 def _split(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
     is_blank = F.trim("raw_line") == ""
     is_header = F.trim(F.substring_index("raw_line", ",", 1)) == names[0]
-    fields = {
-        name: F.nullif(F.trim(F.get("fields", place)), F.lit(""))
-        for place, name in enumerate(names)
-    }
+    fields = {name: trimmed(F.get("fields", place)) for place, name in enumerate(names)}
     lines = uploads.where(~is_blank & ~is_header)
     return lines.withColumn("fields", F.split("raw_line", ",")).withColumns(fields)
 

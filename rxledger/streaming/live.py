@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxledger.functions.dates import instant
 from rxledger.functions.joins import stacked
 from rxledger.session import in_parallel, scratch_folder
+from rxledger.sources.files import Folder
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
@@ -62,15 +63,18 @@ class LiveJob:
             raise ValueError("a replay needs at least one instalment")
         if store.folder.has("_stream"):
             raise FileExistsError(f"a stream has already run into {store.folder.root}")
-        inbox = scratch_folder(store.spark, "inbox")
+        scratch = Folder(store.spark, scratch_folder(store.spark, "replay"))
         tables = history.checked(*self.arriving)
-        for is_due in _arrival_spans(list(tables.values()), instalments):
-            deliveries = (
-                partial(rows.where(is_due).write.mode("append").parquet, f"{inbox}/{name}")
-                for name, rows in tables.items()
-            )
-            in_parallel(store.spark, *deliveries)
-            result = self.catch_up(inbox, store)
+        writes = (
+            partial(rows.where(is_due).write.parquet, scratch.path(f"pending/{name}/{number}"))
+            for number, is_due in enumerate(_arrival_spans(list(tables.values()), instalments))
+            for name, rows in tables.items()
+        )
+        in_parallel(store.spark, *writes)
+        for number in range(instalments):
+            for name in tables:
+                scratch.move(f"pending/{name}/{number}", f"inbox/{name}/{number}")
+            result = self.catch_up(scratch.path("inbox"), store)
         return result
 
     def _commit_batch(self, root: str, batch: DataFrame, batch_id: int) -> None:
@@ -87,6 +91,7 @@ def _arrival_spans(tables: Sequence[DataFrame], count: int) -> list[Column]:
     """Conditions that cut the tables' `loaded_at` times into `count` spans of equal length."""
     arrival = F.col("loaded_at")
     times = stacked(rows.select(arrival) for rows in tables)
-    first, last = (time or datetime.min for time in times.agg(F.min(arrival), F.max(arrival)).first())
+    extremes = times.agg(F.min(arrival), F.max(arrival)).first()
+    first, last = (time or datetime.min for time in extremes)
     starts = [arrival >= instant(first + (last - first) * span / count) for span in range(count)]
     return [begun & ~over for begun, over in zip(starts, [*starts[1:], F.lit(False)])]

@@ -91,7 +91,9 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
         )
         commit.accumulate("daily_takings", weighted_sums(pairs, list(measures)), keys)
         reached = rows.agg(*(F.max(feed).alias(feed) for feed in ("line_at", "header_at"))).first()
-        commit.progress.update({feed: at.isoformat() for feed, at in reached.asDict().items() if at})
+        for feed, latest in reached.asDict().items():
+            if latest:
+                commit.progress[feed] = latest.isoformat()
 
     return LiveJob("daily_takings", ["pharmacy_sale", "pharmacy_sale_item"], feeds, merge)
 

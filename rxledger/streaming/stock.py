@@ -86,7 +86,9 @@ def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> Li
     return LiveJob("watch_list", MOVEMENT_TABLES, balances, merge)
 
 
-def reorder_alerts(at_rest: Tables, today: date, policy: ReorderPolicy = STANDARD_POLICY) -> LiveJob:
+def reorder_alerts(
+    at_rest: Tables, today: date, policy: ReorderPolicy = STANDARD_POLICY
+) -> LiveJob:
     """The medicines whose stock is at or below a reorder point fixed at the first start.
 
     An alert keeps its `raised_in`, the store version that opened it, until the stock recovers and
