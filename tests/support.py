@@ -1,17 +1,32 @@
-"""Running SQL definitions in DuckDB, and comparing results with them."""
+"""Comparing results with SQL run in DuckDB, and stopping jobs at their worst moment."""
 
 import math
 import os
+from contextlib import AbstractContextManager
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from rxledger import Tables
+from rxledger.sources.files import Folder
 from rxledger.sources.schemas import SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_before_commit() -> AbstractContextManager:
+    """Crash any job once it has written all its files, but before it has published them."""
+    return patch.object(Folder, "create_text", side_effect=Stopped)
+
+
 def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -29,6 +44,17 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def sql_frame(folder: str, sql: str) -> pd.DataFrame:
+    with connect(folder) as connection:
+        return connection.sql(sql).df()
+
+
+def without_sales_from(tables: Tables, day: date) -> Tables:
+    """The tables as they were before `day`, and spread differently over the partitions."""
+    sales = tables.sales.where(f"sale_datetime < DATE '{day}'").repartition(3)
+    return tables.replacing(pharmacy_sale=sales, pharmacy_sale_item=tables.lines.repartition(5))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
@@ -44,7 +70,8 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """`frame` has the columns, types and rows that `sql` gives over the tables in `folder`."""
     with connect(folder) as connection:
         result = connection.sql(sql)
-        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in map(str.lower, map(str, result.types))]
+        kinds = [str(kind).lower() for kind in result.types]
+        types = [SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds]
         columns, expected = list(zip(result.columns, types)), result.fetchall()
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(rows_of(frame), expected)
