@@ -42,6 +42,22 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.count())
 
 
+def narrowed_to(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A superset of the rows of `history` that share `keys` with `arrivals`, without a shuffle.
+
+    The range of the first key lets Parquet skip what is out of reach. If the arrivals, which are
+    read twice, are few, the hashes of their keys filter the rest. A join that follows then costs
+    what the arrivals call for, not what the history has grown to.
+    """
+    first = F.col(keys[0])
+    lowest, highest, count = arrivals.agg(F.min(first), F.max(first), F.count("*")).first()
+    in_range = history.where(first.between(F.lit(lowest), F.lit(highest)) | first.isNull())
+    if count > MAX_BROADCAST_ROWS:
+        return in_range
+    hashes = F.broadcast(arrivals.select(F.xxhash64(*keys).alias("_hash")))
+    return in_range.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, among which null is a value like any other."""
     other = {key: f"_other_{key}" for key in keys}

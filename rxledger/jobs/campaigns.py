@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import counted, lookup, stacked
 from rxledger.functions.ranking import top_per_group
 from rxledger.functions.text import or_unknown
-from rxledger.operators.baskets.itemsets import as_baskets, mine
+from rxledger.operators.baskets.itemsets import as_baskets, basket_items, mine
 from rxledger.operators.baskets.rules import offers_for
 from rxledger.operators.customers.habits import customer_purchases
 from rxledger.operators.customers.preparation import (
@@ -105,10 +105,11 @@ def _product_ideas(tables: Tables, today: date, count: int) -> DataFrame:
     )
     most_bought = [F.desc("lines"), "medicine_id"]
     refills = top_per_group(bought, ["customer_id"], most_bought, count, "place")
-    mined = mine(tables)
-    baskets = materialize(as_baskets(bought, "customer_id", mined.medicines))
+    mined = mine(basket_items(tables))
+    items = bought.withColumnRenamed("medicine_id", "item")
+    baskets = materialize(as_baskets(items, "customer_id", mined.common))
     offers = offers_for(baskets.select("basket").distinct(), mined, count)
-    placed = offers.withColumnRenamed("offer_rank", "place")
+    placed = offers.withColumnsRenamed({"item": "medicine_id", "offer_rank": "place"})
     additions = lookup(baskets, placed, ["basket"], "inner")
     return stacked(
         [

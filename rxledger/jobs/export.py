@@ -1,4 +1,4 @@
-"""The standard report set, saved as CSV."""
+"""The standard report set, saved as CSV or Parquet."""
 
 import logging
 from datetime import date
@@ -20,7 +20,7 @@ from rxledger.operators.suppliers.performance import supplier_performance
 from rxledger.session import in_parallel
 from rxledger.sources.csv_files import read_csv, write_csv
 from rxledger.sources.schemas import SOURCE_TABLES
-from rxledger.sources.store import Store
+from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -42,26 +42,34 @@ def standard_reports(tables: Tables, period: Period, today: date) -> dict[str, D
     }
 
 
-def export_reports(tables: Tables, store: Store, period: Period, today: date) -> DataFrame:
+def export_reports(
+    tables: Tables, store: Store, period: Period, today: date, file_format: str = "csv"
+) -> DataFrame:
     """Replace all ten reports in `store` at once; `store.location(name)` has a report's files.
 
     Returns each report's `row_count`, `header` and `last_column_total`, read back from the files.
     """
+    if file_format not in ("csv", "parquet"):
+        raise ValueError(f"reports are saved as csv or parquet, not {file_format}")
     tables.checked(*SOURCE_TABLES)
     reports = standard_reports(tables, period, today)
     with store.commit() as commit:
-        writes = (
-            partial(write_csv, rows, commit.new_location(name)) for name, rows in reports.items()
-        )
-        in_parallel(store.spark, *writes)
+        save = partial(_save_csv, commit) if file_format == "csv" else commit.replace
+        saved = in_parallel(store.spark, *(partial(save, *report) for report in reports.items()))
     for name in reports:
         logger.info("%s: %s", name, store.location(name))
     return stacked(
-        read_csv(store.spark, store.location(name), report.schema).agg(
+        rows.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.lit(",".join(report.columns)).alias("header"),
-            total(report.columns[-1]).cast("double").alias("last_column_total"),
+            F.lit(",".join(rows.columns)).alias("header"),
+            total(rows.columns[-1]).cast("double").alias("last_column_total"),
         )
-        for name, report in reports.items()
+        for name, rows in zip(reports, saved)
     )
+
+
+def _save_csv(commit: Commit, name: str, report: DataFrame) -> DataFrame:
+    folder = commit.new_location(name)
+    write_csv(report, folder)
+    return read_csv(report.sparkSession, folder, report.schema)

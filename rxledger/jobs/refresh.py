@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import as_datetime, day_of, instant, month_of
-from rxledger.functions.joins import stacked
+from rxledger.functions.joins import narrowed_to, stacked
 from rxledger.functions.money import or_zero, total
-from rxledger.jobs.incremental import new_pairs, on_bills_of
 from rxledger.operators.matching import bill_sums, header_copies, weighted_sums
 from rxledger.operators.revenue.totals import (
     line_amounts,
@@ -72,14 +71,18 @@ def _new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[s
     store = commit.store
     bills, headers = in_parallel(
         store.spark,
-        partial(commit.append, SEEN_BILLS, bills),
-        partial(commit.append, SEEN_HEADERS, headers),
+        partial(commit.append, SEEN_BILLS, bills.sortWithinPartitions("sale_id")),
+        partial(commit.append, SEEN_HEADERS, headers.sortWithinPartitions("sale_id")),
     )
     if SEEN_BILLS not in store:
         return weighted_sums(bills.join(headers, "sale_id"), sums)
-    earlier_bills = on_bills_of(store.read(SEEN_BILLS), headers)
-    earlier_headers = on_bills_of(store.read(SEEN_HEADERS), bills)
-    return weighted_sums(new_pairs(earlier_bills, bills, earlier_headers, headers), sums)
+    all_headers, earlier_bills = in_parallel(
+        store.spark,
+        partial(narrowed_to, commit.read(SEEN_HEADERS), bills, ["sale_id"]),
+        partial(narrowed_to, store.read(SEEN_BILLS), headers, ["sale_id"]),
+    )
+    new_pairs = [bills.join(all_headers, "sale_id"), earlier_bills.join(headers, "sale_id")]
+    return weighted_sums(stacked(new_pairs), sums)
 
 
 def _merge_daily_sales(load: Tables, commit: Commit) -> None:
@@ -103,7 +106,7 @@ def _merge_stock_ledger(load: Tables, commit: Commit) -> None:
     entries = stacked([purchased, sold]).dropna(subset=keys).withColumn("is_new", F.lit(True))
     if STOCK_LEDGER in commit.store:
         entries = materialize(entries)
-        affected = commit.store.read(STOCK_LEDGER).join(entries, "medicine_id", "left_semi")
+        affected = narrowed_to(commit.store.read(STOCK_LEDGER), entries, ["medicine_id"])
         entries = stacked([entries, affected])
 
     so_far = Window.partitionBy("medicine_id").orderBy("month_start")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import stacked
+from rxledger.functions.joins import narrowed_to, stacked
 from rxledger.session import materialize
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.uploads import OK, SALE_ITEM_FIELDS, parse_sale_item_uploads
@@ -47,9 +47,10 @@ def upsert_sale_item_corrections(lines: DataFrame, uploads: DataFrame, store: St
 
 def _ingest(uploads: DataFrame, parse: Parser, commit: Commit) -> DataFrame:
     """Store the new lines, and return the accepted ones among them."""
-    for table in (ACCEPTED, QUARANTINE):
-        if table in commit.store:
-            uploads = uploads.join(commit.store.read(table), "line_id", "left_anti")
+    store = commit.store
+    if ACCEPTED in store:
+        seen = stacked(store.read(table).select("line_id") for table in (ACCEPTED, QUARANTINE))
+        uploads = uploads.join(narrowed_to(seen, uploads, ["line_id"]), "line_id", "left_anti")
     parsed = materialize(parse(uploads))
     is_ok = F.col("status") == OK
     rejected = parsed.where(~is_ok).withColumnRenamed("status", "reason")
@@ -64,7 +65,7 @@ def _winners(accepted: DataFrame, stored: DataFrame) -> DataFrame:
         .select("line.*")
     )
     current = (
-        stored.join(accepted, "sale_item_id", "left_semi")
+        narrowed_to(stored, accepted, ["sale_item_id"])
         .groupBy("sale_item_id")
         .agg(
             F.max("line_id").alias("current_line_id"),

@@ -1,4 +1,5 @@
 """What is bought together.
 
-A basket is the set of medicines on one bill. Quantities, repeats and headers do not matter.
+A basket is the set of medicines, or of categories, on one bill. Quantities, repeated lines and
+headers do not matter.
 """

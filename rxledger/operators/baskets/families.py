@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import counted, lookup
 from rxledger.functions.money import or_zero
+from rxledger.operators.baskets.itemsets import basket_items
 from rxledger.operators.baskets.pairs import MIN_SHARED_BASKETS, PAIR, both_ways, co_occurrence
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
@@ -14,7 +15,7 @@ def product_families(
     tables: Tables, min_similarity: float = 0.1, min_shared: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Every sold medicine with its family, named after the lowest id in it, and its own links."""
-    found = co_occurrence(tables.lines, "medicine_id", min_shared)
+    found = co_occurrence(basket_items(tables), min_shared)
     strong = found.with_similarity().where(F.col("similarity") >= min_similarity)
     links = materialize(strong.select(*PAIR))
     components = connected_components(links)

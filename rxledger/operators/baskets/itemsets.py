@@ -1,8 +1,8 @@
-"""Frequent sets of medicines, mined one size at a time.
+"""Frequent sets of items, mined one size at a time.
 
 The sets are those that Apriori, Eclat and FP-Growth all find. Growing them with DataFrame
 aggregates, rather than with Spark's `FPGrowth`, keeps the work spread over all tasks and able to
-spill: no task has to hold a tree of every basket that contains a popular medicine.
+spill: no task has to hold a tree of every basket that contains a popular item.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import broadcast_if_small, counted, lookup, measured, stacked
+from rxledger.operators.matching import tidy_category
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
@@ -37,52 +38,55 @@ STANDARD_SUPPORT = Support()
 
 @dataclass(frozen=True)
 class FrequentSets:
-    """The outcome of `mine`. All arrays of medicines are sorted."""
+    """The outcome of `mine`. All arrays of items are sorted."""
 
     basket_total: int
     set_count: int
     # `items` and `basket_count` of every frequent set.
     sets: DataFrame
-    # `medicine_id` of the common medicines: those on enough lines to be frequent.
-    medicines: DataFrame
-    # `sale_id` and `basket`, cut down to those medicines.
+    # Each `item` that is on enough lines to be frequent.
+    common: DataFrame
+    # `sale_id` and `basket`, cut down to the common items.
     baskets: DataFrame
     # Each distinct such `basket`, with its number of `copies`.
     patterns: DataFrame
 
 
-def basket_lines(lines: DataFrame) -> DataFrame:
-    """The `sale_id` and `medicine_id` of the lines that have both."""
-    return lines.select("sale_id", "medicine_id").dropna()
+def basket_items(tables: Tables, item: str = "medicine_id") -> DataFrame:
+    """`sale_id` and `item` of each line that has both; items are `medicine_id` or `category`."""
+    lines = tables.lines
+    if item == "category":
+        categories = tables.medicines.select("medicine_id", tidy_category().alias(item))
+        lines = lookup(lines, categories.distinct(), ["medicine_id"], "inner")
+    elif item != "medicine_id":
+        raise ValueError(f"a basket's items are medicine_id or category, not {item}")
+    return lines.select("sale_id", F.col(item).alias("item")).dropna()
 
 
-def as_baskets(rows: DataFrame, owner: str, medicines: DataFrame) -> DataFrame:
-    """Gather `rows` into one `basket` per `owner`, keeping only the common `medicines`.
+def as_baskets(rows: DataFrame, owner: str, common: DataFrame) -> DataFrame:
+    """Gather the `item` of `rows` into one `basket` per `owner`, keeping only the `common` ones.
 
     That bounds even the largest basket: at most (mean lines per bill / support share) are common.
     """
-    common = lookup(rows, medicines, ["medicine_id"], "left_semi")
-    return common.groupBy(owner).agg(F.sort_array(F.collect_set("medicine_id")).alias("basket"))
+    kept = lookup(rows, common, ["item"], "left_semi")
+    return kept.groupBy(owner).agg(F.sort_array(F.collect_set("item")).alias("basket"))
 
 
 def as_text(items: str) -> Column:
-    """A sorted array of ids as comma-separated text."""
+    """A sorted array of items as comma-separated text."""
     return F.array_join(F.col(items).cast("array<string>"), ",").alias(items)
 
 
-def mine(tables: Tables, support: Support = STANDARD_SUPPORT) -> FrequentSets:
-    """Find every frequent set, of any size. Only the distinct baskets are read more than once."""
-    lines = basket_lines(tables.lines)
+def mine(lines: DataFrame, support: Support = STANDARD_SUPPORT) -> FrequentSets:
+    """Find every frequent set in `basket_items`. The passes per size read only distinct baskets."""
     basket_total = lines.select("sale_id").distinct().count()
     threshold = support.threshold(basket_total)
-
-    common = counted(lines, "medicine_id").where(F.col("copies") >= threshold)
-    medicines = measured(common.select("medicine_id"))
-    baskets = as_baskets(lines, "sale_id", medicines)
+    common = measured(counted(lines, "item").where(F.col("copies") >= threshold).select("item"))
+    baskets = as_baskets(lines, "sale_id", common)
     patterns = materialize(counted(baskets, "basket"))
 
     levels, set_count = [], 0
-    nothing = F.array().cast("array<bigint>").alias("items")
+    nothing = F.slice("basket", 1, 0).alias("items")
     occurrences = patterns.select(nothing, F.col("basket").alias("rest"), "copies")
     while True:
         counts = _grown(occurrences).groupBy("items").agg(F.sum("copies").alias("basket_count"))
@@ -90,15 +94,17 @@ def mine(tables: Tables, support: Support = STANDARD_SUPPORT) -> FrequentSets:
         level_count = level.count()
         levels.append(level)
         set_count += level_count
-        # A frequent set of n + 1 medicines has n + 1 frequent subsets of n.
+        # A frequent set of n + 1 items has n + 1 frequent subsets of n.
         if level_count <= len(levels):
-            break
-        occurrences = _grown(_narrowed(occurrences, level, level_count))
-    return FrequentSets(basket_total, set_count, stacked(levels), medicines, baskets, patterns)
+            return FrequentSets(basket_total, set_count, stacked(levels), common, baskets, patterns)
+        # Single items were narrowed down already, when the baskets were cut.
+        if len(levels) > 1:
+            occurrences = _narrowed(occurrences, level, level_count)
+        occurrences = _grown(occurrences)
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
-    """Extend each set found in a basket by each later medicine, the `rest`, of that basket."""
+    """Extend each set found in a basket by each later item, the `rest`, of that basket."""
     return occurrences.select("*", F.posexplode("rest").alias("place", "next")).select(
         F.concat("items", F.array("next")).alias("items"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
@@ -107,7 +113,7 @@ def _grown(occurrences: DataFrame) -> DataFrame:
 
 
 def _narrowed(occurrences: DataFrame, level: DataFrame, level_count: int) -> DataFrame:
-    """Keep in `rest` only the medicines that extend `items` to a frequent set of `level`."""
+    """Keep in `rest` only what extends `items` to a frequent set of `level`."""
     followers = level.groupBy(F.slice("items", 1, F.size("items") - 1).alias("items")).agg(
         F.collect_list(F.element_at("items", -1)).alias("followers")
     )
@@ -116,9 +122,11 @@ def _narrowed(occurrences: DataFrame, level: DataFrame, level_count: int) -> Dat
     return matched.select("items", F.array_intersect("rest", "followers").alias("rest"), "copies")
 
 
-def frequent_itemsets(tables: Tables, support: Support = STANDARD_SUPPORT) -> DataFrame:
+def frequent_itemsets(
+    tables: Tables, support: Support = STANDARD_SUPPORT, item: str = "medicine_id"
+) -> DataFrame:
     """Every frequent set, with its size and the number and share of baskets that contain it."""
-    mined = mine(tables, support)
+    mined = mine(basket_items(tables, item), support)
     return mined.sets.select(
         as_text("items"),
         F.size("items").alias("item_count"),

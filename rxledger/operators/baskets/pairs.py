@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import counted, lookup, measured, stacked
 from rxledger.functions.ranking import top_per_group
-from rxledger.operators.matching import tidy_category
-from rxledger.session import materialize
+from rxledger.operators.baskets.itemsets import basket_items
+from rxledger.session import SHUFFLE_PARTITIONS, materialize
 from rxledger.sources.tables import Tables
 
 # Items are paired only within groups of about this many, however large their basket is.
@@ -35,11 +35,8 @@ class CoOccurrence:
         return self.pairs.select(*PAIR, "shared", (F.col("shared") / either).alias("similarity"))
 
 
-def co_occurrence(
-    lines: DataFrame, item: str, min_shared: int, tile_size: int = TILE_SIZE
-) -> CoOccurrence:
-    """Count the pairs of values of column `item` that share at least `min_shared` bills."""
-    rows = lines.select("sale_id", F.col(item).alias("item")).dropna()
+def co_occurrence(rows: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> CoOccurrence:
+    """Count the pairs of `basket_items` that share at least `min_shared` bills."""
     bills = counted(rows, "sale_id", name="lines")
     is_large = F.col("lines") > tile_size
     basket_total, large_count = bills.agg(F.count("*"), F.count_if(is_large)).first()
@@ -122,7 +119,7 @@ def _meetings_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     items = members.select("sale_id", own, each, "item").toDF(*tile, "item")
     others = members.select("sale_id", each, own, "item").toDF(*tile, "other")
     # A tile is small to read but large to pair, so it must not be merged with others by its size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     spread = items.repartition(tasks, *tile)
     return _once(spread.join(others, tile).where(F.col("item") < F.col("other")))
 
@@ -138,7 +135,7 @@ def bought_together(
     tables: Tables, count: int = 5, min_shared: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """For every medicine, the `count` partners that most typically share its bills."""
-    partners = both_ways(co_occurrence(tables.lines, "medicine_id", min_shared).with_similarity())
+    partners = both_ways(co_occurrence(basket_items(tables), min_shared).with_similarity())
     order = [F.desc("similarity"), "other"]
     return top_per_group(partners, ["item"], order, count, "partner_rank").select(
         F.col("item").alias("medicine_id"),
@@ -151,9 +148,7 @@ def bought_together(
 
 def category_affinity(tables: Tables) -> DataFrame:
     """Support, confidence and lift of each ordered pair of categories that share a bill."""
-    categories = tables.medicines.select("medicine_id", tidy_category().alias("category"))
-    lines = lookup(tables.lines, categories.distinct(), ["medicine_id"], "inner")
-    found = co_occurrence(lines, "category", min_shared=1)
+    found = co_occurrence(basket_items(tables, "category"), min_shared=1)
     forward = found.pairs.select("item", "other", "item_baskets", "other_baskets", "shared")
     backward = forward.select("other", "item", "other_baskets", "item_baskets", "shared")
     confidence = F.col("shared") / F.col("item_baskets")

@@ -11,6 +11,7 @@ from rxledger.operators.baskets.itemsets import (
     FrequentSets,
     Support,
     as_text,
+    basket_items,
     mine,
 )
 from rxledger.operators.matching import bill_sums
@@ -45,17 +46,20 @@ def rules_of(mined: FrequentSets, min_confidence: float = MIN_CONFIDENCE) -> Dat
 
 
 def association_rules(
-    tables: Tables, support: Support = STANDARD_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    tables: Tables,
+    support: Support = STANDARD_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    item: str = "medicine_id",
 ) -> DataFrame:
-    """Rules of the form "bills with these medicines also hold that one"."""
-    rules = rules_of(mine(tables, support), min_confidence)
+    """Rules of the form "bills with these items also hold that one"."""
+    rules = rules_of(mine(basket_items(tables, item), support), min_confidence)
     return rules.withColumn("antecedent", as_text("antecedent"))
 
 
 def offers_for(
     patterns: DataFrame, mined: FrequentSets, count: int, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """For each distinct `basket`, the `count` absent medicines that its rules trust most."""
+    """For each distinct `basket`, the `count` absent items that its rules trust most."""
     rules = (
         rules_of(mined, min_confidence)
         .groupBy(F.col("antecedent").alias("items"))
@@ -65,10 +69,10 @@ def offers_for(
         _with_contained_sets(patterns, broadcast_if_small(rules, mined.set_count))
         .select("basket", F.inline("leads"))
         .where(~F.array_contains("basket", F.col("consequent")))
-        .groupBy("basket", F.col("consequent").alias("medicine_id"))
+        .groupBy("basket", F.col("consequent").alias("item"))
         .agg(F.max("confidence").alias("confidence"))
     )
-    order = [F.desc("confidence"), "medicine_id"]
+    order = [F.desc("confidence"), "item"]
     return top_per_group(candidates, ["basket"], order, count, "offer_rank")
 
 
@@ -77,22 +81,23 @@ def cross_sell_recommendations(
     count: int = 3,
     support: Support = STANDARD_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    item: str = "medicine_id",
 ) -> DataFrame:
-    """Up to `count` further medicines for each bill. Equal baskets are matched to rules once."""
-    mined = mine(tables, support)
+    """Up to `count` further items for each bill. Equal baskets are matched to rules once."""
+    mined = mine(basket_items(tables, item), support)
     offers = offers_for(mined.patterns, mined, count, min_confidence)
     return lookup(mined.baskets, offers, ["basket"], "inner").select(
-        "sale_id", "offer_rank", "medicine_id", "confidence"
+        "sale_id", "offer_rank", F.col("item").alias(item), "confidence"
     )
 
 
 def product_bundles(tables: Tables, support: Support = STANDARD_SUPPORT) -> DataFrame:
     """The frequent sets that no larger one contains, with what they sold for on shared bills."""
-    mined = mine(tables, support)
+    mined = mine(basket_items(tables), support)
     contained = _split_off_one(mined.sets).select(F.col("antecedent").alias("items"))
     bundles = mined.sets.where(F.size("items") > 1).join(contained, "items", "left_anti")
 
-    lines = lookup(tables.lines, mined.medicines, ["medicine_id"], "left_semi")
+    lines = lookup(tables.lines, mined.common.toDF("medicine_id"), ["medicine_id"], "left_semi")
     measures = {"gross": line_gross(), "discount": F.col("discount_amount")}
     bills = (
         bill_sums(lines, ["medicine_id"], measures)
@@ -120,7 +125,7 @@ def _split_off_one(sets: DataFrame) -> DataFrame:
 
 
 def _with_contained_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pair each `basket` with the sets of `items` inside it, found through their last medicine."""
+    """Pair each `basket` with the sets of `items` inside it, found through their last item."""
     matched = lookup(
         baskets.withColumn("anchor", F.explode("basket")),
         sets.withColumn("anchor", F.element_at("items", -1)),

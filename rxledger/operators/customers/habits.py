@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of
 from rxledger.functions.joins import lookup
-from rxledger.operators.baskets.itemsets import basket_lines
 from rxledger.sources.tables import Tables
 
 # Buying a medicine on this many different days makes a habit.
@@ -28,7 +27,8 @@ def customer_purchases(tables: Tables, end: date) -> DataFrame:
     """
     first = F.min(F.struct("sale_date", "customer_id")).alias("first")
     buyers = known_headers(tables, end).groupBy("sale_id").agg(first).select("sale_id", "first.*")
-    return lookup(basket_lines(tables.lines), buyers, ["sale_id"], "inner").drop("sale_id")
+    lines = tables.lines.select("sale_id", "medicine_id").dropna()
+    return lookup(lines, buyers, ["sale_id"], "inner").drop("sale_id")
 
 
 def refills_due(tables: Tables, today: date, notice_days: int = 14) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import counted, lookup, side_by_side
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import top_per_group
-from rxledger.operators.baskets.itemsets import basket_lines
+from rxledger.operators.baskets.itemsets import basket_items
 from rxledger.operators.customers.features import HORIZON_DAYS
 from rxledger.operators.customers.habits import customer_purchases, known_headers
 from rxledger.session import in_parallel, materialize
@@ -86,7 +86,7 @@ def _histories(purchases: DataFrame, cutoffs: list[date], horizon_days: int) ->
 
 def _audience(tables: Tables, cutoffs: list[date]) -> DataFrame:
     """At each `cutoff`, every `customer_id` named on an earlier bill that has a medicine."""
-    bills = basket_lines(tables.lines).select("sale_id").distinct()
+    bills = basket_items(tables).select("sale_id").distinct()
     return (
         lookup(known_headers(tables, max(cutoffs)), bills, ["sale_id"], "left_semi")
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))

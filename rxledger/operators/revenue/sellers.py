@@ -7,7 +7,7 @@ from rxledger.functions.money import added_tax, as_doubles, line_gross, net, per
 from rxledger.sources.tables import Tables
 
 
-def medicine_sales(tables: Tables) -> DataFrame:
+def medicine_sales(tables: Tables, tax_inclusive: bool = False) -> DataFrame:
     """`total_qty_sold` and exact `total_net_revenue` per medicine and name.
 
     Net revenue is taken line by line, so a line without price or quantity loses its discount too.
@@ -22,9 +22,8 @@ def medicine_sales(tables: Tables) -> DataFrame:
         F.count("*").alias("listings"), F.sum("gst_percentage").alias("rate_sum")
     )
     listings = F.col("listings")
-    revenue = net(
-        F.col("gross") * listings, F.col("discount") * listings, added_tax("gross", "rate_sum")
-    )
+    tax = F.lit(0) if tax_inclusive else added_tax("gross", "rate_sum")
+    revenue = net(F.col("gross") * listings, F.col("discount") * listings, tax)
     return sold.join(names, "medicine_id").select(
         "medicine_id",
         "name",
@@ -38,9 +37,11 @@ def top_medicines_by_quantity(tables: Tables, count: int = 10) -> DataFrame:
     return _leaders(medicine_sales(tables), "total_qty_sold", count)
 
 
-def top_medicines_by_revenue(tables: Tables, count: int = 10) -> DataFrame:
-    """The `count` medicines with the most net revenue."""
-    return as_doubles(_leaders(medicine_sales(tables), "total_net_revenue", count))
+def top_medicines_by_revenue(
+    tables: Tables, count: int = 10, tax_inclusive: bool = False
+) -> DataFrame:
+    """The `count` medicines with the most net revenue; `tax_inclusive` prices get no tax added."""
+    return as_doubles(_leaders(medicine_sales(tables, tax_inclusive), "total_net_revenue", count))
 
 
 def revenue_concentration(tables: Tables, count: int = 3) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Tax is charged on the gross amount, before discount. Lines without a header or a catalogue row drop
 out. The three amounts are summed separately, so a line without a price still gives its discount.
+With `tax_inclusive`, prices already contain the tax, which is then shown but not added.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -57,33 +58,26 @@ def with_net_revenue(amounts: DataFrame) -> DataFrame:
     return as_doubles(amounts.withColumn("net_revenue", net(*AMOUNTS)))
 
 
-def monthly_revenue(tables: Tables) -> DataFrame:
+def monthly_revenue(tables: Tables, tax_inclusive: bool = False) -> DataFrame:
     """Revenue per calendar month, earliest first; undated sales form a last, null month."""
-    amounts = amounts_by_header(tables.lines, sale_months(tables.sales), tables.medicines)
-    return with_net_revenue(amounts).orderBy(F.asc_nulls_last("month_start"))
+    revenue = _revenue_by_header(tables, sale_months(tables.sales), tax_inclusive)
+    return revenue.orderBy(F.asc_nulls_last("month_start"))
 
 
-def monthly_amounts_by_rate(tables: Tables) -> DataFrame:
-    """Exact `gross_revenue` and `total_discount` per `month_start` and `gst_percentage`."""
-    rates = counted(tables.medicines, "medicine_id", "gst_percentage", name="listings")
-    lines = lookup(tables.lines, rates, ["medicine_id"], "inner")
-    untaxed = {name: value for name, value in line_amounts().items() if name != "total_gst"}
-    return sums_by_header(lines, sale_months(tables.sales), ["gst_percentage"], untaxed)
-
+def revenue_by_customer_payment(
+    tables: Tables, period: Period, tax_inclusive: bool = False
+) -> DataFrame:
+    """Revenue per customer type and payment mode in `period`, highest first.
 
-def monthly_revenue_tax_inclusive(tables: Tables) -> DataFrame:
-    """Revenue per month where prices already contain the tax, which is shown but not added."""
-    months = (
-        monthly_amounts_by_rate(tables)
-        .groupBy("month_start")
-        .agg(
-            F.sum("gross_revenue").alias("gross_revenue"),
-            F.sum("total_discount").alias("total_discount"),
-            F.sum(contained_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
-        )
-        .withColumn("net_revenue", F.col("gross_revenue") - or_zero("total_discount"))
+    Unlike in the monthly report, a missing tax rate counts as 0%, so tax is null only with gross.
+    """
+    groups = ["customer_type", "payment_mode"]
+    headers = tables.sales.where(period.contains("sale_datetime")).select("sale_id", *groups)
+    return (
+        _revenue_by_header(tables, headers, tax_inclusive)
+        .withColumn("total_gst", F.when(F.col("gross_revenue").isNotNull(), or_zero("total_gst")))
+        .orderBy(F.desc_nulls_first("net_revenue"), *groups)
     )
-    return as_doubles(months).orderBy(F.asc_nulls_last("month_start"))
 
 
 def gst_by_rate(tables: Tables) -> DataFrame:
@@ -91,26 +85,13 @@ def gst_by_rate(tables: Tables) -> DataFrame:
 
     Sales of medicines without a rate show under a null rate, with no tax.
     """
-    by_rate = monthly_amounts_by_rate(tables).select(
-        "month_start",
-        "gst_percentage",
+    groups = ["month_start", "gst_percentage"]
+    by_rate = _untaxed_amounts_by_rate(tables, sale_months(tables.sales)).select(
+        *groups,
         or_zero("gross_revenue").alias("taxable_value"),
         or_zero(added_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
     )
-    return as_doubles(by_rate).orderBy(*map(F.asc_nulls_last, ["month_start", "gst_percentage"]))
-
-
-def revenue_by_customer_payment(tables: Tables, period: Period) -> DataFrame:
-    """Revenue per customer type and payment mode in `period`, highest first.
-
-    Unlike in the monthly report, a missing tax rate counts as 0%, so tax is null only with gross.
-    """
-    groups = ["customer_type", "payment_mode"]
-    headers = tables.sales.where(period.contains("sale_datetime")).select("sale_id", *groups)
-    amounts = amounts_by_header(tables.lines, headers, tables.medicines).withColumn(
-        "total_gst", F.when(F.col("gross_revenue").isNotNull(), or_zero("total_gst"))
-    )
-    return with_net_revenue(amounts).orderBy(F.desc_nulls_first("net_revenue"), *groups)
+    return as_doubles(by_rate).orderBy(*map(F.asc_nulls_last, groups))
 
 
 def revenue_cube(tables: Tables) -> DataFrame:
@@ -130,3 +111,26 @@ def revenue_cube(tables: Tables) -> DataFrame:
         )
     )
     return with_net_revenue(cube.select("rolled_up", *dimensions, *AMOUNTS))
+
+
+def _revenue_by_header(tables: Tables, headers: DataFrame, tax_inclusive: bool) -> DataFrame:
+    if not tax_inclusive:
+        return with_net_revenue(amounts_by_header(tables.lines, headers, tables.medicines))
+    # Contained tax is a fraction without an end, so it is taken of each rate's exact total.
+    return as_doubles(
+        _untaxed_amounts_by_rate(tables, headers)
+        .groupBy(*headers.drop("sale_id").columns)
+        .agg(
+            F.sum("gross_revenue").alias("gross_revenue"),
+            F.sum("total_discount").alias("total_discount"),
+            F.sum(contained_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
+        )
+        .withColumn("net_revenue", F.col("gross_revenue") - or_zero("total_discount"))
+    )
+
+
+def _untaxed_amounts_by_rate(tables: Tables, headers: DataFrame) -> DataFrame:
+    rates = counted(tables.medicines, "medicine_id", "gst_percentage", name="listings")
+    lines = lookup(tables.lines, rates, ["medicine_id"], "inner")
+    untaxed = {name: value for name, value in line_amounts().items() if name != "total_gst"}
+    return sums_by_header(lines, headers, ["gst_percentage"], untaxed)

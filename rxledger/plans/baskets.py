@@ -6,32 +6,38 @@ from rxledger.operators.baskets import families, itemsets, pairs, rules
 from rxledger.operators.baskets.itemsets import Support
 from rxledger.sources.tables import Tables
 
+MIN_SUPPORT = itemsets.STANDARD_SUPPORT.share
+
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = itemsets.STANDARD_SUPPORT.share
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, item: str = "medicine_id"
 ) -> DataFrame:
-    """The sets of medicines that often share a bill."""
-    return itemsets.frequent_itemsets(Tables.from_folder(spark, data_dir), Support(min_support))
+    """The sets of medicines, or of categories, that often share a bill."""
+    tables = Tables.from_folder(spark, data_dir)
+    return itemsets.frequent_itemsets(tables, Support(min_support), item)
 
 
 def association_rules(
     spark: SparkSession,
     data_dir: str,
-    min_support: float = itemsets.STANDARD_SUPPORT.share,
+    min_support: float = MIN_SUPPORT,
     min_confidence: float = rules.MIN_CONFIDENCE,
+    item: str = "medicine_id",
 ) -> DataFrame:
     """Which medicine tends to come with which others, with support, confidence and lift."""
     tables = Tables.from_folder(spark, data_dir)
-    return rules.association_rules(tables, Support(min_support), min_confidence)
+    return rules.association_rules(tables, Support(min_support), min_confidence, item)
 
 
-def cross_sell_recommendations(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def cross_sell_recommendations(
+    spark: SparkSession, data_dir: str, count: int = 3, item: str = "medicine_id"
+) -> DataFrame:
     """Further medicines to suggest for each bill."""
-    return rules.cross_sell_recommendations(Tables.from_folder(spark, data_dir), count)
+    return rules.cross_sell_recommendations(Tables.from_folder(spark, data_dir), count, item=item)
 
 
 def product_bundles(
-    spark: SparkSession, data_dir: str, min_support: float = itemsets.STANDARD_SUPPORT.share
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """The largest sets of medicines that sell together, with their revenue and discount."""
     return rules.product_bundles(Tables.from_folder(spark, data_dir), Support(min_support))

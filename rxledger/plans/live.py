@@ -17,7 +17,7 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Replay the sale lines through the live monthly revenue report."""
     history = Tables.from_folder(spark, data_dir)
-    return _replay(sales.monthly_revenue(history), spark, history, instalments)
+    return as_doubles(_replay(sales.monthly_revenue(history), spark, history, instalments))
 
 
 def stream_top_sellers(
@@ -90,8 +90,7 @@ def follow_inbox(
     }
     if job not in jobs:
         raise ValueError(f"unknown live job {job}; the jobs are {', '.join(jobs)}")
-    jobs[job].start(inbox, Store(spark, out_dir), every_seconds).awaitTermination()
-    return Store(spark, out_dir).read(jobs[job].result)
+    return jobs[job].run(inbox, Store(spark, out_dir), every_seconds=every_seconds)
 
 
 def _replay(job: LiveJob, spark: SparkSession, history: Tables, instalments: int) -> DataFrame:

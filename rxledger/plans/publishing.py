@@ -18,10 +18,11 @@ def export_reports(
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     today: date = TODAY,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Save the ten standard reports as CSV in `out_dir`, and describe the saved files."""
     period, tables = Period(start, end), Tables.from_folder(spark, data_dir)
-    return export.export_reports(tables, output_store(spark, out_dir), period, today)
+    return export.export_reports(tables, output_store(spark, out_dir), period, today, file_format)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

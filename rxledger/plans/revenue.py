@@ -17,7 +17,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_tax_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue where the selling prices already contain the tax."""
-    return totals.monthly_revenue_tax_inclusive(Tables.from_folder(spark, data_dir))
+    return totals.monthly_revenue(Tables.from_folder(spark, data_dir), tax_inclusive=True)
 
 
 def gst_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,15 @@ def gst_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_customer_payment(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    tax_inclusive: bool = False,
 ) -> DataFrame:
     """Revenue per customer type and payment mode from `start` through `end`."""
-    period = Period(start, end)
-    return totals.revenue_by_customer_payment(Tables.from_folder(spark, data_dir), period)
+    period, tables = Period(start, end), Tables.from_folder(spark, data_dir)
+    return totals.revenue_by_customer_payment(tables, period, tax_inclusive)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +47,12 @@ def top_medicines_by_quantity(spark: SparkSession, data_dir: str, count: int = 1
     return sellers.top_medicines_by_quantity(Tables.from_folder(spark, data_dir), count)
 
 
-def top_medicines_by_revenue(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_medicines_by_revenue(
+    spark: SparkSession, data_dir: str, count: int = 10, tax_inclusive: bool = False
+) -> DataFrame:
     """The medicines that earned the most net revenue."""
-    return sellers.top_medicines_by_revenue(Tables.from_folder(spark, data_dir), count)
+    tables = Tables.from_folder(spark, data_dir)
+    return sellers.top_medicines_by_revenue(tables, count, tax_inclusive)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

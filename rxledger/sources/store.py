@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxledger.functions.joins import join_nulls_equal
+from rxledger.functions.joins import join_nulls_equal, narrowed_to
+from rxledger.session import materialize
 from rxledger.sources.files import Folder
 
 # An upsert writes only its own rows, which readers lay over the rest. After this many upserts the
@@ -136,6 +137,8 @@ class Commit:
         Returns the kept rows as written.
         """
         keep = F.lit(True) if keep is None else keep
+        # Sorted files let later merges skip the pages that their keys cannot be in.
+        rows = rows.sortWithinPartitions(*keys)
         if name not in self._tables:
             return self.replace(name, rows.where(keep))
         table = self._tables[name]
@@ -143,7 +146,7 @@ class Commit:
         table.keys = list(keys)
         table.changes.append(self._write(name, changes))
         if len(table.changes) >= MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).sortWithinPartitions(*keys))
         return _scan(self.store, table.changes[-1:], rows.schema).where(keep)
 
     def accumulate(self, name: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,9 +155,10 @@ class Commit:
         A null adds nothing, and a sum stays null until it gets a value.
         """
         if name not in self._tables:
-            return self.replace(name, increments)
+            return self.upsert(name, increments, keys)
         earlier = {column: f"_was_{column}" for column in increments.columns if column not in keys}
-        stored = self.read(name).withColumnsRenamed(earlier)
+        increments = materialize(increments)
+        stored = narrowed_to(self.read(name), increments, keys).withColumnsRenamed(earlier)
         joined = join_nulls_equal(increments, stored, keys, "left")
         sums = {
             column: F.coalesce(F.col(column) + F.col(was), column, was)

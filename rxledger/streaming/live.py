@@ -11,11 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.dates import instant
 from rxledger.functions.joins import stacked
-from rxledger.session import in_parallel, scratch_folder
+from rxledger.session import in_parallel, scratch_folder, shuffle_partitions
 from rxledger.sources.files import Folder
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
+# Spark's own log and state lie inside the store, so that the two are kept or lost together.
+STREAM_FOLDER = "_stream"
+
+# A replay of a short history uses no more partitions than it can fill with this many rows.
+ROWS_PER_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -36,22 +42,28 @@ class LiveJob:
         store: Store,
         every_seconds: int | None = None,
         max_files: int | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start or resume. Without `every_seconds`, stop after the files that are there now."""
+        """Start or resume. Without `every_seconds`, stop after the files that are there now.
+
+        Every micro-batch visits every partition of the state, so `partitions` can set fewer than
+        the session has for shuffles. The number in force at the first start stays.
+        """
         interval = f"{every_seconds} seconds"
         trigger = {"processingTime": interval} if every_seconds else {"availableNow": True}
-        return (
+        writer = (
             self.stream(Tables.from_inbox(store.spark, inbox, max_files))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", store.folder.path("_stream"))
+            .option("checkpointLocation", store.folder.path(STREAM_FOLDER))
             .foreachBatch(partial(self._commit_batch, store.folder.root))
             .trigger(**trigger)
-            .start()
         )
+        with shuffle_partitions(store.spark, partitions):
+            return writer.start()
 
-    def catch_up(self, inbox: str, store: Store, max_files: int | None = None) -> DataFrame:
-        """Process the files that have arrived since the last run, and return the result."""
-        self.start(inbox, store, max_files=max_files).awaitTermination()
+    def run(self, inbox: str, store: Store, **options: int | None) -> DataFrame:
+        """`start` with these `options`, wait for the end, and return the stored result."""
+        self.start(inbox, store, **options).awaitTermination()
         return Store(store.spark, store.folder.root).read(self.result)
 
     def replay(self, history: Tables, store: Store, instalments: int) -> DataFrame:
@@ -61,20 +73,25 @@ class LiveJob:
         """
         if instalments < 1:
             raise ValueError("a replay needs at least one instalment")
-        if store.folder.has("_stream"):
+        if store.folder.has(STREAM_FOLDER):
             raise FileExistsError(f"a stream has already run into {store.folder.root}")
-        scratch = Folder(store.spark, scratch_folder(store.spark, "replay"))
         tables = history.checked(*self.arriving)
+        times = stacked(rows.select("loaded_at") for rows in tables.values())
+        first, last, size = times.agg(F.min("loaded_at"), F.max("loaded_at"), F.count("*")).first()
+        spans = _equal_spans(first or datetime.min, last or datetime.min, instalments)
+        partitions = 1 + size // ROWS_PER_PARTITION
+
+        scratch = Folder(store.spark, scratch_folder(store.spark, "replay"))
         writes = (
             partial(rows.where(is_due).write.parquet, scratch.path(f"pending/{name}/{number}"))
-            for number, is_due in enumerate(_arrival_spans(list(tables.values()), instalments))
+            for number, is_due in enumerate(spans)
             for name, rows in tables.items()
         )
         in_parallel(store.spark, *writes)
         for number in range(instalments):
             for name in tables:
                 scratch.move(f"pending/{name}/{number}", f"inbox/{name}/{number}")
-            result = self.catch_up(scratch.path("inbox"), store)
+            result = self.run(scratch.path("inbox"), store, partitions=partitions)
         return result
 
     def _commit_batch(self, root: str, batch: DataFrame, batch_id: int) -> None:
@@ -87,11 +104,8 @@ class LiveJob:
             self.merge(batch, commit)
 
 
-def _arrival_spans(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    """Conditions that cut the tables' `loaded_at` times into `count` spans of equal length."""
-    arrival = F.col("loaded_at")
-    times = stacked(rows.select(arrival) for rows in tables)
-    extremes = times.agg(F.min(arrival), F.max(arrival)).first()
-    first, last = (time or datetime.min for time in extremes)
-    starts = [arrival >= instant(first + (last - first) * span / count) for span in range(count)]
+def _equal_spans(first: datetime, last: datetime, count: int) -> list[Column]:
+    """Conditions on `loaded_at` that cut the time from `first` to `last` into `count` spans."""
+    cuts = [first + (last - first) * span / count for span in range(count)]
+    starts = [F.col("loaded_at") >= instant(cut) for cut in cuts]
     return [begun & ~over for begun, over in zip(starts, [*starts[1:], F.lit(False)])]

@@ -5,21 +5,29 @@ bill. So each micro-batch is joined as a batch, and its sums are added to the st
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of, instant, week_of
-from rxledger.functions.joins import stacked
-from rxledger.functions.money import line_gross, or_zero
+from rxledger.functions.joins import narrowed_to, stacked
+from rxledger.functions.money import line_gross, net, or_zero
 from rxledger.functions.ranking import top_per_group
-from rxledger.jobs.incremental import on_bills_of
 from rxledger.operators.matching import bill_sums, header_copies, sums_by_header, weighted_sums
-from rxledger.operators.revenue.totals import amounts_by_header, sale_months, with_net_revenue
+from rxledger.operators.revenue.totals import AMOUNTS, amounts_by_header, sale_months
+from rxledger.session import in_parallel
 from rxledger.sources.store import Commit
 from rxledger.sources.tables import Tables
 from rxledger.streaming.live import LiveJob
 
+MONTHLY_REVENUE = "monthly_revenue"
+WEEKLY_UNITS = "weekly_units"
+TOP_SELLERS = "top_sellers"
+DAILY_TAKINGS = "daily_takings"
+WAITING_BILLS = "waiting_bills"
+WAITING_HEADERS = "waiting_headers"
+
 MAX_WAIT = timedelta(days=7)
 
 
@@ -27,12 +35,14 @@ def monthly_revenue(at_rest: Tables) -> LiveJob:
     """The monthly revenue report, as lines arrive for headers and medicines that are `at_rest`."""
 
     def merge(lines: DataFrame, commit: Commit) -> None:
-        headers = sale_months(on_bills_of(at_rest.sales, lines))
-        increments = amounts_by_header(lines, headers, at_rest.medicines)
-        changed = commit.accumulate("monthly_amounts", increments, ["month_start"])
-        commit.upsert("monthly_revenue", with_net_revenue(changed), ["month_start"])
+        headers = sale_months(narrowed_to(at_rest.sales, lines, ["sale_id"]))
+        amounts = amounts_by_header(lines, headers, at_rest.medicines)
+        if MONTHLY_REVENUE in commit.store:
+            months = stacked([amounts, commit.read(MONTHLY_REVENUE)]).groupBy("month_start")
+            amounts = months.agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+        commit.replace(MONTHLY_REVENUE, amounts.withColumn("net_revenue", net(*AMOUNTS)))
 
-    return LiveJob("monthly_revenue", ["pharmacy_sale_item"], lambda new: new.lines, merge)
+    return LiveJob(MONTHLY_REVENUE, ["pharmacy_sale_item"], lambda new: new.lines, merge)
 
 
 def top_sellers(at_rest: Tables, count: int = 10) -> LiveJob:
@@ -41,18 +51,18 @@ def top_sellers(at_rest: Tables, count: int = 10) -> LiveJob:
 
     def merge(lines: DataFrame, commit: Commit) -> None:
         lines = lines.dropna(subset=["medicine_id", "sold_quantity"])
-        dated = on_bills_of(at_rest.sales, lines).where(F.col("sale_datetime").isNotNull())
+        dated = narrowed_to(at_rest.sales, lines, ["sale_id"]).dropna(subset=["sale_datetime"])
         headers = dated.select("sale_id", week_of("sale_datetime").alias("week_start"))
         units = sums_by_header(lines, headers, ["medicine_id"], {"units": F.col("sold_quantity")})
-        weeks = commit.accumulate("weekly_units", units, weekly).select("week_start").distinct()
+        weeks = commit.accumulate(WEEKLY_UNITS, units, weekly).select("week_start").distinct()
         # The calendar bounds the number of weeks.
-        revised = commit.read("weekly_units").join(F.broadcast(weeks), "week_start", "left_semi")
+        revised = commit.read(WEEKLY_UNITS).join(F.broadcast(weeks), "week_start", "left_semi")
         order = [F.desc("units"), "medicine_id"]
         leaders = top_per_group(revised, ["week_start"], order, count, "sales_rank")
         place = ["week_start", "sales_rank"]
-        commit.upsert("top_sellers", leaders.select(*place, "medicine_id", "units"), place)
+        commit.upsert(TOP_SELLERS, leaders.select(*place, "medicine_id", "units"), place)
 
-    return LiveJob("top_sellers", ["pharmacy_sale_item"], lambda new: new.lines, merge)
+    return LiveJob(TOP_SELLERS, ["pharmacy_sale_item"], lambda new: new.lines, merge)
 
 
 def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
@@ -61,10 +71,12 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
     A line pairs with each header of its bill that arrives within `max_wait` of it. Each feed must
     come in order of `loaded_at`, but either may lag: a row waits until the other has passed it by.
     """
+    keys = ["sale_date", "payment_mode"]
 
     def feeds(arrivals: Tables) -> DataFrame:
         lines = arrivals.lines.withColumnRenamed("loaded_at", "line_at")
-        return stacked([lines, arrivals.sales.withColumnRenamed("loaded_at", "header_at")])
+        headers = arrivals.sales.withColumnRenamed("loaded_at", "header_at")
+        return stacked([lines, headers.withColumn("sale_date", day_of("sale_datetime"))])
 
     def merge(rows: DataFrame, commit: Commit) -> None:
         measures = {
@@ -72,16 +84,15 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
             "gross_revenue": or_zero(line_gross()),
             "total_discount": or_zero("discount_amount"),
         }
-        keys = ["sale_date", "payment_mode"]
-        new_bills = bill_sums(rows.where(F.col("line_at").isNotNull()), ["line_at"], measures)
-        new_headers = header_copies(
-            rows.where(F.col("header_at").isNotNull())
-            .withColumn("sale_date", day_of("sale_datetime"))
-            .select("sale_id", "header_at", *keys)
+        bills = bill_sums(rows.where(F.col("line_at").isNotNull()), ["line_at"], measures)
+        headers = header_copies(
+            rows.where(F.col("header_at").isNotNull()).select("sale_id", "header_at", *keys)
         )
-        bills = _with_waiting(commit, "waiting_bills", new_bills, "line_at", "header_at", max_wait)
-        headers = _with_waiting(
-            commit, "waiting_headers", new_headers, "header_at", "line_at", max_wait
+        bills, headers, reached = in_parallel(
+            rows.sparkSession,
+            partial(wait, commit, WAITING_BILLS, bills, "line_at", "header_at"),
+            partial(wait, commit, WAITING_HEADERS, headers, "header_at", "line_at"),
+            rows.agg(*(F.max(feed).alias(feed) for feed in ("line_at", "header_at"))).first,
         )
         pairs = (
             bills.join(headers, "sale_id")
@@ -89,24 +100,20 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
             .where(F.abs(F.col("line_at") - F.col("header_at")) <= F.lit(max_wait))
             .select(*keys, "copies", *measures)
         )
-        commit.accumulate("daily_takings", weighted_sums(pairs, list(measures)), keys)
-        reached = rows.agg(*(F.max(feed).alias(feed) for feed in ("line_at", "header_at"))).first()
+        commit.accumulate(DAILY_TAKINGS, weighted_sums(pairs, list(measures)), keys)
         for feed, latest in reached.asDict().items():
             if latest:
                 commit.progress[feed] = latest.isoformat()
 
-    return LiveJob("daily_takings", ["pharmacy_sale", "pharmacy_sale_item"], feeds, merge)
-
-
-def _with_waiting(
-    commit: Commit, table: str, new: DataFrame, own_feed: str, other_feed: str, max_wait: timedelta
-) -> DataFrame:
-    """Store `new` rows together with the earlier ones that the other feed can still reach."""
-    rows = new.withColumn("is_new", F.lit(True))
-    if table in commit.store:
-        waiting = commit.store.read(table).withColumn("is_new", F.lit(False))
-        if other_feed in commit.store.progress:
-            horizon = datetime.fromisoformat(commit.store.progress[other_feed]) - max_wait
-            waiting = waiting.where(F.col(own_feed) >= instant(horizon))
-        rows = rows.unionByName(waiting)
-    return commit.replace(table, rows)
+    def wait(commit: Commit, table: str, new: DataFrame, feed: str, other_feed: str) -> DataFrame:
+        """Store `new` rows together with the earlier ones that the other feed can still reach."""
+        rows = new.withColumn("is_new", F.lit(True))
+        if table in commit.store:
+            waiting = commit.store.read(table).withColumn("is_new", F.lit(False))
+            if other_feed in commit.store.progress:
+                horizon = datetime.fromisoformat(commit.store.progress[other_feed]) - max_wait
+                waiting = waiting.where(F.col(feed) >= instant(horizon))
+            rows = rows.unionByName(waiting)
+        return commit.replace(table, rows)
+
+    return LiveJob(DAILY_TAKINGS, ["pharmacy_sale", "pharmacy_sale_item"], feeds, merge)

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import within_days_from
-from rxledger.functions.joins import join_nulls_equal, lookup, stacked
+from rxledger.functions.joins import lookup, narrowed_to, stacked
 from rxledger.functions.money import total
 from rxledger.operators.planning.demand import demand_statistics
 from rxledger.operators.planning.reorder import STANDARD_POLICY, ReorderPolicy
 from rxledger.operators.stock.expiry import WARNING_DAYS
+from rxledger.session import materialize
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.store import Commit
 from rxledger.sources.tables import Tables
@@ -22,6 +23,14 @@ from rxledger.streaming.live import LiveJob
 
 MOVEMENT_TABLES = ["purchase_stock", "pharmacy_sale_item"]
 
+STOCK_LEVELS = "stock_levels"
+BATCH_BALANCES = "batch_balances"
+WATCH_LIST = "watch_list"
+REORDER_POINTS = "reorder_points"
+OPEN_ALERTS = "open_alerts"
+BATCH_ARRIVALS = "batch_arrivals"
+ISSUES = "issues"
+
 
 def _movements(arrivals: Tables) -> DataFrame:
     purchases = arrivals.purchases.select(
@@ -49,15 +58,15 @@ def stock_levels() -> LiveJob:
         )
 
     def merge(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert("stock_levels", changed, BATCH_KEY)
+        commit.upsert(STOCK_LEVELS, changed, BATCH_KEY)
 
-    return LiveJob("stock_levels", MOVEMENT_TABLES, balances, merge)
+    return LiveJob(STOCK_LEVELS, MOVEMENT_TABLES, balances, merge)
 
 
 def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> LiveJob:
     """The batches that hold stock and expire within `days` of `today` (default: each batch's day).
 
-    All batches with stock are stored as well, so the first micro-batch of a new day can move the
+    All balances are stored as well, so the first micro-batch of a new day can move the
     window, also over batches that have had no movement.
     """
 
@@ -74,16 +83,16 @@ def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> Li
         is_at_risk = within_days_from("expiry_date", day, days) & (F.col("remaining_qty") > 0)
         days_left = F.datediff("expiry_date", F.lit(day)).alias("days_left")
         columns = [*BATCH_KEY, "expiry_date", days_left, "remaining_qty"]
-        changed = commit.upsert("batch_balances", changed, BATCH_KEY)
+        changed = commit.upsert(BATCH_BALANCES, changed, BATCH_KEY)
         window = [day.isoformat(), days]
         if commit.progress.get("window") == window:
-            commit.upsert("watch_list", changed.select(*columns), BATCH_KEY, keep=is_at_risk)
+            commit.upsert(WATCH_LIST, changed.select(*columns), BATCH_KEY, keep=is_at_risk)
         else:
-            at_risk = commit.read("batch_balances").where(is_at_risk)
-            commit.replace("watch_list", at_risk.select(*columns))
+            at_risk = commit.read(BATCH_BALANCES).where(is_at_risk)
+            commit.replace(WATCH_LIST, at_risk.select(*columns))
             commit.progress["window"] = window
 
-    return LiveJob("watch_list", MOVEMENT_TABLES, balances, merge)
+    return LiveJob(WATCH_LIST, MOVEMENT_TABLES, balances, merge)
 
 
 def reorder_alerts(
@@ -100,18 +109,18 @@ def reorder_alerts(
 
     def merge(changed: DataFrame, commit: Commit) -> None:
         store = commit.store
-        if "reorder_points" not in store:
+        if REORDER_POINTS not in store:
             demand = demand_statistics(at_rest, today, policy.history_weeks)
             point = policy.reorder_point().alias("reorder_point")
-            commit.replace("reorder_points", demand.select("medicine_id", point))
-        alerts = changed.join(commit.read("reorder_points"), "medicine_id", "left").withColumns(
+            commit.replace(REORDER_POINTS, demand.select("medicine_id", point))
+        alerts = changed.join(commit.read(REORDER_POINTS), "medicine_id", "left").withColumns(
             {
                 "shortfall": F.col("reorder_point") - F.col("on_hand"),
                 "raised_in": F.lit(store.version + 1).cast("bigint"),
             }
         )
-        if "open_alerts" in store:
-            already_open = store.read("open_alerts").select(
+        if OPEN_ALERTS in store:
+            already_open = store.read(OPEN_ALERTS).select(
                 "medicine_id", F.col("raised_in").alias("first_raised_in")
             )
             alerts = (
@@ -119,53 +128,49 @@ def reorder_alerts(
                 .withColumn("raised_in", F.coalesce("first_raised_in", "raised_in"))
                 .drop("first_raised_in")
             )
-        commit.upsert("open_alerts", alerts, ["medicine_id"], keep=F.col("shortfall") >= 0)
+        commit.upsert(OPEN_ALERTS, alerts, ["medicine_id"], keep=F.col("shortfall") >= 0)
 
-    return LiveJob("open_alerts", MOVEMENT_TABLES, balances, merge)
+    return LiveJob(OPEN_ALERTS, MOVEMENT_TABLES, balances, merge)
 
 
 def unmatched_batches() -> LiveJob:
     """The batch keys sold before any purchase of them had arrived, and when one did.
 
     Only `loaded_at` decides which came first. If the purchase feed lags, an issue may be raised
-    and is then withdrawn, so early lines are kept by their time of arrival.
+    and is then withdrawn. So `BATCH_ARRIVALS` keeps a batch's early lines by their `loaded_at`, and
+    its first booking in a row where that is null.
     """
+    keys = [*BATCH_KEY, "loaded_at"]
 
-    def merge(movements: DataFrame, commit: Commit) -> None:
-        booked = _merge_first_bookings(movements, commit)
-        bookings = commit.read("first_bookings")
-        is_early = F.col("booked_at").isNull() | (F.col("loaded_at") < F.col("booked_at"))
-        lines = movements.where(F.col("loaded_at").isNotNull()).drop("booked_at")
-        early = (
-            lookup(lines, bookings, BATCH_KEY)
-            .where(is_early)
-            .groupBy(*BATCH_KEY, "loaded_at")
-            .agg(F.count("*").alias("line_count"), total("sold_quantity").alias("units"))
+    def summed(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(*keys).agg(
+            F.sum("line_count").alias("line_count"),
+            total("units").alias("units"),
+            F.min("booked_at").alias("booked_at"),
         )
-        flagged = commit.accumulate("early_lines", early, [*BATCH_KEY, "loaded_at"])
 
-        touched = stacked([flagged, booked]).select(*BATCH_KEY)
-        suspects = join_nulls_equal(commit.read("early_lines"), touched, BATCH_KEY, "left_semi")
+    def merge(movements: DataFrame, commit: Commit) -> None:
+        counts = {"line_count": F.lit(1), "units": F.col("sold_quantity")}
+        arrivals = materialize(summed(movements.withColumns(counts)))
+        if BATCH_ARRIVALS in commit.store:
+            earlier = narrowed_to(commit.read(BATCH_ARRIVALS), arrivals, BATCH_KEY)
+            arrivals = summed(stacked([arrivals, earlier]))
+        bookings = arrivals.groupBy(*BATCH_KEY).agg(F.min("booked_at").alias("resolved_at"))
+        judged = materialize(lookup(arrivals, bookings, BATCH_KEY))
+
+        is_booking, resolved_at = F.col("loaded_at").isNull(), F.col("resolved_at")
+        is_early = resolved_at.isNull() | (F.col("loaded_at") < resolved_at)
         issues = (
-            lookup(suspects, bookings, BATCH_KEY)
+            judged.where(~is_booking)
             .groupBy(*BATCH_KEY)
             .agg(
                 total(F.when(is_early, F.col("line_count"))).alias("line_count"),
                 total(F.when(is_early, F.col("units"))).alias("units"),
                 F.min("loaded_at").alias("first_seen"),
-                F.min("booked_at").alias("resolved_at"),
+                F.min(resolved_at).alias("resolved_at"),
             )
         )
-        commit.upsert("issues", issues, BATCH_KEY, keep=F.col("line_count") > 0)
-
-    return LiveJob("issues", MOVEMENT_TABLES, _movements, merge)
-
+        commit.upsert(BATCH_ARRIVALS, judged, keys, keep=is_booking | is_early)
+        commit.upsert(ISSUES, issues, BATCH_KEY, keep=F.col("line_count") > 0)
 
-def _merge_first_bookings(movements: DataFrame, commit: Commit) -> DataFrame:
-    """Keep each batch's earliest `booked_at`; returns the batches that were just booked."""
-    bookings = movements.select(*BATCH_KEY, "booked_at").dropna()
-    if "first_bookings" in commit.store:
-        known = commit.store.read("first_bookings").join(bookings, BATCH_KEY, "left_semi")
-        bookings = bookings.unionByName(known)
-    first = bookings.groupBy(*BATCH_KEY).agg(F.min("booked_at").alias("booked_at"))
-    return commit.upsert("first_bookings", first, BATCH_KEY)
+    return LiveJob(ISSUES, MOVEMENT_TABLES, _movements, merge)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rxledger.operators.baskets import pairs
 from rxledger.operators.baskets.families import connected_components
-from rxledger.operators.baskets.itemsets import Support, frequent_itemsets
-from rxledger.operators.baskets.rules import product_bundles
+from rxledger.operators.baskets.itemsets import Support, basket_items, frequent_itemsets
+from rxledger.operators.baskets.rules import cross_sell_recommendations, product_bundles
 from tests.support import rows_of
 
 
@@ -47,6 +47,16 @@ def test_sets_of_every_size_are_found(make_tables):
     }
 
 
+def test_baskets_can_hold_categories_instead_of_medicines(make_tables):
+    tables = make_tables(
+        medicine=[(1, "A", 0, "Pain"), (2, "B", 0, " pain"), (3, "C", 0, "Skin"), (4, "D", 0, "")],
+        pharmacy_sale_item=lines_of([[1, 4], *[[1, 3], [2, 3], [1, 2, 3]] * 3]),
+    )
+    sets = frequent_itemsets(tables, item="category").select("items", "basket_count")
+    assert dict(rows_of(sets)) == {"pain": 10, "skin": 9, "pain,skin": 9}
+    assert rows_of(cross_sell_recommendations(tables, item="category")) == [(0, 1, "skin", 0.9)]
+
+
 def test_the_support_threshold_is_exact():
     assert Support(0.07, 1).threshold(100) == 7
     assert [Support().threshold(total) for total in (0, 2500, 2501, 3500)] == [5, 5, 6, 7]
@@ -57,9 +67,9 @@ def test_pair_counts_are_exact_however_baskets_are_split(make_tables, min_shared
     baskets = random_baskets(2)
     singles = Counter(item for basket in baskets for item in set(basket))
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
-    lines = make_tables(pharmacy_sale_item=lines_of(baskets)).lines
+    lines = basket_items(make_tables(pharmacy_sale_item=lines_of(baskets)))
 
-    found = pairs.co_occurrence(lines, "medicine_id", min_shared, tile_size)
+    found = pairs.co_occurrence(lines, min_shared, tile_size)
     assert found.basket_total == len(baskets)
     assert dict(rows_of(found.items)) == singles
     assert sorted(rows_of(found.pairs)) == sorted(

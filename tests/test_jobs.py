@@ -39,6 +39,12 @@ def test_an_export_replaces_a_half_written_one_with_ordered_files(spark, messy,
     assert len(files) > 1 and names == sorted(names)
 
 
+def test_reports_can_be_exported_as_parquet(messy, messy_folder, store):
+    summary = export_reports(messy, store, PERIOD, TODAY, "parquet")
+    assert_matches_sql(summary, messy_folder, definition("exported_reports"))
+    assert_matches_sql(store.read("monthly_revenue"), messy_folder, definition("monthly_revenue"))
+
+
 def test_the_sales_fact_is_stored_by_month_and_survives_a_lossy_rebuild(messy, store, monkeypatch):
     for _ in range(2):
         sales_fact.build_sales_fact(messy, store)

@@ -23,7 +23,6 @@ from rxledger.operators.quality.checks import control_totals, data_quality_check
 from rxledger.operators.revenue.sellers import top_medicines_by_quantity, top_medicines_by_revenue
 from rxledger.operators.revenue.totals import (
     monthly_revenue,
-    monthly_revenue_tax_inclusive,
     revenue_by_customer_payment,
     revenue_cube,
 )
@@ -126,6 +125,14 @@ def test_an_unpriced_line_gives_its_discount_by_month_but_not_by_medicine(shop_w
     assert (1, "A", 21.4) in rows_of(top_medicines_by_revenue(tables))
 
 
+def test_tax_inside_the_price_is_shown_but_not_added(shop_with):
+    tables, january = shop_with(), Period(date(2025, 1, 1), date(2025, 1, 31))
+    amounts = pytest.approx((20, 1, 20 * 12 / 112, 19))
+    assert monthly_revenue(tables, tax_inclusive=True).first()[1:] == amounts
+    assert revenue_by_customer_payment(tables, january, tax_inclusive=True).first()[2:] == amounts
+    assert (1, "A", 19) in rows_of(top_medicines_by_revenue(tables, tax_inclusive=True))
+
+
 def test_a_batch_booked_twice_doubles_its_sales(shop_with):
     tables = shop_with(purchase_stock=[(4, *SHOP["purchase_stock"][0][1:])])
     assert near_expiry_batches(tables, TODAY).first()[4:] == (10, 4, 6)
@@ -214,7 +221,7 @@ def test_the_largest_amounts_do_not_overflow(make_tables):
     )
     assert monthly_revenue(tables).first().gross_revenue == pytest.approx(12 * price * units)
     contained = 6 * price * units * 999.99 / 1099.99
-    assert monthly_revenue_tax_inclusive(tables).first().total_gst == pytest.approx(contained)
+    assert monthly_revenue(tables, tax_inclusive=True).first().total_gst == pytest.approx(contained)
     assert medicine_margins(tables).first().total_units_sold == 6 * units
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rxledger.functions import joins
 from rxledger.functions.dates import Period
 from rxledger.functions.ranking import running_totals, top_per_group
-from rxledger.jobs import incremental
 from rxledger.jobs.export import standard_reports
 from rxledger.operators.margins.profit import medicine_margins
 from rxledger.operators.revenue.totals import monthly_revenue
@@ -108,12 +107,11 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(messy):
 def test_only_a_table_that_counts_small_is_broadcast(spark, configure, monkeypatch):
     configure(AS_IF_LARGE)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_ROWS", 10)
     history = spark.range(100).toDF("sale_id")
     for size in (10, 11):
         arrivals = spark.range(50, 50 + 2 * size, 2).toDF("sale_id")
         joined = history.join(joins.measured(arrivals), "sale_id")
-        narrowed = incremental.on_bills_of(history, arrivals)
+        narrowed = joins.narrowed_to(history, arrivals, ["sale_id"])
         assert ["Broadcast" in plan_of(rows) for rows in (joined, narrowed)] == [size == 10] * 2
         assert arrivals.exceptAll(narrowed).isEmpty() and narrowed.count() < 2 * size
 

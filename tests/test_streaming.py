@@ -36,7 +36,7 @@ class Feed:
 
     def send(self, **rows: list) -> list[tuple]:
         self.drop(**rows)
-        return sorted(rows_of(self.job.catch_up(str(self.inbox), self.store)))
+        return sorted(rows_of(self.job.run(str(self.inbox), self.store)))
 
     def forget_last_batch(self) -> None:
         """Leave Spark's log as a stop just after the store's commit would."""
