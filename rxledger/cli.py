@@ -94,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rxledger").setLevel(logging.INFO)
     try:
         result = PLANS[plan](build_session(), **options)
-    except ValueError as error:
+    except (ValueError, LookupError) as error:
         parser.exit(2, f"rxledger: {error}\n")
     if folder is None:
         result.show(rows, truncate=60)

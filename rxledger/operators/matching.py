@@ -36,6 +36,15 @@ def catalogued(rows: DataFrame, medicines: DataFrame) -> DataFrame:
     return rows.join(medicines.select("medicine_id").distinct(), "medicine_id")
 
 
+def within_bills_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Drop the `lines` whose `sale_id` is outside the range of the `headers` of some period.
+
+    Lines carry no date. But wherever ids rise with time, this hands the period on to their scan.
+    """
+    lowest, highest = headers.agg(F.min("sale_id"), F.max("sale_id")).first()
+    return lines.where(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
+
+
 def bill_sums(lines: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """The line `measures` summed per `sale_id` and line columns `keys`."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of, in_days_before
 from rxledger.functions.money import or_zero, total
-from rxledger.operators.matching import catalogued, sums_by_header
+from rxledger.operators.matching import catalogued, sums_by_header, within_bills_of
 from rxledger.operators.stock.movement import movements
 from rxledger.sources.tables import Tables
 
@@ -32,8 +32,9 @@ def weekly_demand(
     headers = tables.sales.where(in_reach).select(
         "sale_id", week_number("sale_datetime", today).alias("week")
     )
+    lines = within_bills_of(tables.lines, headers)
     measures = {"units": or_zero("sold_quantity"), **other_sums}
-    return sums_by_header(tables.lines, headers, ["medicine_id"], measures)
+    return sums_by_header(lines, headers, ["medicine_id"], measures)
 
 
 def history_statistics(weeks: int) -> list[Column]:

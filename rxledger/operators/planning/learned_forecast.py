@@ -28,6 +28,9 @@ SEASON_MARGIN = 2
 SIGNALS = ["past_quarter", "past_month", "year_ago", "category_season"]
 MIN_TRAINING_ROWS = 100
 
+# A week in which the whole chain sold this many times its mean is a one-off and teaches nothing.
+ONE_OFF_FACTOR = 3
+
 
 def demand_forecast_learned(tables: Tables, today: date) -> DataFrame:
     """The next weeks' `forecast_qty` per selling medicine, beside its yearly mean and real sales.
@@ -103,7 +106,14 @@ def _learned_correction(past: DataFrame) -> Column:
     """What to add to the baseline; nothing, if `past` has too little to learn from."""
     baseline = F.col("baseline_qty")
     terms = [baseline, *(F.col(signal) - baseline for signal in SIGNALS)]
-    training = past.where(F.col("category_season").isNotNull()).select(
+    # One row for each week of the past year.
+    ordinary_weeks = (
+        past.groupBy("origin", "week")
+        .agg((F.sum("actual_qty") <= F.sum(baseline) * ONE_OFF_FACTOR).alias("is_ordinary"))
+        .where("is_ordinary")
+    )
+    ordinary = past.join(F.broadcast(ordinary_weeks), ["origin", "week"], "left_semi")
+    training = ordinary.where(F.col("category_season").isNotNull()).select(
         array_to_vector(F.array(*terms)).alias("features"),
         (F.col("actual_qty") - baseline).alias("label"),
         # The variance of a count grows with its mean.

@@ -20,7 +20,7 @@ from rxledger.functions.money import (
     times,
     total,
 )
-from rxledger.operators.matching import sums_by_header
+from rxledger.operators.matching import sums_by_header, within_bills_of
 from rxledger.sources.tables import Tables
 
 AMOUNTS = ("gross_revenue", "total_discount", "total_gst")
@@ -73,8 +73,9 @@ def revenue_by_customer_payment(
     """
     groups = ["customer_type", "payment_mode"]
     headers = tables.sales.where(period.contains("sale_datetime")).select("sale_id", *groups)
+    in_reach = tables.replacing(pharmacy_sale_item=within_bills_of(tables.lines, headers))
     return (
-        _revenue_by_header(tables, headers, tax_inclusive)
+        _revenue_by_header(in_reach, headers, tax_inclusive)
         .withColumn("total_gst", F.when(F.col("gross_revenue").isNotNull(), or_zero("total_gst")))
         .orderBy(F.desc_nulls_first("net_revenue"), *groups)
     )

@@ -14,7 +14,13 @@ from rxledger.functions.money import or_zero, ratio, total
 from rxledger.functions.ranking import numbered, running_totals
 from rxledger.functions.text import or_unknown
 from rxledger.operators.margins.profit import medicine_profit
-from rxledger.operators.matching import bought_batches, sold_batches, sums_by_header, times_attached
+from rxledger.operators.matching import (
+    bought_batches,
+    sold_batches,
+    sums_by_header,
+    times_attached,
+    within_bills_of,
+)
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.tables import Tables
 
@@ -169,6 +175,6 @@ def sales_until_expiry(batches: DataFrame, pace: DataFrame, today: date) -> Data
 
 def yearly_pace(tables: Tables, today: date) -> DataFrame:
     """The `yearly_units` that each medicine sold in the `PACE_DAYS` before `today`."""
-    recent = tables.sales.where(in_days_before("sale_datetime", today, PACE_DAYS))
-    measures = {"yearly_units": F.col("sold_quantity")}
-    return sums_by_header(tables.lines, recent.select("sale_id"), ["medicine_id"], measures)
+    recent = tables.sales.where(in_days_before("sale_datetime", today, PACE_DAYS)).select("sale_id")
+    lines = within_bills_of(tables.lines, recent)
+    return sums_by_header(lines, recent, ["medicine_id"], {"yearly_units": F.col("sold_quantity")})

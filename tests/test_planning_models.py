@@ -53,6 +53,14 @@ def test_the_learned_forecast_beats_the_yearly_mean_without_seeing_the_future(sp
     assert_same_rows(rows_of(blind.drop("actual_qty")), rows_of(forecast.drop("actual_qty")))
 
 
+def test_one_freak_day_does_not_mislead_the_learned_forecast(spark):
+    tables = Tables.from_folder(spark, sample_folder("sf0.01"))
+    freak_day = F.expr("if(sale_id % 3 = 0, TIMESTAMP_NTZ '2025-05-05', sale_datetime)")
+    tables = tables.replacing(pharmacy_sale=tables.sales.withColumn("sale_datetime", freak_day))
+    errors = forecast_errors(demand_forecast_learned(tables, TODAY)).first()
+    assert errors.forecast_error < errors.baseline_error
+
+
 def test_with_a_short_history_the_learned_forecast_is_the_mean(make_tables):
     tables = make_tables(
         medicine=[(1, "A"), (2, "B")],

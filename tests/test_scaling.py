@@ -51,6 +51,7 @@ def test_periods_and_columns_reach_the_scans(messy, configure):
     two_columns = "struct<medicine_id:bigint,sold_quantity:int>"
     expectations = [
         ("revenue_by_customer_payment", "pharmacy_sale", "GreaterThanOrEqual(sale_datetime"),
+        ("revenue_by_customer_payment", "pharmacy_sale_item", "GreaterThanOrEqual(sale_id"),
         ("stock_movement", "pharmacy_sale", "LessThanOrEqual(sale_datetime"),
         ("stock_movement", "purchase_stock", "LessThanOrEqual(purchase_date"),
         ("near_expiry_batches", "purchase_stock", "LessThanOrEqual(expiry_date"),
