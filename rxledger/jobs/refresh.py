@@ -43,7 +43,7 @@ class RefreshJob:
     read: Callable[[Store], DataFrame]
 
     def refresh(self, tables: Tables, store: Store, until: date | None = None) -> bool:
-        """Merge the rows loaded before `until` that are not in yet; false if there is no such time.
+        """Merge the rows loaded before `until`. Returns false if they are all in already.
 
         Without `until`, the load takes all rows there are. While rows are still being stamped with
         the current hour, pass the start of that hour instead.

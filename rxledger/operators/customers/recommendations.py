@@ -28,7 +28,7 @@ KEY = ["cutoff", "customer_id", "medicine_id"]
 # A purchase counts half as much towards a habit after this many days.
 HABIT_HALF_LIFE_DAYS = 120
 
-# All signals are non-negative evidence for a purchase; the weights apply until some are learned.
+# The signals, each of which speaks for a purchase, and their weights if none can be learned.
 DEFAULT_WEIGHTS = {"popularity": 1.0, "bought_before": 1.0, "repeats": 1.0, "habit": 1.0}
 
 
@@ -125,7 +125,7 @@ def _candidates(histories: DataFrame, audience: DataFrame, count: int) -> DataFr
 
 
 def _learned_score(examples: DataFrame) -> Column:
-    """The weighted sum of the signals. No weight is negative, which keeps the candidates whole."""
+    """The weighted sum of the signals. No weight is negative, so no non-candidate could win."""
     weights = list(DEFAULT_WEIGHTS.values())
     # Rounding the signals folds the examples into a few weighted rows for the solver's passes.
     signals = F.array(*(F.round(name, 1) for name in DEFAULT_WEIGHTS)).alias("signals")
@@ -134,5 +134,6 @@ def _learned_score(examples: DataFrame) -> Column:
     if training.select("label").distinct().count() == 2:
         learner = LogisticRegression(weightCol="weight", regParam=1e-4)
         model = learner.fit(training.withColumn("features", array_to_vector(F.col("signals"))))
+        # Four places hide the noise from the order in which partitions were added up.
         weights = [max(round(float(weight), 4), 0.0) for weight in model.coefficients]
     return sum(weight * F.col(name) for name, weight in zip(DEFAULT_WEIGHTS, weights))

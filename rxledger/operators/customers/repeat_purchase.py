@@ -1,6 +1,5 @@
 """A gradient-boosted classifier of whether a customer buys again within the horizon."""
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +16,7 @@ from rxledger.operators.customers.preparation import (
     PROFILE_NUMBERS,
     FeaturePreparation,
 )
-from rxledger.session import in_parallel, materialize
+from rxledger.session import in_parallel, materialize, partitions_for
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
@@ -37,7 +36,6 @@ TREE_DEPTH = 2
 TREE_COUNT = 20
 LEARNING_RATE = 0.2
 MIN_LEAF_CUSTOMERS = 20
-CUSTOMERS_PER_TASK = 50_000
 
 
 def customer_examples(tables: Tables, cutoff: date) -> DataFrame:
@@ -63,7 +61,7 @@ class RepeatPurchaseModel:
         # Spark draws split points per partition, so a fixed layout makes training repeatable.
         training = materialize(
             preparation.apply(examples)
-            .repartition(math.ceil(size / CUSTOMERS_PER_TASK), "customer_id")
+            .repartition(partitions_for(examples.sparkSession, size), "customer_id")
             .sortWithinPartitions("customer_id")
             .select(
                 array_to_vector(F.array(*preparation.columns)).alias("features"),

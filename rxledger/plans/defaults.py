@@ -14,6 +14,9 @@ PERIOD_END = date(2025, 6, 30)
 # Customer models are judged on what happened after this day.
 EVALUATION_CUTOFF = date(2025, 7, 1)
 
+# Stored aggregates are brought up to date in loads that end just before these days.
+LOAD_ENDS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
+
 REPLAY_INSTALMENTS = 3
 
 

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import Period, month_start_before
+from rxledger.functions.dates import Period
 from rxledger.jobs import export, overview, refresh, sales_fact
-from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY, output_store
+from rxledger.plans.defaults import LOAD_ENDS, PERIOD_END, PERIOD_START, TODAY, output_store
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
@@ -45,19 +45,19 @@ def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def refresh_daily_medicine_sales(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
-    """Merge all outstanding loads into the stored revenue per day and medicine."""
+    """Merge the rows loaded before `until` into the stored revenue per day and medicine."""
     tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
-    return _catch_up(refresh.DAILY_MEDICINE_SALES, tables, store, today)
+    return _refreshed(refresh.DAILY_MEDICINE_SALES, tables, store, until)
 
 
 def refresh_monthly_stock_ledger(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
-    """Merge all outstanding loads into the stored stock ledger per medicine and month."""
+    """Merge the rows loaded before `until` into the stored stock ledger per medicine and month."""
     tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
-    return _catch_up(refresh.MONTHLY_STOCK_LEDGER, tables, store, today)
+    return _refreshed(refresh.MONTHLY_STOCK_LEDGER, tables, store, until)
 
 
 def stored_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
@@ -65,9 +65,10 @@ def stored_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     return Store(spark, store_dir).read(table)
 
 
-def _catch_up(job: refresh.RefreshJob, tables: Tables, store: Store, today: date) -> DataFrame:
-    """Loads end at the start of each of the last three months, and after the newest row."""
-    for months in (2, 1, 0):
-        job.refresh(tables, store, month_start_before(today, months))
-    job.refresh(tables, store)
+def _refreshed(
+    job: refresh.RefreshJob, tables: Tables, store: Store, until: date | None
+) -> DataFrame:
+    """Without `until`, merge the loads of the standard calendar and then all later rows."""
+    for end in [until] if until else [*LOAD_ENDS, None]:
+        job.refresh(tables, store, end)
     return job.read(store)

@@ -30,6 +30,7 @@ SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_PARTITION_ROWS = 100_000
 
 _SETTINGS_LOCK = Lock()
 
@@ -69,12 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """As many of the session's shuffle partitions as `row_count` rows can keep busy."""
+    return min(1 + row_count // MIN_PARTITION_ROWS, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @contextmanager
-def shuffle_partitions(spark: SparkSession, at_most: int | None) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions for the length of the block."""
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the session `count` shuffle partitions, if that is set, for the length of the block."""
     with _SETTINGS_LOCK:
         usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), at_most or int(usual)))
+        spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
         try:
             yield
         finally:

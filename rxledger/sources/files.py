@@ -19,6 +19,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def ensure(self, name: str) -> str:
+        """The path of a subfolder, which is created if need be."""
+        self._files.mkdirs(self._locate(name))
+        return self.path(name)
+
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder, sorted; none if it does not exist."""
         if not self.has(name):

@@ -201,7 +201,7 @@ def _scan(store: Store, folders: Sequence[str], schema: StructType) -> DataFrame
 
 def _read(store: Store, table: _Table) -> DataFrame:
     if table.schema is None:
-        raise TypeError(f"{store.folder.path(table.base[0])} holds files, not a Parquet table")
+        raise LookupError(f"{store.folder.path(table.base[0])} holds files, not a Parquet table")
     base = _scan(store, table.base, StructType.fromJson(table.schema))
     if not table.changes:
         return base

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.sources.files import Folder
 from rxledger.sources.schemas import SCHEMAS, SchemaError, conform
 from rxledger.sources.store import Store
 
@@ -56,7 +57,7 @@ class Tables:
             reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
             if max_files:
                 reader = reader.option("maxFilesPerTrigger", max_files)
-            return reader.parquet(f"{inbox}/{name}")
+            return reader.parquet(Folder(spark, inbox).ensure(name))
 
         return cls(open_table, inbox)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxledger.functions.dates import instant
 from rxledger.functions.joins import stacked
-from rxledger.session import in_parallel, scratch_folder, shuffle_partitions
+from rxledger.session import in_parallel, partitions_for, scratch_folder, shuffle_partitions
 from rxledger.sources.files import Folder
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
@@ -19,9 +19,6 @@ from rxledger.sources.tables import Tables
 # Spark's own log and state lie inside the store, so that the two are kept or lost together.
 STREAM_FOLDER = "_stream"
 
-# A replay of a short history uses no more partitions than it can fill with this many rows.
-ROWS_PER_PARTITION = 100_000
-
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -79,7 +76,7 @@ class LiveJob:
         times = stacked(rows.select("loaded_at") for rows in tables.values())
         first, last, size = times.agg(F.min("loaded_at"), F.max("loaded_at"), F.count("*")).first()
         spans = _equal_spans(first or datetime.min, last or datetime.min, instalments)
-        partitions = 1 + size // ROWS_PER_PARTITION
+        partitions = partitions_for(store.spark, size)
 
         scratch = Folder(store.spark, scratch_folder(store.spark, "replay"))
         writes = (

@@ -64,10 +64,10 @@ def stock_levels() -> LiveJob:
 
 
 def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> LiveJob:
-    """The batches that hold stock and expire within `days` of `today` (default: each batch's day).
+    """The batches that hold stock and expire within `days` of `today`.
 
-    All balances are stored as well, so the first micro-batch of a new day can move the
-    window, also over batches that have had no movement.
+    Without `today` the window follows the calendar. All balances are stored as well, so the first
+    micro-batch of a new day can move it over batches that have had no movement.
     """
 
     def balances(arrivals: Tables) -> DataFrame:
@@ -170,7 +170,7 @@ def unmatched_batches() -> LiveJob:
                 F.min(resolved_at).alias("resolved_at"),
             )
         )
-        commit.upsert(BATCH_ARRIVALS, judged, keys, keep=is_booking | is_early)
+        commit.upsert(BATCH_ARRIVALS, judged.where(is_booking | is_early).drop(resolved_at), keys)
         commit.upsert(ISSUES, issues, BATCH_KEY, keep=F.col("line_count") > 0)
 
     return LiveJob(ISSUES, MOVEMENT_TABLES, _movements, merge)

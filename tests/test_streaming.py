@@ -25,12 +25,11 @@ class Feed:
     def __init__(self, job: LiveJob, store: Store) -> None:
         self.job, self.store, self.numbers = job, store, count()
         self.inbox = Path(store.folder.root).with_name("inbox")
-        for name in job.arriving:
-            (self.inbox / name).mkdir(parents=True)
 
     def drop(self, **rows: list) -> None:
         for name, table_rows in rows.items():
             hidden = self.inbox / name / "_arriving"
+            hidden.parent.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(name, table_rows), hidden)
             hidden.rename(hidden.with_name(f"{next(self.numbers)}.parquet"))
 
