@@ -45,7 +45,9 @@ def customer_segments(tables: Tables, today: date, count: int = 5, seed: int = 4
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", _standardised_logs(customers))
-    model = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
+    # The block solver, which Spark would pick, fails with fewer distinct points than segments.
+    learner = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
+    model = learner.fit(points)
     spends = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

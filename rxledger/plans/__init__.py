@@ -1,6 +1,6 @@
 """Every report and job as a function of `(spark, data_dir)` that returns its result.
 
-A plan opens the tables in `data_dir`, applies the standard parameters unless told otherwise, and
-calls the operators. Plans that write take an `out_dir`; without one they write to a new folder
-under `spark.checkpoint.dir`. The command line offers each plan under its own name.
+A plan opens the tables in `data_dir` (a folder, or `catalog:NAME`), applies the standard parameters
+unless told otherwise, and calls the operators. Plans that write take an `out_dir`; without one they
+write to a new folder under `spark.checkpoint.dir`. The command line offers each plan by its name.
 """

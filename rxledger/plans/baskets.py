@@ -13,7 +13,7 @@ def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, item: str = "medicine_id"
 ) -> DataFrame:
     """The sets of medicines, or of categories, that often share a bill."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return itemsets.frequent_itemsets(tables, Support(min_support), item)
 
 
@@ -25,7 +25,7 @@ def association_rules(
     item: str = "medicine_id",
 ) -> DataFrame:
     """Which medicine tends to come with which others, with support, confidence and lift."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return rules.association_rules(tables, Support(min_support), min_confidence, item)
 
 
@@ -33,26 +33,26 @@ def cross_sell_recommendations(
     spark: SparkSession, data_dir: str, count: int = 3, item: str = "medicine_id"
 ) -> DataFrame:
     """Further medicines to suggest for each bill."""
-    return rules.cross_sell_recommendations(Tables.from_folder(spark, data_dir), count, item=item)
+    return rules.cross_sell_recommendations(Tables.from_source(spark, data_dir), count, item=item)
 
 
 def product_bundles(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """The largest sets of medicines that sell together, with their revenue and discount."""
-    return rules.product_bundles(Tables.from_folder(spark, data_dir), Support(min_support))
+    return rules.product_bundles(Tables.from_source(spark, data_dir), Support(min_support))
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often than by chance two categories share a bill."""
-    return pairs.category_affinity(Tables.from_folder(spark, data_dir))
+    return pairs.category_affinity(Tables.from_source(spark, data_dir))
 
 
 def bought_together(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each medicine's most typical partners on a bill."""
-    return pairs.bought_together(Tables.from_folder(spark, data_dir), count)
+    return pairs.bought_together(Tables.from_source(spark, data_dir), count)
 
 
 def product_families(spark: SparkSession, data_dir: str, min_similarity: float = 0.1) -> DataFrame:
     """Medicines grouped by chains of strong co-purchase links."""
-    return families.product_families(Tables.from_folder(spark, data_dir), min_similarity)
+    return families.product_families(Tables.from_source(spark, data_dir), min_similarity)

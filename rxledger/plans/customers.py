@@ -14,12 +14,12 @@ def customer_features(
     spark: SparkSession, data_dir: str, cutoff: date = EVALUATION_CUTOFF
 ) -> DataFrame:
     """Each customer's behaviour before `cutoff`, and whether they bought again after it."""
-    return features.customer_features(Tables.from_folder(spark, data_dir), cutoff)
+    return features.customer_features(Tables.from_source(spark, data_dir), cutoff)
 
 
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer profiles with numbers filled and categories encoded; the fit goes to `out_dir`."""
-    profiles = Tables.from_folder(spark, data_dir).profiles
+    profiles = Tables.from_source(spark, data_dir).profiles
     return campaigns.prepare_profiles(profiles, output_store(spark, out_dir))
 
 
@@ -27,7 +27,7 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = EVALUATION_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
     """Predict who buys after `cutoff` from earlier sales; the accuracy goes to `out_dir`."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return evaluation.evaluate_repeat_purchase_model(tables, output_store(spark, out_dir), cutoff)
 
 
@@ -39,37 +39,37 @@ def repeat_purchase_scoring(
     retrain: bool = True,
 ) -> DataFrame:
     """Rank all customers into tenths with the model saved in `out_dir`."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return campaigns.score_customers(tables, output_store(spark, out_dir), today, retrain)
 
 
 def repeat_purchase_drivers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much each feature moves the repeat-purchase prediction, per customer and overall."""
-    return campaigns.explain_repeat_purchases(Tables.from_folder(spark, data_dir), today)
+    return campaigns.explain_repeat_purchases(Tables.from_source(spark, data_dir), today)
 
 
 def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new customers that buys in each later month."""
-    return audience.repeat_purchase_cohorts(Tables.from_folder(spark, data_dir))
+    return audience.repeat_purchase_cohorts(Tables.from_source(spark, data_dir))
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per category, by month and over all time."""
-    return audience.approx_monthly_buyers(Tables.from_folder(spark, data_dir))
+    return audience.approx_monthly_buyers(Tables.from_source(spark, data_dir))
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, today: date = TODAY, count: int = 5
 ) -> DataFrame:
     """Customers clustered by recency, frequency and spend."""
-    return segments.customer_segments(Tables.from_folder(spark, data_dir), today, count)
+    return segments.customer_segments(Tables.from_source(spark, data_dir), today, count)
 
 
 def refills_due(
     spark: SparkSession, data_dir: str, today: date = TODAY, notice_days: int = 14
 ) -> DataFrame:
     """The regular purchases that customers are about to make again, or are late with."""
-    return habits.refills_due(Tables.from_folder(spark, data_dir), today, notice_days)
+    return habits.refills_due(Tables.from_source(spark, data_dir), today, notice_days)
 
 
 def customer_recommendations(
@@ -80,7 +80,7 @@ def customer_recommendations(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The medicines each customer is likeliest to buy next; the hit counts go to `out_dir`."""
-    tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
     return evaluation.evaluate_recommendations(tables, store, cutoff, count)
 
 
@@ -88,5 +88,5 @@ def customer_offer_list(
     spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish which customers to approach, and with which medicines."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return campaigns.customer_offer_list(tables, output_store(spark, out_dir), today)

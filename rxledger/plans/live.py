@@ -16,7 +16,7 @@ def stream_monthly_revenue(
     spark: SparkSession, data_dir: str, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay the sale lines through the live monthly revenue report."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return as_doubles(_replay(sales.monthly_revenue(history), spark, history, instalments))
 
 
@@ -24,7 +24,7 @@ def stream_top_sellers(
     spark: SparkSession, data_dir: str, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay the sale lines through the live weekly best-seller lists."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return _replay(sales.top_sellers(history), spark, history, instalments)
 
 
@@ -32,7 +32,7 @@ def stream_daily_takings(
     spark: SparkSession, data_dir: str, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay headers and lines through the live takings per day and payment mode."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return as_doubles(_replay(sales.daily_takings(), spark, history, instalments))
 
 
@@ -40,7 +40,7 @@ def stream_stock_levels(
     spark: SparkSession, data_dir: str, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay purchases and sale lines through the live stock per batch."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return _replay(stock.stock_levels(), spark, history, instalments)
 
 
@@ -48,7 +48,7 @@ def stream_expiry_risk(
     spark: SparkSession, data_dir: str, today: date = TODAY, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay purchases and sale lines through the live expiry watch list."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return _replay(stock.expiry_watch_list(today), spark, history, instalments)
 
 
@@ -56,7 +56,7 @@ def stream_reorder_alerts(
     spark: SparkSession, data_dir: str, today: date = TODAY, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay purchases and sale lines through the live reorder alerts."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     alerts = _replay(stock.reorder_alerts(history, today), spark, history, instalments)
     return alerts.drop("raised_in")
 
@@ -65,7 +65,7 @@ def stream_unmatched_batches(
     spark: SparkSession, data_dir: str, instalments: int = REPLAY_INSTALMENTS
 ) -> DataFrame:
     """Replay purchases and sale lines through the live list of batches sold before booking."""
-    history = Tables.from_folder(spark, data_dir)
+    history = Tables.from_source(spark, data_dir)
     return _replay(stock.unmatched_batches(), spark, history, instalments)
 
 
@@ -78,7 +78,7 @@ def follow_inbox(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Run a live job on the files in `inbox`: once, or every so many seconds until stopped."""
-    at_rest = Tables.from_folder(spark, data_dir)
+    at_rest = Tables.from_source(spark, data_dir)
     jobs = {
         "monthly_revenue": sales.monthly_revenue(at_rest),
         "top_sellers": sales.top_sellers(at_rest),

@@ -16,44 +16,44 @@ from rxledger.sources.tables import Tables
 
 def medicine_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit at batch cost, units and margin per medicine."""
-    return profit.medicine_margins(Tables.from_folder(spark, data_dir))
+    return profit.medicine_margins(Tables.from_source(spark, data_dir))
 
 
 def margins_latest_cost_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins in which a line without a batch price costs the last price paid before its sale."""
-    return margins_with_fallback(Tables.from_folder(spark, data_dir), latest_price)
+    return margins_with_fallback(Tables.from_source(spark, data_dir), latest_price)
 
 
 def margins_median_cost_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins in which a line without a batch price costs the median price of the year before."""
-    return margins_with_fallback(Tables.from_folder(spark, data_dir), median_price)
+    return margins_with_fallback(Tables.from_source(spark, data_dir), median_price)
 
 
 def high_discount_impact(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most heavily discounted medicines, with their profit and margin."""
-    return profit.high_discount_impact(Tables.from_folder(spark, data_dir), count)
+    return profit.high_discount_impact(Tables.from_source(spark, data_dir), count)
 
 
 def discount_margin_flags(
     spark: SparkSession, data_dir: str, min_discount_pct: float = 5.5, max_margin_pct: float = 30.0
 ) -> DataFrame:
     """The medicines that are discounted heavily despite a low margin."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return profit.discount_margin_flags(tables, min_discount_pct, max_margin_pct)
 
 
 def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss on each medicine's lines that took less than they cost."""
-    return profit.sales_below_cost(Tables.from_folder(spark, data_dir))
+    return profit.sales_below_cost(Tables.from_source(spark, data_dir))
 
 
 def discount_uplift(
     spark: SparkSession, data_dir: str, offer_discount_pct: float = 5.0
 ) -> DataFrame:
     """Each medicine's units and profit in weeks with an offer, against weeks without."""
-    return uplift.discount_uplift(Tables.from_folder(spark, data_dir), offer_discount_pct)
+    return uplift.discount_uplift(Tables.from_source(spark, data_dir), offer_discount_pct)
 
 
 def discount_offer_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The offer, if any, that each medicine's learned response to discounts makes worthwhile."""
-    return offers.discount_offer_plan(Tables.from_folder(spark, data_dir), today)
+    return offers.discount_offer_plan(Tables.from_source(spark, data_dir), today)

@@ -21,26 +21,26 @@ def export_reports(
     file_format: str = "csv",
 ) -> DataFrame:
     """Save the ten standard reports as CSV in `out_dir`, and describe the saved files."""
-    period, tables = Period(start, end), Tables.from_folder(spark, data_dir)
+    period, tables = Period(start, end), Tables.from_source(spark, data_dir)
     return export.export_reports(tables, output_store(spark, out_dir), period, today, file_format)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The five headline findings in one row."""
-    return overview.executive_summary(Tables.from_folder(spark, data_dir), today)
+    return overview.executive_summary(Tables.from_source(spark, data_dir), today)
 
 
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
 ) -> DataFrame:
     """Store today's monitoring table: sales rank, expiry and low stock per medicine."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return overview.dashboard_snapshot(tables, output_store(spark, out_dir), today)
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every sale line with its date, tax, cost and profit, partitioned by month."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return sales_fact.build_sales_fact(tables, output_store(spark, out_dir))
 
 
@@ -48,7 +48,7 @@ def refresh_daily_medicine_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
     """Merge the rows loaded before `until` into the stored revenue per day and medicine."""
-    tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
     return _refreshed(refresh.DAILY_MEDICINE_SALES, tables, store, until)
 
 
@@ -56,7 +56,7 @@ def refresh_monthly_stock_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
     """Merge the rows loaded before `until` into the stored stock ledger per medicine and month."""
-    tables, store = Tables.from_folder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
     return _refreshed(refresh.MONTHLY_STOCK_LEDGER, tables, store, until)
 
 

@@ -8,56 +8,56 @@ from rxledger.sources.tables import Tables
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables with their row counts and columns."""
-    return profiles.table_inventory(Tables.from_folder(spark, data_dir))
+    return profiles.table_inventory(Tables.from_source(spark, data_dir))
 
 
 def preview_table(
     spark: SparkSession, data_dir: str, table: str = "pharmacy_sale_item", count: int = 5
 ) -> DataFrame:
     """The first rows of a table, the same on every run."""
-    return profiles.preview_table(Tables.from_folder(spark, data_dir), table, count)
+    return profiles.preview_table(Tables.from_source(spark, data_dir), table, count)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every source column."""
-    return profiles.approx_column_profile(Tables.from_folder(spark, data_dir))
+    return profiles.approx_column_profile(Tables.from_source(spark, data_dir))
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of missing primary keys and negative quantities."""
-    return checks.data_quality_checks(Tables.from_folder(spark, data_dir))
+    return checks.data_quality_checks(Tables.from_source(spark, data_dir))
 
 
 def sales_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last sale time."""
-    return checks.sales_date_range(Tables.from_folder(spark, data_dir))
+    return checks.sales_date_range(Tables.from_source(spark, data_dir))
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and header rows, to check the reports against."""
-    return checks.control_totals(Tables.from_folder(spark, data_dir))
+    return checks.control_totals(Tables.from_source(spark, data_dir))
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated keys and of rows that point nowhere."""
-    return checks.key_integrity_audit(Tables.from_folder(spark, data_dir))
+    return checks.key_integrity_audit(Tables.from_source(spark, data_dir))
 
 
 def unmatched_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines whose batch was never purchased."""
-    return batches.unmatched_sale_items(Tables.from_folder(spark, data_dir))
+    return batches.unmatched_sale_items(Tables.from_source(spark, data_dir))
 
 
 def unmatched_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why lines match no purchased batch, per medicine, and the revenue that this touches."""
-    return batches.unmatched_line_causes(Tables.from_folder(spark, data_dir))
+    return batches.unmatched_line_causes(Tables.from_source(spark, data_dir))
 
 
 def batch_ledger_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that were oversold, sold before delivery or sold after expiry."""
-    return batches.batch_ledger_exceptions(Tables.from_folder(spark, data_dir))
+    return batches.batch_ledger_exceptions(Tables.from_source(spark, data_dir))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each report's matching drops or multiplies."""
-    return reconciliation.report_reconciliation(Tables.from_folder(spark, data_dir))
+    return reconciliation.report_reconciliation(Tables.from_source(spark, data_dir))

@@ -12,17 +12,17 @@ from rxledger.sources.tables import Tables
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue, discount, tax and net revenue per calendar month."""
-    return totals.monthly_revenue(Tables.from_folder(spark, data_dir))
+    return totals.monthly_revenue(Tables.from_source(spark, data_dir))
 
 
 def monthly_revenue_tax_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue where the selling prices already contain the tax."""
-    return totals.monthly_revenue(Tables.from_folder(spark, data_dir), tax_inclusive=True)
+    return totals.monthly_revenue(Tables.from_source(spark, data_dir), tax_inclusive=True)
 
 
 def gst_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxable value and tax per month and tax rate."""
-    return totals.gst_by_rate(Tables.from_folder(spark, data_dir))
+    return totals.gst_by_rate(Tables.from_source(spark, data_dir))
 
 
 def revenue_by_customer_payment(
@@ -33,38 +33,38 @@ def revenue_by_customer_payment(
     tax_inclusive: bool = False,
 ) -> DataFrame:
     """Revenue per customer type and payment mode from `start` through `end`."""
-    period, tables = Period(start, end), Tables.from_folder(spark, data_dir)
+    period, tables = Period(start, end), Tables.from_source(spark, data_dir)
     return totals.revenue_by_customer_payment(tables, period, tax_inclusive)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, customer type and payment mode, with every subtotal."""
-    return totals.revenue_cube(Tables.from_folder(spark, data_dir))
+    return totals.revenue_cube(Tables.from_source(spark, data_dir))
 
 
 def top_medicines_by_quantity(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The medicines that sold the most units."""
-    return sellers.top_medicines_by_quantity(Tables.from_folder(spark, data_dir), count)
+    return sellers.top_medicines_by_quantity(Tables.from_source(spark, data_dir), count)
 
 
 def top_medicines_by_revenue(
     spark: SparkSession, data_dir: str, count: int = 10, tax_inclusive: bool = False
 ) -> DataFrame:
     """The medicines that earned the most net revenue."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.from_source(spark, data_dir)
     return sellers.top_medicines_by_revenue(tables, count, tax_inclusive)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The share of net revenue that the leading medicines bring in."""
-    return sellers.revenue_concentration(Tables.from_folder(spark, data_dir), count)
+    return sellers.revenue_concentration(Tables.from_source(spark, data_dir), count)
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per month, against the month and the year before."""
-    return trends.monthly_revenue_trend(Tables.from_folder(spark, data_dir))
+    return trends.monthly_revenue_trend(Tables.from_source(spark, data_dir))
 
 
 def revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the year ranked by mean net revenue, to time promotions."""
-    return trends.revenue_seasonality(Tables.from_folder(spark, data_dir))
+    return trends.revenue_seasonality(Tables.from_source(spark, data_dir))

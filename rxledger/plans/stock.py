@@ -15,59 +15,59 @@ def stock_movement(
 ) -> DataFrame:
     """Opening stock, purchases, sales and closing stock per medicine for a period."""
     period = Period(start, end)
-    return movement.stock_movement(Tables.from_folder(spark, data_dir), period)
+    return movement.stock_movement(Tables.from_source(spark, data_dir), period)
 
 
 def stockout_spells(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The runs of days on which the books show a medicine out of stock."""
-    return movement.stockout_spells(Tables.from_folder(spark, data_dir), today)
+    return movement.stockout_spells(Tables.from_source(spark, data_dir), today)
 
 
 def near_expiry_batches(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The batches that expire within `days` and still have units left."""
-    return expiry.near_expiry_batches(Tables.from_folder(spark, data_dir), today, days)
+    return expiry.near_expiry_batches(Tables.from_source(spark, data_dir), today, days)
 
 
 def expiry_risk_summary(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The number, units and cost of the batches that are about to expire."""
-    return expiry.expiry_risk_summary(Tables.from_folder(spark, data_dir), today, days)
+    return expiry.expiry_risk_summary(Tables.from_source(spark, data_dir), today, days)
 
 
 def markdown_candidates(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The near-expiry batches in the order in which to promote them."""
-    return expiry.markdown_candidates(Tables.from_folder(spark, data_dir), today, days)
+    return expiry.markdown_candidates(Tables.from_source(spark, data_dir), today, days)
 
 
 def expired_stock_losses(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The units and cost lost to expiry, per month."""
-    return expiry.expired_stock_losses(Tables.from_folder(spark, data_dir), today)
+    return expiry.expired_stock_losses(Tables.from_source(spark, data_dir), today)
 
 
 def expiry_sell_through(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much of each batch will sell before it expires, at the usual pace."""
-    return expiry.expiry_sell_through(Tables.from_folder(spark, data_dir), today)
+    return expiry.expiry_sell_through(Tables.from_source(spark, data_dir), today)
 
 
 def supplier_returns(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The units to send back to each supplier because they will expire unsold within `days`."""
-    return capital.supplier_returns(Tables.from_folder(spark, data_dir), today, days)
+    return capital.supplier_returns(Tables.from_source(spark, data_dir), today, days)
 
 
 def stock_valuation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each medicine's stock at cost, by remaining shelf life."""
-    return capital.stock_valuation(Tables.from_folder(spark, data_dir), today)
+    return capital.stock_valuation(Tables.from_source(spark, data_dir), today)
 
 
 def slow_moving_stock(
     spark: SparkSession, data_dir: str, today: date = TODAY, cover_days: int = capital.LONG_DAYS
 ) -> DataFrame:
     """The medicines with more stock than they will sell in `cover_days`."""
-    return capital.slow_moving_stock(Tables.from_folder(spark, data_dir), today, cover_days)
+    return capital.slow_moving_stock(Tables.from_source(spark, data_dir), today, cover_days)

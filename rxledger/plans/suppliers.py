@@ -11,29 +11,29 @@ from rxledger.sources.tables import Tables
 
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, value, range, mean price and leading medicine per supplier."""
-    return performance.supplier_performance(Tables.from_folder(spark, data_dir))
+    return performance.supplier_performance(Tables.from_source(spark, data_dir))
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's rank and share of the purchase value."""
-    return performance.supplier_concentration(Tables.from_folder(spark, data_dir))
+    return performance.supplier_concentration(Tables.from_source(spark, data_dir))
 
 
 def supplier_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality, lead time and returns per supplier, to take into negotiations."""
-    return performance.supplier_delivery_scorecard(Tables.from_folder(spark, data_dir))
+    return performance.supplier_delivery_scorecard(Tables.from_source(spark, data_dir))
 
 
 def supplier_price_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """What buying each medicine from its cheapest supplier would have saved in the past year."""
-    return sourcing.supplier_price_gaps(Tables.from_folder(spark, data_dir), today)
+    return sourcing.supplier_price_gaps(Tables.from_source(spark, data_dir), today)
 
 
 def medicine_sourcing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each medicine depends on a single supplier."""
-    return sourcing.medicine_sourcing_risk(Tables.from_folder(spark, data_dir))
+    return sourcing.medicine_sourcing_risk(Tables.from_source(spark, data_dir))
 
 
 def approx_recent_median_cost(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each medicine's lowest, approximate median and highest price of the past year."""
-    return sourcing.approx_recent_median_cost(Tables.from_folder(spark, data_dir), today)
+    return sourcing.approx_recent_median_cost(Tables.from_source(spark, data_dir), today)

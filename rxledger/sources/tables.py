@@ -22,6 +22,14 @@ class Tables:
         """Tables given as DataFrames, under their table names."""
         return cls(frames.get, "the given DataFrames")
 
+    @classmethod
+    def from_source(cls, spark: SparkSession, source: str) -> "Tables":
+        """The tables in a folder, or in a database of the catalog if `source` is `catalog:NAME`."""
+        scheme, _, database = str(source).partition(":")
+        if scheme == "catalog" and database:
+            return cls.from_catalog(spark, database)
+        return cls.from_folder(spark, source)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
         """Tables that a load job stored in `folder`, or Parquet at `NAME.parquet` or `NAME`."""

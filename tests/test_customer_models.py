@@ -162,10 +162,15 @@ def test_segments_are_tighter_than_bands_of_spend(tables, folder):
     assert scatter(customers.segment) < scatter(5 * np.arange(len(points)) // len(points))
 
 
-@pytest.mark.parametrize("customers", [0, 3])
-def test_too_few_different_customers_share_one_segment(make_tables, customers):
-    alike = make_tables(pharmacy_sale=[(n, "2025-01-01", None, None, n) for n in range(customers)])
-    assert [row.segment for row in customer_segments(alike, TODAY).collect()] == [0] * customers
+@pytest.mark.parametrize(
+    ("spends", "segments"), [([], []), ([9], [0]), ([0, 0, 0], [0, 0, 0]), ([90, 5, 90], [1, 0, 1])]
+)
+def test_few_different_customers_make_few_segments(make_tables, spends, segments):
+    tables = make_tables(
+        pharmacy_sale=[(n, "2025-01-01", None, None, n) for n in range(len(spends))],
+        pharmacy_sale_item=[(n, n, 1, "B", 1, spend) for n, spend in enumerate(spends)],
+    )
+    assert [row[-1] for row in sorted(rows_of(customer_segments(tables, TODAY)))] == segments
 
 
 def test_recommendations_beat_the_most_popular_and_ignore_later_sales(tables, folder):

@@ -14,6 +14,7 @@ from rxledger.jobs.export import standard_reports
 from rxledger.operators.margins.profit import medicine_margins
 from rxledger.operators.revenue.totals import monthly_revenue
 from rxledger.operators.stock.movement import stock_movement
+from rxledger.plans import ingestion, planning, revenue, stock
 from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY
 from rxledger.session import shared_folder
 from tests.support import assert_same_rows, rows_of
@@ -62,6 +63,15 @@ def test_periods_and_columns_reach_the_scans(messy, configure):
         assert pushed_down in scan
 
 
+def test_bucketed_tables_give_the_same_reports_with_no_bill_shuffle(spark, messy_folder, tmp_path):
+    ingestion.bucket_by_bill(spark, messy_folder, "by_bill", str(tmp_path), buckets=4)
+    for report in (revenue.monthly_revenue, stock.stock_movement, planning.low_stock_alerts):
+        plain, bucketed = report(spark, messy_folder), report(spark, "catalog:by_bill")
+        assert "hashpartitioning(sale_id" in plan_of(plain)
+        assert "hashpartitioning(sale_id" not in plan_of(bucketed)
+        assert_same_rows(rows_of(bucketed), rows_of(plain))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
