@@ -57,6 +57,7 @@ def day_or_time(text: str) -> date:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per plan."""
     parser = argparse.ArgumentParser(prog="rxledger", description="Pharmacy analytics on Spark.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():

@@ -66,10 +66,13 @@ class Period:
             raise ValueError(f"the period starts ({self.start}) after it ends ({self.end})")
 
     def has_begun_at(self, column: str) -> Column:
+        """Whether a day or time is at or after the start."""
         return F.col(column) >= instant(self.start)
 
     def has_not_ended_at(self, column: str) -> Column:
+        """Whether a day or time is at or before the end."""
         return F.col(column) <= instant(self.end)
 
     def contains(self, column: str) -> Column:
+        """Whether a day or time lies in the period."""
         return self.has_begun_at(column) & self.has_not_ended_at(column)

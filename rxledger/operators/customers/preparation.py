@@ -65,6 +65,7 @@ class FeaturePreparation:
         return rows.withColumns(filled)
 
     def save(self, commit: Commit) -> None:
+        """Write the fit as part of `commit`."""
         fitted = {"means": self.means, "label_counts": self.label_counts}
         fields = [
             F.struct(*(F.lit(value).alias(name) for name, value in values.items())).alias(kind)
@@ -75,5 +76,6 @@ class FeaturePreparation:
 
     @classmethod
     def load(cls, store: Store) -> "FeaturePreparation":
+        """The fit that was last saved to `store`."""
         fitted = store.read("feature_defaults").first().asDict(recursive=True)
         return cls(**fitted, codes=store.read("feature_codes"))

@@ -117,6 +117,7 @@ class RepeatPurchaseModel:
         )
 
     def save(self, commit: Commit) -> None:
+        """Write the trees and their preparation as part of `commit`, so they change together."""
         self.preparation.save(commit)
         if self.trees is None:
             commit.drop("trees")
@@ -125,6 +126,7 @@ class RepeatPurchaseModel:
 
     @classmethod
     def load(cls, store: Store) -> "RepeatPurchaseModel":
+        """The model that was last saved to `store`."""
         trees = GBTClassificationModel.load(store.location("trees")) if "trees" in store else None
         return cls(FeaturePreparation.load(store), trees)
 

@@ -86,12 +86,11 @@ def with_sale_date(lines: DataFrame, sales: DataFrame) -> DataFrame:
 
 def line_totals() -> list[Column]:
     """Aggregates of sale lines. `priced_units` are the units that contribute to `gross`."""
+    priced_units = F.when(F.col("selling_price").isNotNull(), F.col("sold_quantity"))
     return [
         F.count("*").alias("line_count"),
         F.sum("sold_quantity").alias("units"),
-        F.sum(F.when(F.col("selling_price").isNotNull(), F.col("sold_quantity"))).alias(
-            "priced_units"
-        ),
+        F.sum(priced_units).alias("priced_units"),
         F.sum(line_gross()).alias("gross"),
         F.sum("discount_amount").alias("discount"),
     ]

@@ -36,12 +36,15 @@ class ReorderPolicy:
         return self.service_factor * F.sqrt(self._lead_weeks(lead_days)) * F.col("sd")
 
     def unrounded_point(self, lead_days: Column | None = None) -> Column:
+        """The lead time's mean demand plus the safety stock."""
         return self._lead_weeks(lead_days) * F.col("mean") + self.safety_stock(lead_days)
 
     def reorder_point(self) -> Column:
+        """The stock, in whole units, at or below which to order."""
         return F.ceil(self.unrounded_point())
 
     def target_stock(self) -> Column:
+        """The stock, in whole units, to order up to."""
         return F.ceil((self.lead_days + self.cover_days) / 7 * F.col("mean") + self.safety_stock())
 
     def _lead_weeks(self, lead_days: Column | None) -> Column:
