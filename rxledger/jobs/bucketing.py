@@ -5,21 +5,18 @@ Spark sums and joins them bucket by bucket instead, so that shuffle is paid once
 bucket cannot be split, so tables in which one bill holds many of the lines are better left plain.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rxledger.session import in_parallel
-from rxledger.sources.schemas import SOURCE_TABLES
+from rxledger.sources.schemas import SCHEMAS, SOURCE_TABLES
 from rxledger.sources.tables import Tables
 
 
-def bucket_by_bill(
-    tables: Tables, database: str, folder: str, buckets: int, names: Sequence[str] = SOURCE_TABLES
-) -> Tables:
-    """Create the named tables in `database`, with their files in `folder`, and return them."""
-    sources = tables.checked(*names)
+def bucket_by_bill(tables: Tables, database: str, folder: str, buckets: int) -> Tables:
+    """Create a copy of each table in `database`, with its files in `folder`, and return these."""
+    sources = tables.checked(*(name for name in SCHEMAS if name in SOURCE_TABLES or name in tables))
     spark = tables.lines.sparkSession
     location = f"{folder}/{database}"
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])

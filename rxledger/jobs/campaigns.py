@@ -28,7 +28,7 @@ from rxledger.session import in_parallel, materialize
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
-# Customers at least this likely to return are worth growing; less likely ones, winning back.
+# From these chances of returning, a customer is worth growing or winning back. The rest are gone.
 GROW_FROM_PROBABILITY = 0.5
 WIN_BACK_FROM_PROBABILITY = 0.15
 

@@ -42,6 +42,11 @@ class FeaturePreparation:
         label_counts = dict.fromkeys(categories, 0) | dict(counted(codes, "feature").collect())
         return cls(dict(zip(numbers, means)), label_counts, codes)
 
+    @property
+    def sources(self) -> list[str]:
+        """The input columns: the numbers, then the categories."""
+        return [*self.means, *self.label_counts]
+
     @property
     def columns(self) -> list[str]:
         """The prepared columns: the numbers, then `NAME_code` for each category."""

@@ -88,19 +88,20 @@ class RepeatPurchaseModel:
         return self.preparation.columns
 
     def contributions(self, examples: DataFrame) -> DataFrame:
-        """Per customer and `feature`: its `value` and what it adds to their log-odds.
+        """Per customer and `feature`: what is `recorded`, its prepared `value` and its effect.
 
-        These are Shapley values against a customer of whom nothing is known, so they add up to the
-        gap between the two. As features interact at most in pairs, the exact value is the mean of
-        just two effects: of learning the feature first, and of learning it last.
+        Each `contribution` is a Shapley value against a customer of whom nothing is known, so they
+        add up to the gap in log-odds between the two. As features interact at most in pairs, it is
+        exactly the mean of two effects: of learning the feature first, and of learning it last.
         """
         own, default, place = F.col("own"), F.lit(self.preparation.defaults), F.col("place")
 
         def swapped(values: Column, others: Column) -> Column:
             return F.transform(values, lambda x, at: F.when(at == place, others[at]).otherwise(x))
 
-        customers = self.preparation.apply(examples).select(
-            "customer_id", F.array(*self.features).alias("own")
+        recorded = F.array(*(F.col(name).cast("string") for name in self.preparation.sources))
+        customers = self.preparation.apply(examples.withColumn("recorded", recorded)).select(
+            "customer_id", "recorded", F.array(*self.features).alias("own")
         )
         rows = self._with_log_odds(customers, own, "log_odds")
         rows = self._with_log_odds(rows, default, "none")
@@ -111,6 +112,7 @@ class RepeatPurchaseModel:
         return rows.select(
             "customer_id",
             "feature",
+            F.col("recorded")[place].alias("recorded"),
             own[place].alias("value"),
             (effects / 2).alias("contribution"),
             "log_odds",

@@ -76,6 +76,8 @@ def follow_inbox(
     inbox: str,
     out_dir: str,
     every_seconds: int | None = None,
+    max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run a live job on the files in `inbox`: once, or every so many seconds until stopped."""
     at_rest = Tables.from_source(spark, data_dir)
@@ -90,7 +92,8 @@ def follow_inbox(
     }
     if job not in jobs:
         raise ValueError(f"unknown live job {job}; the jobs are {', '.join(jobs)}")
-    return jobs[job].run(inbox, Store(spark, out_dir), every_seconds=every_seconds)
+    pace = {"every_seconds": every_seconds, "max_files": max_files, "partitions": partitions}
+    return jobs[job].run(inbox, Store(spark, out_dir), **pace)
 
 
 def _replay(job: LiveJob, spark: SparkSession, history: Tables, instalments: int) -> DataFrame:

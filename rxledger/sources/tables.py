@@ -71,9 +71,24 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """These tables with some of them exchanged, for instance for a filtered view."""
-        return Tables(lambda name: frames[name] if name in frames else self[name], self._origin)
+        known = {**self._opened, **frames}
+
+        def open_table(name: str) -> DataFrame | None:
+            return known[name] if name in known else self._open_table(name)
+
+        return Tables(open_table, self._origin)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._opened or self._open_table(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
+        """A table's declared columns. Others are hidden, so none can clash with a computed one."""
+        rows = self.as_stored(name)
+        undeclared = [column for column in rows.columns if column not in SCHEMAS[name].names]
+        return rows.drop(*undeclared) if undeclared else rows
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all its columns."""
         if name not in SCHEMAS:
             raise SchemaError(f"unknown table {name}; the tables are {', '.join(SCHEMAS)}")
         if name not in self._opened:

@@ -7,7 +7,7 @@ bill. So each micro-batch is joined as a batch, and its sums are added to the st
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of, instant, week_of
@@ -30,6 +30,9 @@ WAITING_HEADERS = "waiting_headers"
 
 MAX_WAIT = timedelta(days=7)
 
+# With slots this long, three lines in four look for their header in one slot only.
+WAITS_PER_SLOT = 7
+
 
 def monthly_revenue(at_rest: Tables) -> LiveJob:
     """The monthly revenue report, as lines arrive for headers and medicines that are `at_rest`."""
@@ -95,9 +98,8 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
             rows.agg(*(F.max(feed).alias(feed) for feed in ("line_at", "header_at"))).first,
         )
         pairs = (
-            bills.join(headers, "sale_id")
+            _arrived_together(bills, headers, max_wait)
             .where(bills["is_new"] | headers["is_new"])
-            .where(F.abs(F.col("line_at") - F.col("header_at")) <= F.lit(max_wait))
             .select(*keys, "copies", *measures)
         )
         commit.accumulate(DAILY_TAKINGS, weighted_sums(pairs, list(measures)), keys)
@@ -117,3 +119,19 @@ def daily_takings(max_wait: timedelta = MAX_WAIT) -> LiveJob:
         return commit.replace(table, rows)
 
     return LiveJob(DAILY_TAKINGS, ["pharmacy_sale", "pharmacy_sale_item"], feeds, merge)
+
+
+def _arrived_together(bills: DataFrame, headers: DataFrame, max_wait: timedelta) -> DataFrame:
+    """Join on `sale_id` within `max_wait`. Slots of time split a bill id that is used for years."""
+    wait, slot_days = F.lit(max_wait), WAITS_PER_SLOT * (max_wait.days + 1)
+
+    def slot(arrival: Column) -> Column:
+        return F.floor(F.unix_date(arrival.cast("date")) / slot_days)
+
+    line_at, header_at = F.col("line_at"), F.col("header_at")
+    in_reach = F.explode(F.sequence(slot(line_at - wait), slot(line_at + wait)))
+    return (
+        bills.withColumn("slot", in_reach)
+        .join(headers.withColumn("slot", slot(header_at)), ["sale_id", "slot"])
+        .where(header_at.between(line_at - wait, line_at + wait))
+    )

@@ -102,7 +102,10 @@ def test_a_saved_model_scores_other_customers_without_retraining(messy, scoring_
 
 def test_contributions_are_the_exact_shapley_values(tables, scoring_store):
     explained = campaigns.explain_repeat_purchases(tables, TODAY).toPandas()
-    individual, overall = explained.dropna(), explained[explained.customer_id.isna()]
+    is_overall = explained.customer_id.isna()
+    individual, overall = explained[~is_overall], explained[is_overall]
+    channels = individual[individual.feature == "signup_channel_code"]
+    assert set(channels.recorded) == {row.signup_channel for row in tables.profiles.collect()}
     strengths = individual.contribution.abs().groupby(individual.feature).mean()
     assert dict(zip(overall.feature, overall.contribution)) == pytest.approx(strengths.to_dict())
     assert overall[overall.feature_rank == 1].feature.item() == strengths.idxmax()

@@ -65,7 +65,7 @@ def test_periods_and_columns_reach_the_scans(messy, configure):
 
 def test_bucketed_tables_give_the_same_reports_with_no_bill_shuffle(spark, messy_folder, tmp_path):
     ingestion.bucket_by_bill(spark, messy_folder, "by_bill", str(tmp_path), buckets=4)
-    for report in (revenue.monthly_revenue, stock.stock_movement, planning.low_stock_alerts):
+    for report in (revenue.monthly_revenue, stock.stock_movement, planning.purchase_order_plan):
         plain, bucketed = report(spark, messy_folder), report(spark, "catalog:by_bill")
         assert "hashpartitioning(sale_id" in plan_of(plain)
         assert "hashpartitioning(sale_id" not in plan_of(bucketed)

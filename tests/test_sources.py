@@ -15,7 +15,8 @@ from pyspark.errors import PySparkException
 
 from rxledger import Store, Tables
 from rxledger.jobs.loading import extract_database_tables, load_csv_dataset
-from rxledger.operators.quality.profiles import column_check_totals
+from rxledger.jobs.sales_fact import sales_fact
+from rxledger.operators.quality.profiles import column_check_totals, table_inventory
 from rxledger.sources.csv_files import csv_tables, read_csv, write_csv
 from rxledger.sources.database import Database, consistent_snapshot, hold_still
 from rxledger.sources.schemas import SCHEMAS, SOURCE_TABLES, SchemaError, conform
@@ -41,6 +42,13 @@ def test_narrow_numbers_widen_and_zoned_times_become_store_time(spark):
     assert conformed.first().sale_datetime == datetime(2025, 11, 2, 12, 0, 0, 1)
 
 
+def test_undeclared_columns_are_listed_but_cannot_clash_with_computed_ones(messy):
+    lines = messy.lines.selectExpr("*", "DATE '2000-01-01' AS sale_date", "0 AS unit_cost")
+    wider = messy.replacing(pharmacy_sale_item=lines)
+    assert_same_rows(rows_of(sales_fact(wider)), rows_of(sales_fact(messy)))
+    assert ",".join(lines.columns) in [row.column_names for row in table_inventory(wider).collect()]
+
+
 def test_tables_open_from_the_catalog(spark, messy):
     messy.suppliers.createOrReplaceGlobalTempView("drug_supplier")
     tables = Tables.from_catalog(spark, "global_temp")
