@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions.graphs import connected_components
 from rxledger.functions.joins import counted, lookup
 from rxledger.functions.money import or_zero
 from rxledger.operators.baskets.itemsets import basket_items
@@ -18,7 +19,7 @@ def product_families(
     found = co_occurrence(basket_items(tables), min_shared)
     strong = found.with_similarity().where(F.col("similarity") >= min_similarity)
     links = materialize(strong.select(*PAIR))
-    components = connected_components(links)
+    components = connected_components(links).toDF("item", "component")
     families = components.groupBy("component").agg(
         F.min("item").alias("family_id"), F.count("*").alias("family_size")
     )
@@ -32,33 +33,3 @@ def product_families(
             or_zero("link_count").alias("link_count"),
         )
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `item` with its `component`, one arbitrary item among those connected to it.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every item merges
-    into whichever of itself and its neighbours hashes lowest. That shrinks any graph, even a long
-    chain, by a steady fraction, so the passes grow only with the logarithm of its size.
-    """
-    merges = []
-    while not merges or not links.isEmpty():
-        draws = [
-            F.struct(F.xxhash64(side, F.lit(len(merges))).alias("draw"), F.col(side).alias("id"))
-            for side in PAIR
-        ]
-        winner = F.min(F.least(*draws))["id"].alias("component")
-        merge = materialize(both_ways(links).groupBy("item").agg(winner))
-        merges.append(merge)
-        for side in PAIR:
-            merged = lookup(links, merge.toDF(side, "component"), [side])
-            links = merged.withColumn(side, F.col("component")).drop("component")
-        apart = links.where(F.col("item") != F.col("other"))
-        links = materialize(apart.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct())
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = lookup(merge, components.toDF("component", "final"), ["component"]).select(
-            "item", F.coalesce("final", "component").alias("component")
-        )
-    return materialize(components)

@@ -7,8 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from rxledger.functions.graphs import connected_components
 from rxledger.operators.baskets import pairs
-from rxledger.operators.baskets.families import connected_components
 from rxledger.operators.baskets.itemsets import Support, basket_items, frequent_itemsets
 from rxledger.operators.baskets.rules import cross_sell_recommendations, product_bundles
 from tests.support import rows_of
@@ -96,5 +96,5 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
     chain = spark.range(300).select(F.col("id").alias("item"), (F.col("id") + 1).alias("other"))
     star = spark.range(1001, 1200).select(F.lit(1000), "id")
     extents = connected_components(chain.union(star)).groupBy("component")
-    found = extents.agg(F.min("item"), F.max("item"), F.count("*")).drop("component")
+    found = extents.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert sorted(rows_of(found)) == [(0, 300, 301), (1000, 1199, 200)]
