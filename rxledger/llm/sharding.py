@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxledger.functions.joins import broadcast_if_small, measured
-from rxledger.llm.frames import annotated, free_name, local_table, uniform
+from rxledger.llm.frames import annotated, free_name, local_table
 from rxledger.llm.min_cost_flow import cheapest_flow
 from rxledger.session import SHUFFLE_PARTITIONS
 from rxledger.sources.files import Folder
@@ -190,7 +190,8 @@ def _transferred(shards: Shards, transfers: Sequence[Transfer]) -> DataFrame:
     layout = "path string, shard array<array<struct<upto: double, shard: int>>>"
     table = broadcast_if_small(local_table(shards.spark, routes.items(), layout), len(transfers))
     choices = F.col("shard")[_block() % F.size("shard")]
-    draw = uniform(F.col(origin)["row_index"])
+    # Multiples of the golden ratio spread more evenly over [0, 1) than random draws do.
+    draw = F.col(origin)["row_index"] * ((math.sqrt(5) - 1) / 2) % 1
     shard = F.filter(choices, lambda choice: draw < choice["upto"])[0]["shard"]
     routed = annotated(rows, F.col(origin)["file_path"], table)
     return routed.withColumn("shard", shard).drop(origin)

@@ -1,6 +1,7 @@
 """Removing the paragraphs and passages that an earlier document already has."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -48,8 +49,16 @@ def remove_repeated_passages(
     repeated rows get the same result. Rows without a doc_id are one last document. No rows give no
     rows.
     """
-    ratio = exact_ratio(threshold)
     reader = _Reader(min_words, width, Banding.tuned(threshold, recall))
+    cuts = _find_cuts(docs, reader, exact_ratio(threshold), block_tokens)
+    name = free_name(docs, "_cuts")
+    layout = pa.struct(arrow_schema(_CUT))
+    cut = column_function(lambda rows: _cut_all(rows, layout), _CUT)
+    marked = annotated(docs, _row_key(), cuts.toDF("row_key", name))
+    return with_fields(marked, cut(F.struct("text", f"{name}.*"))).drop(name)
+
+
+def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens: int) -> DataFrame:
     texts = docs.select(
         _row_key().alias("row_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
@@ -69,13 +78,7 @@ def remove_repeated_passages(
         sets = details.select(F.inline("sets")).dropDuplicates(["node"])
         sets = sets.withColumn("copies", F.lit(1).cast("long"))
         components = components_of(join_sets(colliding, sets, ratio, block_tokens, save))
-        cuts = materialize(_cuts(_units(sketches, details, components, min_words)))
-
-    name = free_name(docs, "_cuts")
-    layout = pa.struct(arrow_schema(_CUT))
-    cut = column_function(lambda rows: _cut_all(rows, layout), _CUT)
-    marked = annotated(docs, _row_key(), cuts.toDF("row_key", name))
-    return with_fields(marked, cut(F.struct("text", f"{name}.*"))).drop(name)
+        return materialize(_later_units(_units(sketches, details, components, reader.min_words)))
 
 
 @dataclass(frozen=True)
@@ -186,7 +189,7 @@ def _units(
     return paragraphs.union(runs).union(texts)
 
 
-def _cuts(units: DataFrame) -> DataFrame:
+def _later_units(units: DataFrame) -> DataFrame:
     """Per row_key, the starts and stops of the units that an earlier document has."""
     repeated = (
         units.groupBy("key")
