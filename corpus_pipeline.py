@@ -24,9 +24,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop documents that had nothing else."""
-    cleaned = substring_dedup.remove_repeated_passages(docs)
-    kept = cleaned.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema)
+    others = F.struct("*").dropFields("doc_id", "text").alias("others")
+    cleaned = substring_dedup.remove_repeated_passages(docs.select("doc_id", "text", others))
+    is_whole = F.col("removed_words") == 0
+    n_chars = F.when(is_whole, F.col("others.n_chars")).otherwise(F.length("text"))
+    return (
+        cleaned.where(is_whole | F.col("text").rlike(r"\S"))
+        .withColumn("others", F.col("others").withField("n_chars", n_chars))
+        .select("doc_id", "text", "others.*")
+        .to(docs.schema.toNullable())
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
