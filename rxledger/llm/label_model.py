@@ -30,33 +30,52 @@ class LabelModel:
         """Fit to distinct rows of 0/1 `votes`.
 
         `unknown` counts each row's documents without a label, and `known` those labelled 0 and 1.
-        Labels are optional. The first guess is that two votes make a label likelier than not.
+        Labels are optional. At first, echoing and agreement that the label causes look alike, so
+        several fits start with ever more dependencies, and the likeliest for its size is kept.
         """
-        chance = 1 - 0.6 ** votes.sum(axis=1)
-        chance = (known[:, 1] + chance) / (known.sum(axis=1) + 1)
-        sides = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
+
+        def worth(model: LabelModel) -> float:
+            joint = model._log_joint(votes)
+            likelihood = unknown @ np.logaddexp(*joint) + (known.T * joint).sum()
+            edges = (model.parents != np.arange(len(model.parents))).sum()
+            return likelihood - edges * _edge_price(model.together)
+
+        fits = (cls._climb(votes, unknown, known, edges, passes) for edges in (0, 1, 2, 4, 8))
+        return max(fits, key=worth)
+
+    @classmethod
+    def _climb(
+        cls, votes: np.ndarray, unknown: np.ndarray, known: np.ndarray, edges: int, passes: int
+    ) -> "LabelModel":
+        """Run expectation-maximization, with at most `edges` dependencies in its first half."""
+        voters = votes.shape[1]
+        # The first guess is that two votes make a label likelier than not.
+        chance = (known[:, 1] + 1 - 0.6 ** votes.sum(axis=1)) / (known.sum(axis=1) + 1)
+        sides = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * voters)
         for done in range(passes):
             counts = known + unknown[:, None] * np.stack([1 - chance, chance], axis=1)
             tables = np.stack([sides.T @ (sides * weight[:, None]) for weight in counts.T])
-            together = tables.reshape(2, *(votes.shape[1], 2) * 2).swapaxes(2, 3)
-            # Until the labels have settled, agreement that they cause would look like echoing.
-            independent = np.arange(votes.shape[1])
-            model = cls(together, _dependency_tree(together) if 2 * done >= passes else independent)
+            together = tables.reshape(2, voters, 2, voters, 2).swapaxes(2, 3)
+            model = cls(together, _dependency_tree(together, edges if 2 * done < passes else None))
             chance = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of `votes`."""
+        if_zero, if_one = self._log_joint(votes)
+        return sigmoid(if_one - if_zero)
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """For each label, the log of the chance of it together with each row of `votes`."""
         voters = np.arange(len(self.parents))
         tables = self.together[:, self.parents, voters]
         roots = self.parents == voters
         tables[:, roots] = tables[:, roots].sum(axis=2, keepdims=True)
-        prior = self._class_sizes + 1
+        prior = (self._class_sizes + 1) / (self._class_sizes.sum() + 2)
         # Smoothing in proportion to the classes makes a vote that was never seen no evidence.
-        tables = tables + _SMOOTHING * (prior / prior.sum())[:, None, None, None]
+        tables = tables + _SMOOTHING * prior[:, None, None, None]
         rates = np.log(tables / tables.sum(axis=3, keepdims=True))
-        evidence = (rates[1] - rates[0])[voters, votes[:, self.parents], votes].sum(axis=1)
-        return sigmoid(evidence + np.log(prior[1] / prior[0]))
+        return np.log(prior)[:, None] + rates[:, voters, votes[:, self.parents], votes].sum(axis=2)
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -79,19 +98,25 @@ class LabelModel:
         return self.together[:, 0, 0].sum(axis=(1, 2))
 
 
-def _dependency_tree(together: np.ndarray) -> np.ndarray:
-    """Each voter's parent, or itself where the best dependency does not pay for its parameters."""
+def _edge_price(together: np.ndarray) -> float:
+    """What the two parameters of a dependency must gain, by the Bayesian information criterion."""
+    return np.log(2 + together[:, 0, 0].sum())
+
+
+def _dependency_tree(together: np.ndarray, max_edges: int | None) -> np.ndarray:
+    """Each voter's parent, or itself where the best dependency is too weak."""
     cells = together + 1e-9
     expected = cells.sum(axis=3, keepdims=True) * cells.sum(axis=4, keepdims=True)
     expected /= cells.sum(axis=(3, 4), keepdims=True)
     gain = (cells * np.log(cells / expected)).sum(axis=(0, 3, 4))
-    price = np.log(2 + cells[:, 0, 0].sum())
-    parents = np.arange(len(gain))
+    parents, edges = np.arange(len(gain)), []
     joined = parents == 0
     while not joined.all():
         offers = np.where(np.outer(joined, ~joined), gain, -np.inf)
         parent, voter = np.unravel_index(offers.argmax(), offers.shape)
         joined[voter] = True
-        if gain[parent, voter] > price:
+        edges.append((gain[parent, voter], parent, voter))
+    for strength, parent, voter in sorted(edges, reverse=True)[:max_edges]:
+        if strength > _edge_price(together):
             parents[voter] = parent
     return parents

@@ -57,7 +57,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     ]
     rows += [(0, "", None), (20, "", "something")]
     alike = likeness(fingerprint("text"), fingerprint("other"))
-    means = dict(rows_of(documents(spark, rows, "other string").groupBy("doc_id").agg(F.avg(alike))))
+    pairs = documents(spark, rows, "other string")
+    means = dict(rows_of(pairs.groupBy("doc_id").agg(F.avg(alike))))
     assert means[0] == 1 and means[10] == pytest.approx(0.5, abs=0.05) and means[20] < 0.1
     missing = likeness(F.lit(None).cast("string"), fingerprint(F.lit("a")))
     assert spark.range(1).select(missing).first()[0] is None

@@ -39,7 +39,7 @@ def test_only_the_excess_moves_and_other_files_stay(spark, tmp_path):
 
     before = {row.doc_id: row.shard for row in assert_whole(old, rows)}
     found, fifth = assert_whole(new, rows), old.sizes().total() / 5
-    assert dict(new.sizes()) == pytest.approx({0: fifth, 1: fifth, 2: fifth, 3: 2 * fifth}, rel=0.01)
+    assert [new.sizes()[n] / fifth for n in range(4)] == pytest.approx([1, 1, 1, 2], rel=0.01)
     moved = sum(row.size for row in found if row.shard != before[row.doc_id])
     assert moved == pytest.approx(old.sizes()[9] + old.sizes()[2] - fifth, rel=0.005)
     assert {file for file in old.files if file.shard < 2} < set(old.files) & set(new.files)

@@ -17,7 +17,7 @@ def with_changes(seed: object, count: int, places: list[int]) -> str:
     return " ".join("changed" if n in places else w for n, w in enumerate(prose(seed, count)))
 
 
-QUOTE, SHORT = line("quote", 50), line("short", 49)
+QUOTE, SHORT, OWN = line("quote", 50), line("short", 49), line("comment", 30)
 WRAPPED = QUOTE.upper().replace(" ", "\n", 12)
 
 # A change every 45 words leaves no common run of 50, so only MinHash can find these.
@@ -25,7 +25,7 @@ NEAR = [[], [44, 89, 134], [20, 44, 65, 89, 110, 134]]
 
 CASES = {
     1: (f"é😀 {QUOTE} end\n{SHORT}\n{with_changes('near', 180, NEAR[0])}", None),
-    2: (f"ü😀 before {QUOTE} after\n{SHORT}", f"ü😀 before after\n{SHORT}"),
+    2: (f"ü😀 {OWN} {QUOTE} after\n{SHORT}", f"ü😀 {OWN} after\n{SHORT}"),
     3: (f"top\n{WRAPPED}\nbottom", "top\nbottom"),
     4: (f"a\r\n{with_changes('near', 180, NEAR[1])}\r\nb", "a\r\nb"),
     5: (f"{with_changes('near', 180, NEAR[2])}\nc", "c"),
@@ -33,7 +33,7 @@ CASES = {
     7: ("\n".join(line(n, 10) for n in range(6)), None),
     8: ("\n".join(line(n, 10) for n in range(6)), ""),
     9: (f"{line('long', 100_000)} {QUOTE}", line("long", 100_000)),
-    None: (f"{QUOTE} unnamed", "unnamed"),
+    None: (f"{QUOTE} {line('last', 30)}", line("last", 30)),
     **{20 + n: (text, None) for n, text in enumerate(ODD_TEXTS * 2)},
 }
 

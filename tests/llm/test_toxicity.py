@@ -76,8 +76,8 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     model = LabelModel.fit(patterns, counts, np.zeros((len(patterns), 2)))
     assert model.accuracies == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.02)
     assert model.correlations[4, 5] > 0.99 and abs(model.correlations[0, 1]) < 0.05
-    echo_alone, two_good_voters = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
-    assert echo_alone < 0.05 and two_good_voters > 0.95
+    echo_alone, two_good = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
+    assert echo_alone < 0.05 and two_good > 0.95
 
 
 def test_terms_are_words_and_stems_without_case_or_punctuation():

@@ -36,7 +36,8 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path):
     archives = warc.write_archives(pages.coalesce(2), str(folder), archive_bytes=1500)
     records = warc.read_archives(archives)
 
-    assert Counter(rows_of(warc.restore_pages(records))) == Counter(rows)
+    written = Counter((page_id, url, html or "") for page_id, url, html in rows)
+    assert Counter(rows_of(warc.restore_pages(records))) == written
     revisits = records.where("record_type = 'revisit'")
     found = rows_of(revisits.select("page_id", "refers_to", "payload_bytes", "payload_digest"))
     digest = hashlib.sha256(shared.encode()).hexdigest()
