@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.session import materialize
+from rxledger.session import SHUFFLE_PARTITIONS, materialize
 
 # The most rows, of a few numbers each, that are ever sent to all executors on purpose.
 MAX_BROADCAST_ROWS = 500_000
 
+_BUCKETED = "rxledger.bucketed"
+
 
 def counted(rows: DataFrame, *keys: Column | str, name: str = "copies") -> DataFrame:
     """One row per combination of `keys`, with the number of rows it stands for."""
@@ -23,14 +25,48 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark splits a hot join partition only if both sides come straight from a shuffle and no later
     step counts on their partitioning; an aggregate on the join key prevents it. Joining on an
     expression that merely equals the key meets both conditions. Spark then broadcasts `table` if
-    it measures small, and otherwise spreads each hot key over several tasks.
+    it measures small, and otherwise spreads each hot key over several tasks. Where either side
+    comes from a table bucketed on the key, the key stays bare, so that the buckets are used.
     """
     other = {key: f"_other_{key}" for key in keys}
-    matches = [F.greatest(key, key) == F.greatest(other[key], other[key]) for key in keys]
+    matches = [
+        F.col(key) == F.col(other[key])
+        if any(_BUCKETED in side.schema[key].metadata for side in (rows, table))
+        else F.greatest(key, key) == F.greatest(other[key], other[key])
+        for key in keys
+    ]
     table = table.dropna(subset=list(keys)).withColumnsRenamed(other)
     return rows.join(table, matches, how).drop(*other.values())
 
 
+def marked_as_bucketed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Note on the columns `keys`, for `lookup`, that `table` is stored in buckets of them."""
+    return reduce(lambda rows, key: rows.withMetadata(key, {_BUCKETED: True}), keys, table)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int = 16) -> DataFrame:
+    """The inner join of two sides that may both have many rows with one `key`.
+
+    Such a key has far more pairs than rows, which Spark cannot see from the partition's size. So
+    its rows in `right`, which is read twice, are cut into blocks that each get a copy of `left`'s.
+    """
+    blocks = F.ceil(F.col("copies") / block_rows).alias("_blocks")
+    crowded = measured(counted(right, key).select(key, blocks).where("_blocks > 1"))
+    if crowded.isEmpty():
+        return lookup(left, right, [key], "inner")
+    count = F.coalesce("_blocks", F.lit(1))
+    every_block = F.explode(F.sequence(F.lit(0), count - 1))
+    own_block = F.pmod(F.xxhash64(*right.columns), count)
+    left, right = (
+        lookup(side, crowded, [key]).withColumn("_block", block).drop("_blocks")
+        for side, block in ((left, every_block), (right, own_block))
+    )
+    # A stated number of partitions keeps Spark from merging them for their small input.
+    partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    left = left.repartition(partitions, key, "_block")
+    return left.join(right.hint("shuffle_hash"), [key, "_block"]).drop("_block")
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow `table` for broadcast if its row count allows; otherwise it is shuffled."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table

@@ -31,6 +31,14 @@ class Folder:
         entries = self._files.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def visible_names(self) -> list[str]:
+        """The folder's own entries, without those that Spark's readers pass over."""
+        return [name for name in self.names_in(".") if not name.startswith(("_", "."))]
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

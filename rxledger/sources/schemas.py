@@ -88,6 +88,16 @@ SCHEMAS = {
         home_area=TEXT,
         signup_channel=TEXT,
     ),
+    "supplier_terms": _table(
+        supplier_id=ID,
+        order_cost=MONEY,
+        min_order_qty=UNITS,
+        pack_size=UNITS,
+        lead_weeks=IntegerType(),
+    ),
+    "medicine_offer": _table(
+        offer_id=ID, medicine_id=ID, start_date=DAY, end_date=DAY, discount_pct=IntegerType()
+    ),
     "sale_upload": _table(line_id=ID, file_name=TEXT, raw_line=TEXT),
     "sale_item_upload": _table(line_id=ID, file_name=TEXT, raw_line=TEXT),
 }

@@ -22,8 +22,8 @@ from rxledger.functions.joins import join_nulls_equal, narrowed_to
 from rxledger.session import materialize
 from rxledger.sources.files import Folder
 
-# An upsert writes only its own rows, which readers lay over the rest. After this many upserts the
-# table is written afresh, so that reads stay cheap.
+# An append or upsert writes only its own rows. Once a table has this many such folders, the newest
+# small ones are merged, so that reads stay cheap and a row is rewritten only a few times.
 MAX_CHANGE_FOLDERS = 16
 
 
@@ -56,8 +56,17 @@ class Store:
         return _read(self, self._table(name))
 
     def location(self, name: str) -> str:
-        """The folder that a table was last replaced with, for tools that read the files."""
-        return self.folder.path(self._table(name).base[0])
+        """The folder of a table that lies in just one; see `locations`."""
+        folder, *others = self.locations(name)
+        if others:
+            raise LookupError(f"{name} lies in several folders; ask for its locations")
+        return folder
+
+    def locations(self, name: str) -> list[str]:
+        """The folders whose files hold exactly a table's rows, for tools that read the files."""
+        if self._table(name).changes:
+            raise LookupError(f"the files of {name} hold replaced rows; read it through the store")
+        return [self.folder.path(folder) for folder in self._table(name).base]
 
     @contextmanager
     def commit(self, **progress: object) -> Iterator["Commit"]:
@@ -125,7 +134,11 @@ class Commit:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return just these rows as written."""
         folder = self._write(name, rows)
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).base.append(folder)
+        base = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).base
+        base.append(folder)
+        if len(base) >= MAX_CHANGE_FOLDERS:
+            first = self._first_to_merge(base)
+            base[first:] = [self._write(name, _scan(self.store, base[first:], rows.schema))]
         return _scan(self.store, [folder], rows.schema)
 
     def upsert(
@@ -144,10 +157,10 @@ class Commit:
         table = self._tables[name]
         changes = rows.withColumns({"_sequence": F.lit(len(table.changes)), "_keep": keep})
         table.keys = list(keys)
-        table.changes.append(self._write(name, changes))
+        table.changes.append(folder := self._write(name, changes))
         if len(table.changes) >= MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name).sortWithinPartitions(*keys))
-        return _scan(self.store, table.changes[-1:], rows.schema).where(keep)
+            self._merge_changes(name)
+        return _scan(self.store, [folder], rows.schema).where(keep)
 
     def accumulate(self, name: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add `increments`, one row per key, to the stored sums, and return the new sums.
@@ -170,6 +183,23 @@ class Commit:
         """Stop listing a table, if it is there. Its files stay."""
         self._tables.pop(name, None)
 
+    def _merge_changes(self, name: str) -> None:
+        """Rewrite the whole table only once its changes have grown as large as the rest."""
+        table, size = self._tables[name], self.store.folder.size
+        if sum(map(size, table.changes)) >= sum(map(size, table.base)):
+            self.replace(name, self.read(name).sortWithinPartitions(*table.keys))
+            return
+        first = self._first_to_merge(table.changes)
+        merged = _latest(_scan_changes(self.store, table, first), table.keys)
+        merged = merged.withColumn("_sequence", F.lit(first)).sortWithinPartitions(*table.keys)
+        table.changes[first:] = [self._write(name, merged)]
+
+    def _first_to_merge(self, folders: Sequence[str]) -> int:
+        """The oldest folder that is no larger than all newer ones together, or the last but one."""
+        sizes = [self.store.folder.size(folder) for folder in folders]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(small, len(folders) - 2)
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -205,12 +235,18 @@ def _read(store: Store, table: _Table) -> DataFrame:
     base = _scan(store, table.base, StructType.fromJson(table.schema))
     if not table.changes:
         return base
-    change_schema = StructType.fromJson(table.schema).add("_sequence", "integer")
-    changes = _scan(store, table.changes, change_schema.add("_keep", "boolean"))
+    changes = _scan_changes(store, table)
     untouched = join_nulls_equal(base, changes.select(*table.keys), table.keys, "left_anti")
     if len(table.changes) > 1:
-        values = [name for name in changes.columns if name not in table.keys]
-        changes = changes.groupBy(*table.keys).agg(
-            *(F.max_by(name, "_sequence").alias(name) for name in values)
-        )
+        changes = _latest(changes, table.keys)
     return untouched.unionByName(changes.where("_keep").select(*base.columns))
+
+
+def _scan_changes(store: Store, table: _Table, first: int = 0) -> DataFrame:
+    schema = StructType.fromJson(table.schema).add("_sequence", "integer").add("_keep", "boolean")
+    return _scan(store, table.changes[first:], schema)
+
+
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in changes.columns if name not in keys]
+    return changes.groupBy(*keys).agg(*(F.max_by(name, "_sequence").alias(name) for name in values))

@@ -1,9 +1,10 @@
 """The bundle of input tables that every operator takes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.functions.joins import marked_as_bucketed
 from rxledger.sources.files import Folder
 from rxledger.sources.schemas import SCHEMAS, SchemaError, conform
 from rxledger.sources.store import Store
@@ -12,15 +13,21 @@ from rxledger.sources.store import Store
 class Tables:
     """Input tables by name. Each is opened, and checked against its schema, on first use."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame | None], origin: str) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame | None],
+        origin: str,
+        list_names: Callable[[], Iterable[str]] = tuple,
+    ) -> None:
         self._open_table = open_table
+        self._list_names = list_names
         self._origin = origin
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Tables":
         """Tables given as DataFrames, under their table names."""
-        return cls(frames.get, "the given DataFrames")
+        return cls(frames.get, "the given DataFrames", frames.keys)
 
     @classmethod
     def from_source(cls, spark: SparkSession, source: str) -> "Tables":
@@ -45,7 +52,7 @@ class Tables:
             entry = next(filter(store.folder.has, (f"{name}.parquet", name)), None)
             return store.spark.read.parquet(store.folder.path(entry)) if entry else None
 
-        return cls(open_table, store.folder.root)
+        return cls(open_table, store.folder.root, store.folder.visible_names)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Tables":
@@ -53,9 +60,16 @@ class Tables:
 
         def open_table(name: str) -> DataFrame | None:
             qualified = f"{database}.{name}"
-            return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
+            if not spark.catalog.tableExists(qualified):
+                return None
+            keys = [key.name for key in spark.catalog.listColumns(qualified) if key.isBucket]
+            return marked_as_bucketed(spark.table(qualified), keys)
 
-        return cls(open_table, f"database {database}")
+        def list_names() -> list[str]:
+            exists = spark.catalog.databaseExists(database)
+            return [table.name for table in spark.catalog.listTables(database)] if exists else []
+
+        return cls(open_table, f"database {database}", list_names)
 
     @classmethod
     def from_inbox(cls, spark: SparkSession, inbox: str, max_files: int | None = None) -> "Tables":
@@ -76,7 +90,7 @@ class Tables:
         def open_table(name: str) -> DataFrame | None:
             return known[name] if name in known else self._open_table(name)
 
-        return Tables(open_table, self._origin)
+        return Tables(open_table, self._origin, self._list_names)
 
     def __contains__(self, name: str) -> bool:
         return name in self._opened or self._open_table(name) is not None
@@ -94,7 +108,8 @@ class Tables:
         if name not in self._opened:
             rows = self._open_table(name)
             if rows is None:
-                raise SchemaError(f"table {name} is missing from {self._origin}")
+                found = ", ".join(self._list_names()) or "nothing"
+                raise SchemaError(f"table {name} is missing from {self._origin}; found {found}")
             self._opened[name] = conform(name, rows)
         return self._opened[name]
 

@@ -134,4 +134,14 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
         "sale_upload": uploaded(
             *(f"{pick(['1', ' 22 ', '-1'])},{pick(times)}{pick(zones)},Retail," for _ in range(60))
         ),
+        "supplier_terms": [(1, 50, 7, 5, 2), (2, None, None, 0, None), (3, 0, -1, 10, -1)],
+        "medicine_offer": damaged(
+            [
+                (offer, pick(medicines), start := day(), start + timedelta(pick([0, 0, 6, -1])))
+                + (pick([0, 5, 25]),)
+                for offer in range(80)
+            ],
+            intact=[0],
+            repeat=False,
+        ),
     }

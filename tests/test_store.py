@@ -59,6 +59,33 @@ def test_sums_accumulate_across_a_rewrite_of_the_table(store, frame, monkeypatch
     assert len(store.obsolete_folders()) == 3
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+    store.publish("table", store.spark.range(50_000).selectExpr("INT(id) AS key", "id AS value"))
+    base = store.location("table")
+    for step in range(1, 8):
+        with store.commit() as commit:
+            commit.upsert("table", frame(f"(0, {step}), ({step}, 0)"), ["key"], F.col("value") > 0)
+    assert base not in store.obsolete_folders()
+    assert_same_rows(rows_of(store.read("table").where("key < 9")), [(0, 7), (8, 8)])
+
+
+def test_the_locations_of_a_table_hold_exactly_its_rows(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+    for step in range(4):
+        with store.commit() as commit:
+            commit.append("log", frame(f"({step}, 0)"))
+    assert len(store.locations("log")) == 2
+    files = store.spark.read.parquet(*store.locations("log"))
+    assert sorted(row.key for row in files.collect()) == [0, 1, 2, 3]
+    with pytest.raises(LookupError, match="several folders"):
+        store.location("log")
+    with store.commit() as commit:
+        commit.upsert("log", frame("(0, 1)"), ["key"])
+    with pytest.raises(LookupError, match="replaced rows"):
+        store.locations("log")
+
+
 def test_replaced_files_are_listed_as_obsolete_but_stay_readable(store, frame):
     first = store.publish("table", frame("(1, 10)"))
     first_location = store.location("table")
