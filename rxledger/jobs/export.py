@@ -1,33 +1,43 @@
 """The standard report set, saved as CSV or Parquet."""
 
 import logging
-from datetime import date
+import uuid
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import Period
+from rxledger.functions.dates import Period, month_of
 from rxledger.functions.joins import stacked
-from rxledger.functions.money import total
-from rxledger.operators.margins.profit import high_discount_impact, medicine_margins
+from rxledger.functions.money import or_zero, total
+from rxledger.operators.margins.profit import (
+    high_discount_impact,
+    medicine_margins,
+    medicine_profit,
+)
+from rxledger.operators.matching import sold_batches
 from rxledger.operators.quality.batches import unmatched_sale_items
 from rxledger.operators.revenue.sellers import top_medicines_by_quantity, top_medicines_by_revenue
-from rxledger.operators.revenue.totals import monthly_revenue, revenue_by_customer_payment
+from rxledger.operators.revenue.totals import (
+    medicine_sums,
+    monthly_revenue,
+    revenue_by_customer_payment,
+)
 from rxledger.operators.stock.expiry import near_expiry_batches
 from rxledger.operators.stock.movement import stock_movement
 from rxledger.operators.suppliers.performance import supplier_performance
-from rxledger.session import in_parallel
+from rxledger.session import in_parallel, materialize
 from rxledger.sources.csv_files import read_csv, write_csv
+from rxledger.sources.files import Folder
 from rxledger.sources.schemas import SOURCE_TABLES
-from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 
 def standard_reports(tables: Tables, period: Period, today: date) -> dict[str, DataFrame]:
-    """The ten standard reports, by name."""
+    """The ten standard reports by name, each planned to be run on its own."""
     return {
         "monthly_revenue": monthly_revenue(tables),
         "top_medicines_by_quantity": top_medicines_by_quantity(tables),
@@ -42,34 +52,82 @@ def standard_reports(tables: Tables, period: Period, today: date) -> dict[str, D
     }
 
 
+def reports_from_shared_sums(tables: Tables, period: Period, today: date) -> dict[str, DataFrame]:
+    """`standard_reports` from three scans of the lines.
+
+    Five start from the sums per batch, three from the dated sums per medicine, and only the list
+    of unmatched lines needs the lines themselves.
+    """
+    begun = F.when(period.has_not_ended_at("sale_datetime"), period.has_begun_at("sale_datetime"))
+    headers = tables.sales.select(
+        "sale_id",
+        month_of("sale_datetime").alias("month_start"),
+        begun.alias("bucket"),
+        *(F.when(begun, F.col(name)).alias(name) for name in ("customer_type", "payment_mode")),
+    )
+
+    def by_batch() -> tuple[DataFrame, DataFrame]:
+        sold = materialize(sold_batches(tables.lines))
+        return sold, materialize(medicine_profit(tables, sold))
+
+    (sold, profit), dated = in_parallel(
+        headers.sparkSession,
+        by_batch,
+        lambda: materialize(medicine_sums(tables.lines, headers, sold=or_zero("sold_quantity"))),
+    )
+    return {
+        "monthly_revenue": monthly_revenue(tables, sums=dated),
+        "top_medicines_by_quantity": top_medicines_by_quantity(tables, sold=sold),
+        "top_medicines_by_revenue": top_medicines_by_revenue(tables, sold=sold),
+        "near_expiry_batches": near_expiry_batches(tables, today, sold=sold),
+        "supplier_performance": supplier_performance(tables),
+        "medicine_margins": medicine_margins(tables, profit),
+        "revenue_by_customer_payment": revenue_by_customer_payment(
+            tables, period, sums=dated.where("bucket")
+        ),
+        "stock_movement": stock_movement(tables, period, dated.dropna(subset=["bucket"])),
+        "high_discount_impact": high_discount_impact(tables, profit=profit),
+        "unmatched_sale_items": unmatched_sale_items(tables),
+    }
+
+
 def export_reports(
-    tables: Tables, store: Store, period: Period, today: date, file_format: str = "csv"
+    tables: Tables, folder: Folder, period: Period, today: date, file_format: str = "csv"
 ) -> DataFrame:
-    """Replace all ten reports in `store` at once; `store.location(name)` has a report's files.
+    """Save each of the ten reports in the subfolder of its name, which holds nothing else.
 
-    Returns each report's `row_count`, `header` and `last_column_total`, read back from the files.
+    All ten are written under `_staged` first and only then renamed into place, so a run that stops
+    while writing leaves the earlier export as it was. Replaced reports move to `_replaced`; nothing
+    is deleted. Returns each report's `row_count`, `header` and `last_column_total`, read back from
+    the files.
     """
     if file_format not in ("csv", "parquet"):
         raise ValueError(f"reports are saved as csv or parquet, not {file_format}")
-    tables.checked(*SOURCE_TABLES)
-    reports = standard_reports(tables, period, today)
-    with store.commit() as commit:
-        save = partial(_save_csv, commit) if file_format == "csv" else commit.replace
-        saved = in_parallel(store.spark, *(partial(save, *report) for report in reports.items()))
+    spark = tables.checked(*SOURCE_TABLES)["medicine"].sparkSession
+    reports = reports_from_shared_sums(tables, period, today)
+    run = f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def stage(name: str, report: DataFrame) -> None:
+        write = partial(write_csv, report) if file_format == "csv" else report.write.parquet
+        write(folder.path(f"_staged/{run}/{name}"))
+
+    in_parallel(spark, *(partial(stage, *report) for report in reports.items()))
     for name in reports:
-        logger.info("%s: %s", name, store.location(name))
-    return stacked(
-        rows.agg(
+        if folder.has(name):
+            folder.move(name, f"_replaced/{run}/{name}")
+        folder.move(f"_staged/{run}/{name}", name)
+        logger.info("%s: %s", name, folder.path(name))
+
+    def describe(name: str, report: DataFrame) -> DataFrame:
+        if file_format == "csv":
+            saved = read_csv(spark, folder.path(name), report.schema)
+        else:
+            saved = spark.read.parquet(folder.path(name))
+        return saved.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.lit(",".join(rows.columns)).alias("header"),
-            total(rows.columns[-1]).cast("double").alias("last_column_total"),
+            F.lit(",".join(saved.columns)).alias("header"),
+            total(saved.columns[-1]).cast("double").alias("last_column_total"),
         )
-        for name, rows in zip(reports, saved)
-    )
-
 
-def _save_csv(commit: Commit, name: str, report: DataFrame) -> DataFrame:
-    folder = commit.new_location(name)
-    write_csv(report, folder)
-    return read_csv(report.sparkSession, folder, report.schema)
+    return stacked(describe(*report) for report in reports.items())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import side_by_side
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import ranked_by
-from rxledger.operators.margins.profit import discount_margin_flags
-from rxledger.operators.matching import catalogue
+from rxledger.operators.margins.profit import discount_margin_flags, medicine_profit
+from rxledger.operators.matching import catalogue, sold_batches
 from rxledger.operators.planning.reorder import low_stock_alerts
 from rxledger.operators.revenue.sellers import revenue_concentration
 from rxledger.operators.revenue.trends import revenue_seasonality
@@ -28,17 +28,20 @@ def executive_summary(tables: Tables, today: date) -> DataFrame:
         .orderBy(F.desc("total_purchase_value"), "supplier_id")
         .limit(1)
     )
+    sold = materialize(sold_batches(tables.lines))
+    expiring = near_expiry_batches(tables, today, sold=sold)
+    flagged = discount_margin_flags(tables, profit=medicine_profit(tables, sold))
     return side_by_side(
         [
-            revenue_concentration(tables).agg(
+            revenue_concentration(tables, sold=sold).agg(
                 F.max_by("cumulative_share_pct", "revenue_rank").alias("top3_share_pct")
             ),
-            near_expiry_batches(tables, today).agg(F.count("*").alias("near_expiry_batch_count")),
+            expiring.agg(F.count("*").alias("near_expiry_batch_count")),
             leading_supplier.select(
                 F.col("supplier_id").alias("top_supplier_id"),
                 F.col("distinct_medicines_supplied").alias("top_supplier_medicines"),
             ),
-            discount_margin_flags(tables).agg(F.count("*").alias("flagged_medicine_count")),
+            flagged.agg(F.count("*").alias("flagged_medicine_count")),
             revenue_seasonality(tables)
             .where(F.col("peak_rank") == 1)
             .agg(F.min("month_of_year").alias("peak_month")),

@@ -1,29 +1,25 @@
 """Stored aggregates that each load brings up to date, late rows included.
 
-A load is the rows with a `loaded_at` from the end of the previous load until its own. That end is
-committed together with the load's effects, so a stopped load is redone in full and a finished one
-is never applied twice. Lines and headers are remembered as sums per bill, because a header may be
-late or be sent again at any time, and each copy counts.
+A load is the rows that earlier loads have not taken. How far each table has been read is committed
+together with the load's effects, so a stopped load is redone in full and a finished one is never
+applied twice. Lines and headers are remembered as sums per bill, because a header may be late or be
+sent again at any time, and each copy counts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import as_datetime, day_of, instant, month_of
-from rxledger.functions.joins import narrowed_to, stacked
+from rxledger.functions.joins import counted, narrowed_to, stacked
 from rxledger.functions.money import or_zero, total
 from rxledger.operators.matching import bill_sums, header_copies, weighted_sums
-from rxledger.operators.revenue.totals import (
-    line_amounts,
-    sale_months,
-    with_net_revenue,
-    with_tax_rates,
-)
+from rxledger.operators.revenue.totals import line_amounts, sale_months, taxed, with_net_revenue
 from rxledger.session import in_parallel, materialize
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
@@ -45,28 +41,81 @@ class RefreshJob:
     def refresh(self, tables: Tables, store: Store, until: date | None = None) -> bool:
         """Merge the rows loaded before `until`. Returns false if they are all in already.
 
-        Without `until`, the load takes all rows there are. While rows are still being stamped with
-        the current hour, pass the start of that hour instead.
+        Rows are stamped with the hour of their arrival, so more may follow with a table's newest
+        stamp. Each table's mark therefore never passes that stamp. The rows that have it are kept,
+        and the next load reads that hour again and takes only what has been added to it.
         """
-        end = as_datetime(until) if until else self._after_last_row(tables)
-        is_new = F.col("loaded_at") < instant(end)
+        marks = store.progress.get("marks", {})
         if "loaded_until" in store.progress:
-            start = datetime.fromisoformat(store.progress["loaded_until"])
-            if end <= start:
-                return False
-            is_new &= F.col("loaded_at") >= instant(start)
-        load = tables.replacing(**{name: tables[name].where(is_new) for name in self.growing})
-        with store.commit(loaded_until=end.isoformat()) as commit:
-            self.merge(load, commit)
+            raise ValueError(f"{store.folder.root} may lack late rows; refresh into a new folder")
+
+        def span_of(name: str) -> _Span:
+            return _Span.of(name, tables[name], marks.get(name), until)
+
+        spans = in_parallel(store.spark, *(partial(span_of, name) for name in self.growing))
+        if "marks" in store.progress and not any(span.has_news for span in spans):
+            return False
+        marks = marks | {span.name: span.mark for span in spans if span.has_news}
+        with store.commit(marks=marks) as commit:
+            arrivals = in_parallel(store.spark, *(partial(span.take, commit) for span in spans))
+            self.merge(tables.replacing(**dict(zip(self.growing, arrivals))), commit)
         return True
 
-    def _after_last_row(self, tables: Tables) -> datetime:
-        arrivals = stacked(tables[name].select("loaded_at") for name in self.growing)
-        last = arrivals.agg(F.max("loaded_at")).first()[0]
-        return last + timedelta(microseconds=1) if last else datetime.min
 
+class _Mark(NamedTuple):
+    """All rows stamped before `stamp` have been taken, and `open_rows` of those stamped with it."""
+
+    stamp: str
+    open_rows: int
+
+
+@dataclass(frozen=True)
+class _Span:
+    """The `rows` of a table from the `earlier` mark on that a load covers."""
+
+    name: str
+    rows: DataFrame
+    earlier: _Mark
+    mark: _Mark
+    has_news: bool
+
+    @classmethod
+    def of(cls, name: str, table: DataFrame, stored: list | None, until: date | None) -> "_Span":
+        earlier = _Mark(*stored or (datetime.min.isoformat(), 0))
+        end = as_datetime(until or datetime.max)
+        unread = table.where(F.col("loaded_at") >= _stamp(earlier))
+        is_due = F.col("loaded_at") < instant(end)
+        due_rows, newest, newest_rows = (
+            counted(unread, "loaded_at")
+            .agg(
+                total(F.when(is_due, F.col("copies"))),
+                F.max("loaded_at"),
+                F.max_by("copies", "loaded_at"),
+            )
+            .first()
+        )
+        if due_rows <= earlier.open_rows:
+            return cls(name, table.limit(0), earlier, earlier, False)
+        mark = _Mark(min(newest, end).isoformat(), newest_rows if newest < end else 0)
+        return cls(name, unread.where(is_due), earlier, mark, True)
 
-def _new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[str]) -> DataFrame:
+    def take(self, commit: Commit) -> DataFrame:
+        """Keep the rows of the open hour, and return the rows that no earlier load has taken."""
+        rows, stamp, kept = self.rows, F.col("loaded_at"), f"open_hour/{self.name}"
+        if self.has_news and self.mark.open_rows:
+            still_open = commit.replace(kept, rows.where(stamp == _stamp(self.mark)))
+            rows = rows.where(stamp < _stamp(self.mark)).union(still_open)
+        if self.has_news and self.earlier.open_rows:
+            added = rows.where(stamp == _stamp(self.earlier)).exceptAll(commit.store.read(kept))
+            rows = rows.where(stamp > _stamp(self.earlier)).union(added)
+        return rows
+
+
+def _stamp(mark: _Mark) -> Column:
+    return instant(datetime.fromisoformat(mark.stamp))
+
+
+def new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[str]) -> DataFrame:
     """Remember a load's `bill_sums` and `header_copies`, and total the matches that it adds."""
     store = commit.store
     bills, headers = in_parallel(
@@ -86,20 +135,22 @@ def _new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[s
 
 
 def _merge_daily_sales(load: Tables, commit: Commit) -> None:
-    listings = F.col("listings")
-    values = {"line_count": listings, "units": F.col("sold_quantity") * listings, **line_amounts()}
-    measures = {name: or_zero(value) for name, value in values.items()}
-    bills = bill_sums(with_tax_rates(load.lines, load.medicines), ["medicine_id"], measures)
+    counts = {"line_count": F.lit(1), "units": F.col("sold_quantity")}
+    measures = counts | line_amounts()
+    bills = bill_sums(load.lines, ["medicine_id"], measures)
     days = load.sales.select("sale_id", day_of("sale_datetime").alias("sale_date"))
+    sums = new_sums(commit, bills, header_copies(days), list(measures))
     keys = ["sale_date", "medicine_id"]
-    increments = _new_sums(commit, bills, header_copies(days), list(measures))
-    commit.accumulate(DAILY_SALES, increments.select(*keys, *measures), keys)
+    increments = taxed(sums, load.medicines, *counts).select(
+        *keys, *(or_zero(name).alias(name) for name in (*measures, "total_gst"))
+    )
+    commit.accumulate(DAILY_SALES, increments, keys)
 
 
 def _merge_stock_ledger(load: Tables, commit: Commit) -> None:
     keys = ["medicine_id", "month_start"]
     bills = bill_sums(load.lines, ["medicine_id"], {"sold_qty": F.col("sold_quantity")})
-    sold = _new_sums(commit, bills, header_copies(sale_months(load.sales)), ["sold_qty"])
+    sold = new_sums(commit, bills, header_copies(sale_months(load.sales)), ["sold_qty"])
     purchased = load.purchases.groupBy(
         "medicine_id", month_of("purchase_date").alias("month_start")
     ).agg(F.sum("purchase_quantity").alias("purchased_qty"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import month_of
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import added_tax, as_doubles, line_gross, net, or_zero
+from rxledger.operators.margins.fallback_costs import Fallback, with_fallback_costs
 from rxledger.operators.matching import bought_batches, with_sale_date
+from rxledger.operators.revenue.totals import highest_rates
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.store import Store, require_row_count
 from rxledger.sources.tables import Tables
@@ -14,18 +16,19 @@ from rxledger.sources.tables import Tables
 SALES_FACT = "sales_fact"
 
 
-def sales_fact(tables: Tables) -> DataFrame:
+def sales_fact(tables: Tables, fallback: Fallback | None = None) -> DataFrame:
     """Exactly one row per sale line.
 
     Where keys repeat, a line takes the earliest date, the highest tax rate and the mean cost.
+    Without a batch price it takes that of `fallback`, if there is one.
     """
-    rates = tables.medicines.groupBy("medicine_id").agg(F.max("gst_percentage").alias("rate"))
     costs = bought_batches(tables.purchases).select(*BATCH_KEY, "unit_cost")
-    lines = lookup(lookup(tables.lines, rates, ["medicine_id"]), costs, BATCH_KEY)
-    tax = added_tax(line_gross(), or_zero("rate"))
+    lines = lookup(with_sale_date(tables.lines, tables.sales), costs, BATCH_KEY)
+    lines = with_fallback_costs(lines, tables, fallback)
+    tax = added_tax(line_gross(), or_zero("gst_percentage"))
     unit_profit = F.col("selling_price") - or_zero("unit_cost")
     return as_doubles(
-        with_sale_date(lines, tables.sales).select(
+        lookup(lines, highest_rates(tables.medicines), ["medicine_id"]).select(
             "sale_item_id",
             "sale_id",
             "medicine_id",
@@ -40,12 +43,12 @@ def sales_fact(tables: Tables) -> DataFrame:
     )
 
 
-def build_sales_fact(tables: Tables, store: Store) -> DataFrame:
+def build_sales_fact(tables: Tables, store: Store, fallback: Fallback | None = None) -> DataFrame:
     """Replace the stored fact table, partitioned by `sale_month`, unless a line went missing."""
     tables.checked("pharmacy_sale_item", "pharmacy_sale", "medicine", "purchase_stock")
     # Rebalancing gives each month few files, yet splits a month that is too large for one task.
     by_month = (
-        sales_fact(tables)
+        sales_fact(tables, fallback)
         .withColumn("sale_month", month_of("sale_date"))
         .hint("rebalance", "sale_month")
     )

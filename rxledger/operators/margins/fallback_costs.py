@@ -99,12 +99,33 @@ def _holding_middle(histogram: DataFrame, groups: list[str], bucket: str) -> Dat
     )
 
 
-def margins_with_fallback(tables: Tables, fallback: Fallback = latest_price) -> DataFrame:
-    """Margins per catalogued medicine, with the units priced by `fallback` and those it missed."""
-    purchases = tables.purchases.dropna(subset=["medicine_id", "purchase_date", "purchase_price"])
+def fallback_named(name: str | None) -> Fallback | None:
+    """The fallback called `latest` or `median`; none without a name."""
+    known = {None: None, "latest": latest_price, "median": median_price}
+    if name not in known:
+        raise ValueError(f"the cost fallback is latest or median, not {name}")
+    return known[name]
+
+
+def with_fallback_costs(sales: DataFrame, tables: Tables, fallback: Fallback | None) -> DataFrame:
+    """Fill each null `unit_cost` of `sales`, which have `SALE_DAY` and are read twice."""
+    if fallback is None:
+        return sales
+    days = sales.where(F.col("unit_cost").isNull()).select(*SALE_DAY).dropna().distinct()
+    return (
+        lookup(sales, fallback(days, _priced_purchases(tables)), SALE_DAY)
+        .withColumn("unit_cost", F.coalesce("unit_cost", "fallback_price"))
+        .drop("fallback_price")
+    )
+
+
+def profit_with_fallback(tables: Tables, fallback: Fallback | None) -> DataFrame:
+    """`medicine_profit` after `fallback`, with the `fallback_units` and `uncosted_units`."""
+    if fallback is None:
+        return medicine_profit(tables)
     is_priced = F.col("fallback_price").isNotNull()
     corrections = (
-        fallback(_sales_without_cost(tables), purchases)
+        fallback(_sales_without_cost(tables), _priced_purchases(tables))
         .groupBy("medicine_id")
         .agg(
             F.sum(F.col("fallback_price") * F.col("priced_units")).alias("fallback_cost"),
@@ -112,24 +133,36 @@ def margins_with_fallback(tables: Tables, fallback: Fallback = latest_price) ->
             F.sum(F.when(~is_priced, F.col("units"))).alias("uncosted_units"),
         )
     )
-    profit = or_zero("profit") - or_zero("fallback_cost")
-    listings = F.col("listings")
-    return as_doubles(
+    return (
         medicine_profit(tables)
         .join(corrections, "medicine_id", "left")
+        .withColumn("profit", F.col("profit") - or_zero("fallback_cost"))
+        .withColumn("margin_pct", percentage("profit", "gross"))
+    )
+
+
+def margins_with_fallback(tables: Tables, fallback: Fallback = latest_price) -> DataFrame:
+    """Margins per catalogued medicine, with the units priced by `fallback` and those it missed."""
+    listings = F.col("listings")
+    return as_doubles(
+        profit_with_fallback(tables, fallback)
         .join(counted(tables.medicines, "medicine_id", "name", name="listings"), "medicine_id")
         .select(
             "medicine_id",
             "name",
-            (profit * listings).alias("total_gross_profit"),
+            (or_zero("profit") * listings).alias("total_gross_profit"),
             (or_zero("units") * listings).alias("total_units_sold"),
-            percentage(profit, "gross").alias("avg_margin_pct"),
+            F.col("margin_pct").alias("avg_margin_pct"),
             (or_zero("fallback_units") * listings).alias("fallback_units"),
             (or_zero("uncosted_units") * listings).alias("uncosted_units"),
         )
     )
 
 
+def _priced_purchases(tables: Tables) -> DataFrame:
+    return tables.purchases.dropna(subset=["medicine_id", "purchase_date", "purchase_price"])
+
+
 def _sales_without_cost(tables: Tables) -> DataFrame:
     """The `units` and `priced_units` per `SALE_DAY` that `medicine_profit` costs at 0."""
     batches = bought_batches(tables.purchases).select(

@@ -2,6 +2,9 @@
 
 A line without a known cost is costed at 0, which shows as a margin of 100%; `fallback_costs` has
 the alternatives. Profit ignores discount and tax, and percentages are ratios of sums.
+
+The reports start from `medicine_profit`, unless they are given such a table as `profit`: one that
+they share, or one with fallback costs.
 """
 
 from decimal import Decimal
@@ -17,15 +20,16 @@ from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.tables import Tables
 
 
-def medicine_profit(tables: Tables) -> DataFrame:
+def medicine_profit(tables: Tables, sold: DataFrame | None = None) -> DataFrame:
     """Exact `units`, `gross`, `discount` and `profit` per `medicine_id`, and its `margin_pct`.
 
-    A line counts once per booking of its batch, or once without any.
+    A line counts once per booking of its batch, or once without any. `sold` may hold the lines'
+    `sold_batches`, if these are at hand.
     """
     matches = times_attached("bookings")
     cost = or_zero("price_sum") * F.col("priced_units")
     return (
-        sold_batches(tables.lines)
+        (sold or sold_batches(tables.lines))
         .join(bought_batches(tables.purchases), BATCH_KEY, "left")
         .groupBy("medicine_id")
         .agg(
@@ -38,11 +42,11 @@ def medicine_profit(tables: Tables) -> DataFrame:
     )
 
 
-def medicine_margins(tables: Tables) -> DataFrame:
+def medicine_margins(tables: Tables, profit: DataFrame | None = None) -> DataFrame:
     """Profit, units and margin of each catalogued medicine that sold, highest margin first."""
     names = counted(tables.medicines, "medicine_id", "name", name="listings")
     margins = (
-        medicine_profit(tables)
+        (profit or medicine_profit(tables))
         .join(names, "medicine_id")
         .select(
             "medicine_id",
@@ -55,14 +59,14 @@ def medicine_margins(tables: Tables) -> DataFrame:
     return as_doubles(margins).orderBy(F.desc_nulls_last("avg_margin_pct"), "medicine_id", "name")
 
 
-def discount_impact(tables: Tables) -> DataFrame:
+def discount_impact(tables: Tables, profit: DataFrame | None = None) -> DataFrame:
     """Exact discount and profit of every medicine with positive sales, catalogued or not."""
     names = counted(
         tables.medicines, "medicine_id", or_unknown("name").alias("name"), name="listings"
     )
     matches = times_attached("listings")
     return (
-        medicine_profit(tables)
+        (profit or medicine_profit(tables))
         .where(F.col("gross") > 0)
         .join(names, "medicine_id", "left")
         .select(
@@ -78,18 +82,23 @@ def discount_impact(tables: Tables) -> DataFrame:
     )
 
 
-def high_discount_impact(tables: Tables, count: int = 20) -> DataFrame:
+def high_discount_impact(
+    tables: Tables, count: int = 20, profit: DataFrame | None = None
+) -> DataFrame:
     """The `count` medicines that give away the largest part of their gross as discount."""
     order = [F.desc("avg_discount_pct"), F.asc_nulls_last("medicine_id"), F.asc("name")]
-    return as_doubles(discount_impact(tables)).orderBy(*order).limit(count)
+    return as_doubles(discount_impact(tables, profit)).orderBy(*order).limit(count)
 
 
 def discount_margin_flags(
-    tables: Tables, min_discount_pct: float = 5.5, max_margin_pct: float = 30.0
+    tables: Tables,
+    min_discount_pct: float = 5.5,
+    max_margin_pct: float = 30.0,
+    profit: DataFrame | None = None,
 ) -> DataFrame:
     """Medicines discounted by more than `min_discount_pct` at a margin below `max_margin_pct`."""
     gross = F.col("gross_sales_value")
-    flagged = discount_impact(tables).where(
+    flagged = discount_impact(tables, profit).where(
         (F.col("total_discount") * 100 > gross * Decimal(str(min_discount_pct)))
         & (F.col("total_profit") * 100 < gross * Decimal(str(max_margin_pct)))
     )

@@ -5,40 +5,51 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import week_of
+from rxledger.functions.dates import day_of, week_of
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import line_gross, or_zero
+from rxledger.operators.margins.fallback_costs import Fallback, with_fallback_costs
 from rxledger.operators.matching import bought_batches, sums_by_header
 from rxledger.sources.schemas import BATCH_KEY
 from rxledger.sources.tables import Tables
 
 
-def weekly_trade(tables: Tables) -> DataFrame:
+def weekly_trade(tables: Tables, fallback: Fallback | None = None) -> DataFrame:
     """Per medicine and `week_start`: `units`, `gross`, `discount`, `cost` and `costed_units`.
 
-    Only dated lines with a positive price and quantity count. A line costs its batch's mean price.
+    Only dated lines with a positive price and quantity count. A line costs its batch's mean price,
+    or else that of `fallback`, or else nothing.
     """
     lines = tables.lines.where(
         F.col("medicine_id").isNotNull()
         & (F.col("selling_price") > 0)
         & (F.col("sold_quantity") > 0)
     )
-    costs = bought_batches(tables.purchases).select(*BATCH_KEY, "unit_cost")
-    headers = tables.sales.where(F.col("sale_datetime").isNotNull()).select(
-        "sale_id", week_of("sale_datetime").alias("week_start")
-    )
-    units = F.col("sold_quantity")
+    # A fallback price depends on the day of the sale; otherwise its week is enough.
+    day = day_of("sale_datetime") if fallback else week_of("sale_datetime")
+    headers = tables.sales.select("sale_id", day.alias("sale_date")).dropna()
     measures = {
-        "units": units,
+        "units": F.col("sold_quantity"),
         "gross": line_gross(),
         "discount": or_zero("discount_amount"),
-        "cost": or_zero("unit_cost") * units,
-        "costed_units": F.when(F.col("unit_cost").isNotNull(), units),
     }
-    return sums_by_header(lookup(lines, costs, BATCH_KEY), headers, ["medicine_id"], measures)
+    sold = sums_by_header(lines, headers, BATCH_KEY, measures)
+    costs = bought_batches(tables.purchases).select(*BATCH_KEY, "unit_cost")
+    units = F.col("units")
+    return (
+        with_fallback_costs(lookup(sold, costs, BATCH_KEY), tables, fallback)
+        .groupBy("medicine_id", week_of("sale_date").alias("week_start"))
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.sum(or_zero("unit_cost") * units).alias("cost"),
+            F.sum(F.when(F.col("unit_cost").isNotNull(), units)).alias("costed_units"),
+        )
+    )
 
 
-def discount_uplift(tables: Tables, offer_discount_pct: float = 5.0) -> DataFrame:
+def discount_uplift(
+    tables: Tables, offer_discount_pct: float = 5.0, fallback: Fallback | None = None
+) -> DataFrame:
     """Mean units and profit after discount in each medicine's offer weeks and in its plain weeks.
 
     An offer week gives at least `offer_discount_pct` of its gross away. Medicines that know only
@@ -48,7 +59,7 @@ def discount_uplift(tables: Tables, offer_discount_pct: float = 5.0) -> DataFram
     profit = F.col("gross") - F.col("discount") - F.col("cost")
     offer, plain = F.col("is_offer"), ~F.col("is_offer")
     return (
-        weekly_trade(tables)
+        weekly_trade(tables, fallback)
         .withColumns({"is_offer": is_offer, "profit": profit})
         .groupBy("medicine_id")
         .agg(

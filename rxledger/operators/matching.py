@@ -74,7 +74,7 @@ def sums_by_header(
 
     A line counts once per header with its `sale_id`. A sum without values is null.
     """
-    pairs = bill_sums(lines, keys, measures).join(header_copies(headers), "sale_id")
+    pairs = lookup(bill_sums(lines, keys, measures), header_copies(headers), ["sale_id"], "inner")
     return weighted_sums(pairs, list(measures))
 
 
@@ -85,7 +85,7 @@ def with_sale_date(lines: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def line_totals() -> list[Column]:
-    """Aggregates of sale lines. `priced_units` are the units that contribute to `gross`."""
+    """Aggregates of sale lines. The `priced_` ones cover the lines that contribute to `gross`."""
     priced_units = F.when(F.col("selling_price").isNotNull(), F.col("sold_quantity"))
     return [
         F.count("*").alias("line_count"),
@@ -93,6 +93,7 @@ def line_totals() -> list[Column]:
         F.sum(priced_units).alias("priced_units"),
         F.sum(line_gross()).alias("gross"),
         F.sum("discount_amount").alias("discount"),
+        F.sum(F.when(priced_units.isNotNull(), F.col("discount_amount"))).alias("priced_discount"),
     ]
 
 

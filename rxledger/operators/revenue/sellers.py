@@ -1,29 +1,31 @@
-"""Best-selling medicines. Headers do not matter here, and uncatalogued medicines drop out."""
+"""Best-selling medicines. Headers do not matter here, and uncatalogued medicines drop out.
+
+Given `sold`, the lines' `sold_batches`, a report starts from those sums instead of the lines.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.money import added_tax, as_doubles, line_gross, net, percentage
+from rxledger.functions.money import added_tax, as_doubles, net, percentage
+from rxledger.operators.matching import line_totals
 from rxledger.sources.tables import Tables
 
 
-def medicine_sales(tables: Tables, tax_inclusive: bool = False) -> DataFrame:
+def medicine_sales(
+    tables: Tables, tax_inclusive: bool = False, sold: DataFrame | None = None
+) -> DataFrame:
     """`total_qty_sold` and exact `total_net_revenue` per medicine and name.
 
     Net revenue is taken line by line, so a line without price or quantity loses its discount too.
     """
-    is_valued = F.col("selling_price").isNotNull() & F.col("sold_quantity").isNotNull()
-    sold = tables.lines.groupBy("medicine_id").agg(
-        F.sum("sold_quantity").alias("units"),
-        F.sum(line_gross()).alias("gross"),
-        F.sum(F.when(is_valued, F.col("discount_amount"))).alias("discount"),
-    )
+    summed = [F.sum(name).alias(name) for name in ("units", "gross", "priced_discount")]
+    sold = (sold or tables.lines).groupBy("medicine_id").agg(*(summed if sold else line_totals()))
     names = tables.medicines.groupBy("medicine_id", "name").agg(
         F.count("*").alias("listings"), F.sum("gst_percentage").alias("rate_sum")
     )
     listings = F.col("listings")
     tax = F.lit(0) if tax_inclusive else added_tax("gross", "rate_sum")
-    revenue = net(F.col("gross") * listings, F.col("discount") * listings, tax)
+    revenue = net(F.col("gross") * listings, F.col("priced_discount") * listings, tax)
     return sold.join(names, "medicine_id").select(
         "medicine_id",
         "name",
@@ -32,22 +34,27 @@ def medicine_sales(tables: Tables, tax_inclusive: bool = False) -> DataFrame:
     )
 
 
-def top_medicines_by_quantity(tables: Tables, count: int = 10) -> DataFrame:
+def top_medicines_by_quantity(
+    tables: Tables, count: int = 10, sold: DataFrame | None = None
+) -> DataFrame:
     """The `count` medicines with the most units sold."""
-    return _leaders(medicine_sales(tables), "total_qty_sold", count)
+    return _leaders(medicine_sales(tables, sold=sold), "total_qty_sold", count)
 
 
 def top_medicines_by_revenue(
-    tables: Tables, count: int = 10, tax_inclusive: bool = False
+    tables: Tables, count: int = 10, tax_inclusive: bool = False, sold: DataFrame | None = None
 ) -> DataFrame:
     """The `count` medicines with the most net revenue; `tax_inclusive` prices get no tax added."""
-    return as_doubles(_leaders(medicine_sales(tables, tax_inclusive), "total_net_revenue", count))
+    sales = medicine_sales(tables, tax_inclusive, sold)
+    return as_doubles(_leaders(sales, "total_net_revenue", count))
 
 
-def revenue_concentration(tables: Tables, count: int = 3) -> DataFrame:
+def revenue_concentration(
+    tables: Tables, count: int = 3, sold: DataFrame | None = None
+) -> DataFrame:
     """The share of all medicines' net revenue that the first `count` bring in."""
     revenue = "total_net_revenue"
-    earning = medicine_sales(tables).where(F.col(revenue).isNotNull())
+    earning = medicine_sales(tables, sold=sold).where(F.col(revenue).isNotNull())
     leaders = _leaders(earning, revenue, count).withColumn(
         "overall", earning.agg(F.sum(revenue)).scalar()
     )

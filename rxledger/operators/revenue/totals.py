@@ -3,8 +3,13 @@
 Tax is charged on the gross amount, before discount. Lines without a header or a catalogue row drop
 out. The three amounts are summed separately, so a line without a price still gives its discount.
 With `tax_inclusive`, prices already contain the tax, which is then shown but not added.
+
+The catalogue comes in last, when the lines are already summed per medicine and group. Reports that
+take `sums` can start from `medicine_sums` with finer groups, which several of them then share.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,32 +25,39 @@ from rxledger.functions.money import (
     times,
     total,
 )
-from rxledger.operators.matching import sums_by_header, within_bills_of
+from rxledger.operators.matching import sums_by_header, with_sale_date, within_bills_of
 from rxledger.sources.tables import Tables
 
 AMOUNTS = ("gross_revenue", "total_discount", "total_gst")
 
 
-def with_tax_rates(lines: DataFrame, medicines: DataFrame) -> DataFrame:
-    """The catalogued `lines`, with what `line_amounts` needs to know of their medicine."""
+def line_amounts() -> dict[str, Column]:
+    """What a line adds to the `AMOUNTS` that need no tax rate."""
+    return {"gross_revenue": line_gross(), "total_discount": F.col("discount_amount")}
+
+
+def medicine_sums(lines: DataFrame, headers: DataFrame, **other_sums: Column) -> DataFrame:
+    """`line_amounts` per medicine and the columns that `headers` has beside `sale_id`."""
+    return sums_by_header(lines, headers, ["medicine_id"], {**line_amounts(), **other_sums})
+
+
+def taxed(sums: DataFrame, medicines: DataFrame, *other_sums: str) -> DataFrame:
+    """The `medicine_sums` of catalogued medicines, taken once per listing, with `total_gst`."""
     rates = medicines.groupBy("medicine_id").agg(
         F.count("*").alias("listings"), F.sum("gst_percentage").alias("rate_sum")
     )
-    return lookup(lines, rates, ["medicine_id"], "inner")
-
-
-def line_amounts() -> dict[str, Column]:
-    """What a line of `with_tax_rates` adds to each of `AMOUNTS`, over all its listings."""
-    return {
-        "gross_revenue": times(line_gross(), "listings"),
-        "total_discount": times("discount_amount", "listings"),
-        "total_gst": added_tax(line_gross(), "rate_sum"),
-    }
+    listed = {name: times(name, "listings") for name in (*line_amounts(), *other_sums)}
+    return (
+        lookup(sums, rates, ["medicine_id"], "inner")
+        .withColumns({**listed, "total_gst": added_tax("gross_revenue", "rate_sum")})
+        .drop("listings", "rate_sum")
+    )
 
 
-def amounts_by_header(lines: DataFrame, headers: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Exact `AMOUNTS` per combination of the columns that `headers` has beside `sale_id`."""
-    return sums_by_header(with_tax_rates(lines, medicines), headers, [], line_amounts())
+def amounts_by(groups: Sequence[str], sums: DataFrame, medicines: DataFrame) -> DataFrame:
+    """Exact `AMOUNTS` per `groups` of `medicine_sums`."""
+    totals = (F.sum(name).alias(name) for name in AMOUNTS)
+    return taxed(sums, medicines).groupBy(*groups).agg(*totals)
 
 
 def sale_months(sales: DataFrame) -> DataFrame:
@@ -58,14 +70,17 @@ def with_net_revenue(amounts: DataFrame) -> DataFrame:
     return as_doubles(amounts.withColumn("net_revenue", net(*AMOUNTS)))
 
 
-def monthly_revenue(tables: Tables, tax_inclusive: bool = False) -> DataFrame:
+def monthly_revenue(
+    tables: Tables, tax_inclusive: bool = False, sums: DataFrame | None = None
+) -> DataFrame:
     """Revenue per calendar month, earliest first; undated sales form a last, null month."""
-    revenue = _revenue_by_header(tables, sale_months(tables.sales), tax_inclusive)
+    sums = sums or medicine_sums(tables.lines, sale_months(tables.sales))
+    revenue = _revenue_by(["month_start"], sums, tables.medicines, tax_inclusive)
     return revenue.orderBy(F.asc_nulls_last("month_start"))
 
 
 def revenue_by_customer_payment(
-    tables: Tables, period: Period, tax_inclusive: bool = False
+    tables: Tables, period: Period, tax_inclusive: bool = False, sums: DataFrame | None = None
 ) -> DataFrame:
     """Revenue per customer type and payment mode in `period`, highest first.
 
@@ -73,9 +88,9 @@ def revenue_by_customer_payment(
     """
     groups = ["customer_type", "payment_mode"]
     headers = tables.sales.where(period.contains("sale_datetime")).select("sale_id", *groups)
-    in_reach = tables.replacing(pharmacy_sale_item=within_bills_of(tables.lines, headers))
+    sums = sums or medicine_sums(within_bills_of(tables.lines, headers), headers)
     return (
-        _revenue_by_header(in_reach, headers, tax_inclusive)
+        _revenue_by(groups, sums, tables.medicines, tax_inclusive)
         .withColumn("total_gst", F.when(F.col("gross_revenue").isNotNull(), or_zero("total_gst")))
         .orderBy(F.desc_nulls_first("net_revenue"), *groups)
     )
@@ -84,17 +99,29 @@ def revenue_by_customer_payment(
 def gst_by_rate(tables: Tables) -> DataFrame:
     """Taxable value and tax per month and rate, as a tax return asks for them.
 
-    Sales of medicines without a rate show under a null rate, with no tax.
+    Unlike in the revenue reports, every line counts exactly once: in the month of its earliest
+    header, at its medicine's highest listed rate. An unknown month or rate shows as null.
     """
+    sold = (
+        with_sale_date(tables.lines, tables.sales)
+        .groupBy(month_of("sale_date").alias("month_start"), "medicine_id")
+        .agg(F.sum(line_gross()).alias("gross"))
+    )
     groups = ["month_start", "gst_percentage"]
-    by_rate = _untaxed_amounts_by_rate(tables, sale_months(tables.sales)).select(
-        *groups,
-        or_zero("gross_revenue").alias("taxable_value"),
-        or_zero(added_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
+    by_rate = (
+        lookup(sold, highest_rates(tables.medicines), ["medicine_id"])
+        .groupBy(*groups)
+        .agg(total("gross").alias("taxable_value"))
+        .withColumn("total_gst", or_zero(added_tax("taxable_value", "gst_percentage")))
     )
     return as_doubles(by_rate).orderBy(*map(F.asc_nulls_last, groups))
 
 
+def highest_rates(medicines: DataFrame) -> DataFrame:
+    """One `gst_percentage` per medicine, however often it is listed."""
+    return medicines.groupBy("medicine_id").agg(F.max("gst_percentage").alias("gst_percentage"))
+
+
 def revenue_cube(tables: Tables) -> DataFrame:
     """Revenue by month, customer type and payment mode, with every subtotal.
 
@@ -103,8 +130,9 @@ def revenue_cube(tables: Tables) -> DataFrame:
     """
     dimensions = ["month_start", "customer_type", "payment_mode"]
     headers = tables.sales.withColumn("month_start", month_of("sale_datetime"))
+    sums = medicine_sums(tables.lines, headers.select("sale_id", *dimensions))
     cube = (
-        amounts_by_header(tables.lines, headers.select("sale_id", *dimensions), tables.medicines)
+        amounts_by(dimensions, sums, tables.medicines)
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -114,24 +142,21 @@ def revenue_cube(tables: Tables) -> DataFrame:
     return with_net_revenue(cube.select("rolled_up", *dimensions, *AMOUNTS))
 
 
-def _revenue_by_header(tables: Tables, headers: DataFrame, tax_inclusive: bool) -> DataFrame:
+def _revenue_by(
+    groups: Sequence[str], sums: DataFrame, medicines: DataFrame, tax_inclusive: bool
+) -> DataFrame:
     if not tax_inclusive:
-        return with_net_revenue(amounts_by_header(tables.lines, headers, tables.medicines))
+        return with_net_revenue(amounts_by(groups, sums, medicines))
+    rates = counted(medicines, "medicine_id", "gst_percentage", name="listings")
     # Contained tax is a fraction without an end, so it is taken of each rate's exact total.
     return as_doubles(
-        _untaxed_amounts_by_rate(tables, headers)
-        .groupBy(*headers.drop("sale_id").columns)
+        lookup(sums, rates, ["medicine_id"], "inner")
+        .groupBy(*groups, "gst_percentage")
+        .agg(*(F.sum(times(name, "listings")).alias(name) for name in line_amounts()))
+        .groupBy(*groups)
         .agg(
-            F.sum("gross_revenue").alias("gross_revenue"),
-            F.sum("total_discount").alias("total_discount"),
+            *(F.sum(name).alias(name) for name in line_amounts()),
             F.sum(contained_tax("gross_revenue", "gst_percentage")).alias("total_gst"),
         )
         .withColumn("net_revenue", F.col("gross_revenue") - or_zero("total_discount"))
     )
-
-
-def _untaxed_amounts_by_rate(tables: Tables, headers: DataFrame) -> DataFrame:
-    rates = counted(tables.medicines, "medicine_id", "gst_percentage", name="listings")
-    lines = lookup(tables.lines, rates, ["medicine_id"], "inner")
-    untaxed = {name: value for name, value in line_amounts().items() if name != "total_gst"}
-    return sums_by_header(lines, headers, ["gst_percentage"], untaxed)

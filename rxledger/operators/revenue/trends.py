@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.money import as_doubles, net, or_zero, percentage
-from rxledger.operators.revenue.totals import amounts_by_header, sale_months
+from rxledger.operators.revenue.totals import amounts_by, medicine_sums, sale_months
 from rxledger.sources.tables import Tables
 
 
 def monthly_net_revenue(tables: Tables) -> DataFrame:
     """Exact `net_revenue` of each month with dated sales, every missing amount counting 0."""
     headers = sale_months(tables.sales.where(F.col("sale_datetime").isNotNull()))
-    return amounts_by_header(tables.lines, headers, tables.medicines).select(
+    sums = medicine_sums(tables.lines, headers)
+    return amounts_by(["month_start"], sums, tables.medicines).select(
         "month_start",
         net(or_zero("gross_revenue"), "total_discount", "total_gst").alias("net_revenue"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import in_days_before, month_of, within_days_from
-from rxledger.functions.joins import counted, lookup
+from rxledger.functions.joins import counted, lookup, narrowed_to
 from rxledger.functions.money import or_zero, ratio, total
 from rxledger.functions.ranking import numbered, running_totals
 from rxledger.functions.text import or_unknown
@@ -40,14 +40,18 @@ def batch_balances(tables: Tables) -> DataFrame:
 
 
 def near_expiry_batches(
-    tables: Tables, today: date | None = None, days: int = WARNING_DAYS
+    tables: Tables,
+    today: date | None = None,
+    days: int = WARNING_DAYS,
+    sold: DataFrame | None = None,
 ) -> DataFrame:
     """Purchases that expire within `days` of `today` (default: now) with units left, soonest first.
 
     Each distinct booking of a batch is set against all the batch's sales. Equal bookings show as
-    one row whose sales count once for each of them.
+    one row whose sales count once for each of them. Only the lines of expiring batches are summed,
+    unless `sold` already holds all `sold_batches`.
     """
-    expiring = _expiring_bookings(tables, today or date.today(), days)
+    expiring = _expiring_bookings(tables, today or date.today(), days, sold)
     return expiring.drop("unit_cost").orderBy("expiry_date", "batch_no", "medicine_id")
 
 
@@ -60,10 +64,14 @@ def expiry_risk_summary(tables: Tables, today: date, days: int = WARNING_DAYS) -
     )
 
 
-def _expiring_bookings(tables: Tables, today: date, days: int) -> DataFrame:
+def _expiring_bookings(
+    tables: Tables, today: date, days: int, sold: DataFrame | None = None
+) -> DataFrame:
+    expiring = tables.purchases.where(within_days_from("expiry_date", today, days))
+    sold = sold or sold_batches(narrowed_to(tables.lines, expiring, BATCH_KEY))
     bookings = (
-        tables.purchases.where(within_days_from("expiry_date", today, days))
-        .groupBy(*BATCH_KEY, "expiry_date", F.col("purchase_quantity").alias("purchased_qty"))
+        expiring.withColumnRenamed("purchase_quantity", "purchased_qty")
+        .groupBy(*BATCH_KEY, "expiry_date", "purchased_qty")
         .agg(
             F.count("*").alias("copies"),
             ratio(F.sum("purchase_price"), F.count("purchase_price")).alias("unit_cost"),
@@ -72,8 +80,8 @@ def _expiring_bookings(tables: Tables, today: date, days: int) -> DataFrame:
     names = counted(
         tables.medicines, "medicine_id", or_unknown("name").alias("name"), name="listings"
     )
-    with_sales = lookup(bookings, sold_batches(tables.lines), BATCH_KEY)
-    sold = or_zero("units") * F.col("copies") * times_attached("listings")
+    with_sales = lookup(bookings, sold, BATCH_KEY)
+    sold_qty = or_zero("units") * F.col("copies") * times_attached("listings")
     return (
         lookup(with_sales, names, ["medicine_id"])
         .select(
@@ -82,8 +90,8 @@ def _expiring_bookings(tables: Tables, today: date, days: int) -> DataFrame:
             or_unknown("name").alias("medicine_name"),
             "expiry_date",
             "purchased_qty",
-            sold.alias("sold_qty"),
-            (F.col("purchased_qty") - sold).alias("remaining_qty"),
+            sold_qty.alias("sold_qty"),
+            (F.col("purchased_qty") - sold_qty).alias("remaining_qty"),
             "unit_cost",
         )
         .where(F.col("remaining_qty") > 0)
@@ -135,11 +143,16 @@ def expiry_sell_through(tables: Tables, today: date) -> DataFrame:
 
     Each medicine keeps the pace of its past `PACE_DAYS` and sells its earliest expiry first.
     """
+    batches = unexpired_batches(tables, today).select(*BATCH_KEY, "expiry_date", "remaining_qty")
+    return projected_sales(batches, yearly_pace(tables, today), today)
+
+
+def projected_sales(batches: DataFrame, pace: DataFrame, today: date) -> DataFrame:
+    """Add `projected_sold` and `projected_waste` to unexpired `batches`, selling at `pace`."""
     same_expiry = ["medicine_id", "expiry_date"]
     remaining = F.col("remaining_qty")
-    batches = unexpired_batches(tables, today).select(*BATCH_KEY, "expiry_date", remaining)
     queued = running_totals(batches, ["batch_no"], {"queued": remaining}, same_expiry)
-    outlook = sales_until_expiry(queued, yearly_pace(tables, today), today)
+    outlook = sales_until_expiry(queued, pace, today)
     unclaimed = F.col("sellable") - (F.col("queued") - remaining)
     sold = F.greatest(F.least(remaining, unclaimed), F.lit(0))
     return lookup(queued, outlook, same_expiry).select(

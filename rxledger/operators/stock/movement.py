@@ -16,11 +16,13 @@ from rxledger.sources.tables import Tables
 OverTime = Callable[[str], Column]
 
 
-def movements(tables: Tables, included: OverTime, bucket: OverTime) -> DataFrame:
+def movements(
+    tables: Tables, included: OverTime, bucket: OverTime, sales: DataFrame | None = None
+) -> DataFrame:
     """Rows of `medicine_id`, time `bucket`, `purchased` and `sold` units, ready to be summed.
 
     A purchase is dated by its delivery and a line by each of its headers. `sold` is null only on
-    purchases.
+    purchases. `sales` may hold the rows for the lines, if these are at hand.
     """
     purchases = tables.purchases.where(included("purchase_date")).select(
         "medicine_id",
@@ -30,7 +32,7 @@ def movements(tables: Tables, included: OverTime, bucket: OverTime) -> DataFrame
     headers = tables.sales.where(included("sale_datetime")).select(
         "sale_id", bucket("sale_datetime").alias("bucket")
     )
-    sales = (
+    sales = sales or (
         bill_sums(tables.lines, ["medicine_id"], {"units": or_zero("sold_quantity")})
         .join(header_copies(headers), "sale_id")
         .select("medicine_id", "bucket", (F.col("units") * F.col("copies")).alias("sold"))
@@ -38,8 +40,11 @@ def movements(tables: Tables, included: OverTime, bucket: OverTime) -> DataFrame
     return stacked([purchases, sales]).where(F.col("medicine_id").isNotNull())
 
 
-def stock_movement(tables: Tables, period: Period) -> DataFrame:
-    """Opening stock, purchases, sales and closing stock for every catalogue row, by name."""
+def stock_movement(tables: Tables, period: Period, sales: DataFrame | None = None) -> DataFrame:
+    """Opening stock, purchases, sales and closing stock for every catalogue row, by name.
+
+    `sales` is passed on to `movements`; its `bucket` says whether the period had begun.
+    """
     during = F.col("bucket")
     change = or_zero("purchased") - or_zero("sold")
     figures = {
@@ -49,7 +54,7 @@ def stock_movement(tables: Tables, period: Period) -> DataFrame:
         "closing_stock": change,
     }
     balances = (
-        movements(tables, period.has_not_ended_at, period.has_begun_at)
+        movements(tables, period.has_not_ended_at, period.has_begun_at, sales)
         .groupBy("medicine_id")
         .agg(*(F.sum(units).alias(name) for name, units in figures.items()))
     )

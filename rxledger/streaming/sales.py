@@ -15,7 +15,7 @@ from rxledger.functions.joins import narrowed_to, stacked
 from rxledger.functions.money import line_gross, net, or_zero
 from rxledger.functions.ranking import top_per_group
 from rxledger.operators.matching import bill_sums, header_copies, sums_by_header, weighted_sums
-from rxledger.operators.revenue.totals import AMOUNTS, amounts_by_header, sale_months
+from rxledger.operators.revenue.totals import AMOUNTS, amounts_by, medicine_sums, sale_months
 from rxledger.session import in_parallel
 from rxledger.sources.store import Commit
 from rxledger.sources.tables import Tables
@@ -39,7 +39,7 @@ def monthly_revenue(at_rest: Tables) -> LiveJob:
 
     def merge(lines: DataFrame, commit: Commit) -> None:
         headers = sale_months(narrowed_to(at_rest.sales, lines, ["sale_id"]))
-        amounts = amounts_by_header(lines, headers, at_rest.medicines)
+        amounts = amounts_by(["month_start"], medicine_sums(lines, headers), at_rest.medicines)
         if MONTHLY_REVENUE in commit.store:
             months = stacked([amounts, commit.read(MONTHLY_REVENUE)]).groupBy("month_start")
             amounts = months.agg(*(F.sum(name).alias(name) for name in AMOUNTS))
