@@ -101,11 +101,13 @@ def customer_offer_list(tables: Tables, store: Store, today: date, count: int =
 def _product_ideas(tables: Tables, today: date, count: int) -> DataFrame:
     """Up to `count` medicines per customer and `reason`, in order of `place`."""
     bought = materialize(
-        counted(customer_purchases(tables, today), "customer_id", "medicine_id", name="lines")
+        counted(customer_purchases(tables, today), "customer_id", "medicine_id", name="bills")
     )
-    most_bought = [F.desc("lines"), "medicine_id"]
+    most_bought = [F.desc("bills"), "medicine_id"]
     refills = top_per_group(bought, ["customer_id"], most_bought, count, "place")
-    mined = mine(basket_items(tables))
+    earlier_bills = tables.sales.where(F.col("sale_datetime") < F.lit(today)).select("sale_id")
+    earlier_items = lookup(basket_items(tables), earlier_bills.distinct(), ["sale_id"], "left_semi")
+    mined = mine(materialize(earlier_items))
     items = bought.withColumnRenamed("medicine_id", "item")
     baskets = materialize(as_baskets(items, "customer_id", mined.common))
     offers = offers_for(baskets.select("basket").distinct(), mined, count)
@@ -113,7 +115,7 @@ def _product_ideas(tables: Tables, today: date, count: int) -> DataFrame:
     additions = lookup(baskets, placed, ["basket"], "inner")
     return stacked(
         [
-            refills.drop("lines").withColumn("reason", F.lit("refill")),
+            refills.drop("bills").withColumn("reason", F.lit("refill")),
             additions.drop("basket").withColumn("reason", F.lit("cross_sell")),
         ]
     )

@@ -1,88 +1,64 @@
 """What was known about each customer at a cutoff, and whether they bought again after it."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_of
-from rxledger.functions.joins import counted, lookup, measured
+from rxledger.functions.dates import day_of, in_days_before
+from rxledger.functions.joins import lookup, measured
+from rxledger.operators.matching import bill_sums
+from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 HORIZON_DAYS = 180
 
 
-def customer_bills(sales: DataFrame, cutoff: date) -> DataFrame:
-    """One row per known customer and `sale_id`, so that a huge account spreads over its bills.
+def customer_behaviour(
+    tables: Tables, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """One row per `cutoff` and customer with a sale before it, from one scan of the lines.
 
-    `copies`, `first_day` and `last_day` describe the headers before `cutoff`; `is_later` says
-    whether there is one from then on.
+    Later sales decide only `buys_again`. `engagement_score` is bills over one plus the days since
+    the last. `popularity_index` is the mean popularity of the medicines on their lines, where the
+    most-sold medicine has 1.
     """
-    earlier_day = F.when(F.col("sale_datetime") < F.lit(cutoff), day_of("sale_datetime"))
-    return (
-        sales.dropna(subset=["customer_id", "sale_datetime"])
-        .groupBy("customer_id", "sale_id")
-        .agg(
-            F.count(earlier_day).alias("copies"),
-            F.min(earlier_day).alias("first_day"),
-            F.max(earlier_day).alias("last_day"),
-            F.bool_or(earlier_day.isNull()).alias("is_later"),
-        )
-    )
-
-
-def customer_behaviour(tables: Tables, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """One row per customer with a sale before `cutoff`. Later sales decide only `buys_again`.
-
-    `engagement_score` is bills over one plus the days since the last. `popularity_index` is the
-    mean popularity of the medicines on their lines, where the most-sold medicine has 1.
-    """
-    horizon = timedelta(horizon_days)
-    sales = tables.sales.where(F.col("sale_datetime") < F.lit(cutoff + horizon))
-    popularity = measured(_lines_per_medicine(tables, cutoff))
-    bill_totals = (
-        lookup(tables.lines.where(F.col("sale_id").isNotNull()), popularity, ["medicine_id"])
-        .groupBy("sale_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if("is_returned").alias("returned"),
-            F.count("medicine_id").alias("identified"),
-            F.sum(F.col("popularity").cast("double")).alias("popularity"),
-        )
-    )
+    totals, highest = _bill_totals(tables, cutoffs)
+    bills = lookup(_customer_bills(tables.sales, cutoffs, horizon_days), totals, ["sale_id"])
     weighted = {
         name: F.sum(F.col(name) * F.col("copies"))
         for name in ("lines", "returned", "identified", "popularity")
     }
-    mean_popularity = F.try_divide(weighted["popularity"], weighted["identified"])
-    recent_bill = F.when(F.col("last_day") >= F.lit(cutoff - horizon), F.col("sale_id"))
-    recency = F.datediff(F.lit(cutoff), F.max("last_day"))
-    highest = popularity.agg(F.max("popularity")).scalar()
+    is_recent = F.datediff("cutoff", "last_day") <= horizon_days
     return (
-        lookup(customer_bills(sales, cutoff), bill_totals, ["sale_id"])
-        .groupBy("customer_id")
+        bills.select("*", F.inline("views"))
+        .withColumn("popularity", F.col("popularities")[F.col("place")])
+        .groupBy("place", "cutoff", "customer_id")
         .agg(
             F.count(F.when(F.col("copies") > 0, F.col("sale_id"))).alias("sale_count"),
-            F.count(recent_bill).alias("recent_sale_count"),
-            recency.alias("recency_days"),
-            F.datediff(F.lit(cutoff), F.min("first_day")).alias("tenure_days"),
+            F.count(F.when(is_recent, F.col("sale_id"))).alias("recent_sale_count"),
+            F.datediff("cutoff", F.max("last_day")).alias("recency_days"),
+            F.datediff("cutoff", F.min("first_day")).alias("tenure_days"),
             F.try_divide(weighted["returned"], weighted["lines"]).alias("return_rate"),
-            mean_popularity.alias("popularity_index"),
+            F.try_divide(weighted["popularity"], weighted["identified"]).alias("popularity_index"),
             F.bool_or("is_later").alias("buys_again"),
         )
         .where(F.col("recency_days").isNotNull())
         .withColumns(
             {
-                "popularity_index": F.col("popularity_index") / highest,
+                "popularity_index": F.col("popularity_index") / highest[F.col("place")],
                 "engagement_score": F.col("sale_count") / (F.col("recency_days") + 1),
             }
         )
+        .drop("place")
     )
 
 
 def customer_features(tables: Tables, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Engagement, return rate and popularity per customer, with the repeat-purchase label."""
-    return customer_behaviour(tables, cutoff, horizon_days).select(
+    return customer_behaviour(tables, [cutoff], horizon_days).select(
         "customer_id",
         "sale_count",
         "recency_days",
@@ -93,10 +69,67 @@ def customer_features(tables: Tables, cutoff: date, horizon_days: int = HORIZON_
     )
 
 
-def _lines_per_medicine(tables: Tables, cutoff: date) -> DataFrame:
-    headers = counted(tables.sales.where(F.col("sale_datetime") < F.lit(cutoff)), "sale_id")
+def _customer_bills(sales: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """One row per known customer and `sale_id`, so that a huge account spreads over its bills.
+
+    It has one of `views` per cutoff: `copies`, `first_day` and `last_day` describe the headers
+    before it, and `is_later` says whether there is one in the horizon from then on.
+    """
+    horizon = timedelta(horizon_days)
+
+    def view(place: int, cutoff: date) -> Column:
+        earlier_day = F.when(F.col("sale_datetime") < F.lit(cutoff), day_of("sale_datetime"))
+        is_later = in_days_before("sale_datetime", cutoff + horizon, horizon_days)
+        return F.struct(
+            F.lit(place).alias("place"),
+            F.lit(cutoff).alias("cutoff"),
+            F.count(earlier_day).alias("copies"),
+            F.min(earlier_day).alias("first_day"),
+            F.max(earlier_day).alias("last_day"),
+            F.bool_or(is_later).alias("is_later"),
+        )
+
+    return (
+        sales.where(F.col("sale_datetime") < F.lit(max(cutoffs) + horizon))
+        .dropna(subset=["customer_id"])
+        .groupBy("customer_id", "sale_id")
+        .agg(F.array(*starmap(view, enumerate(cutoffs))).alias("views"))
+    )
+
+
+def _popularity(items: DataFrame, sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Each medicine's lines before the first cutoff, the second, and so on, as columns."""
+    time = F.col("sale_datetime")
+    names = [f"before_{place}" for place in range(len(cutoffs))]
+    headers = (
+        sales.where(time < F.lit(max(cutoffs)))
+        .groupBy("sale_id")
+        .agg(*(F.count_if(time < F.lit(day)).alias(name) for name, day in zip(names, cutoffs)))
+    )
     return (
-        lookup(tables.lines.where(F.col("medicine_id").isNotNull()), headers, ["sale_id"], "inner")
+        lookup(items.dropna(subset=["medicine_id"]), headers, ["sale_id"], "inner")
         .groupBy("medicine_id")
-        .agg(F.sum("copies").alias("popularity"))
+        .agg(*(F.sum(F.col("lines") * F.col(name)).alias(name) for name in names))
+    )
+
+
+def _bill_totals(tables: Tables, cutoffs: Sequence[date]) -> tuple[DataFrame, Column]:
+    """Sums over each bill's lines, with `popularities` by cutoff; and the highest popularities."""
+    returned = F.col("is_returned").eqNullSafe(True).cast("int")
+    items = materialize(
+        bill_sums(tables.lines, ["medicine_id"], {"lines": F.lit(1), "returned": returned})
+    )
+    popularity = measured(_popularity(items, tables.sales, cutoffs))
+    names, lines = popularity.columns[1:], F.col("lines")
+    summed = (F.sum(F.col(name).cast("double") * lines) for name in names)
+    totals = (
+        lookup(items, popularity, ["medicine_id"])
+        .groupBy("sale_id")
+        .agg(
+            F.sum(lines).alias("lines"),
+            F.sum("returned").alias("returned"),
+            F.sum(F.when(F.col("medicine_id").isNotNull(), lines)).alias("identified"),
+            F.array(*summed).alias("popularities"),
+        )
     )
+    return totals, popularity.agg(F.array(*map(F.max, names))).scalar()

@@ -6,29 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of
-from rxledger.functions.joins import lookup
+from rxledger.functions.joins import join_in_blocks
 from rxledger.sources.tables import Tables
 
 # Buying a medicine on this many different days makes a habit.
 MIN_PURCHASE_DAYS = 4
 
 
-def known_headers(tables: Tables, end: date) -> DataFrame:
-    """`sale_id`, `customer_id` and `sale_date` of the headers before `end` that name a customer."""
-    known = F.col("customer_id").isNotNull() & (F.col("sale_datetime") < F.lit(end))
-    day = day_of("sale_datetime").alias("sale_date")
-    return tables.sales.where(known).select("sale_id", "customer_id", day)
-
-
 def customer_purchases(tables: Tables, end: date) -> DataFrame:
-    """The lines sold to known customers before `end`: `customer_id`, `medicine_id`, `sale_date`.
+    """What known customers bought before `end`: `customer_id`, `medicine_id` and `sale_date`.
 
-    A bill has one buyer. If its headers name several customers, the earliest header decides.
+    Each medicine of a bill counts once for every customer and day that its headers name.
     """
-    first = F.min(F.struct("sale_date", "customer_id")).alias("first")
-    buyers = known_headers(tables, end).groupBy("sale_id").agg(first).select("sale_id", "first.*")
-    lines = tables.lines.select("sale_id", "medicine_id").dropna()
-    return lookup(lines, buyers, ["sale_id"], "inner").drop("sale_id")
+    known = F.col("customer_id").isNotNull() & (F.col("sale_datetime") < F.lit(end))
+    day = day_of("sale_datetime").alias("sale_date")
+    buyers = tables.sales.where(known).select("sale_id", "customer_id", day).dropna().distinct()
+    medicines = tables.lines.select("sale_id", "medicine_id").dropna().distinct()
+    return join_in_blocks(medicines, buyers, "sale_id").drop("sale_id")
 
 
 def refills_due(tables: Tables, today: date, notice_days: int = 14) -> DataFrame:

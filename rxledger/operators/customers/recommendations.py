@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import counted, lookup, side_by_side
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import top_per_group
-from rxledger.operators.baskets.itemsets import basket_items
 from rxledger.operators.customers.features import HORIZON_DAYS
-from rxledger.operators.customers.habits import customer_purchases, known_headers
-from rxledger.session import in_parallel, materialize
+from rxledger.operators.customers.habits import customer_purchases
+from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 KEY = ["cutoff", "customer_id", "medicine_id"]
@@ -47,12 +46,7 @@ def recommend(
     horizon = timedelta(horizon_days)
     cutoffs = [cutoff - horizon, cutoff]
     purchases = customer_purchases(tables, cutoff + horizon)
-    histories, audience = in_parallel(
-        purchases.sparkSession,
-        lambda: materialize(_histories(purchases, cutoffs, horizon_days)),
-        lambda: materialize(_audience(tables, cutoffs)),
-    )
-    candidates = _candidates(histories, audience, count)
+    candidates = _candidates(materialize(_histories(purchases, cutoffs, horizon_days)), count)
     score = _learned_score(candidates.where(F.col("cutoff") < F.lit(cutoff)))
 
     current = materialize(candidates.where(F.col("cutoff") == F.lit(cutoff)))
@@ -84,19 +78,7 @@ def _histories(purchases: DataFrame, cutoffs: list[date], horizon_days: int) ->
     )
 
 
-def _audience(tables: Tables, cutoffs: list[date]) -> DataFrame:
-    """At each `cutoff`, every `customer_id` named on an earlier bill that has a medicine."""
-    bills = basket_items(tables).select("sale_id").distinct()
-    return (
-        lookup(known_headers(tables, max(cutoffs)), bills, ["sale_id"], "left_semi")
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(F.col("sale_date") < F.col("cutoff"))
-        .select("cutoff", "customer_id")
-        .distinct()
-    )
-
-
-def _candidates(histories: DataFrame, audience: DataFrame, count: int) -> DataFrame:
+def _candidates(histories: DataFrame, count: int) -> DataFrame:
     """Each customer's own and the `count` most popular medicines, with signals and outcome."""
     earlier = histories.where(F.col("times_bought") > 0)
     buyers = materialize(counted(earlier, "cutoff", "medicine_id", name="buyers"))
@@ -104,7 +86,9 @@ def _candidates(histories: DataFrame, audience: DataFrame, count: int) -> DataFr
     # One row per cutoff, of `count` ids.
     popular = leaders.groupBy("cutoff").agg(F.collect_list("medicine_id").alias("ids"))
     for_everyone = (
-        audience.join(F.broadcast(popular), "cutoff")
+        earlier.select("cutoff", "customer_id")
+        .distinct()
+        .join(F.broadcast(popular), "cutoff")
         .select("cutoff", "customer_id", F.explode("ids").alias("medicine_id"))
         .withColumn("is_popular", F.lit(True))
     )

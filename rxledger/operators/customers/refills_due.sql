@@ -1,8 +1,7 @@
 WITH bills AS (
-    SELECT DISTINCT ON (sale_id) sale_id, customer_id, sale_datetime::DATE AS day
+    SELECT sale_id, customer_id, sale_datetime::DATE AS day
     FROM pharmacy_sale
     WHERE customer_id IS NOT NULL AND sale_datetime < DATE '2025-12-01'
-    ORDER BY day, customer_id
 )
 SELECT customer_id,
        medicine_id,

@@ -16,7 +16,7 @@ from rxledger.operators.customers.preparation import (
     PROFILE_NUMBERS,
     FeaturePreparation,
 )
-from rxledger.session import in_parallel, materialize, partitions_for
+from rxledger.session import materialize
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
@@ -36,11 +36,12 @@ TREE_DEPTH = 2
 TREE_COUNT = 20
 LEARNING_RATE = 0.2
 MIN_LEAF_CUSTOMERS = 20
+PARTITION_CUSTOMERS = 100_000
 
 
-def customer_examples(tables: Tables, cutoff: date) -> DataFrame:
-    """Each customer's behaviour at `cutoff`, with their profile if they have one."""
-    behaviour = customer_behaviour(tables, cutoff)
+def customer_examples(tables: Tables, *cutoffs: date) -> DataFrame:
+    """Each customer's behaviour at each of `cutoffs`, with their profile if they have one."""
+    behaviour = customer_behaviour(tables, cutoffs)
     return materialize(behaviour.join(tables.profiles, "customer_id", "left"))
 
 
@@ -61,7 +62,7 @@ class RepeatPurchaseModel:
         # Spark draws split points per partition, so a fixed layout makes training repeatable.
         training = materialize(
             preparation.apply(examples)
-            .repartition(partitions_for(examples.sparkSession, size), "customer_id")
+            .repartition(1 + size // PARTITION_CUSTOMERS, "customer_id")
             .sortWithinPartitions("customer_id")
             .select(
                 array_to_vector(F.array(*preparation.columns)).alias("features"),
@@ -148,12 +149,9 @@ def training_cutoff(cutoff: date) -> date:
 
 def model_and_examples(tables: Tables, cutoff: date) -> tuple[RepeatPurchaseModel, DataFrame]:
     """A model trained on outcomes that were known by `cutoff`, and the customers at `cutoff`."""
-    model, examples = in_parallel(
-        tables.sales.sparkSession,
-        lambda: RepeatPurchaseModel.train(customer_examples(tables, training_cutoff(cutoff))),
-        lambda: customer_examples(tables, cutoff),
-    )
-    return model, examples
+    examples = customer_examples(tables, training_cutoff(cutoff), cutoff)
+    is_current = F.col("cutoff") == F.lit(cutoff)
+    return RepeatPurchaseModel.train(examples.where(~is_current)), examples.where(is_current)
 
 
 def predictions(model: RepeatPurchaseModel, examples: DataFrame) -> DataFrame:

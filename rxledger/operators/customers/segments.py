@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
 from rxledger.functions.money import line_gross
-from rxledger.operators.customers.features import customer_bills
 from rxledger.operators.matching import bill_sums
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
@@ -23,7 +22,12 @@ MAX_ITERATIONS = 100
 
 def customer_value(tables: Tables, today: date) -> DataFrame:
     """Each customer's days since the last bill, bills and gross `spend` before `today`."""
-    bills = customer_bills(tables.sales.where(F.col("sale_datetime") < F.lit(today)), today)
+    bills = (
+        tables.sales.where(F.col("sale_datetime") < F.lit(today))
+        .dropna(subset=["customer_id"])
+        .groupBy("customer_id", "sale_id")
+        .agg(F.count("*").alias("copies"), F.max("sale_datetime").cast("date").alias("last_day"))
+    )
     spend = F.greatest(F.sum(F.col("gross") * F.col("copies")), F.lit(0))
     return (
         lookup(bills, bill_sums(tables.lines, [], {"gross": line_gross()}), ["sale_id"])
