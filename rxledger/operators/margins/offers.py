@@ -5,9 +5,10 @@ price given away. The response is learned from the history, and each medicine th
 with the highest expected profit, or none.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import in_days_before, month_of
@@ -15,12 +16,12 @@ from rxledger.functions.joins import lookup
 from rxledger.functions.money import or_zero, ratio
 from rxledger.operators.margins.uplift import weekly_trade
 from rxledger.operators.matching import catalogue
-from rxledger.operators.stock.expiry import PACE_DAYS, sales_until_expiry, unexpired_batches
+from rxledger.operators.stock.expiry import PACE_DAYS, unexpired_batches
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 OFFER_PERCENTS = [5, 10, 15, 20, 25]
-OFFER_WEEKS = [1, 2, 3, 4]
+OFFER_DAYS = [7, 14, 21, 28]
 MIN_EXTRA_UNITS = 1
 
 # How far a response is expected to stray from the category's, and that from the whole chain's.
@@ -50,13 +51,15 @@ def discount_offer_plan(tables: Tables, today: date) -> DataFrame:
             _depth(F.sum("discount"), F.sum("gross")).alias("usual_depth"),
         )
     )
+    # The calendar bounds both the window and the list: they have one entry per day of expiry.
+    so_far = Window.partitionBy("medicine_id").orderBy("days")
     stock = (
-        sales_until_expiry(unexpired_batches(tables, today), trade, today)
+        unexpired_batches(tables, today)
+        .groupBy("medicine_id", (F.datediff("expiry_date", F.lit(today)) + 1).alias("days"))
+        .agg(F.sum("remaining_qty").alias("units"))
+        .withColumn("units", F.sum("units").over(so_far))
         .groupBy("medicine_id")
-        .agg(
-            F.sum("expiring").alias("stock"),
-            F.sum(F.col("expiring") - F.col("sellable")).alias("surplus"),
-        )
+        .agg(F.collect_list(F.struct("days", "units")).alias("expiring_within"))
     )
     outlook = trade.join(discount_response(weeks, catalogue(tables.medicines)), "medicine_id")
     return best_offers(outlook.join(stock, "medicine_id", "left"), today)
@@ -85,27 +88,45 @@ def discount_response(weeks: DataFrame, medicines: DataFrame) -> DataFrame:
 
 
 def best_offers(outlook: DataFrame, today: date) -> DataFrame:
-    """Choose each medicine's most profitable depth and length of offer, within its stock."""
+    """Choose each medicine's most profitable depth and length of offer.
+
+    `expiring_within` lists how many `units` expire within so many `days`. An offer sells only this
+    stock, the earliest expiry first, and no unit after its expiry. It runs for whole weeks or until
+    a day of expiry, and never beyond the last one.
+    """
     price, cost, response = F.col("price"), F.col("unit_cost"), F.col("response")
     usual_units = F.col("yearly_units") / (PACE_DAYS / 7)
     plain_units = usual_units / F.exp(response * F.col("usual_depth"))
+    stock, daily = F.col("expiring_within"), plain_units / 7
+
+    def waste(demand_within: Callable[[Column], Column], steps: Column = stock) -> Column:
+        unsold = F.transform(steps, lambda step: step["units"] - demand_within(step["days"]))
+        return F.greatest(F.array_max(unsold), F.lit(0.0))
+
+    def offer(percent: Column, length: Column) -> Column:
+        depth, plain = percent / 100, daily * length
+
+        def demand_within(days: Column) -> Column:
+            return daily * (days + F.expm1(response * depth) * F.least(days, length))
 
-    def offer(percent: Column, weeks: Column) -> Column:
-        depth, plain = percent / 100, plain_units * weeks
-        units = F.least(plain * F.exp(response * depth), F.greatest(or_zero("stock"), plain))
+        lost = waste(demand_within, F.filter(stock, lambda step: step["days"] <= length))
+        units = F.least(demand_within(length), F.array_max(stock["units"]) - lost)
         trading_gain = units * (price * (1 - depth) - cost) - plain * (price - cost)
-        rescued = F.least(units - plain, or_zero("surplus")) * cost
+        rescued = F.least(units - plain, waste(lambda days: daily * days) - waste(demand_within))
         return F.struct(
-            F.when(units - plain >= MIN_EXTRA_UNITS, trading_gain + rescued).alias("gain"),
+            F.when(units - plain >= MIN_EXTRA_UNITS, trading_gain + rescued * cost).alias("gain"),
             (trading_gain > 0).alias("pays_alone"),
             percent.alias("percent"),
-            weeks.alias("weeks"),
+            length.alias("length"),
             (units - plain).alias("extra_units"),
         )
 
+    longest = F.least(or_zero(F.array_max(stock["days"])), F.lit(max(OFFER_DAYS)))
+    ends = F.array_union(F.lit(OFFER_DAYS), stock["days"])
+    lengths = F.filter(ends, lambda days: days <= longest)
     offers = F.transform(
         F.lit(OFFER_PERCENTS),
-        lambda percent: F.transform(F.lit(OFFER_WEEKS), lambda weeks: offer(percent, weeks)),
+        lambda percent: F.transform(lengths, lambda length: offer(percent, length)),
     )
     best = F.array_max(F.filter(F.flatten(offers), lambda choice: choice["gain"] > 0))
     usual_profit = usual_units * (price * (1 - F.col("usual_depth")) - cost)
@@ -125,8 +146,8 @@ def best_offers(outlook: DataFrame, today: date) -> DataFrame:
         blanket_loss.alias("blanket_loss"),
         action.alias("action"),
         F.col("percent").alias("offer_discount_pct"),
-        F.when(F.col("weeks").isNotNull(), F.lit(today)).alias("offer_start"),
-        F.date_add(F.lit(today), F.col("weeks") * 7 - 1).alias("offer_end"),
+        F.when(F.col("length").isNotNull(), F.lit(today)).alias("offer_start"),
+        F.date_add(F.lit(today), F.col("length") - 1).alias("offer_end"),
         "extra_units",
         F.col("gain").alias("offer_gain"),
     )

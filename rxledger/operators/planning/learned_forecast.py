@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
-from rxledger.functions.money import total
+from rxledger.functions.money import or_zero, total
 from rxledger.operators.matching import catalogue
 from rxledger.operators.planning.demand import weekly_demand
 from rxledger.operators.planning.forecasts import HORIZON_WEEKS, seen_from, units_in_weeks
@@ -25,11 +25,11 @@ YEAR = 52
 # "A year ago" is the mean of that week and this many on either side.
 SEASON_MARGIN = 2
 
-SIGNALS = ["past_quarter", "past_month", "year_ago", "category_season"]
-MIN_TRAINING_ROWS = 100
+RECENT_SIGNALS = ["past_quarter", "past_month"]
+SEASONAL_SIGNALS = ["year_ago", "category_season"]
 
-# A week in which the whole chain sold this many times its mean is a one-off and teaches nothing.
-ONE_OFF_FACTOR = 3
+# A week in which the whole chain sold this many times its mean more than usual weighs half.
+SURPRISE_SCALE = 2
 
 
 def demand_forecast_learned(tables: Tables, today: date) -> DataFrame:
@@ -43,7 +43,7 @@ def demand_forecast_learned(tables: Tables, today: date) -> DataFrame:
     return examples.where(F.col("origin") == 0).select(
         "medicine_id",
         F.date_add(F.lit(today), F.col("week") * 7).alias("week_start"),
-        F.greatest(baseline + F.coalesce(correction, F.lit(0.0)), F.lit(0.0)).alias("forecast_qty"),
+        F.greatest(baseline + correction, F.lit(0.0)).alias("forecast_qty"),
         baseline,
         "actual_qty",
     )
@@ -62,7 +62,7 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _examples(tables: Tables, today: date) -> DataFrame:
-    """One row per medicine, `origin` and `week` ahead, with `SIGNALS` known at the origin."""
+    """One row per medicine, `origin` and `week` ahead, with the signals known at the origin."""
 
     def mean(first: int, last: int) -> Column:
         return units_in_weeks(first, last) / (last - first + 1)
@@ -103,25 +103,31 @@ def _examples(tables: Tables, today: date) -> DataFrame:
 
 
 def _learned_correction(past: DataFrame) -> Column:
-    """What to add to the baseline; nothing, if `past` has too little to learn from."""
+    """What to add to the baseline, learned from every row of `past`."""
     baseline = F.col("baseline_qty")
-    terms = [baseline, *(F.col(signal) - baseline for signal in SIGNALS)]
-    # One row for each week of the past year.
-    ordinary_weeks = (
-        past.groupBy("origin", "week")
-        .agg((F.sum("actual_qty") <= F.sum(baseline) * ONE_OFF_FACTOR).alias("is_ordinary"))
-        .where("is_ordinary")
+    has_season = F.col("category_season").isNotNull()
+    terms = [
+        baseline,
+        F.when(has_season, 0.0).otherwise(baseline),
+        *(F.col(signal) - baseline for signal in RECENT_SIGNALS),
+        *(or_zero(F.when(has_season, F.col(signal) - baseline)) for signal in SEASONAL_SIGNALS),
+    ]
+    # One row for each week of the past year. With Cauchy weights a seasonal peak counts almost in
+    # full, while the pull of a one-off fades the larger it is.
+    surprise = (F.sum("actual_qty") - F.sum(baseline)) / (F.abs(F.sum(baseline)) + 1)
+    weeks = past.groupBy("origin", "week").agg(
+        (1 / (1 + (surprise / SURPRISE_SCALE) ** 2)).alias("week_weight")
     )
-    ordinary = past.join(F.broadcast(ordinary_weeks), ["origin", "week"], "left_semi")
-    training = ordinary.where(F.col("category_season").isNotNull()).select(
+    training = past.join(F.broadcast(weeks), ["origin", "week"]).select(
         array_to_vector(F.array(*terms)).alias("features"),
         (F.col("actual_qty") - baseline).alias("label"),
         # The variance of a count grows with its mean.
-        (1 / (F.abs(baseline) + 1)).alias("weight"),
+        (F.col("week_weight") / (F.abs(baseline) + 1)).alias("weight"),
     )
-    size, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    if size < MIN_TRAINING_ROWS or not spread:
-        return F.lit(0.0)
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        # No examples, or the same outcome in all: there is nothing to fit.
+        return F.lit(lowest or 0.0)
     regression = LinearRegression(
         solver="normal", fitIntercept=False, regParam=1e-3, weightCol="weight"
     )

@@ -17,13 +17,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import lookup
+from rxledger.functions.joins import lookup, stacked
 from rxledger.functions.money import or_zero, ratio, total
 from rxledger.operators.planning.demand import demand_and_stock
 from rxledger.operators.planning.reorder import STANDARD_POLICY, ReorderPolicy, units_on_order
-from rxledger.operators.stock.expiry import batch_balances
+from rxledger.operators.stock.expiry import batch_balances, sales_until_expiry
 from rxledger.operators.suppliers.performance import order_deliveries
-from rxledger.operators.suppliers.sourcing import RECENT_DAYS
+from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 WEEKS_PER_YEAR = 52
@@ -37,7 +37,10 @@ DEFAULT_SHELF_DAYS = 365
 
 @dataclass(frozen=True)
 class OrderCosts:
-    """What the schedule trades off. All but `per_order` are multiples of a purchase price."""
+    """What the schedule trades off.
+
+    `per_order` holds for suppliers that quote no charge. The rest are multiples of a unit's price.
+    """
 
     per_order: float = 100.0
     holding_per_year: float = 0.2
@@ -58,21 +61,28 @@ def purchase_order_optimization(
 ) -> DataFrame:
     """The orders to place in the `horizon_days` from `today`, numbered per medicine.
 
-    A medicine that was never bought from a known supplier at a known price cannot be scheduled.
+    Stock counts as cover only as far as it will sell before it expires. A selling medicine that was
+    never bought from a known supplier at a known price gets one row with a null supplier and an
+    `unplaced_reason`; its date and size, if an order falls due, follow `policy`.
     """
-    options = lookup(
-        supplier_terms(tables, today, policy),
-        _needs(tables, today, policy),
-        ["medicine_id"],
-        "inner",
+    needs = materialize(_needs(tables, today, policy))
+    suppliers = materialize(supplier_options(tables, today, costs, policy))
+    rules = best_order_rules(lookup(suppliers, needs, ["medicine_id"], "inner"), costs)
+    unsourced = needs.join(suppliers.select("medicine_id").distinct(), "medicine_id", "left_anti")
+    return stacked(
+        [
+            _schedule(supplier_shares(rules, costs), today, horizon_days),
+            _unplaced(unsourced, today, horizon_days, policy),
+        ]
     )
-    return _schedule(supplier_shares(best_order_rules(options, costs), costs), today, horizon_days)
 
 
-def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
-    """Latest `unit_price`, shelf life, lead time and return rate per medicine and supplier.
+def supplier_options(
+    tables: Tables, today: date, costs: OrderCosts, policy: ReorderPolicy
+) -> DataFrame:
+    """Latest `unit_price`, shelf life, lead time, returns and terms per medicine and supplier.
 
-    A supplier whose last delivery is over a year older than the medicine's has no current price.
+    A measured lead time goes before a quoted one. The table of terms is optional.
     """
     newest = F.max("last_delivery").over(Window.partitionBy("medicine_id"))
     shelf_days = F.datediff("expiry_date", "purchase_date")
@@ -88,7 +98,7 @@ def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFr
             latest["purchase_date"].alias("last_delivery"),
         )
         .withColumn("days_behind", F.datediff(newest, "last_delivery"))
-        .where(F.col("days_behind") <= RECENT_DAYS)
+        .where(F.col("days_behind") <= policy.price_valid_days)
         .drop("last_delivery", "days_behind")
     )
     records = (
@@ -101,28 +111,61 @@ def supplier_terms(tables: Tables, today: date, policy: ReorderPolicy) -> DataFr
             ratio(total("returned_quantity"), total("ordered_quantity")).alias("return_rate"),
         )
     )
+    options = lookup(supplies, records, ["supplier_id"])
+    terms = {"order_cost": costs.per_order, "min_order_qty": 1, "pack_size": 1}
+    if "supplier_terms" in tables:
+        quoted = tables["supplier_terms"].select(
+            "supplier_id",
+            F.col("order_cost").cast("double"),
+            "min_order_qty",
+            F.greatest("pack_size", F.lit(1)).alias("pack_size"),
+            F.when(F.col("lead_weeks") >= 0, F.col("lead_weeks")).alias("quoted_weeks"),
+        )
+        options = lookup(options, quoted, ["supplier_id"]).fillna(terms)
+        options = options.withColumn("lead_weeks", F.coalesce("lead_weeks", "quoted_weeks"))
+    else:
+        options = options.withColumns({name: F.lit(value) for name, value in terms.items()})
     unmeasured = {"lead_weeks": policy.lead_days / 7, "lead_variance": 0.0, "return_rate": 0.0}
-    return lookup(supplies, records, ["supplier_id"]).fillna(unmeasured)
+    return options.drop("quoted_weeks").fillna(unmeasured)
 
 
 def _needs(tables: Tables, today: date, policy: ReorderPolicy) -> DataFrame:
-    """Weekly `mean` and `sd`, and the `position`: unexpired stock plus units on order."""
-    expired = (
-        batch_balances(tables)
-        .where((F.col("expiry_date") < F.lit(today)) & (F.col("remaining_qty") > 0))
+    """Weekly `mean` and `sd`, and the `position`: stock that will sell plus units on order."""
+    demand = demand_and_stock(tables, today, policy.history_weeks).where(F.col("mean") > 0)
+    demand = materialize(demand)
+    yearly_units = F.round(F.col("mean") * WEEKS_PER_YEAR).cast("long").alias("yearly_units")
+    held = batch_balances(tables).dropna(subset=["expiry_date"])
+    held = held.where((F.col("purchase_date") < F.lit(today)) & (F.col("remaining_qty") > 0))
+    # What has expired already has no day left to sell in.
+    held = held.withColumn("expiry_date", F.greatest("expiry_date", F.date_sub(F.lit(today), 1)))
+    waste = (
+        sales_until_expiry(held, demand.select("medicine_id", yearly_units), today)
         .groupBy("medicine_id")
-        .agg(F.sum("remaining_qty").alias("expired"))
+        .agg(F.sum(F.col("expiring") - F.col("sellable")).alias("waste"))
     )
-    usable = F.greatest(F.col("stock") - or_zero("expired"), F.lit(0))
+    usable = F.greatest(F.col("stock") - or_zero("waste"), F.lit(0))
     return (
-        demand_and_stock(tables, today, policy.history_weeks)
-        .where(F.col("mean") > 0)
-        .join(expired, "medicine_id", "left")
+        demand.join(waste, "medicine_id", "left")
         .join(units_on_order(tables, today, policy), "medicine_id", "left")
         .select("medicine_id", "mean", "sd", (usable + or_zero("on_order")).alias("position"))
     )
 
 
+def _unplaced(needs: DataFrame, today: date, horizon_days: int, policy: ReorderPolicy) -> DataFrame:
+    position, point = F.col("position"), policy.reorder_point()
+    days_ahead = F.greatest(F.floor((position - point) * 7 / F.col("mean")), F.lit(0))
+    is_due = days_ahead < horizon_days
+    size = F.greatest(policy.target_stock() - F.least(position, point), F.lit(1))
+    return needs.select(
+        "medicine_id",
+        F.lit(1).alias("order_no"),
+        F.when(is_due, F.date_add(F.lit(today), days_ahead.cast("int"))).alias("order_date"),
+        F.when(is_due, size).alias("order_qty"),
+        point.alias("reorder_point"),
+        F.lit("no supplier with a known price").alias("unplaced_reason"),
+    )
+
+
 def best_order_rules(options: DataFrame, costs: OrderCosts) -> DataFrame:
     """Add the `order_qty` and `reorder_point` with the lowest `yearly_cost` from that supplier."""
     tried = options.withColumn("rule", F.explode(F.sequence(F.lit(0), F.lit(len(RULES) - 1))))
@@ -149,13 +192,14 @@ def with_rule_outcome(options: DataFrame, costs: OrderCosts) -> DataFrame:
         + F.col("yearly_missed_units") * costs.per_missed_unit
         + F.col("yearly_wasted_units")
     )
+    packs = F.ceil(F.greatest(mean * cover, "min_order_qty") / F.col("pack_size"))
     return (
-        options.withColumn("order_qty", F.ceil(mean * cover))
+        options.withColumn("order_qty", packs * F.col("pack_size"))
         .withColumn("lead_sd", F.sqrt(lead * sd * sd + F.col("lead_variance") * mean * mean))
         .withColumn("reorder_point", F.ceil(mean * lead + safety))
         .withColumn("yearly_missed_units", orders * _expected_excess(-safety, lead_sd))
         .withColumn("yearly_wasted_units", orders * unsold_at_expiry)
-        .withColumn("yearly_cost", units_paid * F.col("unit_price") + orders * costs.per_order)
+        .withColumn("yearly_cost", units_paid * F.col("unit_price") + orders * F.col("order_cost"))
         .drop("lead_sd")
     )
 

@@ -23,6 +23,7 @@ class ReorderPolicy:
 
     The safety stock is `service_factor` deviations of that demand; 1.65 lasts in 95% of cases.
     An order covers `cover_days` more. One still undelivered after `open_order_days` is given up.
+    A supplier's price lapses once another has delivered `price_valid_days` more recently.
     """
 
     lead_days: float = 14
@@ -30,6 +31,7 @@ class ReorderPolicy:
     history_weeks: int = HISTORY_WEEKS
     cover_days: float = 28
     open_order_days: int = 60
+    price_valid_days: int = 365
 
     def safety_stock(self, lead_days: Column | None = None) -> Column:
         """Over demand statistics; `lead_days` overrides the policy's lead time row by row."""
