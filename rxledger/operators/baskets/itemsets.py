@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import broadcast_if_small, counted, lookup, measured, stacked
+from rxledger.functions.money import total
 from rxledger.operators.matching import tidy_category
 from rxledger.session import materialize
 from rxledger.sources.tables import Tables
@@ -37,13 +38,12 @@ STANDARD_SUPPORT = Support()
 
 
 @dataclass(frozen=True)
-class FrequentSets:
-    """The outcome of `mine`. All arrays of items are sorted."""
+class Baskets:
+    """The bills, ready to be mined. All arrays of items are sorted."""
 
     basket_total: int
-    set_count: int
-    # `items` and `basket_count` of every frequent set.
-    sets: DataFrame
+    # The number of baskets that makes a set frequent.
+    threshold: int
     # Each `item` that is on enough lines to be frequent.
     common: DataFrame
     # `sale_id` and `basket`, cut down to the common items.
@@ -51,6 +51,31 @@ class FrequentSets:
     # Each distinct such `basket`, with its number of `copies`.
     patterns: DataFrame
 
+    @staticmethod
+    def of(lines: DataFrame, support: Support) -> "Baskets":
+        """Gather `basket_items`. The passes that follow read only the distinct baskets."""
+        basket_total = lines.select("sale_id").distinct().count()
+        threshold = support.threshold(basket_total)
+        common = measured(counted(lines, "item").where(F.col("copies") >= threshold).select("item"))
+        baskets = as_baskets(lines, "sale_id", common)
+        patterns = materialize(counted(baskets, "basket"))
+        return Baskets(basket_total, threshold, common, baskets, patterns)
+
+    def empty_set_occurrences(self) -> DataFrame:
+        """Where every search starts: no `items` yet, and the whole basket as the `rest`."""
+        nothing = F.slice("basket", 1, 0).alias("items")
+        return self.patterns.select(nothing, F.col("basket").alias("rest"), "copies")
+
+
+@dataclass(frozen=True)
+class FrequentSets(Baskets):
+    """The outcome of `mine`."""
+
+    # `items` and `basket_count` of every frequent set.
+    sets: DataFrame
+    # The items of all sets together, which bounds the size of anything drawn from them.
+    item_total: int
+
 
 def basket_items(tables: Tables, item: str = "medicine_id") -> DataFrame:
     """`sale_id` and `item` of each line that has both; items are `medicine_id` or `category`."""
@@ -78,31 +103,73 @@ def as_text(items: str) -> Column:
 
 
 def mine(lines: DataFrame, support: Support = STANDARD_SUPPORT) -> FrequentSets:
-    """Find every frequent set in `basket_items`. The passes per size read only distinct baskets."""
-    basket_total = lines.select("sale_id").distinct().count()
-    threshold = support.threshold(basket_total)
-    common = measured(counted(lines, "item").where(F.col("copies") >= threshold).select("item"))
-    baskets = as_baskets(lines, "sale_id", common)
-    patterns = materialize(counted(baskets, "basket"))
-
-    levels, set_count = [], 0
-    nothing = F.slice("basket", 1, 0).alias("items")
-    occurrences = patterns.select(nothing, F.col("basket").alias("rest"), "copies")
+    """Find every frequent set in `basket_items`."""
+    bills = Baskets.of(lines, support)
+    levels, item_total, occurrences = [], 0, bills.empty_set_occurrences()
     while True:
         counts = _grown(occurrences).groupBy("items").agg(F.sum("copies").alias("basket_count"))
-        level = materialize(counts.where(F.col("basket_count") >= threshold))
+        level = materialize(counts.where(F.col("basket_count") >= bills.threshold))
         level_count = level.count()
         levels.append(level)
-        set_count += level_count
+        item_total += level_count * len(levels)
         # A frequent set of n + 1 items has n + 1 frequent subsets of n.
         if level_count <= len(levels):
-            return FrequentSets(basket_total, set_count, stacked(levels), common, baskets, patterns)
+            return FrequentSets(**vars(bills), sets=stacked(levels), item_total=item_total)
         # Single items were narrowed down already, when the baskets were cut.
         if len(levels) > 1:
-            occurrences = _narrowed(occurrences, level, level_count)
+            narrowed = _narrowed(occurrences, level, level_count * len(levels))
+            occurrences = materialize(narrowed.where(F.size("rest") > 1))
         occurrences = _grown(occurrences)
 
 
+def branch_ends(bills: Baskets) -> DataFrame:
+    """Frequent `items`, with their `basket_count`, among which are all the maximal sets.
+
+    The search goes as in `mine`, but skips the subsets of large sets (Bayardo, 1998). A branch ends
+    as soon as its set together with all its possible extensions is frequent, and an item that is
+    in every basket of a set joins it without a branch of its own.
+    """
+    ends, occurrences = [], _grown(bills.empty_set_occurrences())
+    while True:
+        followers = (
+            occurrences.select("items", F.explode("rest").alias("item"), "copies")
+            .groupBy("items", "item")
+            .agg(F.sum("copies").alias("baskets"))
+            .where(F.col("baskets") >= bills.threshold)
+            .groupBy("items")
+            .agg(F.collect_list(F.struct("item", "baskets")).alias("followers"))
+        )
+        nothing = F.slice("items", 1, 0)
+        possible = F.coalesce(F.col("followers.item"), nothing)
+        has_all = F.size(F.array_except(possible, "rest")) == 0
+        counts = (
+            lookup(occurrences, followers, ["items"])
+            .groupBy("items")
+            .agg(
+                F.sum("copies").alias("support"),
+                total(F.when(has_all, F.col("copies"))).alias("basket_count"),
+            )
+        )
+        always = F.filter("followers", lambda follower: follower["baskets"] == F.col("support"))
+        nodes = materialize(
+            counts.join(followers, "items", "left").select(
+                "items", "basket_count", possible.alias("possible"), always["item"].alias("always")
+            )
+        )
+        is_end = F.col("basket_count") >= bills.threshold
+        whole = F.sort_array(F.concat("items", "possible")).alias("items")
+        ends.append(nodes.where(is_end).select(whole, "basket_count"))
+        if nodes.where(~is_end).isEmpty():
+            return stacked(ends)
+        branches = lookup(occurrences, nodes.where(~is_end), ["items"], "inner").select(
+            F.concat("items", F.sort_array("always")).alias("items"),
+            F.array_except(F.array_intersect("rest", "possible"), "always").alias("rest"),
+            "copies",
+        )
+        merged = branches.groupBy("items", "rest").agg(F.sum("copies").alias("copies"))
+        occurrences = _grown(materialize(merged))
+
+
 def _grown(occurrences: DataFrame) -> DataFrame:
     """Extend each set found in a basket by each later item, the `rest`, of that basket."""
     return occurrences.select("*", F.posexplode("rest").alias("place", "next")).select(
@@ -112,13 +179,13 @@ def _grown(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _narrowed(occurrences: DataFrame, level: DataFrame, level_count: int) -> DataFrame:
+def _narrowed(occurrences: DataFrame, level: DataFrame, level_items: int) -> DataFrame:
     """Keep in `rest` only what extends `items` to a frequent set of `level`."""
     followers = level.groupBy(F.slice("items", 1, F.size("items") - 1).alias("items")).agg(
         F.collect_list(F.element_at("items", -1)).alias("followers")
     )
     open_ended = occurrences.where(F.size("rest") > 0)
-    matched = lookup(open_ended, broadcast_if_small(followers, level_count), ["items"], "inner")
+    matched = lookup(open_ended, broadcast_if_small(followers, level_items), ["items"], "inner")
     return matched.select("items", F.array_intersect("rest", "followers").alias("rest"), "copies")
 
 

@@ -8,13 +8,16 @@ from rxledger.functions.money import as_doubles, line_gross, total
 from rxledger.functions.ranking import top_per_group
 from rxledger.operators.baskets.itemsets import (
     STANDARD_SUPPORT,
+    Baskets,
     FrequentSets,
     Support,
     as_text,
     basket_items,
+    branch_ends,
     mine,
 )
 from rxledger.operators.matching import bill_sums
+from rxledger.session import materialize
 from rxledger.sources.tables import Tables
 
 MIN_CONFIDENCE = 0.15
@@ -31,8 +34,8 @@ def rules_of(mined: FrequentSets, min_confidence: float = MIN_CONFIDENCE) -> Dat
     confidence = F.col("basket_count") / F.col("antecedent_count")
     return (
         _split_off_one(mined.sets)
-        .join(broadcast_if_small(antecedents, mined.set_count), "antecedent")
-        .join(broadcast_if_small(consequents, mined.set_count), "consequent")
+        .join(broadcast_if_small(antecedents, mined.item_total), "antecedent")
+        .join(broadcast_if_small(consequents, mined.item_total), "consequent")
         .where(confidence >= min_confidence)
         .select(
             "antecedent",
@@ -66,7 +69,7 @@ def offers_for(
         .agg(F.collect_list(F.struct("consequent", "confidence")).alias("leads"))
     )
     candidates = (
-        _with_contained_sets(patterns, broadcast_if_small(rules, mined.set_count))
+        _with_contained_sets(patterns, broadcast_if_small(rules, mined.item_total))
         .select("basket", F.inline("leads"))
         .where(~F.array_contains("basket", F.col("consequent")))
         .groupBy("basket", F.col("consequent").alias("item"))
@@ -93,11 +96,14 @@ def cross_sell_recommendations(
 
 def product_bundles(tables: Tables, support: Support = STANDARD_SUPPORT) -> DataFrame:
     """The frequent sets that no larger one contains, with what they sold for on shared bills."""
-    mined = mine(basket_items(tables), support)
-    contained = _split_off_one(mined.sets).select(F.col("antecedent").alias("items"))
-    bundles = mined.sets.where(F.size("items") > 1).join(contained, "items", "left_anti")
-
-    lines = lookup(tables.lines, mined.common.toDF("medicine_id"), ["medicine_id"], "left_semi")
+    baskets = Baskets.of(basket_items(tables), support)
+    ends = branch_ends(baskets).where(F.size("items") > 1)
+    within = _with_contained_sets(ends.select(F.col("items").alias("basket")), ends)
+    contained = within.where(F.size("items") < F.size("basket")).select("items").distinct()
+    bundles = materialize(ends.join(contained, "items", "left_anti"))
+    item_total = bundles.agg(total(F.size("items"))).first()[0]
+
+    lines = lookup(tables.lines, baskets.common.toDF("medicine_id"), ["medicine_id"], "left_semi")
     measures = {"gross": line_gross(), "discount": F.col("discount_amount")}
     bills = (
         bill_sums(lines, ["medicine_id"], measures)
@@ -107,7 +113,7 @@ def product_bundles(tables: Tables, support: Support = STANDARD_SUPPORT) -> Data
         .select("lines", F.col("lines.medicine_id").alias("basket"))
     )
     return as_doubles(
-        _with_contained_sets(bills, broadcast_if_small(bundles, mined.set_count))
+        _with_contained_sets(bills, broadcast_if_small(bundles, item_total))
         .select("items", "basket_count", F.inline("lines"))
         .where(F.array_contains("items", F.col("medicine_id")))
         .groupBy(as_text("items"), F.size("items").alias("item_count"), "basket_count")

@@ -47,6 +47,13 @@ def test_sets_of_every_size_are_found(make_tables):
     }
 
 
+@pytest.mark.parametrize("others", [[], [[0, 99], [29, 99], [3, 4, 98]] * 5])
+def test_a_large_bundle_is_found_without_its_billion_subsets(make_tables, others):
+    tables = make_tables(pharmacy_sale_item=lines_of([range(30)] * 5 + others))
+    bundles = {row["items"]: row.basket_count for row in product_bundles(tables).collect()}
+    assert bundles == {",".join(map(str, basket)): 5 for basket in [range(30), *others]}
+
+
 def test_baskets_can_hold_categories_instead_of_medicines(make_tables):
     tables = make_tables(
         medicine=[(1, "A", 0, "Pain"), (2, "B", 0, " pain"), (3, "C", 0, "Skin"), (4, "D", 0, "")],
