@@ -1,8 +1,8 @@
 """CSV that gives back exactly the values that were written.
 
 The dialect is that of RFC 4180 and of PostgreSQL's `COPY`: a header row, doubled quotes, line
-breaks inside quotes, nothing for null and `""` for empty text. Because a record may span lines, a
-file is read by one task, so large tables should come as many files.
+breaks inside quotes, nothing for null and `""` for empty text. A file in which a record may span
+lines has to be read by one task. Any other file is split like a Parquet file.
 """
 
 import uuid
@@ -25,8 +25,9 @@ _DIALECT = {
 }
 _READING = {
     **_DIALECT,
-    "multiLine": True,
     "mode": "FAILFAST",
+    # A parser that skips unused columns would not notice a row with too many fields.
+    "columnPruning": False,
     # Check the header of every file against the schema.
     "enforceSchema": False,
     # Spark reads a bare empty field as this marker and the marker as null. Left at its default,
@@ -42,16 +43,25 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> N
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read files whose headers must name the columns of `schema`, in its order."""
-    return spark.read.schema(schema).options(**_READING).csv(path)
+    return spark.read.schema(schema).options(**_READING, multiLine=multi_line).csv(path)
+
+
+def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. Many tasks search even a single file."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def csv_tables(spark: SparkSession, csv_dir: str) -> Tables:
     """The tables in `csv_dir`, each a file `NAME.csv` or a folder of files `NAME`.
 
     Columns may come in any order. A value that its declared type cannot hold exactly fails the job
-    that reads it, with the table, column and text in the message.
+    that reads it, with the table, column and text in the message. Each table is searched first
+    for a line break inside a value, and without one its files are split over tasks.
     """
     folder = Folder(spark, csv_dir)
 
@@ -62,11 +72,12 @@ def csv_tables(spark: SparkSession, csv_dir: str) -> Tables:
         header = spark.read.options(**_DIALECT).csv(folder.path(entry)).columns
         require_columns(name, header)
         as_text = StructType([StructField(column, TEXT) for column in header])
-        return read_csv(spark, folder.path(entry), as_text).select(
+        multi_line = has_quoted_line_break(spark, folder.path(entry))
+        return read_csv(spark, folder.path(entry), as_text, multi_line).select(
             *(_typed(name, field) for field in SCHEMAS[name] if field.name in header)
         )
 
-    return Tables(open_table, folder.root)
+    return Tables(open_table, folder.root, folder.visible_names)
 
 
 def _typed(table: str, field: StructField) -> Column:

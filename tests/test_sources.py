@@ -3,6 +3,7 @@
 import csv
 import uuid
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -24,7 +25,8 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_a_missing_table_column_or_type_is_named(spark, tmp_path):
-    with pytest.raises(SchemaError, match="table medicine is missing"):
+    (tmp_path / "Medicines.parquet").touch()
+    with pytest.raises(SchemaError, match="table medicine is missing .* found Medicines.parquet"):
         Tables.from_folder(spark, str(tmp_path)).checked("medicine")
     with pytest.raises(SchemaError, match="lacks the column.* supplier_name"):
         conform("drug_supplier", spark.sql("SELECT 1L AS supplier_id"))
@@ -94,6 +96,20 @@ def test_csv_columns_may_come_in_any_order_with_windows_line_ends(spark, tmp_pat
     assert rows_of(medicines) == [(1, "", Decimal("5.5")), (2, None, None)]
 
 
+@pytest.mark.parametrize(("batch", "tasks"), [('"a, ""b"""', 5), ('"two\nlines"', 1)])
+def test_one_large_csv_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, configure, batch, tasks
+):
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    rows = [",".join(SCHEMAS["pharmacy_sale_item"].names[:7])]
+    rows += [f"{n},1,1,{batch if n % 2 else ''},1,2.50," for n in range(5000)]
+    lines = csv_tables(spark, deliver(tmp_path, pharmacy_sale_item="\n".join(rows))).lines
+    assert min(lines.rdd.getNumPartitions(), 5) == tasks
+    value = next(csv.reader([batch]))[0]
+    found = sorted(rows_of(lines.select("sale_item_id", "batch_no")))
+    assert found == [(n, value if n % 2 else None) for n in range(5000)]
+
+
 # The damaged files below are made up for the test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
@@ -158,6 +174,22 @@ def test_writers_wait_while_a_snapshot_is_read_in_parallel(spark, database):
         assert writer.createStatement().executeUpdate(change) > 0
 
 
+def test_a_stray_id_does_not_unbalance_the_connections(spark, database, make_tables):
+    ids = [None, *range(399), 10**18]
+    make_tables(drug_supplier=[(n, "S") for n in ids]).suppliers.write.jdbc(database.url, "strays")
+    source = replace(database, table_names={"drug_supplier": "strays"})
+    with consistent_snapshot(spark, source) as now:
+        tasks = now.tables.suppliers.selectExpr("spark_partition_id()").groupBy(1).count().collect()
+    assert sorted(count for _, count in tasks) == [80, 80, 80, 80, 81]
+
+
+def test_a_database_that_cannot_hold_still_is_refused():
+    connection = MagicMock()
+    connection.getMetaData().getDatabaseProductName.return_value = "MySQL"
+    with pytest.raises(ValueError, match="not MySQL"):
+        hold_still(connection, ["medicine"])
+
+
 def test_postgresql_shares_its_snapshot_instead_of_locking():
     connection = MagicMock()
     connection.getMetaData().getDatabaseProductName.return_value = "PostgreSQL"
