@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup, stacked
@@ -28,10 +28,15 @@ def unmatched_sale_items(tables: Tables) -> DataFrame:
     )
 
 
+def batch_spelling() -> Column:
+    """A batch number's ASCII letters, in upper case, and digits: what typing slips leave alone."""
+    letters_and_digits = F.regexp_replace("batch_no", "[^A-Za-z0-9]", "")
+    return F.translate(letters_and_digits, ascii_lowercase, ascii_uppercase)
+
+
 def unmatched_line_causes(tables: Tables) -> DataFrame:
     """Lines, units and gross value without a purchased batch, per medicine and likeliest cause."""
-    letters_and_digits = F.regexp_replace("batch_no", "[^A-Za-z0-9]", "")
-    spelling = F.translate(letters_and_digits, ascii_lowercase, ascii_uppercase)
+    spelling = batch_spelling()
     purchases = tables.purchases.dropna(subset=["medicine_id"]).withColumn("spelling", spelling)
     unmatched = (
         sold_batches(tables.lines)

@@ -1,6 +1,6 @@
 """Volume, share and delivery record of each supplier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
@@ -87,24 +87,25 @@ def order_deliveries(tables: Tables) -> DataFrame:
     return orders.withColumn("lead_days", F.when(lead >= 0, lead))
 
 
-def supplier_delivery_scorecard(tables: Tables) -> DataFrame:
-    """Punctuality, lead time and returns of each supplier with orders, beside purchase value."""
+def delivery_scores() -> list[Column]:
+    """Aggregates of `order_deliveries`. Only delivered orders count towards the percentages."""
     delivered = F.col("delivery_date").isNotNull()
     on_time = F.col("delivery_date") <= F.col("promised_date")
     returned = total(F.when(delivered, F.col("returned_quantity")))
     ordered = total(F.when(delivered, F.col("ordered_quantity")))
-    scores = (
-        order_deliveries(tables)
-        .where(F.col("supplier_id").isNotNull())
-        .groupBy("supplier_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if(delivered).alias("delivered_count"),
-            percentage(F.count_if(on_time), F.count(on_time)).alias("on_time_pct"),
-            F.avg("lead_days").alias("avg_lead_days"),
-            percentage(returned, ordered).alias("return_pct"),
-        )
-    )
+    return [
+        F.count("*").alias("order_count"),
+        F.count_if(delivered).alias("delivered_count"),
+        percentage(F.count_if(on_time), F.count(on_time)).alias("on_time_pct"),
+        F.avg("lead_days").alias("avg_lead_days"),
+        percentage(returned, ordered).alias("return_pct"),
+    ]
+
+
+def supplier_delivery_scorecard(tables: Tables) -> DataFrame:
+    """Punctuality, lead time and returns of each supplier with orders, beside purchase value."""
+    orders = order_deliveries(tables).where(F.col("supplier_id").isNotNull())
+    scores = orders.groupBy("supplier_id").agg(*delivery_scores())
     values = tables.purchases.groupBy("supplier_id").agg(F.sum(purchase_value()).alias("value"))
     return scores.join(values, "supplier_id", "left").select(
         *scores.columns, or_zero("value").cast("double").alias("total_purchase_value")

@@ -2,15 +2,19 @@
 
 A ledger has to count a row however late it is, so there are no watermarks. Spark sums each
 micro-batch before the shuffle and keeps one state row per batch or medicine.
+
+Each job may start from `books`: the purchases and lines recorded before its first arrival. They are
+summed once, with the first micro-batch, and never go through the stream.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import within_days_from
-from rxledger.functions.joins import lookup, narrowed_to, stacked
+from rxledger.functions.joins import join_nulls_equal, lookup, narrowed_to, stacked
 from rxledger.functions.money import total
 from rxledger.operators.planning.demand import demand_statistics
 from rxledger.operators.planning.reorder import STANDARD_POLICY, ReorderPolicy
@@ -30,6 +34,7 @@ REORDER_POINTS = "reorder_points"
 OPEN_ALERTS = "open_alerts"
 BATCH_ARRIVALS = "batch_arrivals"
 ISSUES = "issues"
+OPENING_BALANCES = "opening_balances"
 
 
 def _movements(arrivals: Tables) -> DataFrame:
@@ -43,7 +48,26 @@ def _balance() -> Column:
     return total("purchase_quantity") - total("sold_quantity")
 
 
-def stock_levels() -> LiveJob:
+def _starting_from(books: Tables | None, job: LiveJob, keys: list[str]) -> LiveJob:
+    """Add the balances of the `books` to those that `job` keeps per `keys`."""
+
+    def merge(changed: DataFrame, commit: Commit) -> None:
+        changed = materialize(changed)
+        if OPENING_BALANCES in commit.store:
+            opening = narrowed_to(commit.read(OPENING_BALANCES), changed, keys)
+            opening = join_nulls_equal(opening, changed.select(*keys), keys, "left_semi")
+        else:
+            opening = commit.upsert(OPENING_BALANCES, job.stream(books), keys)
+        combined = (
+            (F.min if name == "expiry_date" else F.sum)(name).alias(name)
+            for name in changed.drop(*keys).columns
+        )
+        job.merge(stacked([changed, opening]).groupBy(*keys).agg(*combined), commit)
+
+    return job if books is None else replace(job, merge=merge)
+
+
+def stock_levels(books: Tables | None = None) -> LiveJob:
     """Units purchased, sold and on hand per batch key. Null keys count too, so no unit is lost."""
 
     def balances(arrivals: Tables) -> DataFrame:
@@ -60,10 +84,12 @@ def stock_levels() -> LiveJob:
     def merge(changed: DataFrame, commit: Commit) -> None:
         commit.upsert(STOCK_LEVELS, changed, BATCH_KEY)
 
-    return LiveJob(STOCK_LEVELS, MOVEMENT_TABLES, balances, merge)
+    return _starting_from(books, LiveJob(STOCK_LEVELS, MOVEMENT_TABLES, balances, merge), BATCH_KEY)
 
 
-def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> LiveJob:
+def expiry_watch_list(
+    today: date | None = None, days: int = WARNING_DAYS, books: Tables | None = None
+) -> LiveJob:
     """The batches that hold stock and expire within `days` of `today`.
 
     Without `today` the window follows the calendar. All balances are stored as well, so the first
@@ -92,11 +118,14 @@ def expiry_watch_list(today: date | None = None, days: int = WARNING_DAYS) -> Li
             commit.replace(WATCH_LIST, at_risk.select(*columns))
             commit.progress["window"] = window
 
-    return LiveJob(WATCH_LIST, MOVEMENT_TABLES, balances, merge)
+    return _starting_from(books, LiveJob(WATCH_LIST, MOVEMENT_TABLES, balances, merge), BATCH_KEY)
 
 
 def reorder_alerts(
-    at_rest: Tables, today: date, policy: ReorderPolicy = STANDARD_POLICY
+    at_rest: Tables,
+    today: date,
+    policy: ReorderPolicy = STANDARD_POLICY,
+    books: Tables | None = None,
 ) -> LiveJob:
     """The medicines whose stock is at or below a reorder point fixed at the first start.
 
@@ -130,10 +159,11 @@ def reorder_alerts(
             )
         commit.upsert(OPEN_ALERTS, alerts, ["medicine_id"], keep=F.col("shortfall") >= 0)
 
-    return LiveJob(OPEN_ALERTS, MOVEMENT_TABLES, balances, merge)
+    job = LiveJob(OPEN_ALERTS, MOVEMENT_TABLES, balances, merge)
+    return _starting_from(books, job, ["medicine_id"])
 
 
-def unmatched_batches() -> LiveJob:
+def unmatched_batches(books: Tables | None = None) -> LiveJob:
     """The batch keys sold before any purchase of them had arrived, and when one did.
 
     Only `loaded_at` decides which came first. If the purchase feed lags, an issue may be raised
@@ -150,6 +180,8 @@ def unmatched_batches() -> LiveJob:
         )
 
     def merge(movements: DataFrame, commit: Commit) -> None:
+        if books is not None and BATCH_ARRIVALS not in commit.store:
+            movements = stacked([movements, _movements(books)])
         counts = {"line_count": F.lit(1), "units": F.col("sold_quantity")}
         arrivals = materialize(summed(movements.withColumns(counts)))
         if BATCH_ARRIVALS in commit.store:
