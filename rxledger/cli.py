@@ -1,7 +1,7 @@
 """The command line: `python -m rxledger PLAN SOURCE [options]`.
 
-Each plan's parameters become its options. `--today` defaults to the current date here, and other
-dates and the output folder have to be given.
+Each plan's parameters become its options, with the same defaults. Only the output folder has to be
+given here.
 """
 
 import argparse
@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -77,8 +77,10 @@ def _option_settings(option: inspect.Parameter) -> dict:
     kind = (get_args(option.annotation) or [option.annotation])[0]
     if option.name == "today":
         return {"type": date.fromisoformat, "default": date.today()}
+    if get_origin(option.annotation) is Sequence:
+        return {"type": day_or_time, "nargs": "+", "default": option.default}
     if kind is date:
-        return {"type": day_or_time, "required": True}
+        return {"type": day_or_time, "required": option.default is option.empty}
     if option.name == "out_dir" or option.default is option.empty:
         return {"type": kind, "required": True}
     if kind is bool:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.jobs import campaigns, evaluation
 from rxledger.operators.customers import audience, features, habits, segments
-from rxledger.plans.defaults import EVALUATION_CUTOFF, TODAY, output_store
+from rxledger.plans.defaults import or_latest_cutoff, or_today, output_store
 from rxledger.sources.tables import Tables
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, cutoff: date = EVALUATION_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Each customer's behaviour before `cutoff`, and whether they bought again after it."""
-    return features.customer_features(Tables.from_source(spark, data_dir), cutoff)
+    return features.customer_features(Tables.from_source(spark, data_dir), or_latest_cutoff(cutoff))
 
 
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,28 +24,30 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, cutoff: date = EVALUATION_CUTOFF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Predict who buys after `cutoff` from earlier sales; the accuracy goes to `out_dir`."""
-    tables = Tables.from_source(spark, data_dir)
-    return evaluation.evaluate_repeat_purchase_model(tables, output_store(spark, out_dir), cutoff)
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
+    return evaluation.evaluate_repeat_purchase_model(tables, store, or_latest_cutoff(cutoff))
 
 
 def repeat_purchase_scoring(
     spark: SparkSession,
     data_dir: str,
-    today: date = TODAY,
+    today: date | None = None,
     out_dir: str | None = None,
     retrain: bool = True,
 ) -> DataFrame:
     """Rank all customers into tenths with the model saved in `out_dir`."""
     tables = Tables.from_source(spark, data_dir)
-    return campaigns.score_customers(tables, output_store(spark, out_dir), today, retrain)
+    return campaigns.score_customers(tables, output_store(spark, out_dir), or_today(today), retrain)
 
 
-def repeat_purchase_drivers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def repeat_purchase_drivers(
+    spark: SparkSession, data_dir: str, today: date | None = None
+) -> DataFrame:
     """How much each feature moves the repeat-purchase prediction, per customer and overall."""
-    return campaigns.explain_repeat_purchases(Tables.from_source(spark, data_dir), today)
+    return campaigns.explain_repeat_purchases(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,34 +61,34 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, today: date = TODAY, count: int = 5
+    spark: SparkSession, data_dir: str, today: date | None = None, count: int = 5
 ) -> DataFrame:
     """Customers clustered by recency, frequency and spend."""
-    return segments.customer_segments(Tables.from_source(spark, data_dir), today, count)
+    return segments.customer_segments(Tables.from_source(spark, data_dir), or_today(today), count)
 
 
 def refills_due(
-    spark: SparkSession, data_dir: str, today: date = TODAY, notice_days: int = 14
+    spark: SparkSession, data_dir: str, today: date | None = None, notice_days: int = 14
 ) -> DataFrame:
     """The regular purchases that customers are about to make again, or are late with."""
-    return habits.refills_due(Tables.from_source(spark, data_dir), today, notice_days)
+    return habits.refills_due(Tables.from_source(spark, data_dir), or_today(today), notice_days)
 
 
 def customer_recommendations(
     spark: SparkSession,
     data_dir: str,
-    cutoff: date = EVALUATION_CUTOFF,
+    cutoff: date | None = None,
     count: int = 10,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The medicines each customer is likeliest to buy next; the hit counts go to `out_dir`."""
     tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
-    return evaluation.evaluate_recommendations(tables, store, cutoff, count)
+    return evaluation.evaluate_recommendations(tables, store, or_latest_cutoff(cutoff), count)
 
 
 def customer_offer_list(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Publish which customers to approach, and with which medicines."""
     tables = Tables.from_source(spark, data_dir)
-    return campaigns.customer_offer_list(tables, output_store(spark, out_dir), today)
+    return campaigns.customer_offer_list(tables, output_store(spark, out_dir), or_today(today))

@@ -1,23 +1,31 @@
-"""The standard reporting calendar, and where a plan writes if it is not told."""
+"""What a plan assumes if it is not told: dates follow the calendar, and output is kept apart."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from rxledger.functions.dates import Period
+from rxledger.operators.customers.features import HORIZON_DAYS
 from rxledger.session import scratch_folder
 from rxledger.sources.store import Store
 
-TODAY = date(2025, 12, 1)
-PERIOD_START = date(2025, 1, 1)
-PERIOD_END = date(2025, 6, 30)
+REPLAY_INSTALMENTS = 3
 
-# Customer models are judged on what happened after this day.
-EVALUATION_CUTOFF = date(2025, 7, 1)
 
-# Stored aggregates are brought up to date in loads that end just before these days.
-LOAD_ENDS = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
+def or_today(day: date | None) -> date:
+    """`day`, or else the current date."""
+    return day or date.today()
 
-REPLAY_INSTALMENTS = 3
+
+def or_year_to_date(start: date | None, end: date | None) -> Period:
+    """A period that ends as today begins and starts with its end's year, unless told otherwise."""
+    end = or_today(end)
+    return Period(start or date(end.year, 1, 1), end)
+
+
+def or_latest_cutoff(cutoff: date | None) -> date:
+    """`cutoff`, or else the latest day from which a customer model's outcomes are all known."""
+    return cutoff or date.today() - timedelta(HORIZON_DAYS)
 
 
 def output_store(spark: SparkSession, out_dir: str | None) -> Store:

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.money import as_doubles
-from rxledger.plans.defaults import REPLAY_INSTALMENTS, TODAY, output_store
+from rxledger.plans.defaults import REPLAY_INSTALMENTS, or_today, or_year_to_date, output_store
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 from rxledger.streaming import sales, stock
 from rxledger.streaming.live import LiveJob
+from rxledger.streaming.monitor import FEEDS, StockMonitor
 
 
 def stream_monthly_revenue(
@@ -45,19 +46,25 @@ def stream_stock_levels(
 
 
 def stream_expiry_risk(
-    spark: SparkSession, data_dir: str, today: date = TODAY, instalments: int = REPLAY_INSTALMENTS
+    spark: SparkSession,
+    data_dir: str,
+    today: date | None = None,
+    instalments: int = REPLAY_INSTALMENTS,
 ) -> DataFrame:
     """Replay purchases and sale lines through the live expiry watch list."""
     history = Tables.from_source(spark, data_dir)
-    return _replay(stock.expiry_watch_list(today), spark, history, instalments)
+    return _replay(stock.expiry_watch_list(or_today(today)), spark, history, instalments)
 
 
 def stream_reorder_alerts(
-    spark: SparkSession, data_dir: str, today: date = TODAY, instalments: int = REPLAY_INSTALMENTS
+    spark: SparkSession,
+    data_dir: str,
+    today: date | None = None,
+    instalments: int = REPLAY_INSTALMENTS,
 ) -> DataFrame:
     """Replay purchases and sale lines through the live reorder alerts."""
     history = Tables.from_source(spark, data_dir)
-    alerts = _replay(stock.reorder_alerts(history, today), spark, history, instalments)
+    alerts = _replay(stock.reorder_alerts(history, or_today(today)), spark, history, instalments)
     return alerts.drop("raised_in")
 
 
@@ -69,31 +76,61 @@ def stream_unmatched_batches(
     return _replay(stock.unmatched_batches(), spark, history, instalments)
 
 
+def stream_stock_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    first_check: date | None = None,
+    last_check: date | None = None,
+    instalments: int = REPLAY_INSTALMENTS,
+) -> DataFrame:
+    """Replay the daily stock checks, starting from the books of the first, and list all alerts."""
+    history, store = Tables.from_source(spark, data_dir), output_store(spark, None)
+    checks = or_year_to_date(first_check, last_check)
+    is_booked = ~checks.has_begun_at("loaded_at")
+    books, later = (
+        history.replacing(**{name: history[name].where(part) for name in FEEDS})
+        for part in (is_booked, ~is_booked)
+    )
+    monitor = StockMonitor(books, checks.start)
+    monitor.job(checks.end).replay(later, store, instalments)
+    return monitor.check_through(store, checks.end)
+
+
 def follow_inbox(
     spark: SparkSession,
     data_dir: str,
     job: str,
     inbox: str,
     out_dir: str,
+    today: date | None = None,
+    from_books: bool = True,
     every_seconds: int | None = None,
     max_files: int | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Run a live job on the files in `inbox`: once, or every so many seconds until stopped."""
-    at_rest = Tables.from_source(spark, data_dir)
+    """Run a live job on the files in `inbox`: once, or every so many seconds until stopped.
+
+    The stock jobs start from the purchases and sales in `data_dir`, so the inbox must hold only
+    later ones. Turn `from_books` off if it holds all history.
+    """
+    at_rest, store = Tables.from_source(spark, data_dir), Store(spark, out_dir)
+    books = at_rest if from_books else None
+    started = date.fromisoformat(store.progress.get("start", or_today(today).isoformat()))
     jobs = {
         "monthly_revenue": sales.monthly_revenue(at_rest),
         "top_sellers": sales.top_sellers(at_rest),
         "daily_takings": sales.daily_takings(),
-        "stock_levels": stock.stock_levels(),
-        "expiry_risk": stock.expiry_watch_list(),
-        "reorder_alerts": stock.reorder_alerts(at_rest, date.today()),
-        "unmatched_batches": stock.unmatched_batches(),
+        "stock_levels": stock.stock_levels(books),
+        "expiry_risk": stock.expiry_watch_list(today, books=books),
+        "reorder_alerts": stock.reorder_alerts(at_rest, or_today(today), books=books),
+        "unmatched_batches": stock.unmatched_batches(books),
     }
+    if from_books:
+        jobs["stock_monitor"] = StockMonitor(at_rest, started).job()
     if job not in jobs:
         raise ValueError(f"unknown live job {job}; the jobs are {', '.join(jobs)}")
     pace = {"every_seconds": every_seconds, "max_files": max_files, "partitions": partitions}
-    return jobs[job].run(inbox, Store(spark, out_dir), **pace)
+    return jobs[job].run(inbox, store, **pace)
 
 
 def _replay(job: LiveJob, spark: SparkSession, history: Tables, instalments: int) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Margin and discount reports."""
+"""Margin and discount reports.
+
+A line without a batch price costs nothing, unless `cost_fallback` is `latest` or `median`.
+"""
 
 from datetime import date
 
@@ -6,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators.margins import offers, profit, uplift
 from rxledger.operators.margins.fallback_costs import (
+    fallback_named,
     latest_price,
     margins_with_fallback,
     median_price,
+    profit_with_fallback,
 )
-from rxledger.plans.defaults import TODAY
+from rxledger.plans.defaults import or_today
 from rxledger.sources.tables import Tables
 
 
@@ -29,17 +34,26 @@ def margins_median_cost_fallback(spark: SparkSession, data_dir: str) -> DataFram
     return margins_with_fallback(Tables.from_source(spark, data_dir), median_price)
 
 
-def high_discount_impact(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def high_discount_impact(
+    spark: SparkSession, data_dir: str, count: int = 20, cost_fallback: str | None = None
+) -> DataFrame:
     """The most heavily discounted medicines, with their profit and margin."""
-    return profit.high_discount_impact(Tables.from_source(spark, data_dir), count)
+    tables = Tables.from_source(spark, data_dir)
+    costed = profit_with_fallback(tables, fallback_named(cost_fallback))
+    return profit.high_discount_impact(tables, count, costed)
 
 
 def discount_margin_flags(
-    spark: SparkSession, data_dir: str, min_discount_pct: float = 5.5, max_margin_pct: float = 30.0
+    spark: SparkSession,
+    data_dir: str,
+    min_discount_pct: float = 5.5,
+    max_margin_pct: float = 30.0,
+    cost_fallback: str | None = None,
 ) -> DataFrame:
     """The medicines that are discounted heavily despite a low margin."""
     tables = Tables.from_source(spark, data_dir)
-    return profit.discount_margin_flags(tables, min_discount_pct, max_margin_pct)
+    costed = profit_with_fallback(tables, fallback_named(cost_fallback))
+    return profit.discount_margin_flags(tables, min_discount_pct, max_margin_pct, costed)
 
 
 def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +62,16 @@ def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_uplift(
-    spark: SparkSession, data_dir: str, offer_discount_pct: float = 5.0
+    spark: SparkSession,
+    data_dir: str,
+    offer_discount_pct: float = 5.0,
+    cost_fallback: str | None = None,
 ) -> DataFrame:
     """Each medicine's units and profit in weeks with an offer, against weeks without."""
-    return uplift.discount_uplift(Tables.from_source(spark, data_dir), offer_discount_pct)
+    tables = Tables.from_source(spark, data_dir)
+    return uplift.discount_uplift(tables, offer_discount_pct, fallback_named(cost_fallback))
 
 
-def discount_offer_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def discount_offer_plan(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The offer, if any, that each medicine's learned response to discounts makes worthwhile."""
-    return offers.discount_offer_plan(Tables.from_source(spark, data_dir), today)
+    return offers.discount_offer_plan(Tables.from_source(spark, data_dir), or_today(today))

@@ -6,73 +6,76 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.jobs import evaluation, notices
 from rxledger.operators.planning import classes, forecasts, order_optimization, reorder
-from rxledger.plans.defaults import TODAY, output_store
+from rxledger.plans.defaults import or_today, output_store
 from rxledger.sources.tables import Tables
 
 
-def abc_xyz_classes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def abc_xyz_classes(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each selling medicine's class by revenue (A to C) and by steadiness of demand (X to Z)."""
-    return classes.abc_xyz_classes(Tables.from_source(spark, data_dir), today)
+    return classes.abc_xyz_classes(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def reorder_points(
-    spark: SparkSession, data_dir: str, today: date = TODAY, count: int = 10
+    spark: SparkSession, data_dir: str, today: date | None = None, count: int = 10
 ) -> DataFrame:
     """Safety stock and reorder point of the fastest-moving medicines."""
-    return reorder.reorder_points(Tables.from_source(spark, data_dir), today, count=count)
+    return reorder.reorder_points(Tables.from_source(spark, data_dir), or_today(today), count=count)
 
 
 def reorder_points_measured_lead(
-    spark: SparkSession, data_dir: str, today: date = TODAY
+    spark: SparkSession, data_dir: str, today: date | None = None
 ) -> DataFrame:
     """Reorder points of all selling medicines, from the lead times of their own orders."""
-    return reorder.reorder_points_measured_lead(Tables.from_source(spark, data_dir), today)
+    tables = Tables.from_source(spark, data_dir)
+    return reorder.reorder_points_measured_lead(tables, or_today(today))
 
 
-def low_stock_alerts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def low_stock_alerts(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The medicines at or below their reorder point, with the shortfall."""
-    return reorder.low_stock_alerts(Tables.from_source(spark, data_dir), today)
+    return reorder.low_stock_alerts(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def reorder_notices(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Put one reorder message per supplier and day in the outbox at `out_dir`."""
     tables = Tables.from_source(spark, data_dir)
-    return notices.reorder_notices(tables, output_store(spark, out_dir), today)
+    return notices.reorder_notices(tables, output_store(spark, out_dir), or_today(today))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Four weeks of each medicine's trend, and the units to order for them."""
-    return forecasts.demand_forecast(Tables.from_source(spark, data_dir), today)
+    return forecasts.demand_forecast(Tables.from_source(spark, data_dir), or_today(today))
 
 
-def demand_forecast_smoothed(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def demand_forecast_smoothed(
+    spark: SparkSession, data_dir: str, today: date | None = None
+) -> DataFrame:
     """Next week's demand per medicine, by exponential smoothing."""
-    return forecasts.demand_forecast_smoothed(Tables.from_source(spark, data_dir), today)
+    return forecasts.demand_forecast_smoothed(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def demand_forecast_learned(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Four weeks of demand from one model of all medicines; its errors go to `out_dir`."""
-    tables = Tables.from_source(spark, data_dir)
-    return evaluation.evaluate_learned_forecast(tables, output_store(spark, out_dir), today)
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
+    return evaluation.evaluate_learned_forecast(tables, store, or_today(today))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How three simple forecasts fared over each of the last four four-week spans."""
-    return forecasts.forecast_backtest(Tables.from_source(spark, data_dir), today)
+    return forecasts.forecast_backtest(Tables.from_source(spark, data_dir), or_today(today))
 
 
-def purchase_order_plan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def purchase_order_plan(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """What to order today to reach each target stock, and from whom."""
-    return reorder.purchase_order_plan(Tables.from_source(spark, data_dir), today)
+    return reorder.purchase_order_plan(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def purchase_order_optimization(
-    spark: SparkSession, data_dir: str, today: date = TODAY, horizon_days: int = 91
+    spark: SparkSession, data_dir: str, today: date | None = None, horizon_days: int = 91
 ) -> DataFrame:
     """Order sizes, dates and suppliers that balance cost, stock-outs, waste and dependence."""
     tables = Tables.from_source(spark, data_dir)
-    return order_optimization.purchase_order_optimization(tables, today, horizon_days)
+    return order_optimization.purchase_order_optimization(tables, or_today(today), horizon_days)

@@ -1,12 +1,14 @@
 """Exports, summaries and stored aggregates."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import Period
+from rxledger.functions.dates import as_datetime
 from rxledger.jobs import export, overview, refresh, sales_fact
-from rxledger.plans.defaults import LOAD_ENDS, PERIOD_END, PERIOD_START, TODAY, output_store
+from rxledger.operators.margins.fallback_costs import fallback_named
+from rxledger.plans.defaults import or_today, or_year_to_date, output_store
 from rxledger.sources.store import Store
 from rxledger.sources.tables import Tables
 
@@ -15,49 +17,60 @@ def export_reports(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    start: date = PERIOD_START,
-    end: date = PERIOD_END,
-    today: date = TODAY,
+    start: date | None = None,
+    end: date | None = None,
+    today: date | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
     """Save the ten standard reports as CSV in `out_dir`, and describe the saved files."""
-    period, tables = Period(start, end), Tables.from_source(spark, data_dir)
-    return export.export_reports(tables, output_store(spark, out_dir), period, today, file_format)
+    period, tables = or_year_to_date(start, end), Tables.from_source(spark, data_dir)
+    folder = output_store(spark, out_dir).folder
+    return export.export_reports(tables, folder, period, or_today(today), file_format)
 
 
-def executive_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The five headline findings in one row."""
-    return overview.executive_summary(Tables.from_source(spark, data_dir), today)
+    return overview.executive_summary(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def dashboard_snapshot(
-    spark: SparkSession, data_dir: str, today: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Store today's monitoring table: sales rank, expiry and low stock per medicine."""
     tables = Tables.from_source(spark, data_dir)
-    return overview.dashboard_snapshot(tables, output_store(spark, out_dir), today)
+    return overview.dashboard_snapshot(tables, output_store(spark, out_dir), or_today(today))
 
 
-def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_sales_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost_fallback: str | None = None
+) -> DataFrame:
     """Store every sale line with its date, tax, cost and profit, partitioned by month."""
-    tables = Tables.from_source(spark, data_dir)
-    return sales_fact.build_sales_fact(tables, output_store(spark, out_dir))
+    tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
+    return sales_fact.build_sales_fact(tables, store, fallback_named(cost_fallback))
 
 
 def refresh_daily_medicine_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    until: date | None = None,
+    load_ends: Sequence[date] = (),
 ) -> DataFrame:
     """Merge the rows loaded before `until` into the stored revenue per day and medicine."""
     tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
-    return _refreshed(refresh.DAILY_MEDICINE_SALES, tables, store, until)
+    return _refreshed(refresh.DAILY_MEDICINE_SALES, tables, store, until, load_ends)
 
 
 def refresh_monthly_stock_ledger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    until: date | None = None,
+    load_ends: Sequence[date] = (),
 ) -> DataFrame:
     """Merge the rows loaded before `until` into the stored stock ledger per medicine and month."""
     tables, store = Tables.from_source(spark, data_dir), output_store(spark, out_dir)
-    return _refreshed(refresh.MONTHLY_STOCK_LEDGER, tables, store, until)
+    return _refreshed(refresh.MONTHLY_STOCK_LEDGER, tables, store, until, load_ends)
 
 
 def stored_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
@@ -66,9 +79,14 @@ def stored_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
 
 
 def _refreshed(
-    job: refresh.RefreshJob, tables: Tables, store: Store, until: date | None
+    job: refresh.RefreshJob,
+    tables: Tables,
+    store: Store,
+    until: date | None,
+    load_ends: Sequence[date],
 ) -> DataFrame:
-    """Without `until`, merge the loads of the standard calendar and then all later rows."""
-    for end in [until] if until else [*LOAD_ENDS, None]:
+    """Without `until`, merge all rows. A long backlog can be cut into loads at `load_ends`."""
+    earlier = [end for end in load_ends if not until or as_datetime(end) < as_datetime(until)]
+    for end in [*earlier, until]:
         job.refresh(tables, store, end)
     return job.read(store)

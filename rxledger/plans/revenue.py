@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import Period
 from rxledger.operators.revenue import sellers, totals, trends
-from rxledger.plans.defaults import PERIOD_END, PERIOD_START
+from rxledger.plans.defaults import or_year_to_date
 from rxledger.sources.tables import Tables
 
 
@@ -28,12 +27,12 @@ def gst_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_customer_payment(
     spark: SparkSession,
     data_dir: str,
-    start: date = PERIOD_START,
-    end: date = PERIOD_END,
+    start: date | None = None,
+    end: date | None = None,
     tax_inclusive: bool = False,
 ) -> DataFrame:
     """Revenue per customer type and payment mode from `start` through `end`."""
-    period, tables = Period(start, end), Tables.from_source(spark, data_dir)
+    period, tables = or_year_to_date(start, end), Tables.from_source(spark, data_dir)
     return totals.revenue_by_customer_payment(tables, period, tax_inclusive)
 
 

@@ -4,70 +4,83 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import Period
-from rxledger.operators.stock import capital, expiry, movement
-from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY
+from rxledger.operators.stock import capital, expiry, markdowns, movement
+from rxledger.plans.defaults import or_today, or_year_to_date
 from rxledger.sources.tables import Tables
 
 
 def stock_movement(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Opening stock, purchases, sales and closing stock per medicine for a period."""
-    period = Period(start, end)
+    period = or_year_to_date(start, end)
     return movement.stock_movement(Tables.from_source(spark, data_dir), period)
 
 
-def stockout_spells(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def stockout_spells(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The runs of days on which the books show a medicine out of stock."""
-    return movement.stockout_spells(Tables.from_source(spark, data_dir), today)
+    return movement.stockout_spells(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def near_expiry_batches(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
+    spark: SparkSession, data_dir: str, today: date | None = None, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The batches that expire within `days` and still have units left."""
-    return expiry.near_expiry_batches(Tables.from_source(spark, data_dir), today, days)
+    return expiry.near_expiry_batches(Tables.from_source(spark, data_dir), or_today(today), days)
 
 
 def expiry_risk_summary(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
+    spark: SparkSession, data_dir: str, today: date | None = None, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The number, units and cost of the batches that are about to expire."""
-    return expiry.expiry_risk_summary(Tables.from_source(spark, data_dir), today, days)
+    return expiry.expiry_risk_summary(Tables.from_source(spark, data_dir), or_today(today), days)
 
 
 def markdown_candidates(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
+    spark: SparkSession, data_dir: str, today: date | None = None, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The near-expiry batches in the order in which to promote them."""
-    return expiry.markdown_candidates(Tables.from_source(spark, data_dir), today, days)
+    return expiry.markdown_candidates(Tables.from_source(spark, data_dir), or_today(today), days)
 
 
-def expired_stock_losses(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def batch_markdown_prices(
+    spark: SparkSession, data_dir: str, today: date | None = None, days: int = expiry.WARNING_DAYS
+) -> DataFrame:
+    """The smallest price cut that clears each near-expiry batch, and what is left to return."""
+    tables = Tables.from_source(spark, data_dir)
+    return markdowns.batch_markdown_prices(tables, or_today(today), days)
+
+
+def expired_stock_losses(
+    spark: SparkSession, data_dir: str, today: date | None = None
+) -> DataFrame:
     """The units and cost lost to expiry, per month."""
-    return expiry.expired_stock_losses(Tables.from_source(spark, data_dir), today)
+    return expiry.expired_stock_losses(Tables.from_source(spark, data_dir), or_today(today))
 
 
-def expiry_sell_through(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def expiry_sell_through(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How much of each batch will sell before it expires, at the usual pace."""
-    return expiry.expiry_sell_through(Tables.from_source(spark, data_dir), today)
+    return expiry.expiry_sell_through(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def supplier_returns(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = expiry.WARNING_DAYS
+    spark: SparkSession, data_dir: str, today: date | None = None, days: int = expiry.WARNING_DAYS
 ) -> DataFrame:
     """The units to send back to each supplier because they will expire unsold within `days`."""
-    return capital.supplier_returns(Tables.from_source(spark, data_dir), today, days)
+    return capital.supplier_returns(Tables.from_source(spark, data_dir), or_today(today), days)
 
 
-def stock_valuation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def stock_valuation(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each medicine's stock at cost, by remaining shelf life."""
-    return capital.stock_valuation(Tables.from_source(spark, data_dir), today)
+    return capital.stock_valuation(Tables.from_source(spark, data_dir), or_today(today))
 
 
 def slow_moving_stock(
-    spark: SparkSession, data_dir: str, today: date = TODAY, cover_days: int = capital.LONG_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    today: date | None = None,
+    cover_days: int = capital.LONG_DAYS,
 ) -> DataFrame:
     """The medicines with more stock than they will sell in `cover_days`."""
-    return capital.slow_moving_stock(Tables.from_source(spark, data_dir), today, cover_days)
+    tables = Tables.from_source(spark, data_dir)
+    return capital.slow_moving_stock(tables, or_today(today), cover_days)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators.suppliers import performance, sourcing
-from rxledger.plans.defaults import TODAY
+from rxledger.operators.suppliers import negotiation, performance, sourcing
+from rxledger.plans.defaults import or_today
 from rxledger.sources.tables import Tables
 
 
@@ -24,9 +24,17 @@ def supplier_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame
     return performance.supplier_delivery_scorecard(Tables.from_source(spark, data_dir))
 
 
-def supplier_price_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def supplier_price_gaps(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """What buying each medicine from its cheapest supplier would have saved in the past year."""
-    return sourcing.supplier_price_gaps(Tables.from_source(spark, data_dir), today)
+    return sourcing.supplier_price_gaps(Tables.from_source(spark, data_dir), or_today(today))
+
+
+def supplier_negotiation_shortlist(
+    spark: SparkSession, data_dir: str, today: date | None = None, large_share_pct: float = 80.0
+) -> DataFrame:
+    """The large suppliers that deliver late or have many returns, and the saving to ask for."""
+    tables = Tables.from_source(spark, data_dir)
+    return negotiation.supplier_negotiation_shortlist(tables, or_today(today), large_share_pct)
 
 
 def medicine_sourcing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,8 @@ def medicine_sourcing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return sourcing.medicine_sourcing_risk(Tables.from_source(spark, data_dir))
 
 
-def approx_recent_median_cost(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def approx_recent_median_cost(
+    spark: SparkSession, data_dir: str, today: date | None = None
+) -> DataFrame:
     """Each medicine's lowest, approximate median and highest price of the past year."""
-    return sourcing.approx_recent_median_cost(Tables.from_source(spark, data_dir), today)
+    return sourcing.approx_recent_median_cost(Tables.from_source(spark, data_dir), or_today(today))

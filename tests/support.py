@@ -1,7 +1,9 @@
 """Comparing results with SQL run in DuckDB, and stopping jobs at their worst moment."""
 
+import inspect
 import math
 import os
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import date
 from pathlib import Path
@@ -9,11 +11,12 @@ from unittest.mock import patch
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rxledger import Tables
+from rxledger.cli import PLANS
 from rxledger.sources.files import Folder
-from rxledger.sources.schemas import SCHEMAS
+from tests.dates import PLAN_DATES
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -28,14 +31,37 @@ def stop_before_commit() -> AbstractContextManager:
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def run_plan(name: str, spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """A plan's result on the days of the sample tables."""
+    parameters = inspect.signature(PLANS[name]).parameters
+    dates = {key: day for key, day in PLAN_DATES.items() if key in parameters}
+    return PLANS[name](spark, folder, **dates | options)
+
+
+def with_scan_counter(tables: Tables) -> tuple[Tables, Callable[[], float]]:
+    """The same tables, and a function that says how many times their sale lines were read."""
+    lines = tables.lines
+    rows_read = lines.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = tables.replacing(pharmacy_sale_item=lines.mapInArrow(counting, lines.schema))
+    return watched, lambda: rows_read.value / lines.count()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in `folder`."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 

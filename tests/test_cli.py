@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 from datetime import date, datetime
 
 import pytest
@@ -21,6 +22,11 @@ def test_today_defaults_to_the_current_date_and_a_period_takes_days_or_times():
     assert abs(options.today - date.today()).days <= 1
 
 
+def test_no_plan_defaults_to_a_fixed_day():
+    parameters = (p for plan in PLANS.values() for p in inspect.signature(plan).parameters.values())
+    assert not any(isinstance(parameter.default, date) for parameter in parameters)
+
+
 def test_a_result_is_printed_or_saved(spark, messy_folder, tmp_path, capsys):
     command = ["top_medicines_by_quantity", messy_folder, "--count", "2"]
     main(command)

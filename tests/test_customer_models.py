@@ -1,7 +1,8 @@
 """The customer models, judged on sales that they did not see."""
 
+from collections import Counter
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 from math import comb
 
 import numpy as np
@@ -17,7 +18,7 @@ from rxledger.operators.customers.preparation import FeaturePreparation
 from rxledger.operators.customers.recommendations import recommend
 from rxledger.operators.customers.repeat_purchase import RepeatPurchaseModel
 from rxledger.operators.customers.segments import MEASURES, customer_segments
-from rxledger.plans.defaults import EVALUATION_CUTOFF, TODAY
+from tests.dates import EVALUATION_CUTOFF, TODAY
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -208,8 +209,33 @@ def test_everyone_named_on_a_bill_is_offered_all_of_a_tiny_range(make_tables):
     assert sorted(rows_of(offers)) == [(7, 1, 5), (7, 2, 6), (8, 1, 5), (8, 2, 6)]
 
 
+def test_every_customer_and_day_of_a_resent_bill_counts_towards_the_hits(messy, messy_folder):
+    result = recommend(messy, EVALUATION_CUTOFF, count=3)
+    end, purchases = EVALUATION_CUTOFF + timedelta(180), sql_rows(messy_folder, PURCHASES)
+    earlier = {(who, what) for who, what, day in purchases if day < EVALUATION_CUTOFF}
+    later = {(who, what) for who, what, day in purchases if EVALUATION_CUTOFF <= day < end}
+    buyers, customers = Counter(what for _, what in earlier), {who for who, _ in earlier}
+    popular = sorted(buyers, key=lambda what: (-buyers[what], what))[:3]
+    offers = set(rows_of(result.offers.select("customer_id", "medicine_id")))
+    popular_hits = len(later & set(product(customers, popular)))
+    assert tuple(result.quality.first()) == (3 * len(customers), len(later & offers), popular_hits)
+
+
+def test_a_bill_sent_again_after_the_cutoff_is_a_hit(make_tables):
+    tables = make_tables(
+        pharmacy_sale=[(1, "2025-06-01", None, None, 7), (1, "2025-07-02", None, None, 7)],
+        pharmacy_sale_item=[(1, 1, 5)],
+    )
+    assert tuple(recommend(tables, EVALUATION_CUTOFF).quality.first()) == (1, 1, 1)
+
+
 def test_the_offer_list_grows_the_loyal_and_reminds_the_lapsing(tables, folder, store):
-    offers = campaigns.customer_offer_list(tables, store, TODAY).toPandas()
+    listed = campaigns.customer_offer_list(tables, store, TODAY)
+    earlier = without_sales_from(tables, TODAY)
+    lines = tables.lines.join(earlier.sales, "sale_id", "left_semi")
+    earlier = earlier.replacing(pharmacy_sale_item=lines)
+    assert_same_rows(rows_of(campaigns.customer_offer_list(earlier, store, TODAY)), rows_of(listed))
+    offers = listed.toPandas()
     bought = {(who, what) for who, what, day in sql_rows(folder, PURCHASES) if day < TODAY}
     was_bought = [pair in bought for pair in zip(offers.customer_id, offers.medicine_id)]
     assert was_bought == list(offers.reason == "refill")

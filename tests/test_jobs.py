@@ -3,46 +3,66 @@
 import csv
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from rxledger import Store
+from rxledger import Store, Tables
 from rxledger.definitions import definition
-from rxledger.functions.dates import Period
 from rxledger.jobs import sales_fact
+from rxledger.jobs.cleaning import clean_source_tables, quarantine_name
 from rxledger.jobs.export import export_reports, standard_reports
 from rxledger.jobs.notices import OUTBOX, digest, reorder_notices
-from rxledger.jobs.overview import dashboard_snapshot, snapshot_name
+from rxledger.jobs.overview import dashboard_snapshot, executive_summary, snapshot_name
 from rxledger.jobs.refresh import DAILY_MEDICINE_SALES, MONTHLY_STOCK_LEDGER, STOCK_LEDGER
-from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY
 from rxledger.sources.csv_files import read_csv
+from rxledger.sources.files import Folder
 from tests.builders import messy_rows, write_tables
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_before_commit
-
-PERIOD = Period(PERIOD_START, PERIOD_END)
+from tests.dates import PERIOD, TODAY
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_plan,
+    stop_before_commit,
+    with_scan_counter,
+)
 
 
-def test_an_export_replaces_a_half_written_one_with_ordered_files(spark, messy, store, configure):
-    with stop_before_commit(), pytest.raises(Stopped):
-        export_reports(messy, store, PERIOD, TODAY)
+def test_each_report_lies_once_and_in_order_at_a_fixed_path(spark, messy, tmp_path, configure):
+    folder = Folder(spark, str(tmp_path))
+    with patch.object(Folder, "move", side_effect=Stopped), pytest.raises(Stopped):
+        export_reports(messy, folder, PERIOD, TODAY)
+    export_reports(messy, folder, PERIOD, TODAY)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    export_reports(messy, store, PERIOD, TODAY)
+    export_reports(messy, folder, PERIOD, TODAY)
 
     for name, report in standard_reports(messy, PERIOD, TODAY).items():
-        saved = read_csv(spark, store.location(name), report.schema)
+        assert not any(entry.is_dir() for entry in (tmp_path / name).iterdir())
+        saved = read_csv(spark, folder.path(name), report.schema)
         assert_same_rows(rows_of(saved), rows_of(report))
-    files, names = sorted(Path(store.location("stock_movement")).glob("*.csv")), []
+    files, names = sorted((tmp_path / "stock_movement").glob("*.csv")), []
     for path in files:
         with path.open(newline="", encoding="utf-8") as file:
             names += [row["name"] for row in csv.DictReader(file) if row["name"]]
     assert len(files) > 1 and names == sorted(names)
 
 
-def test_reports_can_be_exported_as_parquet(messy, messy_folder, store):
-    summary = export_reports(messy, store, PERIOD, TODAY, "parquet")
+def test_a_parquet_export_reads_the_lines_three_times(spark, messy, messy_folder, store):
+    watched, scans = with_scan_counter(messy)
+    summary = export_reports(watched, store.folder, PERIOD, TODAY, "parquet")
     assert_matches_sql(summary, messy_folder, definition("exported_reports"))
-    assert_matches_sql(store.read("monthly_revenue"), messy_folder, definition("monthly_revenue"))
+    saved = spark.read.parquet(store.folder.path("monthly_revenue"))
+    assert_matches_sql(saved, messy_folder, definition("monthly_revenue"))
+    assert scans() == 3
+
+
+def test_the_executive_summary_reads_the_lines_twice(messy):
+    watched, scans = with_scan_counter(messy)
+    executive_summary(watched, TODAY).collect()
+    assert scans() == 2
 
 
 def test_the_sales_fact_is_stored_by_month_and_survives_a_lossy_rebuild(messy, store, monkeypatch):
@@ -52,7 +72,7 @@ def test_the_sales_fact_is_stored_by_month_and_survives_a_lossy_rebuild(messy, s
     assert {"sale_month=2025-12-01", "sale_month=__HIVE_DEFAULT_PARTITION__"} <= months
 
     incomplete = sales_fact.sales_fact(messy).where("sale_date IS NOT NULL")
-    monkeypatch.setattr(sales_fact, "sales_fact", lambda tables: incomplete)
+    monkeypatch.setattr(sales_fact, "sales_fact", lambda *_: incomplete)
     with pytest.raises(RuntimeError, match="were expected"):
         sales_fact.build_sales_fact(messy, store)
     assert store.read(sales_fact.SALES_FACT).count() == messy.lines.count()
@@ -115,6 +135,67 @@ def test_a_refresh_is_right_after_every_load_stop_and_replay(
     assert_matches_sql(job.read(store), messy_folder, definition(result))
 
 
+@pytest.mark.parametrize(
+    ("plan", "units"),
+    [("refresh_daily_medicine_sales", "units"), ("refresh_monthly_stock_ledger", "sold_qty")],
+)
+def test_rows_that_arrive_after_a_refresh_are_never_missed(spark, tmp_path_factory, plan, units):
+    out_dir, lines = str(tmp_path_factory.mktemp("store")), []
+    header = (1, "2025-03-01 10:05", None, None, None, "2025-03-01 10:00")
+
+    def refreshed(*arrivals: tuple[int, str]) -> tuple[int, int]:
+        lines.extend((1, 1, 1, "B", count, 1, 0, False, hour) for count, hour in arrivals)
+        rows = {"medicine": [(1, "A")], "pharmacy_sale": [header], "pharmacy_sale_item": lines}
+        folder = write_tables(tmp_path_factory.mktemp("tables"), **rows)
+        [row] = run_plan(plan, spark, folder, out_dir=out_dir).collect()
+        return row[units], Store(spark, out_dir).version
+
+    assert refreshed((2, "2025-03-01 10:00")) == (2, 1)
+    assert refreshed((5, "2025-03-01 10:00")) == (7, 2)
+    assert refreshed() == (7, 2)
+    assert refreshed((5, "2025-03-01 10:00"), (1, "2025-04-01 08:00")) == (13, 3)
+
+
+def test_cleaning_publishes_winners_and_repairs_and_quarantines_the_rest(make_tables, store):
+    tables = make_tables(
+        medicine=[(1, "A"), (1, "B"), (None, "C")],
+        pharmacy_sale=[(1,), (1,)],
+        purchase_stock=[
+            (1, 1, 1, "AB-1"),
+            (2, 1, 1, "C-2"),
+            (3, 1, 1, "C2"),
+            (4, 1, 1, "gone", None, None, -1),
+        ],
+        pharmacy_sale_item=[
+            (1, 1, 1, "AB-1", 9),
+            (1, 1, 1, "ab 1", 2, None, None, None, "2025-02-01"),
+            (2, 1, 1, "c 2", 1),
+            (3, 1, 1, "gone", 1),
+            (4, 2, 1, "AB-1", 1),
+            (5, 2, 1, "AB-1", -1),
+            (6, 1, 1, "C2", 1),
+        ],
+    )
+    with stop_before_commit(), pytest.raises(Stopped):
+        clean_source_tables(tables, store)
+    outcomes = clean_source_tables(tables, store)
+    assert sorted(row[1:] for row in rows_of(outcomes) if row[0] == "pharmacy_sale_item") == [
+        (1, "repaired", 2, "AB-1"),
+        (1, "superseded", 9, "AB-1"),
+        (2, "unmatched", 1, "c 2"),
+        (3, "unmatched", 1, "gone"),
+        (4, "orphan", 1, "AB-1"),
+        (5, "negative_quantity", -1, "AB-1"),
+        (6, "kept", 1, "C2"),
+    ]
+    clean = Tables.from_store(store)
+    assert (rows_of(clean.medicines.select("name")), clean.sales.count()) == ([("B",)], 1)
+    repairs = store.read("pharmacy_sale_item").select("original_batch_no").dropna()
+    assert rows_of(repairs) == [("ab 1",)]
+    set_aside = store.read(quarantine_name("medicine")).select("name", "outcome")
+    assert sorted(rows_of(set_aside)) == [("A", "superseded"), ("C", "no_id")]
+
+
 def test_a_back_dated_purchase_rewrites_only_that_medicines_later_months(spark, make_tables, store):
     def purchase(medicine: int, day: str, loaded_at: str) -> tuple:
         return (1, medicine, 1, "B", day, None, 10, 1, loaded_at)

@@ -21,7 +21,7 @@ from rxledger.operators.planning.order_optimization import (
     supplier_shares,
 )
 from rxledger.operators.planning.reorder import ReorderPolicy, reorder_points
-from rxledger.plans.defaults import TODAY
+from tests.dates import TODAY
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -71,6 +71,16 @@ def test_with_a_short_history_the_learned_forecast_is_the_mean(make_tables):
     assert sorted(rows_of(forecast)) == [(1, 2, 2, 0), (2, 0, -1, 0)]
 
 
+def test_a_single_medicine_is_enough_to_learn_its_growth(make_tables):
+    tables = make_tables(
+        medicine=[(1, "A")],
+        pharmacy_sale=[(week, TODAY - timedelta(weeks=week)) for week in range(1, 111)],
+        pharmacy_sale_item=[(1, week, 1, "B", 200 - week) for week in range(1, 111)],
+    )
+    forecast = demand_forecast_learned(tables, TODAY).orderBy("week_start").collect()
+    assert [row.forecast_qty for row in forecast] == pytest.approx([200, 201, 202, 203], abs=1)
+
+
 def test_steady_demand_needs_no_safety_stock_under_any_policy(make_tables):
     tables = make_tables(
         medicine=[(1, "A")],
@@ -115,6 +125,23 @@ def test_the_offer_plan_recovers_planted_responses_and_acts_on_them(make_tables)
     assert plan["end_discount"].blanket_loss > 0 and plan["end_discount"].offer_end is None
 
 
+def test_a_clearance_ends_when_its_stock_expires(make_tables):
+    # 70 units a week at full price, and twice as many at 20% off.
+    lines = [(1, n, 1, "B", 70, 100, 0) for n in range(1, 53) if n % 4]
+    lines += [(1, n, 1, "B", 140, 100, 2800) for n in range(4, 53, 4)]
+    tables = make_tables(
+        medicine=[(1, "A")],
+        purchase_stock=[(1, 1, 1, "B", None, TODAY + timedelta(1), 9000, 80)],
+        pharmacy_sale=WEEKLY_BILLS,
+        pharmacy_sale_item=lines,
+    )
+    [offer] = discount_offer_plan(tables, TODAY).collect()
+    assert (offer.action, offer.offer_end) == ("clearance_offer", TODAY + timedelta(1))
+    # Two days at 25% off sell 20 * 2 ** 1.25 units for 75 each, instead of 20 for 100.
+    assert offer.extra_units == pytest.approx(27.6, rel=0.1)
+    assert offer.offer_gain == pytest.approx(1568, rel=0.1)
+
+
 def expected_excess(mean: float, sd: float) -> float:
     """By numerical integration over the quantiles of the logistic distribution."""
     levels = (np.arange(200_000) + 0.5) / 200_000
@@ -126,6 +153,7 @@ def test_the_chosen_order_rule_is_the_cheapest_of_all(spark, price, shelf_weeks)
     mean, sd, lead_sd = 10.0, 6.0, math.sqrt(2 * 36 + 0.25 * 100)
     terms = {"mean": mean, "sd": sd, "unit_price": price, "shelf_weeks": shelf_weeks}
     terms |= {"lead_weeks": 2.0, "lead_variance": 0.25, "return_rate": 0.01}
+    terms |= {"order_cost": 100.0, "min_order_qty": 1, "pack_size": 1}
     option = spark.range(1).withColumns({name: F.lit(value) for name, value in terms.items()})
 
     def yearly_cost(size: float, safety: float) -> float:
@@ -182,6 +210,31 @@ def test_the_schedule_keeps_steady_demand_in_stock_from_the_two_cheap_suppliers(
         assert 0 <= 200 + sum(arrived) - 10 * (day + 1) <= 200
 
 
+def selling_ten_a_day(*purchases: tuple, **other_tables: list) -> dict:
+    return {
+        "medicine": [(1, "A")],
+        "purchase_stock": purchases,
+        "pharmacy_sale": WEEKLY_BILLS,
+        "pharmacy_sale_item": [(1, week, 1, "B", 70) for week, _ in WEEKLY_BILLS],
+        **other_tables,
+    }
+
+
+@pytest.mark.parametrize(("expires_in", "ordered_in"), [(1, 0), (29, 9)])
+def test_stock_covers_demand_only_until_it_expires(make_tables, expires_in, ordered_in):
+    batch = (1, 1, 1, "B", "2024-01-01", TODAY + timedelta(expires_in), 52 * 70 + 5000, 100)
+    tables = make_tables(**selling_ten_a_day(batch, supplier_terms=[(1, 0, 500, 48, 3)]))
+    first = purchase_order_optimization(tables, TODAY).orderBy("order_no").first()
+    assert first.order_date == TODAY + timedelta(ordered_in)
+    assert (first.expected_delivery, first.order_qty) == (first.order_date + timedelta(21), 528)
+
+
+def test_a_medicine_without_a_supplier_is_listed_with_the_reason(make_tables):
+    [row] = purchase_order_optimization(make_tables(**selling_ten_a_day()), TODAY).collect()
+    assert (row.supplier_id, row.order_date, row.order_qty) == (None, TODAY, 420)
+    assert "no supplier" in row.unplaced_reason
+
+
 @pytest.mark.parametrize(
     "model", [demand_forecast_learned, discount_offer_plan, purchase_order_optimization]
 )

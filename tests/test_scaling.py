@@ -7,19 +7,21 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxledger import Tables
 from rxledger.functions import joins
-from rxledger.functions.dates import Period
 from rxledger.functions.ranking import running_totals, top_per_group
 from rxledger.jobs.export import standard_reports
+from rxledger.operators.customers.habits import customer_purchases
+from rxledger.operators.customers.repeat_purchase import customer_examples
 from rxledger.operators.margins.profit import medicine_margins
+from rxledger.operators.matching import with_sale_date
 from rxledger.operators.revenue.totals import monthly_revenue
+from rxledger.operators.stock import expiry
 from rxledger.operators.stock.movement import stock_movement
-from rxledger.plans import ingestion, planning, revenue, stock
-from rxledger.plans.defaults import PERIOD_END, PERIOD_START, TODAY
+from rxledger.plans import ingestion
 from rxledger.session import shared_folder
-from tests.support import assert_same_rows, rows_of
-
-PERIOD = Period(PERIOD_START, PERIOD_END)
+from tests.dates import EVALUATION_CUTOFF, PERIOD, TODAY
+from tests.support import assert_same_rows, rows_of, run_plan, with_scan_counter
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,8 +41,14 @@ def scans_of(rows: DataFrame, table: str) -> list[str]:
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plan_of(rows))
 
 
-def test_standard_reports_read_the_lines_once_and_force_nothing_into_one_place(messy, configure):
+@pytest.fixture
+def as_if_large(configure, monkeypatch) -> None:
+    """Plan as for tables of which none measures small."""
     configure(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+
+def test_standard_reports_read_the_lines_once_and_force_nothing_into_one_place(messy, as_if_large):
     for name, report in standard_reports(messy, PERIOD, TODAY).items():
         assert len(scans_of(report, "pharmacy_sale_item")) <= 1, name
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(report)), name
@@ -59,19 +67,70 @@ def test_periods_and_columns_reach_the_scans(messy, configure):
         ("top_medicines_by_quantity", "pharmacy_sale_item", two_columns),
     ]
     for report, table, pushed_down in expectations:
-        [scan] = scans_of(reports[report], table)
-        assert pushed_down in scan
+        assert {pushed_down in scan for scan in scans_of(reports[report], table)} == {True}
+
 
+def test_bucketed_tables_need_no_bill_shuffle(spark, messy_folder, tmp_path, as_if_large):
+    def reports(source: str) -> list[DataFrame]:
+        tables = Tables.from_source(spark, source)
+        plans = ["monthly_revenue", "stock_movement", "purchase_order_plan", "discount_uplift"]
+        return [
+            *(run_plan(plan, spark, source) for plan in plans),
+            with_sale_date(tables.lines, tables.sales),
+            customer_purchases(tables, TODAY),
+        ]
+
+    def bill_shuffles(rows: DataFrame) -> list[str]:
+        return re.findall(r"Exchange .*sale_id", plan_of(rows))
 
-def test_bucketed_tables_give_the_same_reports_with_no_bill_shuffle(spark, messy_folder, tmp_path):
     ingestion.bucket_by_bill(spark, messy_folder, "by_bill", str(tmp_path), buckets=4)
-    for report in (revenue.monthly_revenue, stock.stock_movement, planning.purchase_order_plan):
-        plain, bucketed = report(spark, messy_folder), report(spark, "catalog:by_bill")
-        assert "hashpartitioning(sale_id" in plan_of(plain)
-        assert "hashpartitioning(sale_id" not in plan_of(bucketed)
+    for plain, bucketed in zip(reports(messy_folder), reports("catalog:by_bill")):
+        assert bill_shuffles(plain) and not bill_shuffles(bucketed)
         assert_same_rows(rows_of(bucketed), rows_of(plain))
 
 
+@pytest.mark.parametrize(
+    "plan", ["monthly_revenue", "monthly_revenue_tax_inclusive", "revenue_cube", "gst_by_rate"]
+)
+def test_tax_rates_meet_sums_and_never_raw_lines(spark, messy_folder, as_if_large, plan):
+    steps = plan_of(run_plan(plan, spark, messy_folder))
+    assert re.search(r"Join \[greatest\(medicine_id.*HashAggregate.*Join \S*sale_id", steps, re.S)
+
+
+def test_only_the_lines_of_expiring_batches_are_summed(make_tables, monkeypatch):
+    summed, sold_batches = [], expiry.sold_batches
+
+    def watched(lines: DataFrame) -> DataFrame:
+        summed.extend(row.batch_no for row in lines.collect())
+        return sold_batches(lines)
+
+    monkeypatch.setattr(expiry, "sold_batches", watched)
+    tables = make_tables(
+        purchase_stock=[(1, 1, 1, "soon", None, TODAY, 5), (2, 1, 1, "late", None, "2030-01-01")],
+        pharmacy_sale_item=[(1, 1, 1, "soon", 1), (2, 1, 1, "late", 1)],
+    )
+    assert expiry.near_expiry_batches(tables, TODAY).first().remaining_qty == 4
+    assert summed == ["soon"]
+
+
+def test_the_features_of_two_cutoffs_take_one_scan_of_the_lines(messy):
+    watched, scans = with_scan_counter(messy)
+    together = rows_of(customer_examples(watched, EVALUATION_CUTOFF, TODAY))
+    assert scans() == 1
+    apart = customer_examples(messy, EVALUATION_CUTOFF).union(customer_examples(messy, TODAY))
+    assert_same_rows(together, rows_of(apart))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark):
+    key = F.greatest(F.col("id") - 1999, F.lit(0)).alias("key")
+    left, right = (spark.range(2010).select(key, F.col("id").alias(name)) for name in "ab")
+    pairs = joins.join_in_blocks(left, right, "key")
+    per_task = [row.copies for row in joins.counted(pairs, F.spark_partition_id()).collect()]
+    assert sum(per_task) == 2000 * 2000 + 10
+    assert pairs.where("a % 100 = 0").distinct().count() == 20 * 2000 + 1
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):
     configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")

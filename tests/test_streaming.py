@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxledger import Store
-from rxledger.plans.defaults import TODAY
 from rxledger.plans.live import follow_inbox
 from rxledger.streaming import sales, stock
 from rxledger.streaming.live import LiveJob
-from tests.builders import arrow_table
+from rxledger.streaming.monitor import StockMonitor
+from tests.builders import arrow_table, write_tables
+from tests.dates import TODAY
 from tests.support import rows_of, stop_before_commit
 
 START = datetime(2025, 3, 5)
@@ -58,6 +59,13 @@ def header(sale_id: int, hour: int = 0, sold_at: str = "2025-11-24") -> tuple:
     return (sale_id, sold_at, "Retail", "Cash", None, START + timedelta(hours=hour))
 
 
+ONE_A_WEEK = {
+    "medicine": [(1, "A")],
+    "pharmacy_sale": [header(n, sold_at=str(TODAY - timedelta(weeks=n))) for n in range(1, 53)],
+    "pharmacy_sale_item": [line(1, sale_id=n) for n in range(1, 53)],
+}
+
+
 def test_stock_levels_count_each_file_once_wherever_a_run_stops(store):
     feed = Feed(stock.stock_levels(), store)
     assert feed.send(pharmacy_sale_item=[line(3)]) == [(1, "B", 0, 3, -3)]
@@ -94,18 +102,58 @@ def test_the_watch_list_follows_stock_expiry_and_the_calendar(store):
 
 
 def test_an_alert_is_raised_once_until_the_stock_recovers(make_tables, store):
-    one_a_week = make_tables(
-        medicine=[(1, "A")],
-        pharmacy_sale=[header(n, sold_at=str(TODAY - timedelta(weeks=n))) for n in range(1, 53)],
-        pharmacy_sale_item=[line(1, sale_id=n) for n in range(1, 53)],
-    )
-    feed = Feed(stock.reorder_alerts(one_a_week, TODAY), store)
+    feed = Feed(stock.reorder_alerts(make_tables(**ONE_A_WEEK), TODAY), store)
     assert feed.send(purchase_stock=[purchase(2)]) == [(1, 2, 2, 0, 1)]
     assert feed.send(pharmacy_sale_item=[line(1)]) == [(1, 1, 2, 1, 1)]
     assert feed.send(purchase_stock=[purchase(2)]) == []
     assert feed.send(pharmacy_sale_item=[line(3)]) == [(1, 0, 2, 2, 4)]
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("stock_levels", [(1, "B", 10_000, 54, 9946), (1, "idle", 3, 0, 3)]),
+        ("expiry_risk", [(1, "B", TODAY, 0, 9946), (1, "idle", TODAY, 0, 3)]),
+        ("reorder_alerts", []),
+        ("unmatched_batches", []),
+    ],
+)
+def test_live_stock_starts_from_the_books(spark, store, tmp_path_factory, job, expected):
+    books = write_tables(
+        tmp_path_factory.mktemp("books"),
+        purchase_stock=[purchase(10_000, expires_in=0), purchase(3, "idle", expires_in=0)],
+        **ONE_A_WEEK,
+    )
+    feed = Feed(stock.stock_levels(), store)
+    for _ in range(2):
+        feed.drop(pharmacy_sale_item=[line(1, hour=9)])
+        result = follow_inbox(spark, books, job, str(feed.inbox), store.folder.root, TODAY)
+    assert sorted(rows_of(result)) == expected
+
+
+def test_the_monitor_waits_for_every_feed_renews_points_and_keeps_history(make_tables, store):
+    def hour(day: int) -> int:
+        return ((TODAY - START.date()).days + day) * 24 + 9
+
+    def delivery(units: int, hour: int = 0) -> tuple:
+        return (1, 1, 1, "B", "2024-01-01", None, units, 1, START + timedelta(hours=hour))
+
+    monitor = StockMonitor(make_tables(purchase_stock=[delivery(55)], **ONE_A_WEEK), TODAY)
+    feed, days = Feed(monitor.job(), store), [TODAY + timedelta(n) for n in range(20)]
+    # Three units are in stock and the point is 2. One is sold on day 0; its header comes on day 1.
+    lines = [line(1, sale_id=99, hour=hour(0)), line(0, hour=hour(2))]
+    assert feed.send(pharmacy_sale_item=lines, purchase_stock=[delivery(0, hour(2))]) == []
+    headers = [header(99, hour(1), str(TODAY)), header(98, hour(2), str(days[2]))]
+    assert feed.send(pharmacy_sale=headers) == [(1, days[2], 2, 2, None)]
+    feed.forget_last_batch()
+    # A delivery closes it. A week of 53 units then lifts the point to ceil(4 + 1.65 * 10.2).
+    feed.send(purchase_stock=[delivery(60, hour(3))], pharmacy_sale_item=[line(52, 98, 1, hour(3))])
+    assert sorted(rows_of(monitor.check_through(store, days[9]))) == [
+        (1, days[2], 2, 2, days[4]),
+        (1, days[7], 10, 21, None),
+    ]
+
+
 def test_an_issue_opens_resolves_and_is_withdrawn_if_the_purchase_only_lagged(store):
     def at(hour: int) -> datetime:
         return START + timedelta(hours=hour)
@@ -157,7 +205,7 @@ def test_a_job_can_be_run_by_name_but_not_replayed_over_its_own_state(spark, mes
     feed = Feed(stock.stock_levels(), store)
     feed.drop(purchase_stock=[purchase(5)])
     inbox = str(feed.inbox)
-    levels = follow_inbox(spark, inbox, "stock_levels", inbox, store.folder.root)
+    levels = follow_inbox(spark, inbox, "stock_levels", inbox, store.folder.root, from_books=False)
     assert rows_of(levels) == [(1, "B", 5, 0, 5)]
     with pytest.raises(FileExistsError):
         feed.job.replay(messy, store, instalments=2)
