@@ -1,9 +1,15 @@
 """Choosing the labelled documents that a model learns from."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import broadcast_if_small
+from rxledger.llm.batches import list_array, map_pieces
+from rxledger.llm.linear_models import SparseRows
 
 
 def is_held_out() -> Column:
@@ -32,3 +38,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int)
         .agg(F.max("label").alias("label"))
         .withColumn("text_key", F.xxhash64("text"))
     )
+
+
+def collect_examples(
+    examples: DataFrame, features: Callable[[pa.Array], SparseRows]
+) -> tuple[SparseRows, np.ndarray]:
+    """The `features` and labels of a bounded sample, in an order that no partitioning changes."""
+
+    def describe(piece: pa.RecordBatch) -> list:
+        lengths, columns, values = features(piece["text"])
+        cells = columns.astype(np.int32), values.astype(np.float32)
+        return [piece["text_key"], piece["label"], *(list_array(part, lengths) for part in cells)]
+
+    schema = "text_key long, label double, columns array<int>, values array<float>"
+    table = map_pieces(examples, describe, schema).toArrow().sort_by("text_key")
+    _, labels, columns, values = (column.combine_chunks() for column in table.columns)
+    parts = columns.value_lengths(), columns.flatten(), values.flatten()
+    return SparseRows(*(part.to_numpy() for part in parts)), labels.to_numpy()

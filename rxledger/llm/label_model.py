@@ -15,6 +15,9 @@ from rxledger.llm.linear_models import sigmoid
 # Imagined documents in each cell of a table, so that no event has chance zero.
 _SMOOTHING = 0.05
 
+# Beside labels of both kinds, the other documents weigh as this many, plus a tenth of the labels.
+_FREE_SAY = 50
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -30,9 +33,14 @@ class LabelModel:
         """Fit to distinct rows of 0/1 `votes`.
 
         `unknown` counts each row's documents without a label, and `known` those labelled 0 and 1.
-        Labels are optional. At first, echoing and agreement that the label causes look alike, so
-        several fits start with ever more dependencies, and the likeliest for its size is kept.
+        Labels are optional, but the more there are, the less say the other documents get: left to
+        themselves they may split by something else that the votes share, such as their language.
+
+        At first, echoing and agreement that the label causes look alike. So several fits start
+        with ever more dependencies, and the likeliest for its size is kept.
         """
+        if known.any(axis=0).all():
+            unknown = unknown * min(1, (_FREE_SAY + known.sum() / 10) / max(unknown.sum(), 1))
 
         def worth(model: LabelModel) -> float:
             joint = model._log_joint(votes)

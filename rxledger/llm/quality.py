@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.batches import column_function, list_array, map_pieces
-from rxledger.llm.examples import labelled_texts
+from rxledger.llm.batches import column_function
+from rxledger.llm.examples import collect_examples, labelled_texts
 from rxledger.llm.frames import with_fields
 from rxledger.llm.linear_models import OrdinalModel, SparseRows
 from rxledger.llm.shingles import distinct, run_hashes, word_hashes
@@ -38,23 +38,9 @@ def fit_quality_model(
     if grades < 2:
         raise ValueError("a rating scale has at least two grades")
     valid = ratings.where(F.col("grade").between(0, grades - 1))
-
-    def describe(piece: pa.RecordBatch) -> list:
-        found = text_features(piece["text"])
-        cells = (list_array(part, found.lengths) for part in (found.columns, found.values))
-        return [piece["text_key"], piece["label"], *cells]
-
-    examples = map_pieces(
-        labelled_texts(docs, valid, "grade", max_examples),
-        describe,
-        "text_key long, grade int, columns array<int>, values array<float>",
-    )
-    _, grade, columns, values = (
-        column.combine_chunks() for column in examples.toArrow().sort_by("text_key").columns
-    )
-    parts = columns.value_lengths(), columns.flatten(), values.flatten()
-    features = SparseRows(*(part.to_numpy() for part in parts))
-    return OrdinalModel.fit(features, _WIDTH, np.eye(grades)[grade.to_numpy()], penalty)
+    examples = labelled_texts(docs, valid, "grade", max_examples)
+    features, given = collect_examples(examples, text_features)
+    return OrdinalModel.fit(features, _WIDTH, np.eye(grades)[given.astype(int)], penalty)
 
 
 def grade_documents(

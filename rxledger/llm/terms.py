@@ -1,6 +1,6 @@
 """The terms of texts: their words in lower case, and the stems that the words start with.
 
-A stem is written with a star, so "foolish" has the terms foolish, fool*, fooli* and foolis*.
+A stem is written with a star, so "fools" has the terms fools, foo*, fool* and fools*.
 """
 
 from typing import NamedTuple
@@ -9,9 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rxledger.llm.shingles import distinct
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-STEM_LENGTHS = (4, 5, 6)
+# A use of a term weighs 1 in a short text. In a longer one, where any word may turn up by chance,
+# it weighs less, but never so little that padding could hide it.
+SHORT_TEXT_WORDS = 300
+MIN_USE_WEIGHT = 0.4
+MAX_TERM_WEIGHT = 4
 
 
 class Occurrences(NamedTuple):
@@ -19,6 +23,7 @@ class Occurrences(NamedTuple):
 
     texts: np.ndarray
     terms: np.ndarray
+    weights: np.ndarray
     vocabulary: pa.Array
 
 
@@ -45,4 +50,7 @@ def find_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Occurrenc
     offsets = origins[order].searchsorted(np.arange(len(chunks.dictionary) + 1)).astype(np.int32)
     used = pa.ListArray.from_arrays(offsets, terms[order]).take(chunks.indices)
     pairs = owners[pc.list_parent_indices(used).to_numpy()] << 32 | used.flatten().to_numpy()
-    return Occurrences(*np.divmod(distinct(pairs), 1 << 32), vocabulary)
+    pairs, uses = np.unique(pairs, return_counts=True)
+    rows, terms = np.divmod(pairs, 1 << 32)
+    use_weight = np.clip(SHORT_TEXT_WORDS / np.bincount(owners)[rows], MIN_USE_WEIGHT, 1)
+    return Occurrences(rows, terms, np.minimum(uses * use_weight, MAX_TERM_WEIGHT), vocabulary)

@@ -1,6 +1,7 @@
 """A toxicity classifier trained by weak supervision."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,18 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import broadcast_if_small
-from rxledger.llm.batches import column_function, list_array, map_pieces
-from rxledger.llm.examples import labelled_texts
+from rxledger.llm.batches import column_function, map_pieces
+from rxledger.llm.examples import collect_examples, labelled_texts
 from rxledger.llm.frames import workspace
 from rxledger.llm.label_model import LabelModel
 from rxledger.llm.linear_models import OrdinalModel, SparseRows
 from rxledger.llm.terms import STEM_LENGTHS, find_terms
-from rxledger.llm.voters import ENGLISH_VOTERS, Voters
+from rxledger.llm.voters import ENGLISH_VOTERS, Lexicon, Voters
 
 CUTOFF = 0.3
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 5_000
 
+# A single use of a learned term may be chance, so only one voter goes by that.
+_LEARNED_MIN_WEIGHT = 1.5
+
+# Just above what a single text can prove.
+_MIN_PRECISION = 0.52
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,7 +86,7 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, 1 if it reaches `cutoff`, replacing such columns.
 
-    Only `text` counts, and all of it: terms only raise a score, so a long text cannot dilute them.
+    Only `text` counts, and all of it. No term lowers a score, so kind words cannot offset abuse.
     Null and empty texts get the lowest score. Each row is scored alone, so other columns, repeated
     rows and an empty table pass through.
     """
@@ -92,39 +99,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) ->
     return docs.where(column_function(model.scores, "double")("text") < cutoff)
 
 
-def _lexicons(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
+def _lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:
     """A lexicon per kind of term, of the most telling terms of each toxic text.
 
     Rare words that near copies of a toxic text share look toxic too, but are never its best.
     """
     telling = _telling_terms(labelled, max_terms)
     vocabulary = telling["term"].combine_chunks()
-    features, _ = _example_features(labelled.where("label = 1"), vocabulary)
+    toxic = labelled.where("label = 1")
+    features, _ = collect_examples(toxic, partial(_features, vocabulary=vocabulary))
     texts = np.repeat(np.arange(len(features.lengths)), features.lengths)
     precision = telling["precision"].to_numpy()[features.columns]
     best = np.zeros(len(features.lengths))
     np.maximum.at(best, texts, precision)
     terms = vocabulary.take(np.unique(features.columns[precision == best[texts]])).to_pylist()
     kinds = {"learned words": -1, **{f"learned stems of {n}": n for n in STEM_LENGTHS}}
-    return {name: [term for term in terms if term.find("*") == n] for name, n in kinds.items()}
+    return {"any learned term": Lexicon(terms)} | {
+        name: Lexicon([term for term in terms if term.find("*") == length], _LEARNED_MIN_WEIGHT)
+        for name, length in kinds.items()
+    }
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """The `limit` terms whose texts are most surely toxic, by a cautious `precision`."""
+    """The `limit` terms whose uses are most surely toxic, by a cautious `precision`."""
 
     def count(piece: pa.RecordBatch) -> list:
         found = find_terms(piece["text"])
-        toxic = piece["label"].to_numpy()[found.texts]
-        return [found.vocabulary, np.bincount(found.terms), np.bincount(found.terms, toxic)]
+        toxic = found.weights * piece["label"].to_numpy()[found.texts]
+        return [found.vocabulary, *(np.bincount(found.terms, w) for w in (found.weights, toxic))]
 
     # The lower end of Wilson's interval at two standard deviations.
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    precision = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
+    uses, toxic = F.sum("uses"), F.sum("toxic")
+    precision = (toxic + 2 - 2 * F.sqrt(toxic * F.abs(uses - toxic) / uses + 1)) / (uses + 4)
     return (
-        map_pieces(examples, count, "term string, texts long, toxic double")
+        map_pieces(examples, count, "term string, uses double, toxic double")
         .groupBy("term")
         .agg(F.round(precision, 9).alias("precision"))
-        .where("precision > 0.4")
+        .where(F.col("precision") > _MIN_PRECISION)
         .orderBy(F.desc("precision"), "term")
         .limit(limit)
         .toArrow()
@@ -140,7 +151,7 @@ def _fit_label_model(voted: DataFrame, voters: int) -> LabelModel:
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: pa.Array) -> OrdinalModel:
-    features, toxic = _example_features(examples, vocabulary)
+    features, toxic = collect_examples(examples, partial(_features, vocabulary=vocabulary))
     # One imagined clean text without terms keeps a model that saw nothing from rejecting all.
     features = features._replace(lengths=np.append(features.lengths, 0))
     toxic = np.append(toxic, 0)
@@ -148,25 +159,9 @@ def _fit_classifier(examples: DataFrame, vocabulary: pa.Array) -> OrdinalModel:
     return OrdinalModel.fit(features, len(vocabulary), grades, 0.1, only_evidence_for=True)
 
 
-def _example_features(examples: DataFrame, vocabulary: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of a bounded sample, in an order that no partitioning changes."""
-
-    def describe(piece: pa.RecordBatch) -> list:
-        found = _features(piece["text"], vocabulary)
-        return [piece["text_key"], piece["label"], list_array(found.columns, found.lengths)]
-
-    rows = map_pieces(examples, describe, "text_key long, label double, terms array<int>")
-    table = rows.toArrow().sort_by("text_key")
-    terms = table["terms"].combine_chunks()
-    columns = terms.flatten().to_numpy()
-    features = SparseRows(terms.value_lengths().to_numpy(), columns, np.ones(len(columns)))
-    return features, table["label"].to_numpy()
-
-
 def _features(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     found = find_terms(texts, vocabulary)
-    lengths = np.bincount(found.texts, minlength=len(texts))
-    return SparseRows(lengths, found.terms.astype(np.int32), np.ones(len(found.terms)))
+    return SparseRows(np.bincount(found.texts, minlength=len(texts)), found.terms, found.weights)
 
 
 def _bits(votes: pa.ChunkedArray, voters: int) -> np.ndarray:

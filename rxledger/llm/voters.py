@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,23 @@ PATTERNS = {
 }
 
 
+class Lexicon(NamedTuple):
+    """Votes on a text that has any of `terms`, if they weigh at least `min_weight` together."""
+
+    terms: Sequence[str]
+    min_weight: float = 0.0
+
+
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons and patterns. Each votes "toxic" on a text that has it, or abstains."""
+    """Named lexicons and patterns. Each votes "toxic" on a text, or abstains."""
 
-    lexicons: Mapping[str, Sequence[str]]
+    lexicons: Mapping[str, Lexicon]
     patterns: Mapping[str, str]
 
     def __post_init__(self) -> None:
-        if len(self.names) > MAX_VOTERS:
-            raise ValueError(f"there may be {MAX_VOTERS} voters, the learned lexicons included")
+        if not 0 < len(self.names) <= MAX_VOTERS:
+            raise ValueError(f"there may be 1 to {MAX_VOTERS} voters, learned ones included")
 
     @property
     def names(self) -> list[str]:
@@ -46,16 +54,16 @@ class Voters:
 
     def votes(self, texts: pa.Array) -> pa.Array:
         """Per text, a number with a bit set for each voter that votes, in the order of `names`."""
-        bits: dict[str, int] = {}
-        for voter, lexicon in enumerate(self.lexicons.values()):
-            bits |= {term: bits.get(term, 0) | 1 << voter for term in lexicon}
-        found = find_terms(texts, pa.array(list(bits), pa.string()))
-        votes = np.zeros(len(texts), np.int32)
-        np.bitwise_or.at(votes, found.texts, np.array(list(bits.values()), np.int32)[found.terms])
-        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            matches = pc.match_substring_regex(texts, pattern).fill_null(False)
-            votes[matches.to_numpy(zero_copy_only=False)] |= 1 << voter
-        return pa.array(votes)
-
-
-ENGLISH_VOTERS = Voters(LEXICONS, PATTERNS)
+        lexicons = [pa.array(lexicon.terms, pa.string()) for lexicon in self.lexicons.values()]
+        found = find_terms(texts, pa.chunked_array(lexicons, pa.string()).unique())
+        votes = []
+        for terms, lexicon in zip(lexicons, self.lexicons.values()):
+            is_member = np.asarray(pc.is_in(found.vocabulary, terms))[found.terms]
+            weight = np.bincount(found.texts, found.weights * is_member, len(texts))
+            votes.append((weight > 0) & (weight >= lexicon.min_weight))
+        for pattern in self.patterns.values():
+            votes.append(np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False)))
+        return pa.array((1 << np.arange(len(votes))) @ np.array(votes), pa.int32())
+
+
+ENGLISH_VOTERS = Voters({name: Lexicon(terms) for name, terms in LEXICONS.items()}, PATTERNS)

@@ -31,7 +31,7 @@ def model(spark):
 
 def test_odd_rows_are_scored_and_abuse_counts_wherever_it_stands(spark, model):
     harmless = " ".join(prose("long", 100_000))
-    clean, toxic = [*ODD_TEXTS, harmless, harmless], ["grumbling", f"{harmless} GRUMBX"]
+    clean, toxic = [*ODD_TEXTS, harmless, harmless], ["grumbling", harmless + " GRUMBX" * 3]
     rows = [(None, text) for text in clean + toxic]
     docs = corpora.with_clashing_columns(documents(spark, rows), "score")
     found = score_toxicity(docs, model).collect()
@@ -81,9 +81,15 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
 
 
 def test_terms_are_words_and_stems_without_case_or_punctuation():
-    found = find_terms(pa.array(["Élans,élans/ab", None, "ab"]))
-    pairs = zip(found.texts.tolist(), found.vocabulary.take(found.terms).to_pylist())
-    assert sorted(pairs) == [(0, "ab"), (0, "élan*"), (0, "élans"), (0, "élans*"), (2, "ab")]
+    found = find_terms(pa.array(["Élan,élan/ab", None, "ab"]))
+    terms = found.vocabulary.take(found.terms).to_pylist()
+    assert sorted(zip(found.texts, terms, found.weights)) == [
+        (0, "ab", 1),
+        (0, "éla*", 2),
+        (0, "élan", 2),
+        (0, "élan*", 2),
+        (2, "ab", 1),
+    ]
 
 
 def test_each_voter_has_its_own_bit():
