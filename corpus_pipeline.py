@@ -4,11 +4,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm import bpe, jaccard_join, mixing, queries, substring_dedup, toxicity
-from rxledger.session import scratch_folder
+from rxledger.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    folders = vars(parser.parse_args())
+    run(build_session(), **folders)
