@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import broadcast_if_small
 from rxledger.llm.batches import list_array, map_pieces
+from rxledger.llm.frames import bounded_sample
 from rxledger.llm.linear_models import SparseRows
 
 
@@ -23,17 +24,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     Null ids and labels are ignored. Each distinct text comes once, under a `text_key`, so copies do
     not outvote the rest; if its labels differ, the highest holds.
     """
-    chosen = (
+    labelled = (
         labels.dropna(subset=["doc_id", column])
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max(F.col(column).cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(broadcast_if_small(chosen, limit), "doc_id")
+        .join(broadcast_if_small(bounded_sample(labelled, "doc_id", limit), limit), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
         .withColumn("text_key", F.xxhash64("text"))

@@ -55,6 +55,16 @@ def uniform(*seeds: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows whose unique `key` hashes lowest; `rows` are read twice.
+
+    Rows that cannot be among them are dropped first, so that one task need not merge `limit` rows
+    from each of any number of partitions.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(uniform(key) < share).orderBy(uniform(key)).limit(limit)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
     """Give a function that computes rows once into a table, where they outlive any executor.

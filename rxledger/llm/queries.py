@@ -61,7 +61,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     ratings = training_labels(spark, folder).select("doc_id", grade.alias("grade"))
     model = quality.fit_quality_model(docs, ratings, grades=4)
     return quality.grade_documents(docs, model, min_grade=2).select(
-        "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "selected"
+        "doc_id", "expected_grade", "tail_probability", "selected", is_held_out().alias("held_out")
     )
 
 

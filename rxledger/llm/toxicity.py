@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import broadcast_if_small
 from rxledger.llm.batches import column_function, map_pieces
 from rxledger.llm.examples import collect_examples, labelled_texts
-from rxledger.llm.frames import workspace
+from rxledger.llm.frames import bounded_sample, workspace
 from rxledger.llm.label_model import LabelModel
 from rxledger.llm.linear_models import OrdinalModel, SparseRows
 from rxledger.llm.terms import STEM_LENGTHS, find_terms
@@ -73,7 +73,7 @@ def fit_toxicity_model(
         voted = save(texts.select("text_key", votes).distinct().join(known, "text_key", "left"))
         label_model = _fit_label_model(voted, len(voters.names))
 
-        sample = voted.orderBy("text_key").limit(max_examples).toArrow()
+        sample = bounded_sample(voted, "text_key", max_examples).toArrow()
         posterior = label_model.posterior(_bits(sample["votes"], len(voters.names)))
         given = sample["label"].to_numpy()
         soft = {"text_key": sample["text_key"], "label": np.where(given >= 0, given, posterior)}
