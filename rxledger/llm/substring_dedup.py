@@ -54,8 +54,10 @@ def remove_repeated_passages(
     name = free_name(docs, "_cuts")
     layout = pa.struct(arrow_schema(_CUT))
     cut = column_function(lambda rows: _cut_all(rows, layout), _CUT)
+    # Otherwise Spark would cut every text again for a filter on the result.
+    cut = cut.asNondeterministic()
     marked = annotated(docs, _row_key(), cuts.toDF("row_key", name))
-    return with_fields(marked, cut(F.struct("text", f"{name}.*"))).drop(name)
+    return with_fields(marked, cut(F.struct("text", name))).drop(name)
 
 
 def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens: int) -> DataFrame:
@@ -72,9 +74,10 @@ def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens
         wanted = (
             stacked([colliding.select("row_key", "node"), _colliding_anchors(sketches)])
             .groupBy("row_key")
-            .agg(F.collect_list("node"), F.collect_list("anchor"))
+            .agg(F.collect_set("node"), F.collect_set("anchor"))
         )
-        details = save(map_rows(texts.join(wanted, "row_key"), reader.detail, _Reader.DETAIL))
+        wanted = lookup(texts, wanted, ["row_key"], "inner")
+        details = save(map_rows(wanted, reader.detail, _Reader.DETAIL))
         sets = details.select(F.inline("sets")).dropDuplicates(["node"])
         sets = sets.withColumn("copies", F.lit(1).cast("long"))
         components = components_of(join_sets(colliding, sets, ratio, block_tokens, save))
@@ -190,24 +193,24 @@ def _units(
 
 
 def _later_units(units: DataFrame) -> DataFrame:
-    """Per row_key, the starts and stops of the units that an earlier document has."""
+    """Per row_key, the units that an earlier document has, each as start * 2^32 + stop."""
     repeated = (
         units.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
     )
     later = lookup(units, repeated, ["key"], "inner").where("doc_id > first")
-    ranges = F.struct(*(F.collect_list(edge).alias(edge) for edge in ("start", "stop")))
-    return later.groupBy("row_key").agg(ranges)
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+    return later.groupBy("row_key").agg(F.collect_set(packed))
 
 
 def _cut_all(rows: pa.StructArray, layout: pa.DataType) -> pa.Array:
     return pa.array(
         [
-            _cut(text.as_py(), starts.values.to_numpy(), stops.values.to_numpy())
-            if starts.is_valid
+            _cut(text.as_py(), *np.divmod(units.values.to_numpy(), 1 << 32))
+            if units.is_valid
             else (text.as_py(), 0, [])
-            for text, starts, stops in zip(*rows.flatten())
+            for text, units in zip(*rows.flatten())
         ],
         layout,
     )
