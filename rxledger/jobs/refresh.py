@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import as_datetime, day_of, instant, month_of
-from rxledger.functions.joins import counted, narrowed_to, stacked
+from rxledger.functions.joins import counted, join_in_blocks, narrowed_to, stacked
 from rxledger.functions.money import or_zero, total
 from rxledger.operators.matching import bill_sums, header_copies, weighted_sums
 from rxledger.operators.revenue.totals import line_amounts, sale_months, taxed, with_net_revenue
@@ -85,16 +85,17 @@ class _Span:
         end = as_datetime(until or datetime.max)
         unread = table.where(F.col("loaded_at") >= _stamp(earlier))
         is_due = F.col("loaded_at") < instant(end)
-        due_rows, newest, newest_rows = (
+        due_rows, has_later_stamp, newest, newest_rows = (
             counted(unread, "loaded_at")
             .agg(
                 total(F.when(is_due, F.col("copies"))),
+                F.bool_or(is_due & (F.col("loaded_at") > _stamp(earlier))),
                 F.max("loaded_at"),
                 F.max_by("copies", "loaded_at"),
             )
             .first()
         )
-        if due_rows <= earlier.open_rows:
+        if due_rows <= earlier.open_rows and not has_later_stamp:
             return cls(name, table.limit(0), earlier, earlier, False)
         mark = _Mark(min(newest, end).isoformat(), newest_rows if newest < end else 0)
         return cls(name, unread.where(is_due), earlier, mark, True)
@@ -115,8 +116,23 @@ def _stamp(mark: _Mark) -> Column:
     return instant(datetime.fromisoformat(mark.stamp))
 
 
-def new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[str]) -> DataFrame:
-    """Remember a load's `bill_sums` and `header_copies`, and total the matches that it adds."""
+def new_sums(
+    commit: Commit,
+    bills: DataFrame,
+    headers: DataFrame,
+    sums: list[str],
+    many_headers: bool = False,
+) -> DataFrame:
+    """Remember a load's `bill_sums` and `header_copies`, and total the matches that it adds.
+
+    `many_headers` says that one bill may have hundreds, such as one a day, to be spread over tasks.
+    """
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        if many_headers:
+            return join_in_blocks(left, right, "sale_id")
+        return left.join(right, "sale_id")
+
     store = commit.store
     bills, headers = in_parallel(
         store.spark,
@@ -124,13 +140,13 @@ def new_sums(commit: Commit, bills: DataFrame, headers: DataFrame, sums: list[st
         partial(commit.append, SEEN_HEADERS, headers.sortWithinPartitions("sale_id")),
     )
     if SEEN_BILLS not in store:
-        return weighted_sums(bills.join(headers, "sale_id"), sums)
+        return weighted_sums(pairs(bills, headers), sums)
     all_headers, earlier_bills = in_parallel(
         store.spark,
         partial(narrowed_to, commit.read(SEEN_HEADERS), bills, ["sale_id"]),
         partial(narrowed_to, store.read(SEEN_BILLS), headers, ["sale_id"]),
     )
-    new_pairs = [bills.join(all_headers, "sale_id"), earlier_bills.join(headers, "sale_id")]
+    new_pairs = [pairs(bills, all_headers), pairs(earlier_bills, headers)]
     return weighted_sums(stacked(new_pairs), sums)
 
 
@@ -139,7 +155,7 @@ def _merge_daily_sales(load: Tables, commit: Commit) -> None:
     measures = counts | line_amounts()
     bills = bill_sums(load.lines, ["medicine_id"], measures)
     days = load.sales.select("sale_id", day_of("sale_datetime").alias("sale_date"))
-    sums = new_sums(commit, bills, header_copies(days), list(measures))
+    sums = new_sums(commit, bills, header_copies(days), list(measures), many_headers=True)
     keys = ["sale_date", "medicine_id"]
     increments = taxed(sums, load.medicines, *counts).select(
         *keys, *(or_zero(name).alias(name) for name in (*measures, "total_gst"))
