@@ -63,8 +63,7 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int
     )
     # A stated number of partitions keeps Spark from merging them for their small input.
     partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    left = left.repartition(partitions, key, "_block")
-    return left.join(right.hint("shuffle_hash"), [key, "_block"]).drop("_block")
+    return left.repartition(partitions, key, "_block").join(right, [key, "_block"]).drop("_block")
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:

@@ -102,7 +102,7 @@ def follow_inbox(
     job: str,
     inbox: str,
     out_dir: str,
-    today: date | None = None,
+    as_of: date | None = None,
     from_books: bool = True,
     every_seconds: int | None = None,
     max_files: int | None = None,
@@ -111,18 +111,19 @@ def follow_inbox(
     """Run a live job on the files in `inbox`: once, or every so many seconds until stopped.
 
     The stock jobs start from the purchases and sales in `data_dir`, so the inbox must hold only
-    later ones. Turn `from_books` off if it holds all history.
+    later ones. Turn `from_books` off if it holds all history. `as_of` stands in for the current
+    date.
     """
     at_rest, store = Tables.from_source(spark, data_dir), Store(spark, out_dir)
     books = at_rest if from_books else None
-    started = date.fromisoformat(store.progress.get("start", or_today(today).isoformat()))
+    started = date.fromisoformat(store.progress.get("start", or_today(as_of).isoformat()))
     jobs = {
         "monthly_revenue": sales.monthly_revenue(at_rest),
         "top_sellers": sales.top_sellers(at_rest),
         "daily_takings": sales.daily_takings(),
         "stock_levels": stock.stock_levels(books),
-        "expiry_risk": stock.expiry_watch_list(today, books=books),
-        "reorder_alerts": stock.reorder_alerts(at_rest, or_today(today), books=books),
+        "expiry_risk": stock.expiry_watch_list(as_of, books=books),
+        "reorder_alerts": stock.reorder_alerts(at_rest, or_today(as_of), books=books),
         "unmatched_batches": stock.unmatched_batches(books),
     }
     if from_books:
