@@ -141,6 +141,17 @@ def test_rules_have_their_support_confidence_and_lift(report):
     )
 
 
+def test_a_refill_is_due_one_usual_gap_after_the_last_purchase(report):
+    # Customer 8 bought too rarely to have a habit, and customer 9 has given theirs up.
+    days = {7: [-110, -85, -50, -20], 8: [-80, -50, -20], 9: [-60, -50, -40, -30]}
+    bills = [(who, day(offset)) for who, offsets in days.items() for offset in offsets]
+    tables = {
+        "pharmacy_sale": [(n, when, None, None, who) for n, (who, when) in enumerate(bills)],
+        "pharmacy_sale_item": [(n, n, 1) for n in range(len(bills))],
+    }
+    assert rows_of(report("refills_due", tables)) == [(7, 1, 4, 30, day(-20), day(10))]
+
+
 def test_the_tax_return_counts_every_line_once(report):
     tables = {
         "medicine": [(1, "A", 5), (1, "A", 12)],
