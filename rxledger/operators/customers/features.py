@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import day_of, in_days_before
 from rxledger.functions.joins import lookup, measured
 from rxledger.operators.matching import bill_sums
-from rxledger.session import materialize
+from rxledger.session import in_parallel, materialize
 from rxledger.sources.tables import Tables
 
 HORIZON_DAYS = 180
@@ -19,21 +19,28 @@ HORIZON_DAYS = 180
 def customer_behaviour(
     tables: Tables, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """One row per `cutoff` and customer with a sale before it, from one scan of the lines.
+    """One row per `cutoff` and customer with a sale before it, from one scan of each table.
 
     Later sales decide only `buys_again`. `engagement_score` is bills over one plus the days since
     the last. `popularity_index` is the mean popularity of the medicines on their lines, where the
     most-sold medicine has 1.
     """
-    totals, highest = _bill_totals(tables, cutoffs)
-    bills = lookup(_customer_bills(tables.sales, cutoffs, horizon_days), totals, ["sale_id"])
+    counts = {"lines": F.lit(1), "returned": F.col("is_returned").eqNullSafe(True).cast("int")}
+    items, bills = in_parallel(
+        tables.lines.sparkSession,
+        lambda: materialize(bill_sums(tables.lines, ["medicine_id"], counts)),
+        lambda: materialize(_bills(tables.sales, cutoffs, horizon_days)),
+    )
+    popularity = measured(_popularity(items, bills, len(cutoffs)))
+    highest = popularity.agg(F.array(*map(F.max, popularity.columns[1:]))).scalar()
     weighted = {
         name: F.sum(F.col(name) * F.col("copies"))
         for name in ("lines", "returned", "identified", "popularity")
     }
     is_recent = F.datediff("cutoff", "last_day") <= horizon_days
     return (
-        bills.select("*", F.inline("views"))
+        lookup(bills.dropna(subset=["customer_id"]), _bill_totals(items, popularity), ["sale_id"])
+        .select("*", F.inline("views"))
         .withColumn("popularity", F.col("popularities")[F.col("place")])
         .groupBy("place", "cutoff", "customer_id")
         .agg(
@@ -69,8 +76,8 @@ def customer_features(tables: Tables, cutoff: date, horizon_days: int = HORIZON_
     )
 
 
-def _customer_bills(sales: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
-    """One row per known customer and `sale_id`, so that a huge account spreads over its bills.
+def _bills(sales: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """One row per customer, or none, and `sale_id`, so that a huge account spreads over its bills.
 
     It has one of `views` per cutoff: `copies`, `first_day` and `last_day` describe the headers
     before it, and `is_later` says whether there is one in the horizon from then on.
@@ -91,20 +98,16 @@ def _customer_bills(sales: DataFrame, cutoffs: Sequence[date], horizon_days: int
 
     return (
         sales.where(F.col("sale_datetime") < F.lit(max(cutoffs) + horizon))
-        .dropna(subset=["customer_id"])
         .groupBy("customer_id", "sale_id")
         .agg(F.array(*starmap(view, enumerate(cutoffs))).alias("views"))
     )
 
 
-def _popularity(items: DataFrame, sales: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def _popularity(items: DataFrame, bills: DataFrame, cutoff_count: int) -> DataFrame:
     """Each medicine's lines before the first cutoff, the second, and so on, as columns."""
-    time = F.col("sale_datetime")
-    names = [f"before_{place}" for place in range(len(cutoffs))]
-    headers = (
-        sales.where(time < F.lit(max(cutoffs)))
-        .groupBy("sale_id")
-        .agg(*(F.count_if(time < F.lit(day)).alias(name) for name, day in zip(names, cutoffs)))
+    names = [f"before_{place}" for place in range(cutoff_count)]
+    headers = bills.groupBy("sale_id").agg(
+        *(F.sum(F.col("views")[place]["copies"]).alias(name) for place, name in enumerate(names))
     )
     return (
         lookup(items.dropna(subset=["medicine_id"]), headers, ["sale_id"], "inner")
@@ -113,16 +116,11 @@ def _popularity(items: DataFrame, sales: DataFrame, cutoffs: Sequence[date]) ->
     )
 
 
-def _bill_totals(tables: Tables, cutoffs: Sequence[date]) -> tuple[DataFrame, Column]:
-    """Sums over each bill's lines, with `popularities` by cutoff; and the highest popularities."""
-    returned = F.col("is_returned").eqNullSafe(True).cast("int")
-    items = materialize(
-        bill_sums(tables.lines, ["medicine_id"], {"lines": F.lit(1), "returned": returned})
-    )
-    popularity = measured(_popularity(items, tables.sales, cutoffs))
-    names, lines = popularity.columns[1:], F.col("lines")
-    summed = (F.sum(F.col(name).cast("double") * lines) for name in names)
-    totals = (
+def _bill_totals(items: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Sums over each bill's lines, with one of `popularities` per cutoff."""
+    lines = F.col("lines")
+    summed = (F.sum(F.col(name).cast("double") * lines) for name in popularity.columns[1:])
+    return (
         lookup(items, popularity, ["medicine_id"])
         .groupBy("sale_id")
         .agg(
@@ -132,4 +130,3 @@ def _bill_totals(tables: Tables, cutoffs: Sequence[date]) -> tuple[DataFrame, Co
             F.array(*summed).alias("popularities"),
         )
     )
-    return totals, popularity.agg(F.array(*map(F.max, names))).scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import counted, lookup
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import numbered
-from rxledger.session import materialize
+from rxledger.session import in_parallel, materialize
 from rxledger.sources.store import Commit, Store
 
 PROFILE_NUMBERS = ["age", "distance_km"]
@@ -33,11 +33,15 @@ class FeaturePreparation:
         cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
     ) -> "FeaturePreparation":
         """Learn each number's mean (0 without values) and each category's labels, in order."""
-        means = rows.agg(*(or_zero(F.avg(F.col(name).cast("double"))) for name in numbers)).first()
+        averages = rows.agg(*(or_zero(F.avg(F.col(name).cast("double"))) for name in numbers))
         labels = rows.unpivot([], list(categories), "feature", "label").dropna().distinct()
-        places = numbered(labels, ["label"], "place", ["feature"])
-        code = (F.col("place") - 1).cast("int").alias("code")
-        codes = materialize(places.select("feature", "label", code))
+
+        def number_labels() -> DataFrame:
+            places = numbered(labels, ["label"], "place", ["feature"])
+            code = (F.col("place") - 1).cast("int").alias("code")
+            return materialize(places.select("feature", "label", code))
+
+        means, codes = in_parallel(rows.sparkSession, averages.first, number_labels)
         # One row per category column.
         label_counts = dict.fromkeys(categories, 0) | dict(counted(codes, "feature").collect())
         return cls(dict(zip(numbers, means)), label_counts, codes)
