@@ -5,6 +5,7 @@ visit others. Residents are compared with each other and with the visitors, so a
 one node of every possible link to the other's cell meets each link exactly once.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.graphs import connected_components
 from rxledger.functions.joins import lookup
 from rxledger.llm.batches import numpy_lists
+from rxledger.session import SHUFFLE_PARTITIONS
 
 # Gives the matrix of links between two blocks of items; they are one object within a block.
 Compare = Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]
@@ -25,6 +27,9 @@ _TILE = ["cell", "low", "high"]
 _FINDINGS = ["node", "n_links", "root"]
 _OUTPUT_TILES = 256
 
+# Less than this part of a full block is not worth a task.
+_LEAST_SHARE = 1 / 32
+
 
 class _Member(NamedTuple):
     tile: tuple[int, int, int]
@@ -39,11 +44,18 @@ def join_cells(
 ) -> DataFrame:
     """Compare the `members` (cell, node, resident, weight) by their `items` (node, copies, item).
 
-    A cell is cut into blocks of about `block_weight`, and each pair of blocks is a tile of its own,
-    so a task holds two blocks however large the cell is. Pairs never leave a tile: for each linked
-    `node` it gives `n_links`, its partners there with their copies, and `root`, the lowest node
-    that it reaches there. The roots connect exactly what the links connect.
+    A cell is cut into blocks of about `block_weight` at most, and each pair of blocks is a tile of
+    its own, so a task holds two blocks however large the cell is. Blocks are smaller still where
+    one would outweigh a task's fair share, and a cell's tiles go to the partitions in turn.
+
+    Pairs never leave a tile: for each linked `node` it gives `n_links`, its partners there with
+    their copies, and `root`, the lowest node that it reaches there. The roots connect exactly what
+    the links connect.
     """
+    weight = members.agg(F.sum("weight")).first()[0] or 1
+    most_tasks = math.ceil(weight / (block_weight * _LEAST_SHARE))
+    partitions = min(int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS)), most_tasks)
+    block_weight = min(2 * weight / partitions, block_weight)
     resident = F.col("resident")
 
     def blocks(of_these: Column) -> Column:
@@ -66,15 +78,12 @@ def join_cells(
         .join(items, "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            "cell",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            *_Member._fields[1:],
-        )
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_TILE, *_Member._fields[1:])
     )
+    turn = F.hash("cell") + F.col("low") + F.shiftright(F.col("high") * (F.col("high") + 1), 1)
     return (
-        tiles.repartition(*_TILE)
+        tiles.repartitionById(partitions, F.pmod(turn, F.lit(partitions)).cast("int"))
         .sortWithinPartitions(*_TILE, "block")
         .mapInArrow(
             lambda batches: _join_tiles(batches, compare), "node long, n_links long, root long"
