@@ -4,13 +4,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a piece at a time, unless the session has a size of its own.
+
+    The default batch is sixteen times as large, and both sides hold several copies of it outside
+    the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PIECE_BYTES * 7 // 8)
+
 
 def pieces(values: pa.Array | pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator:
     """Consecutive slices of `values` that hold at most `limit` bytes, or a single row."""
@@ -25,6 +37,7 @@ def column_function(
     function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """Turn a function of an Arrow array into a function of a column."""
+    use_small_batches(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(piece) for piece in pieces(values)])
@@ -36,6 +49,7 @@ def map_pieces(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:
     """Replace each piece of `rows` by the columns that `function` returns for it."""
+    use_small_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup, measured
-from rxledger.llm.batches import PIECE_BYTES, arrow_schema, pieces
+from rxledger.llm.batches import PIECE_BYTES, arrow_schema, pieces, use_small_batches
 from rxledger.llm.warc_records import Record, pack_record, read_records
 
 ARCHIVE_BYTES = 1 << 30
@@ -54,6 +54,7 @@ def write_archives(
     give no archives.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
