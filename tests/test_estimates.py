@@ -9,6 +9,7 @@ from rxledger.plans.customers import approx_monthly_buyers
 from rxledger.plans.quality import approx_column_profile
 from rxledger.plans.suppliers import approx_recent_median_cost
 from rxledger.sources.schemas import SCHEMAS, SOURCE_TABLES
+from tests.dates import TODAY
 from tests.support import connect, rows_of, sample_folder, sql_rows
 
 
@@ -46,7 +47,7 @@ def test_the_median_cost_has_about_half_the_prices_on_either_side(spark, folder)
     paid = defaultdict(list)
     for medicine, price in sql_rows(folder, recent):
         paid[medicine].append(price)
-    price_list = rows_of(approx_recent_median_cost(spark, folder))
+    price_list = rows_of(approx_recent_median_cost(spark, folder, TODAY))
     for medicine, count, lowest, median, highest in price_list:
         prices = paid.pop(medicine)
         assert (count, lowest, highest) == (len(prices), min(prices), max(prices))
