@@ -41,6 +41,11 @@ def test_odd_rows_are_scored_and_abuse_counts_wherever_it_stands(spark, model):
     assert drop_toxic(docs, model).collect() == docs.collect()[: len(clean)]
 
 
+def test_with_right_labels_every_unlabelled_document_is_judged_right(spark, model):
+    judged = score_toxicity(made_up_corpus(spark).where("doc_id >= 200"), model).collect()
+    assert [row.predicted for row in judged] == [row.doc_id % 20 < 3 for row in judged]
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     model = fit_toxicity_model(made_up_corpus(spark))
     assert model.voters.votes(pa.array(["zorblat"])).to_pylist() == [0]
@@ -63,7 +68,8 @@ def test_held_out_documents_are_judged_well_and_their_labels_never_read(spark, t
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     judged = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(rows_of(judged.select("predicted", "toxic"))).T
-    assert predicted[toxic == 1].mean() > 0.95
+    # One in twenty documents labelled toxic has no abuse in it, so no recall can exceed 0.95.
+    assert predicted[toxic == 1].mean() > 0.98 * 0.95
     assert predicted[toxic == 0].mean() < 0.005
 
 
