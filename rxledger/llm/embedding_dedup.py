@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import lookup
 from rxledger.llm.batches import map_pieces, numpy_lists
 from rxledger.llm.cells import join_cells, with_groups
-from rxledger.llm.frames import workspace
+from rxledger.llm.frames import bounded_sample, workspace
 from rxledger.session import materialize
 
 MIN_PIVOTS = 32
@@ -50,7 +50,7 @@ def embedding_duplicates(
     with workspace(vectors.sparkSession, "embedding-dedup") as save:
         nodes = save(
             rows.dropna(subset=["identity"])
-            .groupBy("identity")
+            .groupBy("identity", "label", "item")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -73,22 +73,21 @@ def embedding_duplicates(
 
 
 def _identified(vectors: DataFrame) -> DataFrame:
-    """Each vec_id with an `identity` that its exact copies share; null if it can have no link."""
+    """Each vector as `item`, with a 128-bit `identity` that its copies share, if it can link."""
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    identity = F.when(usable, F.struct("label", "embedding"))
-    return vectors.select(F.col("vec_id").cast("long"), identity.alias("identity"))
+    halves = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
+    return vectors.select(
+        F.col("vec_id").cast("long"),
+        F.when(usable, F.concat_ws(":", *halves)).alias("identity"),
+        "label",
+        F.col("embedding").alias("item"),
+    )
 
 
 def _in_spaces(nodes: DataFrame) -> DataFrame:
-    """Each node's vector as `item`, and as `space` the lowest node of equal label and length."""
-    items = nodes.select(
-        "node",
-        "copies",
-        "identity.label",
-        F.col("identity.embedding").alias("item"),
-        F.size("identity.embedding").alias("length"),
-    )
+    """Give each node a `space`: the lowest node with the same label and length."""
+    items = nodes.select("node", "copies", "item", "label", F.size("item").alias("length"))
     spaces = items.groupBy("label", "length").agg(F.min("node").alias("space"))
     return lookup(items, spaces, ["label", "length"]).drop("label", "length")
 
@@ -96,7 +95,7 @@ def _in_spaces(nodes: DataFrame) -> DataFrame:
 def _pivots(items: DataFrame, count: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each space that has any of `count` sampled vectors, their nodes and directions."""
     chosen = defaultdict(list)
-    for batch in items.orderBy(F.xxhash64("item")).limit(count).toArrow().to_batches():
+    for batch in bounded_sample(items, "node", count).toArrow().to_batches():
         for space, node, item in zip(batch["space"], batch["node"], numpy_lists(batch["item"])):
             chosen[space.as_py()].append((node.as_py(), item))
     return {
