@@ -128,14 +128,17 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's `keys`: its prefix in the order of rising frequency, less what it alone has.
 
     The prefix is one shingle longer than what a partner may lack, so linked sets share a key.
-    Boilerplate sorts last and is a key only of texts that consist of little else. The `home` is
-    the lowest node that holds any of the keys.
+    Boilerplate sorts last and is a key only of texts that consist of little else.
+
+    The `home` is the lowest hash of a node that holds any of the keys. A key with many holders
+    hashes low, so they nearly all share one home wherever they stand in the corpus. Otherwise each
+    would have to visit the homes of all the others.
     """
     sized = sets.withColumn("size", F.size("item").cast("long"))
     postings = sized.select("node", "size", F.explode("item").alias("shingle"))
     shared = (
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("first_holder"))
+        .agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("home"))
         .where("holders > 1")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
@@ -144,5 +147,5 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("place", F.row_number().over(commonest_first).cast("long"))
         .where(threshold.denominator * F.col("place") >= threshold.numerator * F.col("size"))
         .groupBy("node", "size")
-        .agg(F.collect_list("shingle").alias("keys"), F.min("first_holder").alias("home"))
+        .agg(F.collect_list("shingle").alias("keys"), F.min("home").alias("home"))
     )

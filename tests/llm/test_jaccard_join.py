@@ -54,6 +54,21 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_a_late_source_that_wraps_earlier_texts_in_a_template_is_not_paired_up(spark, monkeypatch):
+    places, join_cells = [], signature_tree.join_cells
+
+    def recorded(members, *others):
+        places.append(members.count())
+        return join_cells(members, *others)
+
+    monkeypatch.setattr(signature_tree, "join_cells", recorded)
+    notes = [prose(n, 40) for n in range(400)]
+    texts = notes + [prose("template", 200) + note for note in notes]
+    found = jaccard_join(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert [row.n_links for row in found] == [0] * len(texts)
+    assert sum(places) < 5 * len(texts)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
