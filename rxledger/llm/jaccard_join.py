@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rxledger.functions.joins import counted, lookup
+from rxledger.functions.joins import counted, lookup, measured
 from rxledger.llm.batches import map_rows
 from rxledger.llm.cells import with_groups
 from rxledger.llm.frames import annotated, free_name, workspace
@@ -44,13 +44,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     nothing and stay, and so does each text of a group that has no doc_id at all.
     """
     found = _linked_rows(docs, exact_ratio(threshold), width, BLOCK_TOKENS)
-    leaders = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = free_name(docs, "_rows")
-    leaders = counted(leaders, F.struct("doc_id", "text_key"), name=rows)
-    kept = annotated(docs, F.struct(*_identity()), leaders)
-    # Only repeated rows, which are rare, pay for a second shuffle.
-    repeated = kept.where(F.col(rows) > 1).dropDuplicates(["doc_id", "text"])
-    return kept.where(F.col(rows) == 1).union(repeated).drop(rows)
+    name = free_name(docs, "_leaders")
+    leaders = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias(name)
+    counts = found.groupBy(F.struct("doc_id", "text_key")).agg(leaders)
+    # Most rows simply stay, so the texts meet only the rows that go or are repeated.
+    exceptions = measured(counts.where(F.col(name) != 1))
+    marked = annotated(docs, F.struct(*_identity()), exceptions)
+    kept, is_repeated = marked.where(F.col(name).isNull()), F.col(name) > 1
+    if not exceptions.where(is_repeated).isEmpty():
+        kept = kept.union(marked.where(is_repeated).dropDuplicates(["doc_id", "text"]))
+    return kept.drop(name)
 
 
 def _identity() -> list[Column]:

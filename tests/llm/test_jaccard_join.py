@@ -54,6 +54,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_dropping_copies_reads_the_texts_once_more_and_shuffles_none(spark, tmp_path):
+    rows = [(n, " ".join(prose(n % 7, 30))) for n in range(10)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    plan = corpora.plan_of(kept)
+    assert plan.count("FileScan parquet") == 1 and "hashpartitioning" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
+
+
 def test_a_late_source_that_wraps_earlier_texts_in_a_template_is_not_paired_up(spark, monkeypatch):
     places, join_cells = [], signature_tree.join_cells
 
