@@ -6,7 +6,8 @@ one node of every possible link to the other's cell meets each link exactly once
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.graphs import connected_components
-from rxledger.functions.joins import lookup
+from rxledger.functions.joins import lookup, stacked
 from rxledger.llm.batches import numpy_lists
+from rxledger.llm.cores import Metric, split_off_cores
+from rxledger.llm.frames import Save
 from rxledger.session import SHUFFLE_PARTITIONS
 
-# Gives the matrix of links between two blocks of items; they are one object within a block.
-Compare = Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]
-
-_TILE = ["cell", "low", "high"]
+_CELL = ["cell", "core"]
+_TILE = [*_CELL, "low", "high"]
 _FINDINGS = ["node", "n_links", "root"]
 _OUTPUT_TILES = 256
 
@@ -32,7 +33,7 @@ _LEAST_SHARE = 1 / 32
 
 
 class _Member(NamedTuple):
-    tile: tuple[int, int, int]
+    tile: tuple[int, bool, int, int]
     block: int
     node: int
     copies: int
@@ -40,55 +41,65 @@ class _Member(NamedTuple):
 
 
 def join_cells(
-    members: DataFrame, items: DataFrame, compare: Compare, block_weight: int
+    members: DataFrame, items: DataFrame, metric: Metric, block_weight: int, save: Save
 ) -> DataFrame:
     """Compare the `members` (cell, node, resident, weight) by their `items` (node, copies, item).
 
     A cell is cut into blocks of about `block_weight` at most, and each pair of blocks is a tile of
     its own, so a task holds two blocks however large the cell is. Blocks are smaller still where
-    one would outweigh a task's fair share, and a cell's tiles go to the partitions in turn.
+    one would outweigh a task's fair share, and a cell's tiles go to the partitions in turn. Where
+    the residents fill more than a block, those that provably all link need no tiles with each
+    other; see `split_off_cores`.
 
     Pairs never leave a tile: for each linked `node` it gives `n_links`, its partners there with
     their copies, and `root`, the lowest node that it reaches there. The roots connect exactly what
-    the links connect.
+    the links connect. The result is stored with `save`.
     """
-    weight = members.agg(F.sum("weight")).first()[0] or 1
+    loads = members.groupBy("cell").agg(
+        F.sum("weight").alias("weight"), _weight_of(F.col("resident")).alias("residing")
+    )
+    weight, heaviest = loads.agg(F.sum("weight"), F.max("residing")).fillna(1).first()
+    members, settled = members.withColumn("core", F.lit(False)), []
+    if heaviest > block_weight:
+        crowded = save(loads.where(F.col("residing") > block_weight).select("cell"))
+        members, *settled = split_off_cores(members, items, crowded, metric, save)
+
     most_tasks = math.ceil(weight / (block_weight * _LEAST_SHARE))
     partitions = min(int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS)), most_tasks)
-    block_weight = min(2 * weight / partitions, block_weight)
-    resident = F.col("resident")
+    turn = F.hash("cell") + F.col("low") + F.shiftright(F.col("high") * (F.col("high") + 1), 1)
+    compared = (
+        tiles_of(members, items, min(2 * weight / partitions, block_weight))
+        .repartitionById(partitions, F.pmod(turn, F.lit(partitions)).cast("int"))
+        .sortWithinPartitions(*_TILE, "block")
+        .mapInArrow(partial(_join_tiles, metric=metric), "node long, n_links long, root long")
+    )
+    return save(stacked([compared, *settled]))
 
-    def blocks(of_these: Column) -> Column:
-        return F.ceil(F.sum(F.when(of_these, F.col("weight")).otherwise(0)) / block_weight)
 
+def tiles_of(members: DataFrame, items: DataFrame, block_weight: float) -> DataFrame:
+    """A row for each member in each tile of its block. The residents' blocks are numbered first."""
+    resident, own, guest = F.col("resident"), F.col("own"), F.col("guest")
     cells = (
-        members.groupBy("cell")
+        members.groupBy(*_CELL)
         .agg(
-            blocks(resident).alias("own"),
-            blocks(~resident).alias("guest"),
+            F.ceil(_weight_of(resident) / block_weight).alias("own"),
+            F.ceil(_weight_of(~resident) / block_weight).alias("guest"),
             F.count("*").alias("members"),
         )
-        .where("members > 1 AND own > 0")
+        .where("members > 1 AND own > 0 AND (guest > 0 OR NOT core)")
     )
     draw = F.xxhash64("node")
-    block = F.when(resident, F.pmod(draw, "own")).otherwise(F.col("own") + F.pmod(draw, "guest"))
-    partners = F.col("own") + F.when(resident, F.col("guest")).otherwise(0)
-    tiles = (
-        lookup(members, cells, ["cell"], "inner")
+    block = F.when(resident, F.pmod(draw, own)).otherwise(own + F.pmod(draw, guest))
+    first_partner = F.when(resident & F.col("core"), own).otherwise(0)
+    last_partner = own + F.when(resident, guest).otherwise(0) - 1
+    return (
+        lookup(members, cells, _CELL, "inner")
         .join(items, "node")
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*_TILE, *_Member._fields[1:])
     )
-    turn = F.hash("cell") + F.col("low") + F.shiftright(F.col("high") * (F.col("high") + 1), 1)
-    return (
-        tiles.repartitionById(partitions, F.pmod(turn, F.lit(partitions)).cast("int"))
-        .sortWithinPartitions(*_TILE, "block")
-        .mapInArrow(
-            lambda batches: _join_tiles(batches, compare), "node long, n_links long, root long"
-        )
-    )
 
 
 def components_of(findings: DataFrame) -> DataFrame:
@@ -117,13 +128,17 @@ def with_groups(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def _join_tiles(batches: Iterable[pa.RecordBatch], compare: Compare) -> Iterator[pa.RecordBatch]:
+def _weight_of(these: Column) -> Column:
+    return F.sum(F.when(these, F.col("weight")).otherwise(0))
+
+
+def _join_tiles(batches: Iterable[pa.RecordBatch], metric: Metric) -> Iterator[pa.RecordBatch]:
     found = []
-    for (_, low, high), group in groupby(_members(batches), key=lambda member: member.tile):
+    for (*_, low, high), group in groupby(_members(batches), key=lambda member: member.tile):
         members = list(group)
         left = [member.item for member in members if member.block == low]
         right = left if low == high else [member.item for member in members[len(left) :]]
-        if left and right and (links := compare(left, right)).any():
+        if left and right and (links := metric.compare(left, right)).any():
             linked = np.zeros((len(members), len(members)), bool)
             linked[: len(left), -len(right) :] = links
             found.append(_summarize(members, np.triu(linked, 1)))
@@ -136,8 +151,8 @@ def _join_tiles(batches: Iterable[pa.RecordBatch], compare: Compare) -> Iterator
 
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in batches:
-        cell, low, high, *rest = (column.to_numpy().tolist() for column in batch.columns[:-1])
-        yield from map(_Member, zip(cell, low, high), *rest, numpy_lists(batch["item"]))
+        *tile, block, node, copies = (np.asarray(column).tolist() for column in batch.columns[:-1])
+        yield from map(_Member, zip(*tile), block, node, copies, numpy_lists(batch["item"]))
 
 
 def _summarize(members: list[_Member], links: np.ndarray) -> np.ndarray:

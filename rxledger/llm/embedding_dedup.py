@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import lookup
 from rxledger.llm.batches import map_pieces, numpy_lists
 from rxledger.llm.cells import join_cells, with_groups
+from rxledger.llm.cores import Metric
 from rxledger.llm.frames import bounded_sample, workspace
 from rxledger.session import materialize
 
@@ -46,7 +47,7 @@ def embedding_duplicates(
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine is between -1 and 1, not {threshold}")
-    rows = _identified(vectors)
+    rows, radius = _identified(vectors), math.sqrt(2 - 2 * threshold)
     with workspace(vectors.sparkSession, "embedding-dedup") as save:
         nodes = save(
             rows.dropna(subset=["identity"])
@@ -56,11 +57,12 @@ def embedding_duplicates(
         )
         items = save(_in_spaces(nodes))
         wanted = min(max(nodes.count() // cell_rows, MIN_PIVOTS), max_pivots)
-        place = partial(_place, pivots=_pivots(items, wanted), radius=math.sqrt(2 - 2 * threshold))
+        place = partial(_place, pivots=_pivots(items, wanted, threshold), radius=radius)
         members = map_pieces(items, place, "cell long, node long, resident boolean")
         members = save(members).withColumn("weight", F.lit(1))
         compare = partial(_close_vectors, threshold=threshold)
-        findings = save(join_cells(members, items, compare, 2 * cell_rows))
+        metric = Metric(compare, radius, _distance_to, _median_direction, "array<double>")
+        findings = join_cells(members, items, metric, 2 * cell_rows, save)
         component = F.coalesce("component_id", "vec_id")
         return materialize(
             lookup(rows, with_groups(nodes, findings), ["identity"]).select(
@@ -92,16 +94,22 @@ def _in_spaces(nodes: DataFrame) -> DataFrame:
     return lookup(items, spaces, ["label", "length"]).drop("label", "length")
 
 
-def _pivots(items: DataFrame, count: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each space that has any of `count` sampled vectors, their nodes and directions."""
-    chosen = defaultdict(list)
+def _pivots(items: DataFrame, count: int, threshold: float) -> dict[int, tuple[np.ndarray, ...]]:
+    """For each space that has any of `count` sampled vectors, their nodes and directions.
+
+    One that links with an earlier one is left out: it would draw a border through a family of near
+    copies, all of which would then have to cross it.
+    """
+    chosen, pivots = defaultdict(list), {}
     for batch in bounded_sample(items, "node", count).toArrow().to_batches():
         for space, node, item in zip(batch["space"], batch["node"], numpy_lists(batch["item"])):
             chosen[space.as_py()].append((node.as_py(), item))
-    return {
-        space: (np.array([node for node, _ in found]), _directions([item for _, item in found]))
-        for space, found in chosen.items()
-    }
+    for space, found in chosen.items():
+        nodes, vectors = zip(*found)
+        points = _directions(vectors)
+        apart = [(points[:place] @ point < threshold).all() for place, point in enumerate(points)]
+        pivots[space] = np.array(nodes)[apart], points[apart]
+    return pivots
 
 
 def _place(piece: pa.RecordBatch, pivots: dict, radius: float) -> list[np.ndarray]:
@@ -144,6 +152,14 @@ def _close_vectors(left: list, right: list, threshold: float) -> np.ndarray:
     return cosines >= threshold
 
 
+def _distance_to(item: np.ndarray, point: np.ndarray) -> float:
+    return np.linalg.norm(_directions([item]) - point)
+
+
+def _median_direction(items: list[np.ndarray]) -> np.ndarray:
+    return np.median(_directions(items), axis=0)
+
+
 def _directions(items: list[np.ndarray]) -> np.ndarray:
     matrix = _scaled(items)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.joins import lookup
 from rxledger.llm.cells import join_cells
+from rxledger.llm.cores import Metric
 from rxledger.llm.frames import Save
 
 BLOCK_TOKENS = 500_000
@@ -67,7 +68,9 @@ def join_sets(
     )
     members = visits.union(keyed.select("home", "node", F.lit(True), "size"))
     members = save(members.withColumn("weight", F.col("size") + _SET_OVERHEAD))
-    return save(join_cells(members, sets, partial(similar_sets, threshold=threshold), block_tokens))
+    compare = partial(similar_sets, threshold=threshold)
+    metric = Metric(compare, float(1 - threshold), _jaccard_distance, _consensus, "array<long>")
+    return join_cells(members, sets, metric, block_tokens, save)
 
 
 def similar_sets(
@@ -116,6 +119,17 @@ def leaf_pairs(
     return found
 
 
+def _jaccard_distance(one: np.ndarray, other: np.ndarray) -> float:
+    overlap = len(np.intersect1d(one, other, assume_unique=True))
+    return 1 - overlap / (len(one) + len(other) - overlap)
+
+
+def _consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The tokens that most of `sets` have: for edited copies of a text, those of the original."""
+    tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return tokens[2 * holders > len(sets)]
+
+
 def _reaches(overlap, both_sizes, threshold: Fraction):
     return threshold.denominator * overlap >= threshold.numerator * (both_sizes - overlap)
 
