@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.joins import broadcast_if_small
 from rxledger.llm.batches import column_function, map_pieces
 from rxledger.llm.examples import collect_examples, labelled_texts
+from rxledger.llm.families import collect_families, shares
 from rxledger.llm.frames import bounded_sample, workspace
 from rxledger.llm.label_model import LabelModel
 from rxledger.llm.linear_models import OrdinalModel, SparseRows
@@ -19,7 +20,6 @@ from rxledger.llm.voters import ENGLISH_VOTERS, Lexicon, Voters
 
 CUTOFF = 0.3
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 5_000
 
 # A single use of a learned term may be chance, so only one voter goes by that.
 _LEARNED_MIN_WEIGHT = 1.5
@@ -27,6 +27,9 @@ _LEARNED_MIN_WEIGHT = 1.5
 # Just above what a single text can prove.
 _MIN_PRECISION = 0.52
 
+# Stands for the family of every example without near copies, so that these are summed together.
+_ALONE = -1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -46,16 +49,16 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     voters: Voters = ENGLISH_VOTERS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn which `docs` (doc_id, text) are toxic, with few `labels` (doc_id, toxic) or none.
 
     1. The labelled documents add lexicons of words and stems to `voters`, in whatever language.
     2. All voters vote on every document, and a `LabelModel` learns how far to trust each of them.
-    3. A logistic regression on up to `max_terms` terms learns the posterior labels. It thereby
-       picks up terms that no voter knows.
+    3. A logistic regression on all terms that go with toxic texts learns the posterior labels. It
+       thereby picks up terms that no voter knows.
 
-    Steps 1 and 3 each learn from at most `max_examples` documents. Copies of a text count once.
+    Steps 1 and 3 each learn from at most `max_examples` documents. Copies of a text count once, and
+    a family of near copies weighs as one text, or as one of each kind if only some are toxic.
     Labels that are null or have no document are ignored, and of conflicting ones toxic holds. With
     nothing toxic to learn from, or no documents, every text gets the same low score.
     """
@@ -67,20 +70,26 @@ def fit_toxicity_model(
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     with workspace(spark, "toxicity") as save:
         labelled = save(labelled_texts(docs, labels, "toxic", max_examples))
-        voters = Voters({**voters.lexicons, **_lexicons(labelled, max_terms)}, voters.patterns)
+        marked = collect_families(labelled)
+        known = _weighed(marked, marked["label"].to_numpy())
+        lexicons = _lexicons(_examples(labelled, known))
+        voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
         votes = column_function(voters.votes, "int")("text").alias("votes")
-        known = broadcast_if_small(labelled.select("text_key", "label"), labelled.count())
+        known = broadcast_if_small(spark.createDataFrame(known).drop("family"), len(known))
         voted = save(texts.select("text_key", votes).distinct().join(known, "text_key", "left"))
-        label_model = _fit_label_model(voted, len(voters.names))
 
-        sample = bounded_sample(voted, "text_key", max_examples).toArrow()
+        chosen = bounded_sample(voted.drop("weight"), "text_key", max_examples)
+        sampled = save(texts.join(broadcast_if_small(chosen, max_examples), "text_key").distinct())
+        sample = collect_families(sampled)
+        label_model = _fit_label_model(voted, sample, len(voters.names))
+
         posterior = label_model.posterior(_bits(sample["votes"], len(voters.names)))
         given = sample["label"].to_numpy()
-        soft = {"text_key": sample["text_key"], "label": np.where(given >= 0, given, posterior)}
-        soft = broadcast_if_small(spark.createDataFrame(pa.table(soft)), len(sample))
-        examples = save(texts.join(soft, "text_key").distinct())
-        vocabulary = _telling_terms(examples, max_terms)["term"].combine_chunks()
-        return ToxicityModel(voters, label_model, vocabulary, _fit_classifier(examples, vocabulary))
+        soft = _weighed(sample, np.where(given >= 0, given, posterior))
+        examples = _examples(sampled, soft)
+        vocabulary = _telling_terms(examples)["term"].combine_chunks()
+        classifier = _fit_classifier(examples, soft["weight"].to_numpy(), vocabulary)
+        return ToxicityModel(voters, label_model, vocabulary, classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
@@ -99,12 +108,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) ->
     return docs.where(column_function(model.scores, "double")("text") < cutoff)
 
 
-def _lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:
-    """A lexicon per kind of term, of the most telling terms of each toxic text.
+def _weighed(sample: pa.Table, labels: np.ndarray) -> pa.Table:
+    """Each text's label, family and weight. Abuse added to a clean text is a family of its own."""
+    families = 2 * sample["family"].to_numpy() + (labels >= 0.5)
+    weights = shares(families)
+    columns = [sample["text_key"], labels, np.where(weights < 1, families, _ALONE), weights]
+    return pa.table(columns, ["text_key", "label", "family", "weight"])
 
-    Rare words that near copies of a toxic text share look toxic too, but are never its best.
-    """
-    telling = _telling_terms(labelled, max_terms)
+
+def _examples(texts: DataFrame, weighed: pa.Table) -> DataFrame:
+    notes = broadcast_if_small(texts.sparkSession.createDataFrame(weighed), len(weighed))
+    return texts.select("text_key", "text").join(notes, "text_key")
+
+
+def _lexicons(labelled: DataFrame) -> dict[str, Lexicon]:
+    """A lexicon per kind of term, of the most telling terms of each toxic text."""
+    telling = _telling_terms(labelled)
     vocabulary = telling["term"].combine_chunks()
     toxic = labelled.where("label = 1")
     features, _ = collect_examples(toxic, partial(_features, vocabulary=vocabulary))
@@ -120,42 +139,63 @@ def _lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:
     }
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """The `limit` terms whose uses are most surely toxic, by a cautious `precision`."""
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """Every term whose uses are mostly toxic, by a cautious `precision`.
+
+    A family counts as the average of its members that have the term, however few or many they are.
+    """
 
     def count(piece: pa.RecordBatch) -> list:
         found = find_terms(piece["text"])
         toxic = found.weights * piece["label"].to_numpy()[found.texts]
-        return [found.vocabulary, *(np.bincount(found.terms, w) for w in (found.weights, toxic))]
-
+        pairs = piece["family"].to_numpy()[found.texts] << 32 | found.terms
+        pairs, places = np.unique(pairs, return_inverse=True)
+        families, terms = np.divmod(pairs, 1 << 32)
+        sums = (np.bincount(places, w) for w in (None, found.weights, toxic))
+        return [found.vocabulary.take(terms), families, *sums]
+
+    schema = "term string, family long, texts long, uses double, toxic double"
+    members = F.when(F.col("family") == _ALONE, 1).otherwise(F.sum("texts"))
     # The lower end of Wilson's interval at two standard deviations.
     uses, toxic = F.sum("uses"), F.sum("toxic")
     precision = (toxic + 2 - 2 * F.sqrt(toxic * F.abs(uses - toxic) / uses + 1)) / (uses + 4)
     return (
-        map_pieces(examples, count, "term string, uses double, toxic double")
+        map_pieces(examples, count, schema)
+        .groupBy("term", "family")
+        .agg((uses / members).alias("uses"), (toxic / members).alias("toxic"))
         .groupBy("term")
         .agg(F.round(precision, 9).alias("precision"))
         .where(F.col("precision") > _MIN_PRECISION)
-        .orderBy(F.desc("precision"), "term")
-        .limit(limit)
         .toArrow()
+        .sort_by([("precision", "descending"), ("term", "ascending")])
     )
 
 
-def _fit_label_model(voted: DataFrame, voters: int) -> LabelModel:
+def _fit_label_model(voted: DataFrame, sample: pa.Table, voters: int) -> LabelModel:
+    """Fit to all votes. A text without a label weighs as those of `sample` with its votes do."""
     kinds = {"unknown": None, "clean": 0, "toxic": 1}
-    counts = (F.count_if(F.col("label").eqNullSafe(v)).alias(name) for name, v in kinds.items())
-    patterns = voted.groupBy("votes").agg(*counts).toArrow().sort_by("votes")
+    weight = F.coalesce("weight", F.lit(1.0))
+    totals = (
+        F.sum(F.when(F.col("label").eqNullSafe(v), weight).otherwise(0)) for v in kinds.values()
+    )
+    totals = (F.round(total, 9).alias(name) for name, total in zip(kinds, totals))
+    patterns = voted.groupBy("votes").agg(*totals).toArrow().sort_by("votes")
     unknown, *known = (patterns[name].to_numpy() for name in kinds)
+
+    sample = sample.filter(sample["label"].is_null())
+    places = patterns["votes"].to_numpy().searchsorted(sample["votes"].to_numpy())
+    surplus = np.bincount(places, 1 - shares(sample["family"].to_numpy()), len(patterns))
+    unknown = unknown * (1 - surplus / np.bincount(places, minlength=len(patterns)).clip(1))
     return LabelModel.fit(_bits(patterns["votes"], voters), unknown, np.stack(known, axis=1))
 
 
-def _fit_classifier(examples: DataFrame, vocabulary: pa.Array) -> OrdinalModel:
+def _fit_classifier(examples: DataFrame, weights: np.ndarray, vocabulary: pa.Array) -> OrdinalModel:
+    """Fit to `examples`, whose `weights` are in the order of their `text_key`."""
     features, toxic = collect_examples(examples, partial(_features, vocabulary=vocabulary))
     # One imagined clean text without terms keeps a model that saw nothing from rejecting all.
     features = features._replace(lengths=np.append(features.lengths, 0))
     toxic = np.append(toxic, 0)
-    grades = np.stack([1 - toxic, toxic], axis=1)
+    grades = np.stack([1 - toxic, toxic], axis=1) * np.append(weights, 1)[:, None]
     return OrdinalModel.fit(features, len(vocabulary), grades, 0.1, only_evidence_for=True)
 
 

@@ -11,7 +11,7 @@ from rxledger.llm.terms import find_terms
 from rxledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from rxledger.llm.voters import ENGLISH_VOTERS
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of, sample_folder
 
 
@@ -53,6 +53,31 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert unknown > 0.5 > 0.1 > harmless
 
 
+@pytest.mark.parametrize("labelled_copies", [0, 200])
+def test_near_copies_of_a_long_toxic_text_weigh_as_one_example(spark, labelled_copies):
+    # This long abusive text is made up for the test. Its near copies are a third of the rows.
+    long = [f"{n}own" for n in range(3000)] + prose("long", 500) + ["stupid idiot, zorblat"] * 8
+    copies = documents(spark, [(1000 + n, " ".join(edited(long, n, 30))) for n in range(200)])
+    marks = [(n, int(n % 20 < 3)) for n in range(200)]
+    marks += [(1000 + n, 1) for n in range(labelled_copies)]
+    docs = made_up_corpus(spark).union(copies)
+    model = fit_toxicity_model(docs, local_table(spark, marks, "doc_id long, toxic int"))
+    judged = rows_of(score_toxicity(docs, model).select("doc_id", "predicted"))
+    assert [n for n, predicted in judged if predicted != (n >= 1000 or n % 20 < 3)] == []
+    assert not any(term.endswith("own") for term in model.vocabulary.to_pylist())
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # These 6,000 words of abuse are made up for the test. Two unlike texts use each.
+    abuse = np.array([chr(0x4E00 + n) for n in range(6000)]).reshape(75, 80)
+    toxic = [" ".join(words.tolist() * 4) for words in (*abuse, *abuse.T)]
+    texts = toxic + [" ".join(prose(n, 30)) for n in range(400)]
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labels = local_table(spark, marks, "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert len(set(abuse.flat) - set(model.vocabulary.to_pylist())) == 0
+
+
 def test_no_documents_give_a_model_that_rejects_nothing(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(nothing, local_table(spark, [], "doc_id long, toxic int"))
