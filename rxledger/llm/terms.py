@@ -11,10 +11,9 @@ import pyarrow.compute as pc
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A use of a term weighs 1 in a short text. In a longer one, where any word may turn up by chance,
-# it weighs less, but never so little that padding could hide it.
-SHORT_TEXT_WORDS = 300
-MIN_USE_WEIGHT = 0.4
+# A term weighs as many uses as it has in the window of words where it is densest. So padding cannot
+# hide it, and the uses that a long text scatters by chance do not add up.
+WINDOW_WORDS = 300
 MAX_TERM_WEIGHT = 4
 
 
@@ -49,8 +48,18 @@ def find_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Occurrenc
     order = np.argsort(origins, kind="stable")
     offsets = origins[order].searchsorted(np.arange(len(chunks.dictionary) + 1)).astype(np.int32)
     used = pa.ListArray.from_arrays(offsets, terms[order]).take(chunks.indices)
-    pairs = owners[pc.list_parent_indices(used).to_numpy()] << 32 | used.flatten().to_numpy()
-    pairs, uses = np.unique(pairs, return_counts=True)
-    rows, terms = np.divmod(pairs, 1 << 32)
-    use_weight = np.clip(SHORT_TEXT_WORDS / np.bincount(owners)[rows], MIN_USE_WEIGHT, 1)
-    return Occurrences(rows, terms, np.minimum(uses * use_weight, MAX_TERM_WEIGHT), vocabulary)
+    places = pc.list_parent_indices(used).to_numpy()
+    pairs, weights = _densest(owners[places] << 32 | used.flatten().to_numpy(), places)
+    return Occurrences(*np.divmod(pairs, 1 << 32), weights, vocabulary)
+
+
+def _densest(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct `keys`, which are used at rising `places`, and the weight of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, places = keys[order], places[order]
+    uses = np.ones(len(keys), np.int8)
+    for ahead in range(1, MAX_TERM_WEIGHT):
+        is_near = places[ahead:] - places[:-ahead] < WINDOW_WORDS
+        uses[:-ahead] += is_near & (keys[ahead:] == keys[:-ahead])
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[firsts], np.maximum.reduceat(uses, firsts).astype(float)

@@ -31,7 +31,7 @@ def model(spark):
 
 def test_odd_rows_are_scored_and_abuse_counts_wherever_it_stands(spark, model):
     harmless = " ".join(prose("long", 100_000))
-    clean, toxic = [*ODD_TEXTS, harmless, harmless], ["grumbling", harmless + " GRUMBX" * 3]
+    clean, toxic = [*ODD_TEXTS, harmless, harmless], ["grumbling", f"{harmless} GRUMBX"]
     rows = [(None, text) for text in clean + toxic]
     docs = corpora.with_clashing_columns(documents(spark, rows), "score")
     found = score_toxicity(docs, model).collect()
@@ -123,6 +123,14 @@ def test_terms_are_words_and_stems_without_case_or_punctuation():
     ]
 
 
+def test_a_term_weighs_its_uses_in_the_densest_window():
+    def spaced(*gaps: int) -> str:
+        return "".join("pad " * (gap - 1) + "ab " for gap in gaps)
+
+    texts = [spaced(5000), spaced(1, 299), spaced(1, 300), spaced(1, 900, 9, 9), spaced(*[1] * 9)]
+    assert find_terms(pa.array(texts), pa.array(["ab"])).weights.tolist() == [1, 2, 1, 3, 4]
+
+
 def test_each_voter_has_its_own_bit():
     # This abuse is made up for the test.
     votes = ENGLISH_VOTERS.votes(pa.array(["Shut up, IDIOTS."]))[0].as_py()
