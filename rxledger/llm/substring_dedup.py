@@ -1,5 +1,6 @@
 """Removing the paragraphs and passages that an earlier document already has."""
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -13,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 from rxledger.functions.joins import lookup, stacked
 from rxledger.llm.batches import arrow_schema, column_function, map_rows
 from rxledger.llm.cells import components_of
-from rxledger.llm.frames import annotated, free_name, with_fields, workspace
+from rxledger.llm.frames import Save, annotated, free_name, with_fields, workspace
 from rxledger.llm.minhash import Banding
 from rxledger.llm.shingles import distinct, run_hashes, shingle_set, word_hashes
 from rxledger.llm.signature_tree import BLOCK_TOKENS, exact_ratio, join_sets
@@ -22,6 +23,9 @@ from rxledger.session import materialize
 _LAST_ID = 2**63 - 1
 _CUT = "text string, removed_words long, removed_spans array<struct<start: long, stop: long>>"
 
+# Passages overlap and so outnumber paragraphs. Their bands are shuffled in turns to bound the disk.
+_BAND_TURNS = 4
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -38,7 +42,13 @@ def remove_repeated_passages(
     find a pair at `threshold` with chance `recall`. Verified links form components, and a component
     stays only in its first document.
 
-    A quotation inside a longer line, or across short lines, is no paragraph. So every run of
+    Shorter lines are joined into passages: each whole stretch of them, and the fewest that reach
+    `min_words` from and up to each line. These are banded, verified and linked likewise, with each
+    other and with paragraphs. As passages overlap, links can lead on into a document's own text. So
+    one is cut only if earlier documents have a `threshold` share of its shingles in its component,
+    and then only the lines that those shingles touch.
+
+    A quotation that fills its lines only in part is neither of these. So every run of
     `min_words` words also has a band of one minimum hash, which neighbouring runs mostly share.
     Runs that collide are compared, and all that an earlier document has word for word go too.
     Words are compared by 64-bit hashes, without regard to white space or the case of A-Z.
@@ -61,6 +71,7 @@ def remove_repeated_passages(
 
 
 def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens: int) -> DataFrame:
+    """Per row_key, the ranges of words that an earlier document has, as start * 2^32 + stop."""
     texts = docs.select(
         _row_key().alias("row_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
@@ -69,7 +80,9 @@ def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens
     with workspace(docs.sparkSession, "substring-dedup") as save:
         sketches = save(map_rows(texts, reader.sketch, _Reader.SKETCH))
         paragraphs = sketches.select("row_key", "doc_id", F.inline("paragraphs"))
+        passages = _passages(sketches)
         colliding = save(_colliding_paragraphs(paragraphs))
+        colliding = colliding.union(_colliding_passages(passages, save))
         # Only what collided is hashed in full, in a second reading of those texts.
         wanted = (
             stacked([colliding.select("row_key", "node"), _colliding_anchors(sketches)])
@@ -78,15 +91,24 @@ def _find_cuts(docs: DataFrame, reader: "_Reader", ratio: Fraction, block_tokens
         )
         wanted = lookup(texts, wanted, ["row_key"], "inner")
         details = save(map_rows(wanted, reader.detail, _Reader.DETAIL))
+        layouts = save(details.select(F.inline("layouts")).dropDuplicates(["node"]))
         sets = details.select(F.inline("sets")).dropDuplicates(["node"])
+        sets = sets.union(layouts.select("node", F.sort_array(F.array_distinct("shingles"))))
         sets = sets.withColumn("copies", F.lit(1).cast("long"))
         components = components_of(join_sets(colliding, sets, ratio, block_tokens, save))
-        return materialize(_later_units(_units(sketches, details, components, reader.min_words)))
+        lines = save(_later_lines(passages, layouts, components, ratio, save))
+        units = _later_units(_units(sketches, details, components, reader.min_words))
+        packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+        return materialize(units.union(lines).groupBy("row_key").agg(F.collect_set(packed)))
 
 
 @dataclass(frozen=True)
 class _Reader:
-    """Hashes one text. Places count words, and a `node` names a paragraph's set of shingles."""
+    """Hashes one text. Places count words, and a `node` names a paragraph's set of shingles.
+
+    A passage's node names its words and line breaks. Among passages, the bits of shingles, bands
+    and paragraphs' nodes are inverted, so that passages never join two components of paragraphs.
+    """
 
     min_words: int
     width: int
@@ -94,36 +116,79 @@ class _Reader:
 
     SKETCH = """
         row_key long, doc_id long, text_key long, n_words int, anchors array<long>,
-        paragraphs array<struct<start: int, stop: int, node: long, size: long, bands: array<long>>>
+        paragraphs array<struct<start: int, stop: int, node: long, size: long, bands: array<long>>>,
+        passages array<struct<start: int, stop: int, node: long, size: long, bands: array<long>>>
     """
     DETAIL = """
         row_key long, doc_id long, starts array<int>, runs array<long>,
-        sets array<struct<node: long, item: array<long>>>
+        sets array<struct<node: long, item: array<long>>>,
+        layouts array<struct<
+            node: long, shingles: array<long>, before: array<int>, after: array<int>
+        >>
     """
 
     def sketch(self, row_key: int, doc_id: int, text: bytes | None) -> tuple:
         words = word_hashes(text)
+        ends = _line_ends(text or b"")
         paragraphs = [
             (start, stop, _key(shingles), len(shingles), self.banding.keys(shingles))
-            for start, stop, shingles in self._paragraphs(text or b"", words)
+            for start, stop, shingles in self._paragraphs(ends, words)
         ]
-        return row_key, doc_id, _key(words), len(words), distinct(self._anchors(words)), paragraphs
+        passages = []
+        for node, lines in self._passages(ends, words):
+            shingles = shingle_set(words[lines[0] : lines[-1]], self.width)
+            passages.append((lines[0], lines[-1], node, len(shingles), self.banding.keys(shingles)))
+        anchors = distinct(self._anchors(words))
+        return row_key, doc_id, _key(words), len(words), anchors, paragraphs, passages
 
     def detail(self, row_key: int, doc_id: int, text: bytes, nodes: list, anchors: list) -> tuple:
-        words = word_hashes(text)
+        words, ends, wanted = word_hashes(text), _line_ends(text), set(nodes)
         starts = np.flatnonzero(np.isin(self._anchors(words), np.array(anchors, np.int64)))
         runs = run_hashes(words, self.min_words)[starts]
-        sets = {_key(shingles): shingles for _, _, shingles in self._paragraphs(text, words)}
-        return row_key, doc_id, starts.astype(np.int32), runs, [(n, sets[n]) for n in nodes]
-
-    def _paragraphs(self, text: bytes, words: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-        ends = accumulate((len(line.split()) for line in text.splitlines()), initial=0)
+        sets = {_key(shingles): shingles for _, _, shingles in self._paragraphs(ends, words)}
+        passages = dict(self._passages(ends, words)) if wanted - sets.keys() else {}
+        layouts = [(n, *self._layout(words, passages[n])) for n in nodes if n in passages]
+        for node, shingles in sets.items():
+            if ~node in wanted:
+                layouts.append((~node, ~shingles, *np.zeros((2, len(shingles)), np.int32)))
+        sets = [(n, sets[n]) for n in nodes if n in sets]
+        return row_key, doc_id, starts.astype(np.int32), runs, sets, layouts
+
+    def _paragraphs(self, ends: list[int], words: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
         return [
             (start, stop, shingle_set(words[start:stop], self.width))
             for start, stop in pairwise(ends)
             if stop - start >= self.min_words
         ]
 
+    def _passages(self, ends: list[int], words: np.ndarray) -> list[tuple[int, list[int]]]:
+        """Each passage's node, and the places at which it starts and its lines end."""
+        stretches = [[0]]
+        for start, stop in pairwise(ends):
+            if stop - start >= self.min_words:
+                stretches.append([])
+            stretches[-1].append(stop)
+        found = []
+        for edges in (edges for edges in stretches if edges[-1] - edges[0] >= self.min_words):
+            spans = {(0, len(edges) - 1)}
+            for at, edge in enumerate(edges):
+                spans.add((at, bisect_left(edges, edge + self.min_words)))
+                spans.add((bisect_right(edges, edge - self.min_words) - 1, at))
+            found += [edges[a : b + 1] for a, b in sorted(spans) if a >= 0 and b < len(edges)]
+        return [
+            (_key(words[lines[0] : lines[-1]]) ^ _key(np.array(lines) - lines[0]), lines)
+            for lines in found
+        ]
+
+    def _layout(self, words: np.ndarray, lines: list[int]) -> tuple[np.ndarray, ...]:
+        """A passage's shingles, and how many words it has before and after the lines of each."""
+        edges = np.array(lines, np.int32) - lines[0]
+        width = min(self.width, edges[-1])
+        shingles = run_hashes(words[lines[0] : lines[-1]], width)
+        starts = np.arange(len(shingles))
+        before = edges[edges.searchsorted(starts, "right") - 1]
+        return ~shingles, before, edges[-1] - edges[edges.searchsorted(starts + width)]
+
     def _anchors(self, words: np.ndarray) -> np.ndarray:
         """Per run of `min_words`, the lowest hash of its phrases: too long to recur by chance."""
         phrase = -(-self.min_words // 3)
@@ -142,6 +207,22 @@ def _key(hashes: np.ndarray) -> int:
     return xxh3_64_intdigest(hashes) - 2**63
 
 
+def _line_ends(text: bytes) -> list[int]:
+    """The place 0, and the place after each line that has words."""
+    lengths = (len(line.split()) for line in text.splitlines())
+    return list(accumulate(filter(None, lengths), initial=0))
+
+
+def _passages(sketches: DataFrame) -> DataFrame:
+    """The passages, which are `joined` from short lines, and the paragraphs that they may match."""
+    joined, whole = (
+        sketches.select("row_key", "doc_id", "text_key", F.inline(kind))
+        for kind in ("passages", "paragraphs")
+    )
+    whole = whole.withColumns({"node": F.bitwise_not("node"), "joined": F.lit(False)})
+    return joined.withColumn("joined", F.lit(True)).union(whole)
+
+
 def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """Each node that shares a band with another, as `join_sets` wants it, and a row that has it."""
     postings = paragraphs.select("row_key", "node", "size", F.explode("bands").alias("band"))
@@ -150,14 +231,33 @@ def _colliding_paragraphs(paragraphs: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("first"), F.max("node").alias("last"))
         .where("first < last")
     )
-    return (
-        lookup(postings, buckets, ["band"], "inner")
-        .groupBy("node", "size")
-        .agg(
-            F.collect_set("band").alias("keys"),
-            F.min("first").alias("home"),
-            F.min("row_key").alias("row_key"),
+    return _keyed(lookup(postings, buckets, ["band"], "inner"))
+
+
+def _colliding_passages(passages: DataFrame, save: Save) -> DataFrame:
+    """The same for passages, without the bands that only one text or only paragraphs have."""
+    postings = passages.withColumn("band", F.explode("bands")).select(
+        "row_key", "text_key", "node", "size", "joined", F.bitwise_not("band").alias("band")
+    )
+    shared = (F.max("joined") & (F.min("text_key") < F.max("text_key"))).alias("shared")
+    found = []
+    for turn in range(_BAND_TURNS):
+        dealt = postings.where(F.pmod(F.xxhash64("band"), F.lit(_BAND_TURNS)) == turn)
+        buckets = (
+            dealt.groupBy("band")
+            .agg(F.min("node").alias("first"), F.max("node").alias("last"), shared)
+            .where("first < last AND shared")
+            .select("band", "first")
         )
+        found.append(save(lookup(dealt.drop("text_key", "joined"), buckets, ["band"], "inner")))
+    return save(_keyed(stacked(found)))
+
+
+def _keyed(collisions: DataFrame) -> DataFrame:
+    return collisions.groupBy("node", "size").agg(
+        F.collect_set("band").alias("keys"),
+        F.min("first").alias("home"),
+        F.min("row_key").alias("row_key"),
     )
 
 
@@ -193,15 +293,46 @@ def _units(
 
 
 def _later_units(units: DataFrame) -> DataFrame:
-    """Per row_key, the units that an earlier document has, each as start * 2^32 + stop."""
+    """The row_key, start and stop of the units that an earlier document has."""
     repeated = (
         units.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
     )
     later = lookup(units, repeated, ["key"], "inner").where("doc_id > first")
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    return later.groupBy("row_key").agg(F.collect_set(packed))
+    return later.select("row_key", "start", "stop")
+
+
+def _later_lines(
+    passages: DataFrame, layouts: DataFrame, components: DataFrame, ratio: Fraction, save: Save
+) -> DataFrame:
+    """The row_key, start and stop of the lines that passages take from earlier documents."""
+    linked = save(lookup(passages.drop("text_key", "bands"), components, ["node"], "inner"))
+    nodes = linked.groupBy("node", "size", "component").agg(F.min("doc_id").alias("doc_id"))
+    shingles = nodes.join(layouts, "node").select(
+        *nodes.columns, F.inline(F.arrays_zip("shingles", "before", "after"))
+    )
+    keys = ["component", "shingles"]
+    repeated = (
+        shingles.groupBy(*keys)
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+    )
+    part, whole = ratio.as_integer_ratio()
+    margins = F.collect_set(F.struct("before", "after")).alias("margins")
+    taken = (
+        lookup(shingles, repeated, keys, "inner")
+        .where("doc_id > first")
+        .groupBy("node", "size")
+        .agg(F.size(F.collect_set("shingles")).alias("taken"), margins)
+        .where(whole * F.col("taken").cast("long") >= part * F.col("size"))
+        .select("node", "margins")
+    )
+    return (
+        lookup(linked, taken, ["node"], "inner")
+        .select("row_key", "start", "stop", F.inline("margins"))
+        .select("row_key", F.expr("start + before AS start"), F.expr("stop - after AS stop"))
+    )
 
 
 def _cut_all(rows: pa.StructArray, layout: pa.DataType) -> pa.Array:

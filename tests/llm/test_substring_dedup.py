@@ -17,6 +17,11 @@ def with_changes(seed: object, count: int, places: list[int]) -> str:
     return " ".join("changed" if n in places else w for n, w in enumerate(prose(seed, count)))
 
 
+def wrapped(text: str, width: int) -> str:
+    words = text.split()
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 QUOTE, SHORT, OWN = line("quote", 50), line("short", 49), line("comment", 30)
 WRAPPED = QUOTE.upper().replace(" ", "\n", 12)
 
@@ -59,6 +64,33 @@ def test_repeats_go_and_everything_else_stays(cleaned, doc_id):
         assert rest == row.text
 
 
+def test_near_copies_over_short_lines_go_and_the_lines_around_them_stay(spark):
+    def copy(seed: object, width: int) -> str:
+        return wrapped(with_changes(seed, 120, [30, 75]), width)
+
+    def between(seed: object, text: str, width: int) -> tuple[str, str]:
+        above, below = (wrapped(line((seed, count), count), width) for count in (73, 90))
+        return f"{above}\n{text}\n{below}", f"{above}\n{below}"
+
+    originals = [
+        between("first", wrapped(line("verse", 120), 15), 11)[0],
+        wrapped(line("list", 120), 2),
+        line("unbroken", 120),
+        wrapped(line("broken", 120), 30),
+    ]
+    cases = [
+        *zip(originals, originals),
+        between("second", copy("verse", 15), 17),
+        between("third", copy("list", 2), 2),
+        (copy("unbroken", 10), ""),
+        (copy("broken", 120), ""),
+        (wrapped(with_changes("verse", 120, list(range(5, 120, 12))), 15),) * 2,
+    ]
+    texts, expected = zip(*cases)
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.text for row in cleaned} == dict(enumerate(expected))
+
+
 def test_other_columns_pass_through(cleaned):
     corpora.assert_clashing_columns_kept(cleaned)
 
