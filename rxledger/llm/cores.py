@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import lookup, stacked
+from rxledger.functions.joins import broadcast_if_small, lookup, measured, stacked
 from rxledger.functions.ranking import top_per_group
 from rxledger.llm.batches import column_function, map_rows, numpy_lists
 from rxledger.llm.frames import Save
@@ -47,8 +47,10 @@ def split_off_cores(
     Returns the new `members`, in which `core` is true for these cells, and the links within the
     cores. See `join_cells` for the columns.
     """
-    inside = lookup(members, crowded, ["cell"], "left_semi")
+    inside = save(lookup(members, crowded, ["cell"], "left_semi"))
     centres = save(_centres(inside.where("resident"), items, metric))
+    # Fetching the items of a few crowded cells should not shuffle all the others.
+    inside = broadcast_if_small(inside, inside.count())
 
     def distances(pairs: pa.StructArray) -> pa.Array:
         return pa.array(map(metric.distance, *map(numpy_lists, pairs.flatten())), pa.float64())
@@ -73,7 +75,7 @@ def _centres(residents: DataFrame, items: DataFrame, metric: Metric) -> DataFram
         return cell, metric.centre([np.array(item) for item in sample])
 
     chosen = top_per_group(residents, ["cell"], [F.xxhash64("node")], _CENTRE_SAMPLE, "place")
-    samples = chosen.join(items, "node").groupBy("cell").agg(F.collect_list("item"))
+    samples = measured(chosen).join(items, "node").groupBy("cell").agg(F.collect_list("item"))
     return map_rows(samples, centre, f"cell long, centre {metric.centre_type}")
 
 

@@ -9,7 +9,7 @@ from xxhash import xxh3_128_digest
 from rxledger.functions.joins import counted, lookup, measured
 from rxledger.llm.batches import map_rows
 from rxledger.llm.cells import with_groups
-from rxledger.llm.frames import annotated, free_name, workspace
+from rxledger.llm.frames import Save, annotated, free_name, workspace
 from rxledger.llm.shingles import shingle_set, word_hashes
 from rxledger.llm.signature_tree import BLOCK_TOKENS, exact_ratio, join_sets
 from rxledger.session import materialize
@@ -63,7 +63,9 @@ def _identity() -> list[Column]:
 def _linked_rows(docs: DataFrame, threshold: Fraction, width: int, block_tokens: int) -> DataFrame:
     texts = docs.select(*_identity(), F.col("text").cast("binary"))
     with workspace(docs.sparkSession, "jaccard-join") as save:
-        rows = _shingled(texts, threshold, width)
+        # Saved first, so that the shuffled shingles are gone before the texts are shuffled.
+        unshared = save(_unshared_shingles(texts, threshold, width))
+        rows = _shingled(lookup(texts, unshared, ["text_key"]), threshold, width)
         rows = save(rows.withColumn("node", F.monotonically_increasing_id()))
         nodes = save(
             rows.where("n_shingles > 0")
@@ -74,10 +76,8 @@ def _linked_rows(docs: DataFrame, threshold: Fraction, width: int, block_tokens:
                 F.min("doc_id").alias("first_id"),
             )
         )
-        sets = save(
-            rows.where("item IS NOT NULL").join(nodes, "node").select("node", "copies", "item")
-        )
-        keyed = save(_rarest_shingles(sets, threshold))
+        sets = save(_distinct_sets(rows, nodes))
+        keyed = save(_rarest_shingles(sets, threshold, save))
         groups = with_groups(nodes, join_sets(keyed, sets, threshold, block_tokens, save))
         return materialize(
             lookup(rows.drop("node"), groups, ["digest"]).select(
@@ -100,7 +100,7 @@ def _shingled(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
         return doc_id, text_key, size, xxh3_128_digest(shingles), shingles if may_link else None
 
     return map_rows(
-        lookup(texts, _unshared_shingles(texts, threshold, width), ["text_key"]),
+        texts,
         describe,
         "doc_id long, text_key long, n_shingles long, digest binary, item array<long>",
     )
@@ -127,7 +127,17 @@ def _unshared_shingles(texts: DataFrame, threshold: Fraction, width: int) -> Dat
     return counted(holders.where("text_key = last"), "text_key", name="unshared")
 
 
-def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _distinct_sets(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `copies` and `item` of each node that may link. Only nodes with copies are looked up."""
+    repeated = nodes.where("copies > 1").select("digest", F.col("node").alias("first"), "copies")
+    return (
+        lookup(rows.where("item IS NOT NULL"), measured(repeated), ["digest"])
+        .where(F.col("node") == F.coalesce("first", "node"))
+        .select("node", F.coalesce("copies", F.lit(1)).alias("copies"), "item")
+    )
+
+
+def _rarest_shingles(sets: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
     """Each set's `keys`: its prefix in the order of rising frequency, less what it alone has.
 
     The prefix is one shingle longer than what a partner may lack, so linked sets share a key.
@@ -139,7 +149,7 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sized = sets.withColumn("size", F.size("item").cast("long"))
     postings = sized.select("node", "size", F.explode("item").alias("shingle"))
-    shared = (
+    shared = save(
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("home"))
         .where("holders > 1")

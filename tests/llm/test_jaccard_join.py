@@ -1,9 +1,11 @@
+import re
 from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from rxledger.llm import queries, signature_tree
 from rxledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -78,6 +80,25 @@ def test_a_late_source_that_wraps_earlier_texts_in_a_template_is_not_paired_up(s
     assert sum(places) < 5 * len(texts)
 
 
+def test_large_shuffles_are_few_and_never_on_disk_together(spark, configure, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(corpora.plan_of(writer._df))
+        write(writer, path)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    texts = [" ".join(edited(prose("family", 200), n, n % 2)) for n in range(60)]
+    found = jaccard_join(documents(spark, enumerate(texts)), block_tokens=5_000).collect()
+    assert [(row.component_id, row.n_links) for row in found] == [(0, 59)] * 60
+
+    counts = [plan for plan in plans if "hashpartitioning(shingle" in plan]
+    assert len(counts) == 2 and not any("Join" in plan for plan in counts)
+    all_sets_shuffled = r"Exchange hash.*\n(?:.*- (?:Filter|Project) .*\n)*.*FileScan \S+ \S*item#"
+    assert len(re.findall(all_sets_shuffled, "".join(plans))) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
