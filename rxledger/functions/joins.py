@@ -11,6 +11,9 @@ from rxledger.session import SHUFFLE_PARTITIONS, materialize
 # The most rows, of a few numbers each, that are ever sent to all executors on purpose.
 MAX_BROADCAST_ROWS = 500_000
 
+# Up to this many rows of history for each arrival cost less to keep than to shuffle away.
+_TOLERATED_HISTORY = 4
+
 _BUCKETED = "rxledger.bucketed"
 
 
@@ -77,19 +80,30 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.count())
 
 
+def held_in_memory(table: DataFrame, row_count: int) -> DataFrame:
+    """Have a join hold a narrow `table` of distinct keys, while its partner streams past unsorted.
+
+    A small table is broadcast. Of a larger one, each task holds only its own partition.
+    """
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table.hint("shuffle_hash")
+
+
 def narrowed_to(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A superset of the rows of `history` that share `keys` with `arrivals`, without a shuffle.
+    """A superset of the rows of `history` that share `keys` with `arrivals`.
 
-    The range of the first key lets Parquet skip what is out of reach. If the arrivals, which are
-    read twice, are few, the hashes of their keys filter the rest. A join that follows then costs
-    what the arrivals call for, not what the history has grown to.
+    The range of the first key lets Parquet skip what is out of reach, and the hashes of the keys of
+    the arrivals, which are read twice, filter the rest. A join or grouping that follows then costs
+    what the arrivals call for, not what the history has grown to. Few arrivals need no shuffle. For
+    many, the history in range is counted, and shuffled past them only if it is much the larger.
     """
     first = F.col(keys[0])
     lowest, highest, count = arrivals.agg(F.min(first), F.max(first), F.count("*")).first()
     in_range = history.where(first.between(F.lit(lowest), F.lit(highest)) | first.isNull())
     if count > MAX_BROADCAST_ROWS:
-        return in_range
-    hashes = F.broadcast(arrivals.select(F.xxhash64(*keys).alias("_hash")))
+        if in_range.count() <= _TOLERATED_HISTORY * count:
+            return in_range
+        arrivals = arrivals.select(*keys).distinct()
+    hashes = held_in_memory(arrivals.select(F.xxhash64(*keys).alias("_hash")), count)
     return in_range.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 

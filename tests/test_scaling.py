@@ -186,6 +186,14 @@ def test_only_a_table_that_counts_small_is_broadcast(spark, configure, monkeypat
         assert arrivals.exceptAll(narrowed).isEmpty() and narrowed.count() < 2 * size
 
 
+def test_many_scattered_arrivals_narrow_the_history_without_sorting_it(spark, as_if_large):
+    history = spark.range(1000).select(F.nullif("id", F.lit(333)).alias("sale_item_id"))
+    arrivals = spark.createDataFrame([(0,), (None,), (666,), (666,), (999,)], "sale_item_id long")
+    narrowed = joins.narrowed_to(history.union(history), arrivals, ["sale_item_id"])
+    assert_same_rows(rows_of(narrowed), [(0,), (None,), (666,), (999,)] * 2)
+    assert not re.search("Broadcast|Sort", plan_of(narrowed))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
