@@ -1,5 +1,6 @@
 """Joins and unions that stay balanced when one key holds much of a table."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +12,9 @@ from rxledger.session import SHUFFLE_PARTITIONS, materialize
 # The most rows, of a few numbers each, that are ever sent to all executors on purpose.
 MAX_BROADCAST_ROWS = 500_000
 
+# The rows that one task groups or sorts after `spread`.
+TASK_ROWS = 500_000
+
 # Up to this many rows of history for each arrival cost less to keep than to shuffle away.
 _TOLERATED_HISTORY = 4
 
@@ -47,6 +51,19 @@ def marked_as_bucketed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduce(lambda rows, key: rows.withMetadata(key, {_BUCKETED: True}), keys, table)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Deal about `row_count` rows to tasks of `TASK_ROWS`, to group or rank them on fine `keys`.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows means many millions of groups in
+    one hash table, both before the shuffle and after it. Here the tasks grow in number instead.
+    Rows that one task can hold stay where they are, and so do those stored in buckets of a key.
+    """
+    tasks = math.ceil(row_count / TASK_ROWS)
+    if tasks <= 1 or any(_BUCKETED in rows.schema[key].metadata for key in keys):
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int = 16) -> DataFrame:
     """The inner join of two sides that may both have many rows with one `key`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_of
-from rxledger.functions.joins import join_in_blocks
+from rxledger.functions.joins import join_in_blocks, spread
 from rxledger.sources.tables import Tables
 
 # Buying a medicine on this many different days makes a habit.
@@ -16,13 +16,20 @@ MIN_PURCHASE_DAYS = 4
 def customer_purchases(tables: Tables, end: date) -> DataFrame:
     """What known customers bought before `end`: `customer_id`, `medicine_id` and `sale_date`.
 
-    Each medicine of a bill counts once for every customer and day that its headers name.
+    Each medicine of a bill counts once for every customer and day that its headers name. The rows
+    come spread for grouping by customer and medicine.
     """
     known = F.col("customer_id").isNotNull() & (F.col("sale_datetime") < F.lit(end))
     day = day_of("sale_datetime").alias("sale_date")
-    buyers = tables.sales.where(known).select("sale_id", "customer_id", day).dropna().distinct()
-    medicines = tables.lines.select("sale_id", "medicine_id").dropna().distinct()
-    return join_in_blocks(medicines, buyers, "sale_id").drop("sale_id")
+    buyers = tables.sales.where(known).select("sale_id", "customer_id", day).dropna()
+    medicines = tables.lines.select("sale_id", "medicine_id").dropna()
+    line_count = tables.lines.count()
+    purchases = join_in_blocks(
+        spread(medicines, medicines.columns, line_count).distinct(),
+        spread(buyers, buyers.columns, tables.sales.count()).distinct(),
+        "sale_id",
+    )
+    return spread(purchases.drop("sale_id"), ["customer_id", "medicine_id"], line_count)
 
 
 def refills_due(tables: Tables, today: date, notice_days: int = 14) -> DataFrame:

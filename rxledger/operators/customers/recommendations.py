@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import counted, lookup, side_by_side
+from rxledger.functions.joins import counted, held_in_memory, lookup, side_by_side, spread, stacked
 from rxledger.functions.money import or_zero
 from rxledger.functions.ranking import top_per_group
 from rxledger.operators.customers.features import HORIZON_DAYS
@@ -51,7 +51,7 @@ def recommend(
 
     current = materialize(candidates.where(F.col("cutoff") == F.lit(cutoff)))
     order = [F.desc("score"), F.desc("popularity"), "medicine_id"]
-    scored = current.withColumn("score", score)
+    scored = spread(current, ["customer_id"], current.count()).withColumn("score", score)
     offers = materialize(top_per_group(scored, ["customer_id"], order, count, "offer_rank"))
     popular_hit = F.col("is_popular") & F.col("is_bought")
     quality = [
@@ -85,19 +85,22 @@ def _candidates(histories: DataFrame, count: int) -> DataFrame:
     leaders = top_per_group(buyers, ["cutoff"], [F.desc("buyers"), "medicine_id"], count, "place")
     # One row per cutoff, of `count` ids.
     popular = leaders.groupBy("cutoff").agg(F.collect_list("medicine_id").alias("ids"))
+    customers = materialize(earlier.select("cutoff", "customer_id").distinct())
     for_everyone = (
-        earlier.select("cutoff", "customer_id")
-        .distinct()
-        .join(F.broadcast(popular), "cutoff")
+        customers.join(F.broadcast(popular), "cutoff")
         .select("cutoff", "customer_id", F.explode("ids").alias("medicine_id"))
         .withColumn("is_popular", F.lit(True))
     )
+    medicines, own_pairs = buyers.agg(F.count("*"), F.sum("buyers")).fillna(0).first()
+    both = stacked([histories, for_everyone])
     pairs = (
-        histories.join(for_everyone, KEY, "full")
+        spread(both, KEY, own_pairs + count * customers.count())
+        .groupBy(*KEY)
+        .agg(*(F.max(name).alias(name) for name in both.columns if name not in KEY))
         .fillna({"times_bought": 0, "is_bought": False, "is_popular": False})
         .where(F.col("is_popular") | (F.col("times_bought") > 0))
     )
-    return lookup(pairs, buyers, ["cutoff", "medicine_id"]).select(
+    return lookup(pairs, held_in_memory(buyers, medicines), ["cutoff", "medicine_id"]).select(
         *KEY,
         "is_popular",
         "is_bought",

@@ -12,6 +12,7 @@ from rxledger.functions import joins
 from rxledger.functions.ranking import running_totals, top_per_group
 from rxledger.jobs.export import standard_reports
 from rxledger.operators.customers.habits import customer_purchases
+from rxledger.operators.customers.recommendations import recommend
 from rxledger.operators.customers.repeat_purchase import customer_examples
 from rxledger.operators.margins.profit import medicine_margins
 from rxledger.operators.matching import with_sale_date
@@ -121,6 +122,24 @@ def test_the_features_of_two_cutoffs_take_one_scan_of_the_lines(messy):
     assert_same_rows(together, rows_of(apart))
 
 
+def test_more_purchases_make_more_tasks_and_the_same_offers(make_tables, monkeypatch):
+    def largest_task(rows: DataFrame) -> int:
+        return max(row.copies for row in joins.counted(rows, F.spark_partition_id()).collect())
+
+    days = ["2024-06-01", "2025-03-01", "2025-09-01", "2026-01-01"]
+    tables = make_tables(
+        pharmacy_sale=[(n, days[n % 4], None, None, n % 199) for n in range(1000)],
+        pharmacy_sale_item=[(n, n // 3, n * n % 97) for n in range(3000)],
+    )
+    whole = recommend(tables, TODAY)
+    monkeypatch.setattr(joins, "TASK_ROWS", 200)
+    dealt = recommend(tables, TODAY)
+    assert largest_task(customer_purchases(tables, TODAY)) < 400
+    assert largest_task(dealt.offers) < 400
+    assert_same_rows(rows_of(dealt.offers), rows_of(whole.offers))
+    assert rows_of(dealt.quality) == rows_of(whole.quality)
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark):
     key = F.greatest(F.col("id") - 1999, F.lit(0)).alias("key")
     left, right = (spark.range(2010).select(key, F.col("id").alias(name)) for name in "ab")
