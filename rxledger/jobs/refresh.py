@@ -20,7 +20,8 @@ from rxledger.functions.joins import counted, join_in_blocks, narrowed_to, stack
 from rxledger.functions.money import or_zero, total
 from rxledger.operators.matching import bill_sums, header_copies, weighted_sums
 from rxledger.operators.revenue.totals import line_amounts, sale_months, taxed, with_net_revenue
-from rxledger.session import in_parallel, materialize
+from rxledger.session import in_parallel, materialize, scratch_folder
+from rxledger.sources.files import Folder
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 
@@ -38,28 +39,36 @@ class RefreshJob:
     merge: Callable[[Tables, Commit], None]
     read: Callable[[Store], DataFrame]
 
-    def refresh(self, tables: Tables, store: Store, until: date | None = None) -> bool:
+    def refresh(
+        self,
+        tables: Tables,
+        store: Store,
+        until: date | None = None,
+        load_ends: Sequence[date] = (),
+    ) -> bool:
         """Merge the rows loaded before `until`. Returns false if they are all in already.
 
+        A backlog is cut at `load_ends` into loads that are each committed on their own.
+
         Rows are stamped with the hour of their arrival, so more may follow with a table's newest
         stamp. Each table's mark therefore never passes that stamp. The rows that have it are kept,
         and the next load reads that hour again and takes only what has been added to it.
         """
-        marks = store.progress.get("marks", {})
+        marks, version = store.progress.get("marks", {}), store.version
         if "loaded_until" in store.progress:
             raise ValueError(f"{store.folder.root} may lack late rows; refresh into a new folder")
+        last = as_datetime(until or datetime.max)
+        ends = sorted({last, *(end for end in map(as_datetime, load_ends) if end < last)})
 
-        def span_of(name: str) -> _Span:
-            return _Span.of(name, tables[name], marks.get(name), until)
-
-        spans = in_parallel(store.spark, *(partial(span_of, name) for name in self.growing))
-        if "marks" in store.progress and not any(span.has_news for span in spans):
-            return False
-        marks = marks | {span.name: span.mark for span in spans if span.has_news}
-        with store.commit(marks=marks) as commit:
-            arrivals = in_parallel(store.spark, *(partial(span.take, commit) for span in spans))
-            self.merge(tables.replacing(**dict(zip(self.growing, arrivals))), commit)
-        return True
+        cuts = (partial(_spans, name, tables[name], marks.get(name), ends) for name in self.growing)
+        for spans in zip(*in_parallel(store.spark, *cuts)):
+            if "marks" in store.progress and not any(span.has_news for span in spans):
+                continue
+            marks = marks | {span.name: span.mark for span in spans if span.has_news}
+            with store.commit(marks=marks) as commit:
+                arrivals = in_parallel(store.spark, *(partial(span.take, commit) for span in spans))
+                self.merge(tables.replacing(**dict(zip(self.growing, arrivals))), commit)
+        return store.version > version
 
 
 class _Mark(NamedTuple):
@@ -80,10 +89,7 @@ class _Span:
     has_news: bool
 
     @classmethod
-    def of(cls, name: str, table: DataFrame, stored: list | None, until: date | None) -> "_Span":
-        earlier = _Mark(*stored or (datetime.min.isoformat(), 0))
-        end = as_datetime(until or datetime.max)
-        unread = table.where(F.col("loaded_at") >= _stamp(earlier))
+    def of(cls, name: str, unread: DataFrame, earlier: _Mark, end: datetime) -> "_Span":
         is_due = F.col("loaded_at") < instant(end)
         due_rows, has_later_stamp, newest, newest_rows = (
             counted(unread, "loaded_at")
@@ -96,7 +102,7 @@ class _Span:
             .first()
         )
         if due_rows <= earlier.open_rows and not has_later_stamp:
-            return cls(name, table.limit(0), earlier, earlier, False)
+            return cls(name, unread.limit(0), earlier, earlier, False)
         mark = _Mark(min(newest, end).isoformat(), newest_rows if newest < end else 0)
         return cls(name, unread.where(is_due), earlier, mark, True)
 
@@ -112,6 +118,46 @@ class _Span:
         return rows
 
 
+def _spans(name: str, table: DataFrame, stored: list | None, ends: list[datetime]) -> list[_Span]:
+    """Cut a table, from its `stored` mark on, into one span for each of the rising `ends`."""
+    mark, spans = _Mark(*stored or (datetime.min.isoformat(), 0)), []
+    loads = _rows_by_load(table.where(F.col("loaded_at") >= _stamp(mark)), ends[:-1])
+    for number, end in enumerate(ends):
+        if number not in loads:
+            span = _Span(name, table.limit(0), mark, mark, False)
+        elif number < max(loads) and not mark.open_rows:
+            # It neither begins nor ends in an open hour, so there is nothing to count.
+            span = _Span(name, loads[number], mark, _Mark(end.isoformat(), 0), True)
+        else:
+            unread = stacked(rows for load, rows in loads.items() if load >= number)
+            span = _Span.of(name, unread, mark, end)
+        spans.append(span)
+        mark = span.mark
+    return spans
+
+
+def _rows_by_load(unread: DataFrame, cuts: list[datetime]) -> dict[int, DataFrame]:
+    """Split rows at the rising `cuts` into loads numbered from 0, leaving out those cut empty.
+
+    Spark cannot skip Parquet rows by a zoneless time, so filtering the table costs each load a
+    whole scan. Only the first does that; one more scan copies each later load to its own folder.
+    """
+    if not cuts:
+        return {0: unread}
+    spark, stamp = unread.sparkSession, F.col("loaded_at")
+    numbers = (F.when(stamp < instant(cut), number) for number, cut in enumerate(cuts))
+    first, later = unread.where(stamp < instant(cuts[0])), unread.where(stamp >= instant(cuts[0]))
+    later = later.withColumn("load", F.coalesce(*numbers, F.lit(len(cuts))))
+    folder = Folder(spark, scratch_folder(spark, "backlog"))
+    later.write.partitionBy("load").parquet(folder.root)
+
+    loads = {} if first.isEmpty() else {0: first}
+    for entry in folder.visible_names():
+        number = int(entry.removeprefix("load="))
+        loads[number] = spark.read.schema(unread.schema).parquet(folder.path(entry))
+    return loads
+
+
 def _stamp(mark: _Mark) -> Column:
     return instant(datetime.fromisoformat(mark.stamp))
 
@@ -146,6 +192,9 @@ def new_sums(
         partial(narrowed_to, commit.read(SEEN_HEADERS), bills, ["sale_id"]),
         partial(narrowed_to, store.read(SEEN_BILLS), headers, ["sale_id"]),
     )
+    if many_headers:
+        # The join reads its headers twice, and should not search the history for them again.
+        all_headers = materialize(all_headers)
     new_pairs = [pairs(bills, all_headers), pairs(earlier_bills, headers)]
     return weighted_sums(stacked(new_pairs), sums)
 

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import as_datetime
 from rxledger.jobs import export, overview, refresh, sales_fact
 from rxledger.operators.margins.fallback_costs import fallback_named
 from rxledger.plans.defaults import or_today, or_year_to_date, output_store
@@ -86,7 +85,5 @@ def _refreshed(
     load_ends: Sequence[date],
 ) -> DataFrame:
     """Without `until`, merge all rows. A long backlog can be cut into loads at `load_ends`."""
-    earlier = [end for end in load_ends if not until or as_datetime(end) < as_datetime(until)]
-    for end in [*earlier, until]:
-        job.refresh(tables, store, end)
+    job.refresh(tables, store, until, load_ends)
     return job.read(store)

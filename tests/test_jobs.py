@@ -1,6 +1,8 @@
 """Batch jobs can be stopped and run again without losing or repeating anything."""
 
 import csv
+import json
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -15,9 +17,15 @@ from rxledger.jobs.cleaning import clean_source_tables, quarantine_name
 from rxledger.jobs.export import export_reports, standard_reports
 from rxledger.jobs.notices import OUTBOX, digest, reorder_notices
 from rxledger.jobs.overview import dashboard_snapshot, executive_summary, snapshot_name
-from rxledger.jobs.refresh import DAILY_MEDICINE_SALES, MONTHLY_STOCK_LEDGER, STOCK_LEDGER
+from rxledger.jobs.refresh import (
+    DAILY_MEDICINE_SALES,
+    MONTHLY_STOCK_LEDGER,
+    STOCK_LEDGER,
+    RefreshJob,
+)
 from rxledger.sources.csv_files import read_csv
 from rxledger.sources.files import Folder
+from rxledger.sources.store import Commit
 from tests.builders import messy_rows, write_tables
 from tests.dates import PERIOD, TODAY
 from tests.support import (
@@ -156,6 +164,39 @@ def test_rows_that_arrive_after_a_refresh_are_never_missed(spark, tmp_path_facto
     assert refreshed((5, "2025-03-01 10:00"), (1, "2025-04-01 08:00")) == (13, 3)
 
 
+def test_more_loads_in_a_backlog_take_no_more_scans_of_the_lines(messy, messy_folder, store):
+    watched, scans = with_scan_counter(messy)
+    load_ends = [date(2025, month, 1) for month in (10, 11, 12)]
+    assert DAILY_MEDICINE_SALES.refresh(watched, store, load_ends=load_ends)
+    # Two scans, and a look for the first row, which takes in all of so small a table.
+    assert scans() <= 3 and store.version == 4
+    result = DAILY_MEDICINE_SALES.read(store)
+    assert_matches_sql(result, messy_folder, definition("daily_medicine_sales"))
+
+
+def test_a_backlog_takes_the_same_loads_as_separate_refreshes(spark, make_tables, tmp_path):
+    def loads_taken(as_backlog: bool) -> list[tuple]:
+        def record(load: Tables, commit: Commit) -> None:
+            taken.append((Counter(rows_of(load.sales)), json.dumps(commit.progress)))
+
+        taken, job = [], RefreshJob(["pharmacy_sale"], record, Store.read)
+        store = Store(spark, str(tmp_path / f"store-{as_backlog}"))
+        for count, until in [(0, None), (4, None), (8, date(2025, 5, 15)), (8, None), (8, None)]:
+            tables = make_tables(pharmacy_sale=[{"loaded_at": stamp} for stamp in stamps[:count]])
+            if as_backlog:
+                job.refresh(tables, store, until, load_ends)
+            else:
+                for end in [*(end for end in load_ends if not until or end < until), until]:
+                    job.refresh(tables, store, end)
+        return taken
+
+    load_ends = [date(2025, month, 1) for month in (2, 3, 4, 6)]
+    stamps = [None, "2025-01-05", *["2025-03-01"] * 3, "2025-04-01", "2025-05-20", "2025-06-02"]
+    backlog = loads_taken(as_backlog=True)
+    assert [rows.total() for rows, _ in backlog] == [0, 1, 2, 1, 1, 1, 1]
+    assert backlog == loads_taken(as_backlog=False)
+
+
 def test_cleaning_publishes_winners_and_repairs_and_quarantines_the_rest(make_tables, store):
     tables = make_tables(
         medicine=[(1, "A"), (1, "B"), (None, "C")],
