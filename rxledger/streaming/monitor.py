stream_stock_monitor: read and sum each micro-batch once

Symptom: Monitoring 7.2 million rows read 63.0 million in 119 stages.
Evidence: Each micro-batch was read four times, the ledger was written and at once rewritten, reorder points were read twice, and every renewal shuffled the same 52 weeks again.
Fix: Keep the micro-batch, fold the ledger once a week in the write that adds to it, total each week once for all renewals, and carry points forward in the stock window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2060 -> 1596 s, shuffle 8.27 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 5.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10602 -> 6282 s, shuffle 54.68 -> 26.70 GB, spill 10.24 -> 1.73 GB, read 40.30 -> 35.22 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 2617 -> 1510 MB; with hot keys, at 1 GB of input CPU 1869 -> 1445 s, shuffle 6.78 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 5.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -18,7 +18,7 @@ from rxledger.jobs.refresh import new_sums
 from rxledger.operators.matching import bill_sums, catalogued, header_copies
 from rxledger.operators.planning.demand import history_statistics, week_number
 from rxledger.operators.planning.reorder import STANDARD_POLICY, ReorderPolicy
-from rxledger.sources.schemas import SCHEMAS
+from rxledger.session import materialize
 from rxledger.sources.store import Commit, Store
 from rxledger.sources.tables import Tables
 from rxledger.streaming.live import LiveJob
@@ -29,6 +29,17 @@ ALERT_HISTORY = "alert_history"
 LEDGER = "ledger"
 REORDER_POINTS = "reorder_points"
 
+_USED_COLUMNS = [
+    "feed",
+    "loaded_at",
+    "medicine_id",
+    "purchase_date",
+    "purchase_quantity",
+    "sale_datetime",
+    "sale_id",
+    "sold_quantity",
+]
+
 
 @dataclass(frozen=True)
 class StockMonitor:
@@ -49,6 +60,8 @@ class StockMonitor:
             return stacked(arrivals[name].withColumn("feed", F.lit(name)) for name in FEEDS)
 
         def merge(rows: DataFrame, commit: Commit) -> None:
+            # Every use of a micro-batch would otherwise read all files of all three feeds again.
+            rows = materialize(rows.select(*_USED_COLUMNS))
             latest = rows.groupBy("feed").agg(F.max(self._check_after("loaded_at")) - 1).collect()
             reached = commit.progress.get("reached", dict.fromkeys(FEEDS, 0))
             reached = reached | {feed: max(check, reached[feed]) for feed, check in latest}
@@ -73,10 +86,9 @@ class StockMonitor:
         return F.greatest(*days, F.lit(0))
 
     def _file(self, rows: DataFrame, commit: Commit) -> None:
-        """Add the movements that `rows` make or complete to the `LEDGER`."""
-        purchases, headers, lines = (
-            rows.where(F.col("feed") == name).select(*SCHEMAS[name].names) for name in FEEDS
-        )
+        """Add the movements that `rows` make or complete to the `LEDGER`, folding it weekly."""
+        first = commit.progress.get("next_check", 0)
+        purchases, headers, lines = (rows.where(F.col("feed") == name) for name in FEEDS)
         lines = lines.withColumn("line_check", self._check_after("loaded_at"))
         headers = headers.dropna(subset=["sale_datetime"]).select(
             "sale_id",
@@ -84,14 +96,28 @@ class StockMonitor:
             self._check_after("loaded_at", "sale_datetime").alias("check"),
         )
         bills = bill_sums(lines, ["medicine_id", "line_check"], {"sold": or_zero("sold_quantity")})
-        sales = new_sums(commit, bills, header_copies(headers), ["sold"])
+        sales = new_sums(commit, bills, header_copies(self._folded(headers, first)), ["sold"])
         sales = sales.withColumn("check", F.greatest("check", "line_check"))
         purchases = purchases.dropna(subset=["purchase_date"]).select(
             "medicine_id",
             self._check_after("loaded_at", "purchase_date").alias("check"),
             F.col("purchase_quantity").alias("purchased"),
         )
-        commit.append(LEDGER, _summed(stacked([sales, purchases]).dropna(subset=["medicine_id"])))
+        movements = stacked([sales, purchases]).dropna(subset=["medicine_id"])
+        if commit.progress.get("folded_in_week") == first // 7:
+            commit.append(LEDGER, _summed(movements))
+            return
+        if LEDGER in commit.store:
+            movements = stacked([movements, commit.read(LEDGER)])
+        commit.replace(LEDGER, _summed(self._folded(movements, first)))
+        commit.progress["folded_in_week"] = first // 7
+
+    def _folded(self, rows: DataFrame, first: int) -> DataFrame:
+        """Stop telling apart the checks before `first`, and the weeks that left the history."""
+        is_recent = F.col("week") >= first // 7 - self.policy.history_weeks
+        return rows.withColumns(
+            {"check": F.greatest("check", F.lit(first)), "week": F.when(is_recent, F.col("week"))}
+        )
 
     def _check(self, commit: Commit, last: int) -> None:
         """Run all checks through number `last` that have not been run, in one pass."""
@@ -99,12 +125,7 @@ class StockMonitor:
         if last < first:
             return
         commit.progress["next_check"] = last + 1
-        # Earlier checks need no telling apart any more, nor do weeks that have left the history.
-        is_recent = F.col("week") >= first // 7 - self.policy.history_weeks
-        folded = commit.read(LEDGER).withColumns(
-            {"check": F.greatest("check", F.lit(first)), "week": F.when(is_recent, F.col("week"))}
-        )
-        ledger = commit.replace(LEDGER, _summed(folded))
+        ledger = self._folded(commit.read(LEDGER), first)
         if renewals := [check // 7 for check in range(first, last + 1) if check % 7 == 0]:
             points = self._reorder_points(ledger, renewals)
             if first % 7:
@@ -120,14 +141,24 @@ class StockMonitor:
         commit.upsert(ALERT_HISTORY, changed, ["medicine_id", "opened_on"])
 
     def _reorder_points(self, ledger: DataFrame, renewals: list[int]) -> DataFrame:
-        """Each selling medicine's point for week `renewal`, from the sales known as it began."""
-        weeks, renewal = self.policy.history_weeks, F.col("renewal")
+        """Each selling medicine's point for week `renewal`, from the sales known as it began.
+
+        A week's sales are totalled once for all `renewals`, which are consecutive. Each running
+        total holds until a late sale changes it or the week leaves the history. The calendar bounds
+        the ledger rows of even the busiest medicine, so one shuffle by medicine serves every step.
+        """
+        weeks, week = self.policy.history_weeks, F.col("week")
+        so_far = Window.partitionBy("medicine_id", "week").orderBy("since")
+        since = F.greatest(F.ceil(F.col("check") / 7).cast("int"), week + 1, F.lit(renewals[0]))
+        through = F.least(F.lead("since").over(so_far) - 1, week + weeks, F.lit(renewals[-1]))
         statistics = (
-            ledger.withColumn("renewal", F.explode(F.lit(renewals)))
-            .withColumn("week", F.col("week") - renewal)
-            .where((F.col("check") <= 7 * renewal) & F.col("week").between(-weeks, -1))
-            .groupBy("medicine_id", "renewal", "week")
-            .agg(F.sum("sold").alias("units"))
+            ledger.where(week.isNotNull())
+            .withColumn("since", since)
+            .repartition("medicine_id")
+            .withColumns({"units": F.sum("sold").over(so_far), "through": through})
+            .where(F.col("since") <= F.col("through"))
+            .withColumn("renewal", F.explode(F.sequence("since", "through")))
+            .withColumn("week", week - F.col("renewal"))
             .groupBy("medicine_id", "renewal")
             .agg(*history_statistics(weeks))
         )
@@ -137,16 +168,24 @@ class StockMonitor:
 
     def _states(self, ledger: DataFrame, points: DataFrame, first: int, last: int) -> DataFrame:
         """Stock and reorder point on each `day` on which either may have changed."""
-        begins_and_ends = F.explode(F.array(7 * F.col("renewal"), 7 * F.col("renewal") + 7))
+        check, begins = F.col("check"), 7 * F.col("renewal")
+        begins_and_ends = (
+            points.where(F.col("renewal") >= first // 7)
+            .withColumn("check", F.explode(F.array(begins, begins + 7)))
+            .withColumn("new_point", F.when(check == begins, F.col("reorder_point")))
+        )
         so_far = Window.partitionBy("medicine_id").orderBy("check")
+        in_force = F.max("new_point").over(so_far.rangeBetween(-6, Window.currentRow))
         return (
-            stacked([ledger, points.select("medicine_id", begins_and_ends.alias("check"))])
-            .where(F.col("check").between(first, last))
+            stacked([ledger, begins_and_ends])
+            .where(check <= last)
             .groupBy("medicine_id", "check")
-            .agg((total("purchased") - total("sold")).alias("change"))
-            .withColumn("stock", F.sum("change").over(so_far))
-            .withColumn("renewal", F.floor(F.col("check") / 7).cast("int"))
-            .join(points, ["medicine_id", "renewal"], "left")
+            .agg(
+                (total("purchased") - total("sold")).alias("change"),
+                F.max("new_point").alias("new_point"),
+            )
+            .withColumns({"stock": F.sum("change").over(so_far), "reorder_point": in_force})
+            .where(check >= first)
             .withColumn("day", F.date_add(F.lit(self.start), "check"))
             .select("medicine_id", "day", "stock", "reorder_point")
         )

@@ -1,6 +1,6 @@
 """Live jobs follow their inputs, and survive stops, repeats and feeds that lag."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxledger import Store
+from rxledger.definitions import definition
 from rxledger.plans.live import follow_inbox
 from rxledger.streaming import sales, stock
 from rxledger.streaming.live import LiveJob
-from rxledger.streaming.monitor import StockMonitor
+from rxledger.streaming.monitor import LEDGER, StockMonitor
 from tests.builders import arrow_table, write_tables
 from tests.dates import TODAY
-from tests.support import rows_of, stop_before_commit
+from tests.support import assert_matches_sql, rows_of, run_plan, stop_before_commit
 
 START = datetime(2025, 3, 5)
 
@@ -154,6 +155,60 @@ def test_the_monitor_waits_for_every_feed_renews_points_and_keeps_history(make_t
     ]
 
 
+def test_the_monitor_reads_a_micro_batch_once_and_writes_its_ledger_once(make_tables, store):
+    monitor = StockMonitor(make_tables(**ONE_A_WEEK), TODAY)
+    feed, hour = Feed(monitor.job(), store), ((TODAY - START.date()).days + 9) * 24
+    feed.drop(
+        purchase_stock=[purchase(1, hour=hour)],
+        pharmacy_sale=[header(99, hour)],
+        pharmacy_sale_item=[line(1, sale_id=99, hour=hour)],
+    )
+    query = feed.job.start(str(feed.inbox), store)
+    query.awaitTermination()
+    monitor.check_through(store, TODAY + timedelta(10))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+    assert len(store.folder.names_in(LEDGER)) == 1
+
+
+def test_each_renewal_counts_just_the_sales_known_by_then(spark, tmp_path):
+    def bill(sale_id: int | None, sold_on: str | None, loaded_at: str) -> tuple:
+        return (sale_id, sold_on, None, None, None, loaded_at)
+
+    def sold(sale_id: int | None, medicine: int | None, units: int | None, loaded_at: str) -> tuple:
+        return (1, sale_id, medicine, "B", units, None, None, None, loaded_at)
+
+    # Each medicine is out of stock for a day in another week, so its alert shows that week's point.
+    medicines = range(18)
+    days = [date(2025, 9, 2) + timedelta(weeks=medicine) for medicine in medicines]
+    purchases = [
+        (1, medicine, 1, "B", day, None, units)
+        for medicine, empty in zip(medicines, days)
+        for day, units in [("2024-01-01", 9000), (empty, -9000), (empty + timedelta(1), 9000)]
+    ]
+    # Bill 1 leaves the history, 2 is resent and gets late lines, and 3 comes after its line.
+    bills = [bill(1, "2024-09-20", "2024-09-20"), bill(3, "2025-09-03", "2025-10-20")]
+    bills += [bill(2, "2025-08-05", loaded_at) for loaded_at in ("2025-08-05", "2025-11-30")]
+    bills += [bill(4, None, "2025-09-05"), bill(None, "2025-09-05", "2025-12-30")]
+    lines = [(1, 300, "2024-09-20"), (2, 40, "2025-08-05"), (3, 70, "2025-09-03")]
+    lines += [(2, 50, "2025-09-09"), (2, 50, "2025-09-09"), (2, -20, "2025-09-14 23:00")]
+    lines += [(2, None, "2025-10-06"), (2, 60, "2025-11-03"), (1, 10, "2025-11-15")]
+    lines += [(4, 5, "2025-09-05"), (None, 5, "2025-12-30")]
+    folder = write_tables(
+        tmp_path,
+        medicine=[(medicine,) for medicine in (*medicines, 0, None)],
+        purchase_stock=[*purchases, *({"loaded_at": day} for day in days)],
+        pharmacy_sale=bills,
+        pharmacy_sale_item=[
+            sold(sale_id, medicine, units, loaded_at)
+            for medicine in (*medicines, None)
+            for sale_id, units, loaded_at in lines
+        ],
+    )
+    alerts = run_plan("stream_stock_monitor", spark, folder)
+    assert alerts.count() == len(medicines)
+    assert_matches_sql(alerts, folder, definition("stock_alert_history"))
+
+
 def test_an_issue_opens_resolves_and_is_withdrawn_if_the_purchase_only_lagged(store):
     def at(hour: int) -> datetime:
         return START + timedelta(hours=hour)
