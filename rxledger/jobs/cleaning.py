@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.joins import counted, lookup, measured, stacked
+from rxledger.functions.joins import counted, join_nulls_equal, lookup, measured, stacked
 from rxledger.functions.ranking import top_per_group
 from rxledger.operators.quality.batches import batch_spelling
 from rxledger.session import in_parallel, materialize
@@ -47,7 +47,7 @@ def clean_source_tables(tables: Tables, store: Store) -> DataFrame:
     tables.checked(*SOURCE_TABLES)
     screenings = (partial(_screened, tables, name) for name in SOURCE_TABLES)
     judged = dict(zip(SOURCE_TABLES, in_parallel(store.spark, *screenings)))
-    judged[_LINES] = materialize(_matched(judged[_LINES], judged["purchase_stock"], tables))
+    judged[_LINES] = _matched(judged[_LINES], judged["purchase_stock"], tables)
     with store.commit() as commit:
         writes = (partial(_write, commit, name, judged[name], tables[name]) for name in judged)
         written = in_parallel(store.spark, *writes)
@@ -75,43 +75,64 @@ def _screened(tables: Tables, name: str) -> DataFrame:
 
 
 def _matched(lines: DataFrame, purchases: DataFrame, tables: Tables) -> DataFrame:
-    """Refine the outcome of kept `lines` by their bill, medicine and batch."""
-    bills = tables.sales.select("sale_id", F.lit(True).alias("_has_bill")).distinct()
-    keyed = lookup(lines, bills, ["sale_id"]).withColumn("_batch", F.struct(*BATCH_KEY))
+    """Refine the outcome of kept `lines` by their bill, medicine and batch.
+
+    Keys alone find the strays: lines that name no bought batch of a listed medicine. Whole lines
+    are then shuffled once, to their bill, and again only if that bill has a stray on it.
+    """
+    listed = tables.medicines.select("medicine_id", F.lit(True).alias("is_listed")).distinct()
+    bought = purchases.where("outcome = 'kept'").select(*BATCH_KEY)
+    bought = materialize(lookup(bought, listed, ["medicine_id"], "left_semi").distinct())
+    sold = tables.lines.select("sale_id", *BATCH_KEY).dropna(subset=["sale_id"])
+    strays = materialize(lookup(sold, bought, BATCH_KEY, "left_anti"))
+
+    billed = materialize(lookup(lines, _bills(tables.sales, strays), ["sale_id"]))
+    has_stray = F.col("_has_stray").eqNullSafe(True)
+    findings = _batch_findings(strays, bought, listed)
+    examined = materialize(join_nulls_equal(billed.where(has_stray), findings, BATCH_KEY, "left"))
     outcome = (
         F.when(F.col("outcome") != "kept", F.col("outcome"))
-        .when(F.col("_has_bill").isNull(), "orphan")
-        .otherwise(F.col("_finding"))
+        .when(F.col("_has_stray").isNull(), "orphan")
+        .otherwise(F.coalesce("_finding", "outcome"))
     )
     is_repaired = F.col("outcome") == "repaired"
     return (
-        lookup(keyed, _batch_findings(tables, purchases.where("outcome = 'kept'")), ["_batch"])
+        stacked([billed.where(~has_stray), examined])
         .withColumn("outcome", outcome)
         .withColumn("original_batch_no", F.when(is_repaired, F.col("batch_no")))
         .withColumn("batch_no", F.when(is_repaired, F.col("_meant")).otherwise(F.col("batch_no")))
-        .drop("_has_bill", "_batch", "_finding", "_meant")
+        .drop("_has_stray", "_finding", "_meant")
+    )
+
+
+def _bills(headers: DataFrame, strays: DataFrame) -> DataFrame:
+    """Each `sale_id` that has a header, and whether it `_has_stray` lines."""
+    is_stray = F.col("is_stray")
+    headers = headers.select("sale_id", F.lit(False).alias("is_stray"))
+    return (
+        headers.union(strays.select("sale_id", F.lit(True)))
+        .groupBy("sale_id")
+        .agg(F.bool_or(~is_stray).alias("has_header"), F.bool_or(is_stray).alias("_has_stray"))
+        .where("has_header")
+        .drop("has_header")
     )
 
 
-def _batch_findings(tables: Tables, purchases: DataFrame) -> DataFrame:
-    """For each batch key on the lines, nulls included: its outcome and the number it stands for."""
-    bought = purchases.select(*BATCH_KEY).distinct()
+def _batch_findings(strays: DataFrame, bought: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each batch key of `strays`, nulls included: its outcome and the number it stands for."""
     unambiguous = (
         bought.groupBy("medicine_id", batch_spelling().alias("spelling"))
         .agg(F.min("batch_no").alias("_meant"), F.count("*").alias("numbers"))
         .where("numbers = 1 AND spelling != ''")
     )
-    listed = tables.medicines.select("medicine_id", F.lit(True).alias("is_listed")).distinct()
-    keys = tables.lines.select(*BATCH_KEY).distinct().withColumn("spelling", batch_spelling())
-    keys = keys.join(bought.withColumn("is_bought", F.lit(True)), BATCH_KEY, "left")
+    keys = strays.select(*BATCH_KEY).distinct().withColumn("spelling", batch_spelling())
     keys = lookup(lookup(keys, listed, ["medicine_id"]), unambiguous, ["medicine_id", "spelling"])
     finding = (
         F.when(F.col("is_listed").isNull(), "orphan")
-        .when(F.col("is_bought"), "kept")
         .when(F.col("_meant").isNotNull(), "repaired")
         .otherwise("unmatched")
     )
-    return keys.select(F.struct(*BATCH_KEY).alias("_batch"), finding.alias("_finding"), "_meant")
+    return keys.select(*BATCH_KEY, finding.alias("_finding"), "_meant")
 
 
 def _write(commit: Commit, name: str, judged: DataFrame, source: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import json
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -237,6 +238,25 @@ def test_cleaning_publishes_winners_and_repairs_and_quarantines_the_rest(make_ta
     assert sorted(rows_of(set_aside)) == [("A", "superseded"), ("C", "no_id")]
 
 
+def test_cleaning_judges_null_and_repeated_keys_alike_on_any_bill(spark, tmp_path):
+    batches = ["B-1", "b 1", "", "-", "X", None]
+    lines = [(n, *keys) for n, keys in enumerate(product([1, 9, None], [1, 2, 9, None], batches))]
+    sound = [(100, 2, 1, "B-1"), (101, 2, 1, ""), (102, 8, 1, "B-1")]
+    unlisted = [(103, 3, 9, "B-1")]
+    folder = write_tables(
+        tmp_path,
+        medicine=[(1,), (1,), (2,), (None,)],
+        pharmacy_sale=[(1,), (1,), (2,), (2,), (3,), (None,)],
+        purchase_stock=[
+            (n, medicine, 1, batch)
+            for n, (medicine, batch) in enumerate(product([1, 1, 9, None], ["B-1", "", None]))
+        ],
+        pharmacy_sale_item=[*lines, *lines[:3], *sound, *sound, *unlisted, (None, 1, 1, "b 1")],
+    )
+    outcomes = run_plan("clean_source_tables", spark, folder)
+    assert_matches_sql(outcomes, folder, definition("cleaning_outcomes"))
+
+
 def test_a_back_dated_purchase_rewrites_only_that_medicines_later_months(spark, make_tables, store):
     def purchase(medicine: int, day: str, loaded_at: str) -> tuple:
         return (1, medicine, 1, "B", day, None, 10, 1, loaded_at)

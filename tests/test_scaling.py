@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxledger import Tables
 from rxledger.functions import joins
 from rxledger.functions.ranking import running_totals, top_per_group
+from rxledger.jobs import cleaning
 from rxledger.jobs.export import standard_reports
 from rxledger.operators.customers.habits import customer_purchases
 from rxledger.operators.customers.recommendations import recommend
@@ -20,7 +21,7 @@ from rxledger.operators.revenue.totals import monthly_revenue
 from rxledger.operators.stock import expiry
 from rxledger.operators.stock.movement import stock_movement
 from rxledger.plans import ingestion
-from rxledger.session import shared_folder
+from rxledger.session import materialize, shared_folder
 from tests.dates import EVALUATION_CUTOFF, PERIOD, TODAY
 from tests.support import assert_same_rows, rows_of, run_plan, with_scan_counter
 
@@ -114,6 +115,32 @@ def test_only_the_lines_of_expiring_batches_are_summed(make_tables, monkeypatch)
     assert summed == ["soon"]
 
 
+def test_sound_bills_skip_the_batch_join(make_tables, store, as_if_large, configure, monkeypatch):
+    def whole_lines_shuffled(step) -> int:
+        below = (step.children().apply(place) for place in range(step.children().size()))
+        is_whole = step.nodeName() == "Exchange" and "selling_price" in step.output().toString()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if is_whole else 0
+        return own + sum(map(whole_lines_shuffled, below))
+
+    def watched(rows: DataFrame) -> DataFrame:
+        kept = materialize(rows)
+        shuffled.append(whole_lines_shuffled(rows._jdf.queryExecution().executedPlan()))
+        return kept
+
+    shuffled = []
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(cleaning, "materialize", watched)
+    tables = make_tables(
+        medicine=[(1,)],
+        purchase_stock=[(1, 1, 1, "B-1")],
+        pharmacy_sale=[(n,) for n in range(50)],
+        pharmacy_sale_item=[(n, n // 2, 1, "B-1" if n else "b1") for n in range(100)],
+    )
+    assert cleaning.clean_source_tables(tables, store).where("outcome != 'kept'").count() == 1
+    # All lines meet their bill; only the two on the mistyped bill go further.
+    assert sum(shuffled) == 100 + 2
+
+
 def test_the_features_of_two_cutoffs_take_one_scan_of_the_lines(messy):
     watched, scans = with_scan_counter(messy)
     together = rows_of(customer_examples(watched, EVALUATION_CUTOFF, TODAY))
